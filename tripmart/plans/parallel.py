@@ -1,0 +1,19 @@
+"""Submitting independent Spark jobs side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that write to different tables at once, so small ones do not idle the cluster.
+
+    Each inherits the caller's job group. All of them finish before the first error is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
