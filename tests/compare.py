@@ -10,16 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmart.sources.schemas import INPUT_COLUMNS
+from tripmart.sources.table import Table
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the inputs of a data folder."""
     with duckdb.connect() as connection:
         for name in INPUT_COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            # Loaded first, because Parquet statistics leave NaN out and would mislead filters.
             if name in statement:
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
+                path = Path(data_dir, f"{name}.parquet")
+                files = path / "*.parquet" if path.is_dir() else path
+                # Loaded first, because Parquet statistics leave NaN out and would mislead filters.
+                connection.read_parquet(str(files)).create(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -39,6 +41,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def files_in(table: Table) -> set[Path]:
+    """A table's data files. Spark gives every file it writes a new name."""
+    return set(Path(table.folder.path).rglob("*.parquet"))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

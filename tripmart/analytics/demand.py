@@ -95,7 +95,7 @@ def warning_rate_spikes(
 
 
 def large_party_rates(fact: DataFrame, seats: int = SEATS) -> DataFrame:
-    """Per rate code, the share of parties above `seats`, and its lift over the share of all trips."""
+    """Per rate code, the share of parties above `seats`, and its lift over the overall share."""
     per_code = fact.groupBy("rate_code_id").agg(
         F.count("*").alias("trip_count"),
         F.count_if(F.col("passenger_count") > seats).alias("large_trips"),

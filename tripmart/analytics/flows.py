@@ -45,10 +45,11 @@ def flow_rank(fact: DataFrame, damping: float = 0.85) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .select(month_label("month").alias("graph"), "source", "target", "weight")
     )
+    both_ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, coming)"
     traffic = (
-        flows.selectExpr("graph", "stack(2, source, weight, 0L, target, 0L, weight) (node, out, in)")
+        flows.selectExpr("graph", both_ends)
         .groupBy("graph", "node")
-        .agg(F.sum("out").alias("departures"), F.sum("in").alias("arrivals"))
+        .agg(F.sum("leaving").alias("departures"), F.sum("coming").alias("arrivals"))
     )
     return traffic.join(pagerank(flows, damping), ["graph", "node"]).selectExpr(
         "graph AS year_month", "node AS zone_id", "departures", "arrivals", "score"
@@ -85,4 +86,4 @@ def travel_times(fact: DataFrame, min_trips: int = 3) -> DataFrame:
 
 
 def _route() -> list[Column]:
-    return [F.col("pickup_location_id").alias("source"), F.col("dropoff_location_id").alias("target")]
+    return [F.expr("pickup_location_id AS source"), F.expr("dropoff_location_id AS target")]

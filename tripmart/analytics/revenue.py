@@ -116,8 +116,9 @@ def visible_revenue(fact: DataFrame, zones: DataFrame, grants: DataFrame) -> Dat
         .distinct()
     )
     per_zone = subtotals(fact, month_start("pickup_at").alias("month"), "pickup_location_id")
-    counted_under = F.explode(F.array_distinct(F.array("borough", F.lit(None))))
-    scoped = with_zone(per_zone, zones, "pickup", borough="borough").withColumn("scope", counted_under)
+    scopes_of_zone = F.explode(F.array_distinct(F.array("borough", F.lit(None))))
+    labelled = with_zone(per_zone, zones, "pickup", borough="borough")
+    scoped = labelled.withColumn("scope", scopes_of_zone)
     visible = join_nulls_equal(add_up(scoped, "month", "scope"), scopes, ["scope"])
     return add_up(visible, "user_id", month_label("month").alias("year_month")).select(
         "user_id", "year_month", "trip_count", revenue()

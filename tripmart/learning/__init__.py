@@ -1 +1 @@
-"""Statistical models fitted to the trip fact."""
+"""Statistical models fitted to the trip fact. Most read it several times, so pass a stored one."""

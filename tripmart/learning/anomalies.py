@@ -2,31 +2,45 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.fact import CHARGE_COLUMNS
-from tripmart.sources.scratch import materialize
 
-_ITEMISED = " + ".join(f"coalesce({name}, 0)" for name in CHARGE_COLUMNS)
+_SURCHARGES = " + ".join(f"nvl({name}, 0)" for name in CHARGE_COLUMNS if name != "fare_amount")
 _ANGLE = "radians((hour(pickup_at) * 60 + minute(pickup_at)) / 4)"
 
+# The data tests already report refunds and missing amounts. So that these do not crowd out other
+# faults, a refund is scored as the charge it mirrors and a missing amount as what the rest imply.
+_FARE = f"coalesce(fare_amount, total_amount - ({_SURCHARGES}), 0)"
+_TOTAL = f"coalesce(total_amount, {_FARE} + {_SURCHARGES})"
+_AMOUNTS = {
+    "fare_amount": _FARE,
+    "total_amount": _TOTAL,
+    "surcharges": _SURCHARGES,
+    "sign": f"if({_TOTAL} < 0, -1, 1)",
+}
+
 # What a meter fault would distort. asinh acts like a logarithm but accepts zero and negatives.
 _SIGNALS = {
     "distance": "asinh(trip_distance_miles)",
     "duration": "asinh(trip_duration_minutes)",
-    "fare": "asinh(coalesce(fare_amount, 0))",
-    "tip": "asinh(coalesce(tip_amount, 0))",
-    "total": "asinh(coalesce(total_amount, 0))",
-    "unitemised_charge": f"asinh((coalesce(total_amount, 0) - ({_ITEMISED})) / 10)",
+    "fare": "asinh(sign * fare_amount)",
+    "tip": "asinh(sign * nvl(tip_amount, 0))",
+    "surcharges": "asinh(sign * (surcharges - nvl(tip_amount, 0)))",
+    "unitemised_charge": "asinh(sign * (total_amount - fare_amount - surcharges) / 10)",
 }
 
 # What explains the signals without being suspect itself: time of day, with two rush hours.
 _CONTEXT = {
-    f"{wave}_{cycles}": f"{wave}({cycles} * {_ANGLE})" for cycles in (1, 2) for wave in ("sin", "cos")
+    f"{wave}_{cycles}": f"{wave}({cycles} * {_ANGLE})"
+    for cycles in (1, 2)
+    for wave in ("sin", "cos")
 }
-_FEATURES = [*_SIGNALS, *_CONTEXT]
+_FEATURES = _SIGNALS | _CONTEXT
 
 # Added to every variance, so that a feature that hardly varies does not magnify stray cents.
 _VARIANCE_FLOOR = 1e-3
@@ -43,12 +57,11 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     scores about 2. The second fit keeps gross faults from widening what counts as ordinary.
     """
     # Clamped, because the sum of absurd charges can overflow to infinity.
-    features = [
-        f"greatest(least({sql}, 1000), -1000) AS {name}" for name, sql in (_SIGNALS | _CONTEXT).items()
-    ]
-    trips = materialize(fact.selectExpr("trip_id", "pickup_at", *features))
-    first_score = _score(*_fit(trips))
-    mean, precision = _fit(trips.where(first_score <= _TRIM_SCORE))
+    features = (f"greatest(least({sql}, 1000), -1000) AS {name}" for name, sql in _FEATURES.items())
+    trips = fact.withColumns({name: F.expr(sql) for name, sql in _AMOUNTS.items()})
+    trips = trips.selectExpr("trip_id", "pickup_at", *features)
+    first_score = _score(*_fit(trips, F.lit(True)))
+    mean, precision = _fit(trips, first_score <= _TRIM_SCORE)
     # A row of the precision matrix gives a feature's residual on all the others.
     surprises = [
         F.struct(
@@ -65,12 +78,16 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     )
 
 
-def _fit(trips: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The features' mean and inverse covariance, from one aggregation."""
+def _fit(trips: DataFrame, counts: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and inverse covariance of the features, over the trips that count.
+
+    The condition is a weight because, as a filter, it would compute each feature once per use.
+    """
     size = len(_FEATURES)
     rows, columns = np.triu_indices(size)
-    terms = [*_FEATURES, *(f"{_FEATURES[i]} * {_FEATURES[j]}" for i, j in zip(rows, columns))]
-    count, *sums = trips.selectExpr("count(*)", *(f"nvl(sum({term}), 0)" for term in terms)).first()
+    terms = [*_FEATURES, *map(" * ".join, combinations_with_replacement(_FEATURES, 2))]
+    totals = (f"coalesce(sum(weight * {term}), 0)" for term in ("1", *terms))
+    count, *sums = trips.withColumn("weight", counts.cast("double")).selectExpr(*totals).first()
     mean, products = np.split(np.array(sums) / max(count, 1), [size])
     moments = np.empty((size, size))
     moments[rows, columns] = moments[columns, rows] = products

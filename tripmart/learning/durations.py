@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import wall_clock
 from tripmart.learning.evaluation import Evaluated, evaluate
 from tripmart.learning.tariffs import PLAUSIBLE_DISTANCE
+from tripmart.operators.joins import with_labels
 from tripmart.settings import DEFAULT_SETTINGS, Settings
 from tripmart.sources.scratch import materialize
 
-_NUMBERS = {"log_miles": "ln(trip_distance_miles)", "log1p_miles": "log1p(trip_distance_miles)"}
-_CATEGORIES = {
-    "hour": "hour(pickup_at)",
-    "weekday": "dayofweek(pickup_at)",
-    "origin": "pickup_location_id",
-    "destination": "dropoff_location_id",
-}
+# What scales a trip's time, in the order of fitting. The factors of one stage hardly depend on each
+# other, so they share a pass over the training trips.
+_STAGES = (
+    {
+        "distance_band": "floor(2 * log2(trip_distance_miles))",
+        "hour": "hour(pickup_at)",
+        "weekday": "dayofweek(pickup_at)",
+    },
+    {"origin": "pickup_location_id"},
+    {"destination": "dropoff_location_id"},
+)
 
-# Hashing fixes the model's size however many zones there are, and gives unseen ones a place.
-_FEATURES = 1024
-
-# Ridge penalty in trips: an effect seen in about this many is shrunk by half.
+# An effect seen in this many trips is shrunk by half, so a rare zone stays close to the average.
 _PRIOR_TRIPS = 10
 
 
@@ -35,43 +36,49 @@ def predict_durations(
 ) -> Evaluated:
     """Learn from trips before `holdout_start`, and predict the minutes of the later ones.
 
-    Distance, traffic and neighbourhood each scale a trip's time, so the model is a ridge regression
-    on its logarithm. The normal equations are summed in one pass over the training trips.
+    Distance, traffic and neighbourhood each scale a trip's time, so the model is additive in its
+    logarithm: a power law of the distance, then one effect per level of each factor, fitted stage
+    by stage to what is left. A null or unseen level has no effect.
     """
-    longest = settings.max_duration / timedelta(minutes=1)
-    inputs = [F.expr(sql).alias(name) for name, sql in (_NUMBERS | _CATEGORIES).items()]
-    trips = materialize(
-        fact.where(PLAUSIBLE_DISTANCE).select(
-            "trip_id",
-            F.col("trip_duration_minutes").alias("actual_minutes"),
-            (F.col("pickup_at") < wall_clock(holdout_start)).alias("is_training"),
-            *inputs,
-        )
+    is_training = F.col("pickup_at") < wall_clock(holdout_start)
+    trips = fact.where(PLAUSIBLE_DISTANCE).withColumns(
+        {"target": F.log1p("trip_duration_minutes"), "log_miles": F.ln("trip_distance_miles")}
     )
-    training, holdout = trips.where("is_training"), trips.where("NOT is_training")
-    size, median, varies = training.selectExpr(
-        "count(*)",
-        "coalesce(percentile_approx(actual_minutes, 0.5), 0)",
-        "min(actual_minutes) < max(actual_minutes)",
-    ).first()
-    if varies:
-        holdout = _regress(training, size, holdout)
-    else:
-        holdout = holdout.withColumn("minutes", F.lit(median))
-    predictions = holdout.selectExpr(
-        "trip_id", "actual_minutes", f"least(greatest(minutes, 0), {longest}D) AS predicted_minutes"
+    line = trips.where(is_training).selectExpr(
+        "coalesce(regr_slope(target, log_miles), 0) AS slope",
+        "coalesce(regr_intercept(target, log_miles), avg(target), 0) AS intercept",
+        "percentile_approx(trip_duration_minutes, 0.5, 1000) AS median",
+    )
+    slope, intercept, median = line.first()
+    trips = trips.withColumn("fitted", intercept + slope * F.col("log_miles"))
+    for factors in _STAGES:
+        trips = _add_effects(trips, _fit_effects(trips.where(is_training), factors), factors)
+
+    longest = settings.max_duration / timedelta(minutes=1)
+    predictions = trips.where(~is_training).selectExpr(
+        "trip_id",
+        "trip_duration_minutes AS actual_minutes",
+        f"least(greatest(expm1(fitted), 0), {longest}D) AS predicted_minutes",
     )
     return evaluate(predictions, "mae", "actual_minutes", "predicted_minutes", F.lit(median))
 
 
-def _regress(training: DataFrame, size: int, holdout: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=[*_NUMBERS, *_CATEGORIES],
-        categoricalCols=list(_CATEGORIES),
-        outputCol="features",
-        numFeatures=_FEATURES,
+def _fit_effects(training: DataFrame, factors: Mapping[str, str]) -> DataFrame:
+    """The shrunken mean residual of each `factor` and `level`."""
+    levels = ", ".join(f"'{name}', bigint({level})" for name, level in factors.items())
+    return materialize(
+        training.selectExpr(
+            "target - fitted AS residual", f"stack({len(factors)}, {levels}) AS (factor, level)"
+        )
+        .groupBy("factor", "level")
+        .agg(F.expr(f"sum(residual) / (count(*) + {_PRIOR_TRIPS}) AS effect"))
     )
-    examples = hasher.transform(training).withColumn("label", F.log1p("actual_minutes"))
-    regression = LinearRegression(solver="normal", regParam=_PRIOR_TRIPS / size)
-    model = regression.setStandardization(False).fit(examples)
-    return model.transform(hasher.transform(holdout)).withColumn("minutes", F.expm1("prediction"))
+
+
+def _add_effects(trips: DataFrame, effects: DataFrame, factors: Mapping[str, str]) -> DataFrame:
+    for name, level in factors.items():
+        own = effects.where(F.col("factor") == name)
+        trips = trips.withColumn("level", F.expr(level))
+        trips = with_labels(trips, "level", own, "level", {"effect": "effect"})
+        trips = trips.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
+    return trips

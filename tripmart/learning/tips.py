@@ -11,7 +11,6 @@ from tripmart.functions.times import wall_clock
 from tripmart.learning.evaluation import Evaluated, evaluate
 from tripmart.learning.tariffs import PLAUSIBLE_FARE
 from tripmart.sources.schemas import CARD_PAYMENT, CASH_PAYMENT
-from tripmart.sources.scratch import materialize
 
 # Fares are banded by powers of two up to the plausible maximum, and days cut into eight parts.
 _FARE_BANDS = 9
@@ -33,14 +32,12 @@ def estimate_cash_tips(fact: DataFrame, holdout_start: date) -> Evaluated:
         .when(is_card & (F.col("pickup_at") < wall_clock(holdout_start)), "training")
         .when(is_card, "holdout")
     )
-    trips = materialize(
-        fact.where(F.expr(PLAUSIBLE_FARE) & trip_set.isNotNull()).select(
-            "trip_id",
-            trip_set.alias("trip_set"),
-            F.when(is_card, F.col("tip_amount")).alias("recorded_tip"),
-            "fare_amount",
-            _segment().alias("segment"),
-        )
+    trips = fact.where(PLAUSIBLE_FARE).select(
+        "trip_id",
+        trip_set.alias("trip_set"),
+        F.when(is_card, F.col("tip_amount")).alias("recorded_tip"),
+        "fare_amount",
+        _segment().alias("segment"),
     )
     rates, mean_tip = _fit(trips.where("trip_set = 'training'"))
     estimate = F.col("fare_amount") * F.lit(rates)[F.col("segment")]

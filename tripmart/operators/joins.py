@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import quoted
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_OPTION = "spark.tripmart.broadcastLimitBytes"
+_DEFAULT_LIMIT_BYTES = 10 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner, going by the size of the files read, puts the rows within the limit."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_DEFAULT_LIMIT_BYTES))
+    return size <= int(limit)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast only if the files they are read from are small.
 
     Anything larger is joined by shuffle, where adaptive execution splits hot keys. Materialize a
     small result of a large input first, or it is taken to be as large as that input.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def join_nulls_equal(

@@ -20,13 +20,13 @@ def group_nearby(points: DataFrame, block: Sequence[str], x: str, y: str, reach:
 
     Two points are linked if they agree in the `block` columns (null equals null) and differ by at
     most `reach` in both `x` and `y`, which are non-negative integers. Every linked point is
-    returned; an unlinked one is either left out or alone in its group.
+    returned; an unlinked one is either left out or alone in its group. The points are read twice.
 
     The plane is cut into cells of side `reach`. All points of a cell are linked, so only cells need
     connecting, and each has at most eight neighbours however many points it holds.
     """
     candidates = materialize(
-        _with_company(materialize(points), block, x, reach).selectExpr(
+        _with_company(points, block, x, reach).selectExpr(
             "*",
             f"struct({', '.join(block)}) AS _block",
             f"{x} div {reach} AS _i",
@@ -68,9 +68,7 @@ def _linked_cells(points: DataFrame) -> DataFrame:
     sides = ", ".join(f"{di}, {dj}, {far}" for di, dj in _DIRECTIONS for far in (0, 1))
     border = ["_block", "_i", "_j", "di", "dj"]
     return (
-        points.selectExpr(
-            "_block", "_i", "_j", "_x", "_y", f"stack({2 * len(_DIRECTIONS)}, {sides}) (di, dj, far)"
-        )
+        points.selectExpr("*", f"stack({2 * len(_DIRECTIONS)}, {sides}) AS (di, dj, far)")
         .selectExpr(
             "_block",
             "_i - far * di AS _i",

@@ -16,21 +16,21 @@ def open_versions(rows: DataFrame, since: Column) -> DataFrame:
 
 
 def changed_rows(
-    current: DataFrame, history: DataFrame, key: str, tracked: Sequence[str]
+    current: DataFrame, history: DataFrame, keys: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
     """The current rows that are new, or differ from their open version in a tracked column."""
-    still_open = history.where("valid_to IS NULL").select(key, *tracked)
-    return join_nulls_equal(current, still_open, [key, *tracked], "left_anti")
+    still_open = history.where("valid_to IS NULL").select(*keys, *tracked)
+    return join_nulls_equal(current, still_open, [*keys, *tracked], "left_anti")
 
 
-def chain_versions(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def chain_versions(states: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Turn observed states into versions that meet without gap or overlap, the last one open.
 
     A state whose tracked columns equal those of the state before it (null equals only null) makes
     no version, so chaining a history together with states it already holds changes nothing. A key
     may have one state per `valid_from`, which bounds its rows by the number of captures.
     """
-    in_time = Window.partitionBy(key).orderBy("valid_from")
+    in_time = Window.partitionBy(*keys).orderBy("valid_from")
     values = F.struct(*tracked)
     return (
         states.withColumn("_unchanged", values.eqNullSafe(F.lag(values).over(in_time)))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tripmart.models.dimensions import dim_date
 from tripmart.models.fact import fact_from_bronze
 from tripmart.models.staging import is_out_of_period, rejected_trips
-from tripmart.plans.fact import replace_trips
 from tripmart.plans.parallel import run_together
 from tripmart.quality.suite import foreign_key_check, run_suite
 from tripmart.sources.warehouse import Warehouse
@@ -42,6 +41,6 @@ def widen_period(warehouse: Warehouse) -> None:
         raise ValueError(f"the new period must include {first} to {last}; rebuild to narrow it")
 
     calendar.replace(dim_date(warehouse.spark, settings))
-    warehouse.table("trip_fact").merge(fact_from_bronze(audit.read(), settings), replace_trips)
+    warehouse.table("trip_fact").merge(fact_from_bronze(audit.read(), settings), ["trip_id"])
     audit.replace(audit.read().where(is_out_of_period(settings)))
     run_suite(warehouse, [foreign_key_check("pickup_date_id")]).enforce()

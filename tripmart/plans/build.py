@@ -17,7 +17,7 @@ from tripmart.plans.fact import store_fact
 from tripmart.plans.history import capture_history
 from tripmart.plans.parallel import run_together
 from tripmart.quality.checks import Report
-from tripmart.quality.suite import run_suite, select_checks
+from tripmart.quality.suite import REQUIRED_COLUMNS, run_suite, select_checks
 from tripmart.sources.raw import land_extracts, month_folder
 from tripmart.sources.warehouse import Warehouse
 
@@ -86,7 +86,7 @@ def build_warehouse(
     downstream of it are skipped and keep their old content. The fact is merged incrementally
     unless `full_refresh` is set.
     """
-    clean = staging.clean_trips(sources.bronze, warehouse.settings)
+    clean = _tested_clean_trips(warehouse, sources)
     status, report = {}, Report((), {})
     for stage in STAGES:
         held_back = {name for name, outcome in status.items() if outcome != OK}
@@ -118,7 +118,7 @@ def build_then_test(
         partial(_build_stage, warehouse, sources, gold, full_refresh),
         partial(capture_history, warehouse, captured_at),
     )
-    report = run_suite(warehouse, clean_trips=staging.clean_trips(sources.bronze, warehouse.settings))
+    report = run_suite(warehouse, clean_trips=_tested_clean_trips(warehouse, sources))
     warehouse.table("test_results").replace(report.to_frame(warehouse.spark).coalesce(1))
     _log_outcome(report)
     return report
@@ -140,12 +140,15 @@ def run_raw_to_gold(
     started_at = started_at or utc_now()
     land_extracts(extracts, warehouse.raw.path)
     ingest_raw(warehouse, started_at)
-    # Spark names the landed files at random, so only their month may decide between repeats.
-    bronze = warehouse.read("trips").withColumn("_source_file", month_folder())
-    sources = Sources(bronze, zone_lookup, payment_lookup)
+    sources = Sources(landed_bronze(warehouse), zone_lookup, payment_lookup)
     return build_then_test(warehouse, sources, started_at, full_refresh=full_refresh)
 
 
+def landed_bronze(warehouse: Warehouse) -> DataFrame:
+    """Bronze for cleaning. Landed files have random names, so only their month may break ties."""
+    return warehouse.read("trips").withColumn("_source_file", month_folder())
+
+
 def _build_stage(
     warehouse: Warehouse, sources: Sources, names: list[str], full_refresh: bool
 ) -> None:
@@ -174,6 +177,14 @@ def _build_model(warehouse: Warehouse, sources: Sources, name: str, full_refresh
             rebuild_model(warehouse, name)
 
 
+def _tested_clean_trips(warehouse: Warehouse, sources: Sources) -> DataFrame:
+    """The staging view is computed afresh for its tests, so only as far as they look at it."""
+    needed = set(REQUIRED_COLUMNS["clean_trips"]) - set(staging.TRIP_KEY)
+    return staging.clean_trips(sources.bronze, warehouse.settings, needed=needed)
+
+
 def _log_outcome(report: Report) -> None:
-    level, verdict = (logging.ERROR, "failed") if report.failed else (logging.INFO, "passed")
-    log.log(level, "run %s: %d of %d tests in error", verdict, len(report.errors), len(report.outcomes))
+    if report.failed:
+        log.error("run failed: errors in %d of %d tests", len(report.errors), len(report.outcomes))
+    else:
+        log.info("run passed: no error in %d tests", len(report.outcomes))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tripmart.functions.money import exact
 from tripmart.models.staging import trip_id
 from tripmart.operators.changes import update_where
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import broadcast_if_small, is_small
 from tripmart.sources.schemas import SOURCE_KEY
 from tripmart.sources.warehouse import Warehouse
 
 
 def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Add each new correction's delta to its trip's fare and total; derived ratios stay as they are.
+    """Add each new correction's delta to its trip's fare and total; derived ratios do not change.
 
     Corrections without a usable delta or without a stored trip are ignored. The others go to a
     ledger as one batch, which counts only once the fact names it. The fact does so in the write
@@ -48,6 +48,7 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     rows = fact.read(touched).join(broadcast_if_small(deltas), "trip_id", "left")
     fact.rewrite_partitions(
         update_where(rows, F.col("delta") != 0, corrected).drop("delta"),
+        shuffled=not is_small(deltas),
         correction_batches=[*fact.properties().get("correction_batches", []), batch_id],
     )
 

@@ -20,8 +20,6 @@ from tripmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-replace_trips = partial(upsert, keys=["trip_id"])
-
 
 def refresh_fact(
     warehouse: Warehouse,
@@ -53,7 +51,7 @@ def store_fact(warehouse: Warehouse, rows: DataFrame, *, full_refresh: bool = Fa
         return table.partitions()
     if latest := _latest_pickup(table):
         rows = rows.where(F.col("pickup_at") >= wall_clock(latest - warehouse.settings.lookback))
-    return table.merge(rows, replace_trips)
+    return table.merge(rows, ["trip_id"])
 
 
 def merge_new_loads(warehouse: Warehouse, bronze: DataFrame, run_no: int) -> None:
@@ -69,7 +67,7 @@ def merge_new_loads(warehouse: Warehouse, bronze: DataFrame, run_no: int) -> Non
         return
     runs = dict.fromkeys(("first_run", "last_run"), F.lit(run_no))
     changes = fact_from_bronze(new_rows, warehouse.settings).withColumns(runs)
-    table.merge(changes, partial(replace_trips, preserve=["first_run"]), **mark)
+    table.merge(changes, ["trip_id"], partial(upsert, preserve=["first_run"]), **mark)
 
 
 def loaded_since_mark(table: Table, bronze: DataFrame) -> tuple[DataFrame, dict]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,8 @@ def capture_history(
     Trips that the capture does not see stay open, and only partitions with a change are rewritten.
 
     Args:
-        captured_at: Ends the old versions and starts the new. It must not be earlier than the last
-            capture; the same time and day again is taken as a repeat of that capture, and skipped.
+        captured_at: Ends the old versions and starts the new. It must be later than the last
+            capture, except that the same time and day again is taken as a repeat, and skipped.
         day: Capture only the trips picked up on this day.
         fact: The trips to capture; the stored fact by default.
     """
@@ -54,7 +55,7 @@ def capture_history(
         fact = fact.where(F.col("pickup_date_id") == day)
     current = fact.select(*CAPTURED)
     if history.exists():
-        current = changed_rows(current, history.read(scope), "trip_id", TRACKED)
+        current = changed_rows(current, history.read(scope), ["trip_id"], TRACKED)
     record_versions(warehouse, history, open_versions(current, wall_clock(captured_at)), **capture)
 
 
@@ -62,10 +63,10 @@ def record_versions(
     warehouse: Warehouse, history: Table, versions: DataFrame, **properties
 ) -> None:
     """Chain later versions onto a stored history, and test that no trip has two open ones."""
-    written = history.merge(versions, _chained, **properties)
+    written = history.merge(versions, ["trip_id"], _chained, **properties)
     single_current = select_checks(["trip_history"])
     run_suite(warehouse, single_current, trip_history=history.read(written)).enforce()
 
 
-def _chained(stored: DataFrame, later: DataFrame) -> DataFrame:
-    return chain_versions(stored.unionByName(later), "trip_id", TRACKED)
+def _chained(stored: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return chain_versions(stored.unionByName(later), keys, TRACKED)

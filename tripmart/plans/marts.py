@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from tripmart.functions.times import month_start, wall_clock
 from tripmart.models.fact import fact_from_bronze
 from tripmart.models.marts import month_zone_revenue
 from tripmart.models.staging import valid_trips
-from tripmart.operators.changes import upsert
 from tripmart.operators.joins import join_nulls_equal
 from tripmart.plans.fact import loaded_since_mark
 from tripmart.sources.warehouse import Warehouse
@@ -38,12 +37,14 @@ def refresh_month_zone_mart(warehouse: Warehouse, bronze: DataFrame, run_no: int
     months = [row[0] for row in touched.collect()]
 
     needed = ["pickup_at", "pickup_location_id", "total_amount"]
-    fresh = month_zone_revenue(fact_from_bronze(bronze.where(_picked_up_in(months)), settings, needed))
+    trips = fact_from_bronze(bronze.where(_picked_up_in(months)), settings, needed)
+    fresh = month_zone_revenue(trips)
     mart.create(fresh.schema)
     published = mart.read(month.isoformat()[:7] for month in months)
-    change_log.overwrite_partitions(_changes(fresh, published).selectExpr(f"{run_no} AS run_no", "*"))
+    entries = _changes(fresh, published).select(F.lit(run_no).alias("run_no"), "*")
+    change_log.overwrite_partitions(entries)
     changed = change_log.read([str(run_no)]).select(*_GROUP, *_MEASURES)
-    mart.merge(changed, partial(upsert, keys=_GROUP), **mark)
+    mart.merge(changed, _GROUP, **mark)
 
 
 def _picked_up_in(months: list[date]) -> Column:

@@ -18,4 +18,4 @@ def quarantine_invalid_rows(warehouse: Warehouse, bronze: DataFrame) -> None:
     counts = bronze.agg(F.count("*"), F.count_if(is_valid(warehouse.settings)))
     total, valid, quarantined = counts.select("*", stored).first()
     if valid + quarantined != total:
-        raise DataTestError(f"{valid} valid and {quarantined} quarantined rows, of {total} in bronze")
+        raise DataTestError(f"{valid} valid and {quarantined} quarantined rows are not {total}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import finite
 from tripmart.functions.money import exact
 from tripmart.functions.times import MICROSECOND, ticks
-from tripmart.models.staging import trip_id
+from tripmart.models.staging import TRIP_KEY, trip_id
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.ordered import values_at_ranks
 from tripmart.operators.proximity import group_nearby
@@ -57,7 +57,7 @@ def reversal_pairs(bronze: DataFrame) -> DataFrame:
     Charges and reversals are counted per absolute amount, never joined to each other.
     """
     return (
-        bronze.select(*LOAD, *SOURCE_KEY, (exact("total_amount") * 100).try_cast("bigint").alias("cents"))
+        bronze.withColumn("cents", (exact("total_amount") * 100).try_cast("bigint"))
         .groupBy(*LOAD, *SOURCE_KEY, F.abs("cents").alias("amount_cents"))
         .agg(
             F.count_if(F.col("cents") > 0).alias("charge_rows"),
@@ -72,11 +72,10 @@ def route_outliers(fact: DataFrame, min_trips: int = 8) -> DataFrame:
     """Trips whose fare lies more than 1.5 interquartile ranges outside their route's quartiles.
 
     The quartiles are exact, and routes with fewer than `min_trips` positive fares are skipped.
+    The fact is read twice, and ids are derived for the outliers alone.
     """
-    trips = materialize(
-        fact.where("fare_amount > 0 AND pickup_location_id IS NOT NULL").select(
-            "trip_id", *ROUTE, "fare_amount", exact("fare_amount").alias("fare")
-        )
+    trips = fact.where("fare_amount > 0 AND pickup_location_id IS NOT NULL").select(
+        *TRIP_KEY, "fare_amount", exact("fare_amount").alias("fare")
     )
     quartiles = values_at_ranks(
         trips.groupBy(*ROUTE, "fare").count(),
@@ -90,6 +89,7 @@ def route_outliers(fact: DataFrame, min_trips: int = 8) -> DataFrame:
                    WHEN 2 * (fare - q3) > 3 * (q3 - q1) THEN 'high' END AS side"""
     return (
         trips.join(broadcast_if_small(materialize(quartiles)), ROUTE)
+        .withColumn("trip_id", trip_id())
         .selectExpr("trip_id", *ROUTE, "fare_amount", "double(q1) AS q1", "double(q3) AS q3", side)
         .where("side IS NOT NULL")
     )
@@ -99,15 +99,17 @@ def near_duplicates(fact: DataFrame, clock_shift: timedelta = timedelta(seconds=
     """Groups of trips that were sent again with a slightly different clock, and so a new id.
 
     Trips are linked if vendor, route and distance agree and both times are within `clock_shift`.
-    A group is all trips connected by links, and is named after its earliest trip.
+    A group is all trips connected by links, and is named after its earliest trip. The fact is read
+    twice, and ids are derived only for trips that may be in a group.
     """
     points = fact.select(
-        "trip_id",
-        *SAME_RIDE,
+        *TRIP_KEY,
+        "trip_distance_miles",
         ticks("pickup_at", MICROSECOND).alias("pickup"),
         ticks("dropoff_at", MICROSECOND).alias("dropoff"),
     )
     members = group_nearby(points, SAME_RIDE, "pickup", "dropoff", clock_shift // MICROSECOND)
+    members = materialize(members.select(trip_id(), "pickup", "_group"))
     groups = materialize(
         members.groupBy("_group")
         .agg(

@@ -53,6 +53,9 @@ FOREIGN_KEYS = {
     "payment_type_id": "dim_payment_type",
 }
 
+# The marts that join no dimension, and so must account for every trip.
+_COMPLETE_MARTS = ("trips_by_month", "trips_by_vendor")
+
 
 def key_checks(model: str) -> list[Check]:
     """The tests that a model's primary key is present and does not repeat."""
@@ -72,7 +75,7 @@ ALL_CHECKS = (
     checks.no_rows("time_order", "trip_fact", TIME_ORDER_BROKEN),
     *(checks.no_rows(kind, "trip_fact", where, WARN) for kind, where in WARNINGS.items()),
     checks.unique_combination("revenue_by_zone", ["borough", "zone_name"]),
-    checks.reconciliation("marts", "trip_fact", ["trips_by_month", "trips_by_vendor"], "trip_count"),
+    checks.reconciliation("marts", "trip_fact", _COMPLETE_MARTS, "trip_count"),
     checks.no_repeats("single_current", "trip_history", "trip_history", "trip_id", IS_OPEN),
 )
 KINDS = tuple(dict.fromkeys(check.kind for check in ALL_CHECKS))

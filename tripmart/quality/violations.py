@@ -35,7 +35,7 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     for column, name in FOREIGN_KEYS.items():
         found = {f"has_{column}": "true"}
         fact = with_labels(fact, column, dimensions[name], PRIMARY_KEYS[name], found)
-    orphans = {column: f"({column} IS NOT NULL AND has_{column} IS NULL)" for column in FOREIGN_KEYS}
+    orphans = {key: f"({key} IS NOT NULL AND has_{key} IS NULL)" for key in FOREIGN_KEYS}
     values = [f"if({test}, string({column}), NULL) AS {column}" for column, test in orphans.items()]
     return (
         fact.where(" OR ".join(orphans.values()))

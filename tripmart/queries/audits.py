@@ -54,7 +54,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_ARRIVAL_PROFILE_SQL = f"""
     WITH arrivals AS (
-        SELECT trip_id, pickup_at, min(_ingested_at) AS _ingested_at FROM {sql.valid()} GROUP BY ALL),
+        SELECT trip_id, pickup_at, min(_ingested_at) AS _ingested_at
+        FROM {sql.valid()} GROUP BY ALL),
     marked AS (
         SELECT *, max(pickup_at) OVER (
                       ORDER BY _ingested_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS high_mark
@@ -136,7 +137,7 @@ CHARGE_REVERSAL_PAIRS_SQL = f"""
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose fare is far from what their route usually costs."""
-    return fares.route_outliers(Inputs(spark, data_dir).fact("trip_id", *fares.ROUTE, "fare_amount"))
+    return fares.route_outliers(Inputs(spark, data_dir).stored_fact("fare_amount"))
 
 
 ROUTE_FARE_OUTLIERS_SQL = f"""
@@ -158,8 +159,7 @@ ROUTE_FARE_OUTLIERS_SQL = f"""
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of trips that were sent again with a clock a few seconds off."""
-    columns = ("trip_id", "pickup_at", "dropoff_at", *fares.SAME_RIDE)
-    return fares.near_duplicates(Inputs(spark, data_dir).fact(*columns))
+    return fares.near_duplicates(Inputs(spark, data_dir).stored_fact("trip_distance_miles"))
 
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
@@ -177,6 +177,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
     reached AS (
         FROM links
         UNION
-        SELECT reached.trip_id, links.other FROM reached JOIN links ON reached.other = links.trip_id)
-    SELECT reached.trip_id, first(other ORDER BY pickup_at, other) AS group_id, count(*) AS group_size
+        SELECT reached.trip_id, links.other
+        FROM reached JOIN links ON reached.other = links.trip_id)
+    SELECT reached.trip_id, first(other ORDER BY pickup_at, other) AS group_id,
+           count(*) AS group_size
     FROM reached JOIN fact ON other = fact.trip_id GROUP BY ALL"""

@@ -86,7 +86,9 @@ _COUNTS = (
     _relationship("payment_type_id", "payment_type_id FROM dim_payment_type"),
     _counted("time_order", "trip_fact", "trip_fact WHERE dropoff_at <= pickup_at"),
     _counted("negative_total", "trip_fact", "trip_fact WHERE total_amount < 0"),
-    _counted("tip_without_card", "trip_fact", "trip_fact WHERE tip_amount > 0 AND payment_type_id <> 1"),
+    _counted(
+        "tip_without_card", "trip_fact", "trip_fact WHERE tip_amount > 0 AND payment_type_id <> 1"
+    ),
     _counted(
         "unique_combination",
         "revenue_by_zone",

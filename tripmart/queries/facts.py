@@ -142,7 +142,8 @@ def extend_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = monthly("trip_fact", "pickup_at", "trips_before")
     before = materialize(rejected.join(accepted, "month", "full"))
     widen_period(Warehouse(spark, warehouse.root.path, WIDER_PERIOD))
-    after = monthly("trip_fact", "pickup_at", "trips_after", money_sum("total_amount").alias("revenue"))
+    earned = money_sum("total_amount").alias("revenue")
+    after = monthly("trip_fact", "pickup_at", "trips_after", earned)
     counts = ["rejected_before", "trips_before", "trips_after"]
     return (
         monthly("dim_date", "date_id", "calendar_days")
@@ -219,7 +220,8 @@ def trips_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRIPS_OF_DAY_SQL = f"""
     SELECT trip_id, pickup_at, dropoff_at, origin.zone_name AS pickup_zone,
-           destination.zone_name AS dropoff_zone, payment_type_description, fare_amount, total_amount
+           destination.zone_name AS dropoff_zone, payment_type_description,
+           fare_amount, total_amount
     FROM {sql.FACT}
     LEFT JOIN zone_lookup AS origin ON pickup_location_id = origin.locationid
     LEFT JOIN zone_lookup AS destination ON dropoff_location_id = destination.locationid

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import wall_clock
 from tripmart.models.dimensions import dim_payment_type, dim_zone
 from tripmart.models.fact import FACT_COLUMNS, fact_from_bronze
+from tripmart.models.staging import TRIP_KEY, trip_id
 from tripmart.plans.build import Sources
 from tripmart.sources.schemas import read_all_columns, read_input
+from tripmart.sources.scratch import materialize
 
-# Incremental jobs replay the year as three runs: mid-year, a quarter later, and after the last load.
+# Incremental jobs replay the year as three runs: mid-year, a quarter later, and at the end.
 RUN_DATES = (date(2024, 7, 1), date(2024, 10, 1))
 
 
@@ -51,6 +53,13 @@ class Inputs:
         """The named fact columns, or all of them, derived from bronze without being stored."""
         return fact_from_bronze(self.bronze, columns=columns or FACT_COLUMNS)
 
+    def stored_fact(self, *columns: str) -> DataFrame:
+        """The id, the trip's key and the named columns, stored for a job that reads them again.
+
+        The id is the widest column, so it is derived on reading, for the rows that need it.
+        """
+        return materialize(self.fact(*TRIP_KEY, *columns)).select(trip_id(), "*")
+
     def sources(self, bronze: DataFrame | None = None) -> Sources:
         """What a build needs; `bronze` stands in for the whole table."""
         bronze = self.whole_bronze if bronze is None else bronze

@@ -12,6 +12,7 @@ from tripmart.learning.durations import predict_durations
 from tripmart.learning.forecast import forecast_demand
 from tripmart.learning.tariffs import monthly_tariffs
 from tripmart.learning.tips import estimate_cash_tips
+from tripmart.models.fact import CHARGE_COLUMNS
 from tripmart.queries.inputs import Inputs
 
 HOLDOUT_START = date(2024, 11, 1)
@@ -27,14 +28,14 @@ def fare_formula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_tip_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tips of all cash trips, and of the card trips from November on as a holdout."""
-    columns = ("trip_id", "pickup_at", "payment_type_id", "fare_amount", "tip_amount")
-    return estimate_cash_tips(Inputs(spark, data_dir).fact(*columns), HOLDOUT_START).predictions
+    fact = Inputs(spark, data_dir).stored_fact("payment_type_id", "fare_amount", "tip_amount")
+    return estimate_cash_tips(fact, HOLDOUT_START).predictions
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual minutes of the trips from November on, learnt from the earlier ones."""
-    columns = ("trip_id", "pickup_at", "pickup_location_id", "dropoff_location_id", *_LENGTH)
-    return predict_durations(Inputs(spark, data_dir).fact(*columns), HOLDOUT_START).predictions
+    fact = Inputs(spark, data_dir).stored_fact(*_LENGTH)
+    return predict_durations(fact, HOLDOUT_START).predictions
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +51,5 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, scored by how unusual its mix of distance, duration, charges and time is."""
-    return anomaly_scores(Inputs(spark, data_dir).fact())
+    fact = Inputs(spark, data_dir).stored_fact(*_LENGTH, *CHARGE_COLUMNS, "total_amount")
+    return anomaly_scores(fact)

@@ -14,22 +14,24 @@ from tripmart.queries.inputs import Inputs
 from tripmart.sources.schemas import INPUT_COLUMNS
 
 _TEXT = ("trip_id", "store_and_fwd_flag", "_source_file")
-_TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "pickup_at", "dropoff_at", "_ingested_at")
+_TIME_SUFFIXES = ("_datetime", "_at")
 
 
 def _of_both_layers(bronze: DataFrame, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return union_labelled("layer", {"bronze": profile(bronze), "silver": profile(clean_trips(bronze))})
+    profiles = {"bronze": profile(bronze), "silver": profile(clean_trips(bronze))}
+    return union_labelled("layer", profiles)
 
 
-def _per_column(aggregates: Callable[[str], str], leave_out: tuple[str, ...] = ()) -> str:
+def _per_column(aggregates: Callable[[str], str], skip_suffixes: tuple[str, ...] = ()) -> str:
     layers = {"bronze": INPUT_COLUMNS["bronze_trips"], "silver": CLEAN_COLUMNS}
     selects = (
         f"SELECT '{layer}' AS layer, '{name}' AS column_name, {aggregates(name)} FROM {layer}"
         for layer, names in layers.items()
         for name in names
-        if name not in leave_out
+        if not name.endswith(skip_suffixes)
     )
-    return f"WITH bronze AS (FROM bronze_trips), silver AS {sql.CLEAN} " + " UNION ALL ".join(selects)
+    union = " UNION ALL ".join(selects)
+    return f"WITH bronze AS (FROM bronze_trips), silver AS {sql.CLEAN} {union}"
 
 
 def trip_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def _statistics(name: str) -> str:
         max({number}) AS max_value, min({text}) AS min_text, max({text}) AS max_text"""
 
 
-SUMMARY_STATS_SQL = _per_column(_statistics, leave_out=_TIMES)
+SUMMARY_STATS_SQL = _per_column(_statistics, skip_suffixes=_TIME_SUFFIXES)
 
 
 def dates_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,8 @@ def passenger_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.passenger_outliers(Inputs(spark, data_dir).whole_bronze)
 
 
-PASSENGER_OUTLIERS_SQL = "FROM bronze_trips WHERE passenger_count > 4 AND NOT isnan(passenger_count)"
+PASSENGER_OUTLIERS_SQL = """
+    FROM bronze_trips WHERE passenger_count > 4 AND NOT isnan(passenger_count)"""
 
 
 def long_trips(spark: SparkSession, data_dir: str) -> DataFrame:

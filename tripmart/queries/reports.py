@@ -33,7 +33,8 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIPS_BY_HOUR_SQL = f"""
-    SELECT dayofweek(pickup_at)::INTEGER + 1 AS day_of_week, hour(pickup_at)::INTEGER AS pickup_hour,
+    SELECT dayofweek(pickup_at)::INTEGER + 1 AS day_of_week,
+           hour(pickup_at)::INTEGER AS pickup_hour,
            isodow(pickup_at) > 5 AS is_weekend, count(*) AS trip_count, {sql.REVENUE},
            avg(trip_duration_minutes) AS avg_duration_minutes
     FROM {sql.FACT} GROUP BY ALL"""
@@ -62,7 +63,8 @@ def card_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 CARD_TIP_RATE_SQL = f"""
     SELECT {sql.YEAR_MONTH} AS year_month, borough, count(*) AS card_trips,
            count(*) FILTER (tip_amount > 0) AS tipped_trips,
-           avg(tip_percentage) AS avg_tip_percentage, median(tip_percentage) AS median_tip_percentage
+           avg(tip_percentage) AS avg_tip_percentage,
+           median(tip_percentage) AS median_tip_percentage
     FROM {_WITH_PICKUP_ZONE}
     WHERE payment_type_id = 1 AND tip_percentage IS NOT NULL GROUP BY ALL"""
 
@@ -97,7 +99,8 @@ TOP_ROUTES_SQL = f"""
     SELECT year_month, borough,
            row_number() OVER (
                PARTITION BY year_month, borough
-               ORDER BY revenue DESC, pickup_location_id, dropoff_location_id)::INTEGER AS route_rank,
+               ORDER BY revenue DESC, pickup_location_id, dropoff_location_id
+           )::INTEGER AS route_rank,
            pickup_location_id, dropoff_location_id, trip_count, revenue
     FROM (
         SELECT {sql.YEAR_MONTH} AS year_month, borough, pickup_location_id, dropoff_location_id,

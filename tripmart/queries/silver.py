@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models import staging
@@ -25,7 +27,8 @@ def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("dim_zone")
 
 
-BUILD_DIM_ZONE_SQL = "SELECT locationid AS zone_id, borough, zone_name, service_zone FROM zone_lookup"
+BUILD_DIM_ZONE_SQL = """
+    SELECT locationid AS zone_id, borough, zone_name, service_zone FROM zone_lookup"""
 
 
 def build_dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +46,8 @@ BUILD_DIM_PAYMENT_TYPE_SQL = "SELECT payment_type_id, payment_type_description F
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid, keyed and deduplicated trips as the view `adhoc_silver.clean_trips`."""
-    catalog = Catalog(Warehouse.temporary(spark), prefix="adhoc_")
+    """Publish the valid, keyed and deduplicated trips as a view in this run's silver database."""
+    catalog = Catalog(Warehouse.temporary(spark), prefix=f"run_{uuid.uuid4().hex}_")
     files = input_location(spark, data_dir, "bronze_trips").qualified
     bronze = catalog.publish_files("bronze", "trips", files, ddl(INPUT_COLUMNS["bronze_trips"]))
     return catalog.publish_view("silver", "clean_trips", staging.clean_trips_view(bronze))
@@ -84,7 +87,7 @@ def quarantine_all_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARANTINE_ALL_REASONS_SQL = """
-    WITH judged AS (
+    WITH faults AS (
         SELECT *, [reason FOR reason IN [
             if(year(tpep_pickup_datetime) <> 2024, 'pickup_out_of_period', NULL),
             if(tpep_pickup_datetime IS NULL, 'missing_pickup', NULL),
@@ -94,9 +97,10 @@ QUARANTINE_ALL_REASONS_SQL = """
                'duration_over_limit', NULL),
             if(dolocationid IS NULL, 'missing_dropoff_zone', NULL),
             if(payment_type IS NULL, 'missing_payment_type', NULL),
-            if(TRY_CAST(trunc(passenger_count) AS INTEGER) IS NULL, 'missing_passenger_count', NULL),
+            if(TRY_CAST(trunc(passenger_count) AS INTEGER) IS NULL,
+               'missing_passenger_count', NULL),
             if(isfinite(trip_distance), NULL, 'missing_distance')
         ] IF reason IS NOT NULL] AS reasons
         FROM bronze_trips)
     SELECT * EXCLUDE (reasons), reasons[1] AS reject_reason, len(reasons)::INTEGER AS broken_rules
-    FROM judged WHERE len(reasons) > 0"""
+    FROM faults WHERE len(reasons) > 0"""

@@ -117,7 +117,8 @@ def merged_with_lookback(stored: str, source: str) -> str:
 
 
 def days(start: str = "2024-01-01", end: str = "2025-01-01") -> str:
-    return f"(SELECT range::DATE AS date_id FROM range(DATE '{start}', DATE '{end}', INTERVAL 1 DAY))"
+    return f"""(
+        SELECT range::DATE AS date_id FROM range(DATE '{start}', DATE '{end}', INTERVAL 1 DAY))"""
 
 
 CLEAN = f"(SELECT * EXCLUDE (airport_fee_amount) FROM {winners()})"

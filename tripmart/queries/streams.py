@@ -75,9 +75,9 @@ STREAM_HOURLY_ZONE_REVENUE_SQL = f"""
 def stream_late_trip_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the trips that came on time and the rows diverted as late."""
     warehouse = _after_replay(spark, data_dir, trips.split_late_trips)
-    pickups = {name: warehouse.read(name).select("pickup_at") for name in ("on_time_trips", "late_trips")}
+    tables = {name: warehouse.read(name) for name in ("on_time_trips", "late_trips")}
     return (
-        union_labelled("origin", pickups)
+        union_labelled("origin", tables)
         .groupBy(F.col("pickup_at").cast("date").alias("pickup_date"))
         .agg(
             F.expr("count_if(origin = 'on_time_trips') AS on_time_trips"),

@@ -35,7 +35,8 @@ def check_unique_trip_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_UNIQUE_TRIP_ID_SQL = f"""
-    SELECT trip_id, count(*) AS row_count, count(DISTINCT (_source_file, _ingested_at)) AS load_count
+    SELECT trip_id, count(*) AS row_count,
+           count(DISTINCT (_source_file, _ingested_at)) AS load_count
     FROM {sql.valid()} GROUP BY ALL HAVING row_count > 1"""
 
 
@@ -88,9 +89,10 @@ CHECK_TIME_ORDER_SQL = f"""
 
 
 def check_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored marts that miss the fact's trip count, when the monthly one missed the last run."""
+    """The stored marts that miss the fact's trip count, when the monthly one is a run behind."""
     inputs = Inputs(spark, data_dir)
-    earlier = fact_from_bronze(seen_by_runs(inputs.bronze)[-2], columns=["pickup_at", "total_amount"])
+    _, before_last_run, _ = seen_by_runs(inputs.bronze)
+    earlier = fact_from_bronze(before_last_run, columns=["pickup_at", "total_amount"])
     warehouse = warehouse_holding(
         spark,
         trip_fact=inputs.fact(),
@@ -137,8 +139,8 @@ CHECK_VERSION_INTERVALS_SQL = """
            count(*) FILTER (coalesce(valid_to, 'infinity') > next_from) AS overlap_count,
            count(*) FILTER (valid_to < next_from) AS gap_count
     FROM (
-        SELECT *,
-               lead(valid_from) OVER (PARTITION BY trip_id ORDER BY valid_from, valid_to) AS next_from
+        SELECT *, lead(valid_from) OVER (
+                      PARTITION BY trip_id ORDER BY valid_from, valid_to) AS next_from
         FROM fare_versions)
     GROUP BY ALL HAVING empty_count + overlap_count + gap_count > 0"""
 

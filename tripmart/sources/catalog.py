@@ -44,7 +44,7 @@ class Catalog:
         for layer, relations in LAYERS.items():
             for table in map(self.warehouse.table, relations):
                 if table.exists():
-                    partition = table.partitioning and table.partitioning.column
+                    partition = table.layout.partition
                     schema = table.schema().toDDL()
                     path = table.folder.qualified
                     names.append(self.publish_files(layer, table.name, path, schema, partition))

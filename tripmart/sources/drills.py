@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from dataclasses import replace
 
 from tripmart.sources.files import Location
-from tripmart.sources.table import Table
+from tripmart.sources.table import StagedWrite, Table
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -20,10 +20,9 @@ class StoppingTable(Table):
     restart would move its cutoff past the partitions that are still missing.
     """
 
-    def _publish(self, stage: Location, write: dict) -> None:
-        last = [stage / part for part in write["parts"][-1:]]
-        rows = self._scan(last, StructType.fromJson(write["schema"]))
-        self._write(rows, self.folder, "overwrite", keep_other_partitions=not write["whole_table"])
+    def _publish_rows(self, stage: Location, write: StagedWrite) -> None:
+        replacing = [] if write.adding else write.replacing[-1:]
+        super()._publish_rows(stage, replace(write, replacing=replacing, adding=write.adding[-1:]))
         raise SimulatedStop(f"stopped while writing {self.name}")
 
 
@@ -32,4 +31,4 @@ class StoppingWarehouse(Warehouse):
 
     def table(self, name: str) -> Table:
         table = super().table(name)
-        return StoppingTable(table.layer, table.name, table.partitioning)
+        return StoppingTable(table.layer, table.name, table.layout)

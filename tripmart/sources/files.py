@@ -37,9 +37,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
-
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark would read; none if the folder is absent."""
         if not self.exists():
@@ -67,11 +64,26 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self.exists():
+            self._rename(draft, self._path)
+            return
         options = self.spark.sparkContext._gateway.new_array(self._java("Options$Rename"), 1)
         options[0] = self._java("Options$Rename").OVERWRITE
         context = self._java("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(draft, self._path, options)
 
+    def move_files_to(self, folder: Location) -> None:
+        """Move this folder's files into another one by one, so a stopped move can be resumed."""
+        folder.make_folder()
+        present = set(folder.names())
+        for name in self.names():
+            if name not in present:
+                self._rename((self / name)._path, (folder / name)._path)
+
+    def _rename(self, source, target) -> None:
+        if not self._fs.rename(source, target):
+            raise OSError(f"cannot rename {source} to {target}")
+
     def _java(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 

@@ -24,8 +24,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a UTF-8 CSV lookup with a header, by position. A malformed record fails the job."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    """Read a UTF-8 CSV lookup with a header, by position. A malformed record fails the job.
+
+    An empty field is null, and a quoted empty field is empty text. Spark tells the two apart only
+    if its marker for null is something else, here a NUL character.
+    """
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue="\0")
     pattern = Location(spark, path).pattern
     return reader.csv(pattern, header=True, encoding="UTF-8", multiLine=True, mode="FAILFAST")
 

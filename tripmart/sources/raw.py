@@ -49,7 +49,6 @@ def land_extracts(
         .withColumn("year", F.col("extract_year"))
         .withColumn("month", F.format_string("%02d", "extract_month"))
         .drop(*DELIVERY_COLUMNS)
-        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

@@ -1,4 +1,4 @@
-"""Parquet tables that can be rewritten safely.
+"""Parquet tables that can be changed safely.
 
 A table is an ordinary Parquet folder plus `_table.json`, which holds its schema and a few
 properties such as how far a job has got. Spark's overwrite modes are not atomic, so new content for
@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tripmart.functions.columns import quoted
+from tripmart.operators.changes import upsert
+from tripmart.operators.joins import join_nulls_equal
 from tripmart.sources.files import Location, OwnFolder
 from tripmart.sources.schemas import empty_frame
 
@@ -26,33 +29,57 @@ _DESCRIPTION = "_table.json"
 _READY = "_ready.json"
 _PUBLISHED = "_published"
 
+# What Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Takes stored rows, changes and key columns, and returns what should be stored instead.
+Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
-class Partitioning:
-    """How rows are spread over folders.
+class Layout:
+    """How a table's rows are spread over folders and files.
 
     Attributes:
-        column: Name in the folder path. It is not one of the table's columns.
-        expression: SQL that derives the folder from a row. Rows that a merge should match must
-            get the same folder.
+        partition: Name in the folder paths, if there are any. It is not one of the table's columns.
+        expression: SQL that derives a row's folder. Rows that a merge should match must share one.
         sort_by: Order within each file, which lets readers skip row groups.
+        rebalance: Shuffle into well-sized files before writing, splitting large folders over many
+            tasks. Rows that already arrive folder by folder, in bulk, do not need it.
     """
 
-    column: str
-    expression: str
+    partition: str | None = None
+    expression: str | None = None
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = False
+
+
+@dataclass(frozen=True)
+class StagedWrite:
+    """A complete write in a staging folder. Its parts are subfolders of that folder.
+
+    Attributes:
+        replacing: Parts that replace their partitions, or everything if `whole_table` is set.
+        adding: Parts whose files join those already in their partitions.
+    """
+
+    schema: dict
+    properties: dict
+    replacing: list[str]
+    adding: list[str] = field(default_factory=list)
+    whole_table: bool = False
 
 
 class Table:
     """A table found from its folder alone. Keyword properties are stored along with a write."""
 
-    def __init__(self, layer: Location, name: str, partitioning: Partitioning | None = None):
+    def __init__(self, layer: Location, name: str, layout: Layout = Layout()) -> None:
         if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"not a table name: {name!r}")
         self.spark = layer.spark
         self.layer = layer
         self.name = name
-        self.partitioning = partitioning
+        self.layout = layout
         self.folder = layer / name
         self._staging = layer / "_staging" / name
 
@@ -70,20 +97,21 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The stored partitions, sorted."""
+        self._require_same_partitioning()
         return self._partitions_in(self.folder)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that the given rows belong to."""
-        folders = rows.selectExpr(f"CAST({self.partitioning.expression} AS STRING) AS folder")
-        found = folders.distinct().where(F.col("folder").isin(self.partitions()))
-        return sorted(row.folder for row in found.collect())
+        name = F.expr(f"coalesce(string({self.layout.expression}), '{_NULL_PARTITION}')")
+        found = {row[0] for row in rows.select(name).distinct().collect()}
+        return [partition for partition in self.partitions() if partition in found]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the other folders are not even listed."""
         if partitions is None:
             return self._scan([self.folder], self.schema())
         wanted = sorted(set(partitions) & set(self.partitions()))
-        return self._scan([self.folder / self._subfolder(value) for value in wanted], self.schema())
+        return self._scan([self.folder / name for name in self._subfolders(wanted)], self.schema())
 
     def create(self, schema: StructType) -> None:
         """Make an empty table, unless there is one."""
@@ -94,6 +122,13 @@ class Table:
         """Add rows, matching columns by name in any case and adding those that are new."""
         self._write(self._grown_for(rows), self.folder, "append")
 
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall in, in one write and without staging.
+
+        For rows that come from elsewhere, so that running again repairs a stopped write.
+        """
+        self._write(self._grown_for(rows), self.folder, "overwrite", keep_other_partitions=True)
+
     def replace(self, rows: DataFrame, **properties) -> None:
         """Replace all rows and properties. The rows may be derived from the table itself."""
         if not self._open_for_writing():
@@ -102,50 +137,58 @@ class Table:
             return
         stage = OwnFolder(self._staging, "write")
         self._write(rows, stage / "rows")
-        self._commit(stage, ["rows"], rows.schema, properties, whole_table=True)
+        schema = rows.schema.jsonValue()
+        self._commit(stage, StagedWrite(schema, properties, ["rows"], whole_table=True))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, in one write and without staging.
+    def rewrite_partitions(self, rows: DataFrame, shuffled: bool = True, **properties) -> None:
+        """Replace the partitions that the rows fall in. They may be derived from the table.
 
-        For rows that come from elsewhere, so that running again repairs a stopped write.
+        Rows that have not been `shuffled` since they were read go from file to file as they are.
         """
-        self._write(self._grown_for(rows), self.folder, "overwrite", keep_other_partitions=True)
-
-    def rewrite_partitions(self, rows: DataFrame, **properties) -> None:
-        """Replace the partitions that the rows fall in. They may be derived from the table."""
-        self.merge(rows, None, **properties)
+        self.create(rows.schema)
+        rows = self._aligned(rows)
+        stage = OwnFolder(self._staging, "write")
+        self._write(rows, stage / "rows", in_place=not shuffled)
+        parts = self._subfolders(self._partitions_in(stage / "rows"), "rows/")
+        properties = self.properties() | properties
+        self._commit(stage, StagedWrite(rows.schema.jsonValue(), properties, parts))
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame] | None,
-        **properties,
+        self, changes: DataFrame, keys: Sequence[str], combine: Combine = upsert, **properties
     ) -> list[str]:
         """Bring changes into the partitions they fall in, and return those partitions.
 
-        `combine(stored, changes)` gives the new content of partitions that already exist. Changes
-        for a new partition are taken as they are, and no other partition is read or written. The
-        changes are computed once, and `combine` sees them as files of a known size.
+        Only a partition in which a change meets a stored key is rewritten, with what `combine`
+        makes of the two sides. Elsewhere the changes are added as new files, so a few late trips do
+        not rewrite their months. The changes are computed once.
         """
         if not self._open_for_writing():
             self.replace(changes, **properties)
             return self.partitions()
-        stage = OwnFolder(self._staging, "write")
         changes = self._aligned(changes)
+        stage = OwnFolder(self._staging, "write")
         self._write(changes, stage / "changes")
         touched = self._partitions_in(stage / "changes")
-        shared = sorted(set(touched) & set(self.partitions())) if combine else []
-        if shared:
-            stored, arriving = (
-                self._scan([root / self._subfolder(value) for value in shared], changes.schema)
-                for root in (self.folder, stage / "changes")
-            )
-            self._write(combine(stored, arriving), stage / "merged")
-        parts = [
-            f"{'merged' if value in shared else 'changes'}/{self._subfolder(value)}"
-            for value in touched
-        ]
-        self._commit(stage, parts, changes.schema, self.properties() | properties)
+
+        def both_sides(partitions: Iterable[str]) -> Iterable[DataFrame]:
+            for root in (self.folder, stage / "changes"):
+                folders = [root / name for name in self._subfolders(partitions)]
+                yield self._scan(folders, changes.schema)
+
+        matched = sorted(set(touched) & set(self.partitions()))
+        if matched:
+            stored, arriving = both_sides(matched)
+            their_keys = arriving.selectExpr(*map(quoted, keys))
+            matched = self.partitions_of(join_nulls_equal(stored, their_keys, keys, "left_semi"))
+        if matched:
+            self._write(combine(*both_sides(matched), keys), stage / "merged")
+        write = StagedWrite(
+            changes.schema.jsonValue(),
+            self.properties() | properties,
+            replacing=self._subfolders(matched, "merged/"),
+            adding=self._subfolders(sorted(set(touched) - set(matched)), "changes/"),
+        )
+        self._commit(stage, write)
         return touched
 
     def recover(self) -> None:
@@ -158,7 +201,7 @@ class Table:
             stage = self._staging / name
             if (stage / _READY).exists() and not (stage / _PUBLISHED).exists():
                 log.warning("finishing an interrupted write to %s", self.folder.path)
-                self._publish(stage, json.loads((stage / _READY).read_text()))
+                self._publish(stage, StagedWrite(**json.loads((stage / _READY).read_text())))
                 (stage / _PUBLISHED).write_text("")
 
     def _open_for_writing(self) -> bool:
@@ -171,35 +214,27 @@ class Table:
         self._staging.make_folder()
         return False
 
-    def _commit(
-        self,
-        stage: OwnFolder,
-        parts: list[str],
-        schema: StructType,
-        properties: dict,
-        whole_table: bool = False,
-    ) -> None:
-        write = {
-            "parts": parts,
-            "whole_table": whole_table,
-            "schema": schema.jsonValue(),
-            "properties": properties,
-        }
-        (stage / _READY).write_text(json.dumps(write))
+    def _commit(self, stage: OwnFolder, write: StagedWrite) -> None:
+        (stage / _READY).write_text(json.dumps(asdict(write)))
         self._publish(stage, write)
         stage.discard(first=_READY)
 
-    def _publish(self, stage: Location, write: dict) -> None:
-        schema = StructType.fromJson(write["schema"])
-        if write["parts"]:
+    def _publish(self, stage: Location, write: StagedWrite) -> None:
+        self._publish_rows(stage, write)
+        self._describe(StructType.fromJson(write.schema), write.properties)
+
+    def _publish_rows(self, stage: Location, write: StagedWrite) -> None:
+        if write.replacing:
+            parts = [stage / part for part in write.replacing]
             self._write(
-                self._scan([stage / part for part in write["parts"]], schema),
+                self._scan(parts, StructType.fromJson(write.schema)),
                 self.folder,
                 "overwrite",
-                keep_other_partitions=not write["whole_table"],
-                rebalance=False,
+                keep_other_partitions=not write.whole_table,
+                in_place=True,
             )
-        self._describe(schema, write["properties"])
+        for part in write.adding:
+            (stage / part).move_files_to(self.folder / part.rpartition("/")[2])
 
     def _write(
         self,
@@ -207,16 +242,16 @@ class Table:
         target: Location,
         mode: str = "error",
         keep_other_partitions: bool = False,
-        rebalance: bool = True,
+        in_place: bool = False,
     ) -> None:
-        folders = []
-        if self.partitioning:
-            folders = [self.partitioning.column]
-            rows = rows.withColumn(*folders, F.expr(self.partitioning.expression))
-            if rebalance:
-                # Unlike repartition, this splits a large folder over many tasks.
-                rows = rows.hint("rebalance", *folders)
-            rows = rows.sortWithinPartitions(*folders, *self.partitioning.sort_by)
+        layout = self.layout
+        folders = [layout.partition] if layout.partition else []
+        if folders:
+            rows = rows.withColumn(layout.partition, F.expr(layout.expression))
+        if layout.rebalance and not in_place:
+            rows = rows.hint("rebalance", *folders)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
         overwrite = "dynamic" if keep_other_partitions else "static"
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.partitionBy(*folders).parquet(target.path)
@@ -227,39 +262,44 @@ class Table:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.pattern for folder in folders))
 
-    def _aligned(self, rows: DataFrame) -> DataFrame:
+    def _aligned(self, rows: DataFrame, may_widen: bool = False) -> DataFrame:
         """The rows with the stored columns first, in their stored spelling, then any new ones.
 
-        Stored files are rewritten only in the rare case that a column needs a wider type.
+        Giving a stored column a wider type means rewriting every file, which has to be allowed.
         """
         self._require_same_partitioning()
         stored = self.schema()
+        if rows.dtypes == [(column.name, column.dataType.simpleString()) for column in stored]:
+            return rows
         aligned = empty_frame(self.spark, stored).unionByName(rows, allowMissingColumns=True)
-        if any(aligned.schema[field.name].dataType != field.dataType for field in stored):
+        narrow = [old.name for old in stored if aligned.schema[old.name].dataType != old.dataType]
+        if narrow and not may_widen:
+            raise TypeError(f"{self.name} stores {narrow} in too narrow a type; rebuild it")
+        if narrow:
             widened = self.read().unionByName(aligned.limit(0), allowMissingColumns=True)
             self.replace(widened, **self.properties())
         return aligned
 
     def _grown_for(self, rows: DataFrame) -> DataFrame:
-        """Create the table or add the rows' new columns to it, and return the aligned rows."""
+        """Create the table or grow its schema to hold rows from elsewhere, and align them."""
         self.create(rows.schema)
-        aligned = self._aligned(rows)
+        aligned = self._aligned(rows, may_widen=True)
         if len(aligned.columns) > len(self.schema()):
             self._describe(aligned.schema, self.properties())
         return aligned
 
     def _require_same_partitioning(self) -> None:
         stored = self._description()["partitioned_by"]
-        if stored != (self.partitioning and self.partitioning.column):
+        if stored != self.layout.partition:
             raise ValueError(f"{self.name} is partitioned by {stored}; rebuild it to change that")
 
-    def _subfolder(self, value: str) -> str:
-        return f"{self.partitioning.column}={value}"
+    def _subfolders(self, partitions: Iterable[str], under: str = "") -> list[str]:
+        return [f"{under}{self.layout.partition}={value}" for value in partitions]
 
     def _partitions_in(self, root: Location) -> list[str]:
-        if self.exists():
-            self._require_same_partitioning()
-        prefix = self._subfolder("")
+        if not self.layout.partition:
+            raise ValueError(f"{self.name} has no partitions")
+        prefix = f"{self.layout.partition}="
         return [name.removeprefix(prefix) for name in root.names() if name.startswith(prefix)]
 
     def _description(self) -> dict:
@@ -268,10 +308,10 @@ class Table:
         return json.loads((self.folder / _DESCRIPTION).read_text())
 
     def _describe(self, schema: StructType, properties: dict) -> None:
-        plain = StructType([StructField(field.name, field.dataType) for field in schema])
+        plain = StructType([StructField(column.name, column.dataType) for column in schema])
         description = {
             "schema": plain.jsonValue(),
-            "partitioned_by": self.partitioning and self.partitioning.column,
+            "partitioned_by": self.layout.partition,
             "properties": properties,
         }
         (self.folder / _DESCRIPTION).write_text(json.dumps(description))

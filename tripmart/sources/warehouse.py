@@ -1,7 +1,8 @@
-"""Where each table lives and how it is partitioned."""
+"""Where each table lives and how it is laid out."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,80 +10,75 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.settings import DEFAULT_SETTINGS, Settings
 from tripmart.sources.files import Location
 from tripmart.sources.scratch import scratch_folder
-from tripmart.sources.table import Partitioning, Table
+from tripmart.sources.table import Layout, Table
 
-LAYERS = {
-    "bronze": (
-        "trips",
-        "trips_by_file",
-        "distinct_trips",
-        "zone_lookup",
-        "payment_lookup",
-        "zone_editions",
-        "zone_invalid_lines",
-    ),
-    "silver": (
-        "dim_date",
-        "dim_zone",
-        "dim_payment_type",
-        "rejected_trips",
-        "quarantined_trips",
-        "trip_fact",
-        "trip_history",
-        "applied_corrections",
-        "live_trip_fact",
-        "live_rejected_trips",
-        "live_trip_history",
-        "live_trip_totals",
-        "on_time_trips",
-        "late_trips",
-        "recent_trips",
-        "spell_trips",
-        "pickup_stretches",
-    ),
-    "gold": (
-        "trips_by_month",
-        "trips_by_vendor",
-        "revenue_by_zone",
-        "revenue_by_payment",
-        "ingestion_quality",
-        "month_zone_revenue",
-        "month_zone_changes",
-        "hourly_zone_revenue",
-        "quality_monitor",
-        "zone_busy_spells",
-        "file_sketches",
-        "test_results",
-    ),
-}
-_LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
-
-# Tables partitioned by pickup time, and the column that holds it. The pickup is part of a trip's
-# key, so a trip never moves to another partition and a merge only has to look in one.
-_PICKUP_COLUMN = {
-    "distinct_trips": "tpep_pickup_datetime",
-    "trip_fact": "pickup_at",
-    "trip_history": "pickup_at",
-    "live_trip_fact": "pickup_at",
-    "live_trip_history": "pickup_at",
-    "live_trip_totals": "pickup_at",
-    "spell_trips": "pickup_at",
-    "pickup_stretches": "first_pickup",
-    "hourly_zone_revenue": "hour_start",
-}
 
+@dataclass(frozen=True)
+class _ByPickup:
+    """Folders of pickup time, at the grain in the settings.
+
+    The pickup is part of a trip's key, so a trip never moves and a merge looks in one folder only.
+    """
+
+    column: str = "pickup_at"
+
+    def at(self, grain: str) -> Layout:
+        day = f"CAST({self.column} AS DATE)"
+        first_day = day if grain == "day" else f"trunc({day}, 'month')"
+        return Layout(f"pickup_{grain}", first_day, (self.column,), rebalance=True)
+
+
+_PLAIN = Layout()
+# A small share of bronze, which would otherwise leave a tiny file for every input split.
+_SPARSE = Layout(rebalance=True)
 # One folder per batch: writing a batch again replaces its rows instead of doubling them.
-_BY_BATCH = Partitioning("batch", "batch_id")
-_PARTITIONING = {
-    # Hashed, because a path may be too long for a folder name or differ from another only in case.
-    "trips_by_file": Partitioning("source", "md5(_source_file)"),
-    "applied_corrections": _BY_BATCH,
-    "live_rejected_trips": _BY_BATCH,
-    "on_time_trips": _BY_BATCH,
-    "late_trips": _BY_BATCH,
-    "month_zone_revenue": Partitioning("month", "year_month"),
-    "month_zone_changes": Partitioning("run", "run_no"),
-    "quality_monitor": Partitioning("month", "trunc(CAST(window_start AS DATE), 'month')"),
+_BY_BATCH = Layout("batch", "batch_id")
+_SPARSE_BY_BATCH = Layout("batch", "batch_id", rebalance=True)
+
+LAYERS = {
+    "bronze": {
+        "trips": _PLAIN,
+        # Hashed, as a path may be too long for a folder name or differ from another only in case.
+        "trips_by_file": Layout("source", "md5(_source_file)"),
+        "distinct_trips": _ByPickup("tpep_pickup_datetime"),
+        "zone_lookup": _PLAIN,
+        "payment_lookup": _PLAIN,
+        "zone_editions": _PLAIN,
+        "zone_invalid_lines": _PLAIN,
+    },
+    "silver": {
+        "dim_date": _PLAIN,
+        "dim_zone": _PLAIN,
+        "dim_payment_type": _PLAIN,
+        "rejected_trips": _SPARSE,
+        "quarantined_trips": _SPARSE,
+        "trip_fact": _ByPickup(),
+        "trip_history": _ByPickup(),
+        "applied_corrections": _SPARSE_BY_BATCH,
+        "live_trip_fact": _ByPickup(),
+        "live_rejected_trips": _SPARSE_BY_BATCH,
+        "live_trip_history": _ByPickup(),
+        "live_trip_totals": _ByPickup(),
+        "on_time_trips": _BY_BATCH,
+        "late_trips": _SPARSE_BY_BATCH,
+        "recent_trips": _SPARSE,
+        "spell_trips": _ByPickup(),
+        "pickup_stretches": _ByPickup("first_pickup"),
+    },
+    "gold": {
+        "trips_by_month": _PLAIN,
+        "trips_by_vendor": _PLAIN,
+        "revenue_by_zone": _PLAIN,
+        "revenue_by_payment": _PLAIN,
+        "ingestion_quality": _PLAIN,
+        "month_zone_revenue": Layout("month", "year_month"),
+        "month_zone_changes": Layout("run", "run_no"),
+        "hourly_zone_revenue": _ByPickup("hour_start"),
+        "quality_monitor": _PLAIN,
+        "zone_busy_spells": _PLAIN,
+        "file_sketches": _PLAIN,
+        "test_results": _PLAIN,
+    },
 }
 
 
@@ -105,9 +101,12 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """One of the tables in `LAYERS`, whether or not it has been built yet."""
-        if name not in _LAYER_OF:
-            raise ValueError(f"the warehouse has no table named {name!r}")
-        return Table(self.root / _LAYER_OF[name], name, self._partitioning(name))
+        for layer, layouts in LAYERS.items():
+            if layout := layouts.get(name):
+                if isinstance(layout, _ByPickup):
+                    layout = layout.at(self.settings.partition_grain)
+                return Table(self.root / layer, name, layout)
+        raise ValueError(f"the warehouse has no table named {name!r}")
 
     def read(self, name: str) -> DataFrame:
         """All stored rows of a table."""
@@ -117,11 +116,3 @@ class Warehouse:
         """The partition that holds a pickup day."""
         first = day.replace(day=1) if self.settings.partition_grain == "month" else day
         return first.isoformat()
-
-    def _partitioning(self, name: str) -> Partitioning | None:
-        if name not in _PICKUP_COLUMN:
-            return _PARTITIONING.get(name)
-        pickup = _PICKUP_COLUMN[name]
-        if self.settings.partition_grain == "day":
-            return Partitioning("pickup_day", f"CAST({pickup} AS DATE)", (pickup,))
-        return Partitioning("pickup_month", f"trunc(CAST({pickup} AS DATE), 'month')", (pickup,))

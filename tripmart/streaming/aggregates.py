@@ -47,8 +47,8 @@ def update_hourly_revenue(warehouse: Warehouse, bronze: DataFrame, batch_id: int
     ledger = warehouse.table("live_trip_totals")
     totals = clean_trips(bronze, warehouse.settings, needed=["total_amount"]).drop("trip_id")
     precedence = [name for name in PRECEDENCE if name in totals.columns]
-    latest_wins = partial(upsert_if_later, keys=TRIP_KEY, precedence=precedence)
-    touched = ledger.merge(totals, latest_wins, last_batch=batch_id)
+    latest_wins = partial(upsert_if_later, precedence=precedence)
+    touched = ledger.merge(totals, TRIP_KEY, latest_wins, last_batch=batch_id)
     hours = hourly_zone_revenue(ledger.read(touched))
     warehouse.table("hourly_zone_revenue").overwrite_partitions(hours)
 
@@ -56,7 +56,8 @@ def update_hourly_revenue(warehouse: Warehouse, bronze: DataFrame, batch_id: int
 def update_quality_monitor(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     """Add a batch's rows, faults and warnings per vendor to the sliding windows they fall in.
 
-    The batch's number is published with the counts, so a batch that comes again is skipped.
+    The batch's number is published with the counts, so a batch that comes again is skipped. The
+    table has one row per window and vendor, however many trips there are, and is replaced whole.
     """
     monitor = warehouse.table("quality_monitor")
     monitor.recover()
@@ -78,8 +79,11 @@ def update_quality_monitor(warehouse: Warehouse, bronze: DataFrame, batch_id: in
         F.expr(f"count_if(is_valid AND {WARNINGS['tip_without_card']}) AS tips_without_card"),
     )
     window_start = F.window("slot", MONITOR_WINDOW, MONITOR_SLIDE).start
-    counts = _add_counts(per_slot.withColumn("window_start", window_start).drop("slot"))
-    monitor.merge(counts, lambda old, new: _add_counts(old.union(new)), last_batch=batch_id)
+    counts = per_slot.withColumn("window_start", window_start).drop("slot")
+    if monitor.exists():
+        counts = counts.unionByName(monitor.read())
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in _MONITOR_KEY)
+    monitor.replace(counts.groupBy(*_MONITOR_KEY).agg(*sums), last_batch=batch_id)
 
 
 def update_busy_spells(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
@@ -90,7 +94,7 @@ def update_busy_spells(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -
     """
     ledger, stretches = warehouse.table("spell_trips"), warehouse.table("pickup_stretches")
     valid = valid_trips(bronze, warehouse.settings).where("pickup_location_id IS NOT NULL")
-    touched = ledger.merge(valid.select(*TRIP_KEY).distinct(), lambda old, new: old.union(new).distinct())
+    touched = ledger.merge(valid.select(*TRIP_KEY).distinct(), TRIP_KEY)
     stretches.overwrite_partitions(
         ledger.read(touched)
         .groupBy("pickup_location_id", F.window("pickup_at", f"{SPELL_GAP.seconds} seconds"))
@@ -102,8 +106,3 @@ def update_busy_spells(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -
         .drop("window")
     )
     warehouse.table("zone_busy_spells").replace(_spells(stretches.read()), last_batch=batch_id)
-
-
-def _add_counts(counts: DataFrame) -> DataFrame:
-    measures = [name for name in counts.columns if name not in _MONITOR_KEY]
-    return counts.groupBy(*_MONITOR_KEY).agg(*(F.sum(name).alias(name) for name in measures))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions.times import utc_now
 from tripmart.sources.files import Location
@@ -18,8 +19,9 @@ _DELIVERED = INPUT_COLUMNS["trip_extracts"]
 
 def deliver(extracts: DataFrame, inbox: str) -> None:
     """Drop extracts into the inbox as new files, in one folder per delivery."""
-    label = "concat_ws('-', extract_year, extract_month, translate(string(delivered_at), ' :-', 'T'))"
-    labelled = extracts.selectExpr("*", f"{label} AS delivery").hint("rebalance", "delivery")
+    moment = F.translate(F.col("delivered_at").cast("string"), " :-", "T")
+    label = F.concat_ws("-", "extract_year", "extract_month", moment)
+    labelled = extracts.withColumn("delivery", label)
     labelled.write.mode("append").partitionBy("delivery").parquet(inbox)
 
 

@@ -38,10 +38,11 @@ def catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
 def consume_bronze(
     warehouse: Warehouse, inbox: str, handler: BatchHandler, files_per_batch: int | None = None
 ) -> None:
-    """Pass the bronze rows that reached `inbox` since the last call to a handler, batch by batch."""
+    """Pass the bronze rows that reached `inbox` since the last call to a handler, in batches."""
     schema = ddl(INPUT_COLUMNS["bronze_trips"])
     rows = read_arriving(Location(warehouse.spark, inbox), schema, files_per_batch)
-    catch_up(warehouse, handler.__name__, rows.writeStream.foreachBatch(partial(handler, warehouse)))
+    writer = rows.writeStream.foreachBatch(partial(handler, warehouse))
+    catch_up(warehouse, handler.__name__, writer)
 
 
 def replay_bronze(warehouse: Warehouse, parts: Iterable[DataFrame], handler: BatchHandler) -> None:

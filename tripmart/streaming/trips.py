@@ -40,11 +40,11 @@ def upsert_fact(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     """
     settings = warehouse.settings
     trips = trip_fact(clean_trips(bronze, settings), columns=[*FACT_COLUMNS, *LINEAGE_COLUMNS])
-    latest_wins = partial(upsert_if_later, keys=TRIP_KEY, precedence=PRECEDENCE)
+    latest_wins = partial(upsert_if_later, precedence=PRECEDENCE)
     audit = warehouse.table("live_rejected_trips")
     run_together(
         warehouse.spark,
-        partial(warehouse.table("live_trip_fact").merge, trips, latest_wins),
+        partial(warehouse.table("live_trip_fact").merge, trips, TRIP_KEY, latest_wins),
         partial(write_batch, audit, rejected_trips(bronze, settings), batch_id),
     )
 
@@ -61,7 +61,7 @@ def record_history(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> No
         .withColumn("trip_id", trip_id())
         .select(*CAPTURED, F.col("_ingested_at").alias("valid_from"))
     )
-    versions = chain_versions(states, "trip_id", TRACKED)
+    versions = chain_versions(states, ["trip_id"], TRACKED)
     record_versions(warehouse, warehouse.table("live_trip_history"), versions, last_batch=batch_id)
 
 
@@ -98,7 +98,7 @@ def split_late_trips(warehouse: Warehouse, bronze: DataFrame, batch_id: int) ->
     if latest:
         cutoff = max(cutoff, latest - lookback)
     known = memory.read().union(on_time.read([str(batch_id)]).select("trip_id", "pickup_at"))
-    still_recent = known.where(F.col("pickup_at") >= wall_clock(cutoff)).hint("rebalance")
+    still_recent = known.where(F.col("pickup_at") >= wall_clock(cutoff))
     memory.replace(still_recent, last_batch=batch_id, cutoff=cutoff.isoformat())
 
 
