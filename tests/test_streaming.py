@@ -79,6 +79,13 @@ def test_history_does_not_depend_on_batch_boundaries_or_replays(spark, warehouse
     assert_same_rows(warehouse.read("live_trip_history"), expected)
 
 
+def test_history_refuses_a_load_from_its_past(spark, warehouse):
+    out_of_order = [bronze(spark, trip(_ingested_at=datetime(2024, 9, 1))), bronze(spark, trip())]
+    with pytest.raises(StreamingQueryException, match="after history had reached"):
+        replay_bronze(warehouse, out_of_order, trips.record_history)
+    assert rows_of(warehouse.read("live_trip_history"), "valid_from") == [(datetime(2024, 9, 1),)]
+
+
 def test_late_rows_are_diverted_and_old_trips_forgotten(spark, warehouse):
     edge = PICKUP - timedelta(days=3)
     too_late, next_week = edge - timedelta(microseconds=1), PICKUP + timedelta(days=7)

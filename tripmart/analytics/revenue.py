@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import month_label, month_start
+from tripmart.functions.times import days_between, month_label, month_start
 from tripmart.models.dimensions import with_payment, with_zone
 from tripmart.models.marts import add_up, revenue, subtotals
 from tripmart.operators.dedup import keep_latest
@@ -130,17 +130,17 @@ def revenue_by_zone_edition(
 ) -> DataFrame:
     """Trips and revenue under the zone names in force on the pickup date. No trip is dropped.
 
-    Each edition is spelled out as the days it covers, which turns the as-of lookup into an
-    equi-join. Older editions do not fill in for a zone that the one in force lacks.
+    The edition in force is worked out once per day of the period, which turns the as-of lookup
+    into an equi-join. Older editions do not fill in for a zone that the one in force lacks.
     """
-    next_edition = F.lead("edition_date").over(Window.orderBy("edition_date"))
+    period = days_between(settings.period_start, settings.period_end)
+    since_edition = F.filter(period, lambda day: day >= F.col("edition_date"))
     in_force = (
-        zone_lines.select("edition_date")
-        .distinct()
-        .withColumn("first", F.greatest("edition_date", F.lit(settings.period_start)))
-        .withColumn("last", F.date_sub(F.least(next_edition, F.lit(settings.period_end)), 1))
-        .where("first <= last")
-        .selectExpr("edition_date", "explode(sequence(first, last)) AS pickup_date_id")
+        zone_lines.groupBy(F.greatest("edition_date", F.lit(settings.period_start)))
+        .agg(F.max("edition_date").alias("edition_date"))
+        .withColumn("pickup_date_id", F.explode(since_edition))
+        .groupBy("pickup_date_id")
+        .agg(F.max("edition_date").alias("edition_date"))
     )
     records = parse_zone_lines(zone_lines).where("is_valid")
     names = keep_latest(records, ["edition_date", "locationid"], ["line_no"]).selectExpr(

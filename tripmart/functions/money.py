@@ -13,7 +13,10 @@ from tripmart.functions.columns import ColumnOrName, as_column
 
 
 def exact(amount: ColumnOrName) -> Column:
-    """Dollars as a decimal rounded to cents, halves away from zero; null for NaN and infinities."""
+    """Dollars as a decimal rounded to cents, halves away from zero.
+
+    NaN and infinities give null, as do amounts of 1e26 and more, which no decimal sum could hold.
+    """
     return as_column(amount).try_cast("decimal(28,2)")
 
 

@@ -12,7 +12,8 @@ from tripmart.sources.scratch import materialize
 
 _HOURS = range(24)
 
-# Passes stop as soon as no centre moves; this only has to be more than that ever takes.
+# Passes go on until no centre moves by more than floating-point error.
+_STILL = 1e-12
 _MAX_PASSES = 10_000
 _MAX_STARTS = 50
 
@@ -70,7 +71,7 @@ def _assign(profiles: DataFrame, clusters: int) -> tuple[DataFrame, list[Row]]:
     points = profiles.withColumn("features", array_to_vector("shares"))
     # A centre can lose all its zones on the way, in which case another start is tried.
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_PASSES).fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=_STILL, maxIter=_MAX_PASSES).fit(points)
         assigned = model.transform(points)
         summaries = _summaries(assigned)
         if len(summaries) == clusters:

@@ -16,8 +16,8 @@ from tripmart.sources.schemas import CARD_PAYMENT, CASH_PAYMENT
 _FARE_BANDS = 9
 _DAY_PARTS = 8
 
-# A segment with this many trips counts as much as the overall rate does.
-_PRIOR_TRIPS = 30
+# A segment with fewer trips than this takes the overall rate.
+_MIN_SEGMENT_TRIPS = 30
 
 
 def estimate_cash_tips(fact: DataFrame, holdout_start: date) -> Evaluated:
@@ -63,6 +63,6 @@ def _fit(training: DataFrame) -> tuple[list[float], float]:
     overall = segments.pop(None, None)
     rates = [overall.rate if overall else 0.0] * (_FARE_BANDS * _DAY_PARTS)
     for segment, row in segments.items():
-        trust = row.trips / (row.trips + _PRIOR_TRIPS)
-        rates[segment] = trust * row.rate + (1 - trust) * overall.rate
+        if row.trips >= _MIN_SEGMENT_TRIPS:
+            rates[segment] = row.rate
     return rates, overall.mean_tip if overall else 0.0

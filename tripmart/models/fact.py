@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import seconds_between
-from tripmart.models.staging import CLEAN_COLUMNS, PRECEDENCE, clean_trips
+from tripmart.models.staging import CLEAN_COLUMNS, clean_trips
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.settings import DEFAULT_SETTINGS, Settings
 
@@ -93,5 +93,4 @@ def fact_from_bronze(
 ) -> DataFrame:
     """Some fact columns straight from bronze, reading and shuffling no more than they need."""
     inputs = {source for name in columns for source in _MEASURE_INPUTS.get(name, (name,))}
-    clean = clean_trips(bronze, settings, needed=inputs & set(PRECEDENCE))
-    return trip_fact(clean, columns=columns)
+    return trip_fact(clean_trips(bronze, settings, needed=inputs), columns=columns)

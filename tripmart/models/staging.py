@@ -6,7 +6,7 @@ the view in the catalog.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +133,16 @@ def valid_trips(
     return bronze.where(is_valid(settings)).selectExpr(*_select_list(extra_charges))
 
 
+def deciding(needed: Collection[str], precedence: Sequence[str] = PRECEDENCE) -> Sequence[str]:
+    """The start of `precedence` that settles the needed columns of a trip's winning row.
+
+    Every column breaks ties, so Spark cannot prune any by itself. But those that rank below the
+    last needed one only choose among rows that agree in all that is needed.
+    """
+    ranks = [rank for rank, name in enumerate(precedence, start=1) if name in needed]
+    return precedence[: max(ranks, default=0)]
+
+
 def clean_trips(
     bronze: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
@@ -146,13 +156,12 @@ def clean_trips(
 
     Args:
         needed: The columns that the caller uses besides the id and `TRIP_KEY`; all by default.
-            Every column breaks ties, so Spark cannot prune any. But those that rank below the last
-            needed one cannot change it, and are neither read nor shuffled.
+            Only those `deciding` them are read and shuffled.
         extra_charges: More amounts to carry, as clean name to bronze name. They break ties last.
     """
     precedence = [*PRECEDENCE, *(extra_charges or ())]
     if needed is not None:
-        precedence = precedence[: max((precedence.index(name) + 1 for name in needed), default=0)]
+        precedence = deciding(needed, precedence)
     valid = valid_trips(bronze, settings, extra_charges)
     valid = valid.selectExpr(*(name for name in valid.columns if name in (*TRIP_KEY, *precedence)))
     winners = keep_latest(valid, TRIP_KEY, precedence) if precedence else valid.distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import quoted
 from tripmart.operators.dedup import keep_latest
-from tripmart.operators.joins import join_nulls_equal
+from tripmart.operators.joins import broadcast_if_small, join_nulls_equal
 
 
 def upsert(
@@ -43,6 +43,18 @@ def upsert_if_later(
     return keep_latest(stored.unionByName(changes, allowMissingColumns=True), keys, precedence)
 
 
+def probably_matched(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every stored row whose key is among the changes, and on a hash collision one that is not.
+
+    Only 96 bits per row are compared, however wide the key is.
+    """
+    key = ", ".join(map(quoted, keys))
+    hashes = [f"xxhash64({key}) AS _high", f"hash({key}) AS _low"]
+    wanted = broadcast_if_small(changes.selectExpr(*hashes))
+    matched = stored.selectExpr("*", *hashes).join(wanted, ["_high", "_low"], "left_semi")
+    return matched.drop("_high", "_low")
+
+
 def update_where(
     rows: DataFrame, condition: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:

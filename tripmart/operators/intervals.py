@@ -66,6 +66,10 @@ def _match_by_blocks(probes: DataFrame, spans: DataFrame, key: str, at: str) ->
     block. A time lies in one block of each size, so a probe meets at most 63 rows.
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))
+    # Rows multiply below, so they are first spread over more tasks than their size calls for.
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = spans.repartition(tasks, key, "valid_from", "valid_to")
+    probes = probes.repartition(tasks, *probes.columns)
     tiles = "array(if(_first & 1 = 1, _first, NULL), if(_beyond & 1 = 1, _beyond - 1, NULL))"
     blocks = (
         spans.withColumn("_start", ticks("valid_from", MICROSECOND))

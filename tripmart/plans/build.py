@@ -179,7 +179,7 @@ def _build_model(warehouse: Warehouse, sources: Sources, name: str, full_refresh
 
 def _tested_clean_trips(warehouse: Warehouse, sources: Sources) -> DataFrame:
     """The staging view is computed afresh for its tests, so only as far as they look at it."""
-    needed = set(REQUIRED_COLUMNS["clean_trips"]) - set(staging.TRIP_KEY)
+    needed = REQUIRED_COLUMNS["clean_trips"]
     return staging.clean_trips(sources.bronze, warehouse.settings, needed=needed)
 
 

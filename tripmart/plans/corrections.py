@@ -21,6 +21,7 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     Corrections without a usable delta or without a stored trip are ignored. The others go to a
     ledger as one batch, which counts only once the fact names it. The fact does so in the write
     that changes its rows, so no rerun adds a delta twice, and after a rebuild all apply afresh.
+    A later merge of a corrected trip replaces its row, correction included, with the source's.
     """
     fact, ledger = warehouse.table("trip_fact"), warehouse.table("applied_corrections")
     fact.recover()
@@ -40,9 +41,9 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     batch = ledger.read([batch_id])
     if not (touched := fact.partitions_of(batch)):
         return
-    deltas = batch.groupBy("trip_id").agg(F.sum("delta").alias("delta"))
+    deltas = batch.groupBy("trip_id").agg(F.sum("delta").cast("decimal(26,2)").alias("delta"))
     corrected = {
-        name: F.expr(f"double(round(try_cast({name} AS DECIMAL(38,12)) + delta, 2))")
+        name: F.expr(f"nvl(double(round(try_cast({name} AS DECIMAL(36,12)) + delta, 2)), {name})")
         for name in ("fare_amount", "total_amount")
     }
     rows = fact.read(touched).join(broadcast_if_small(deltas), "trip_id", "left")

@@ -68,6 +68,26 @@ def reversal_pairs(bronze: DataFrame) -> DataFrame:
     )
 
 
+def correction_outcomes(corrections: DataFrame, fact: DataFrame) -> DataFrame:
+    """Whether each correction is 'applicable', or has an 'unusable_delta' or an 'unknown_trip'.
+
+    Applying corrections ignores the last two kinds, so this is the list to send back to whoever
+    asked for them. The fact is first cut down to the trips that are named at all.
+    """
+    requests = corrections.select("correction_id", trip_id(SOURCE_KEY), "fare_delta")
+    named = fact.join(broadcast_if_small(requests.select("trip_id")), "trip_id", "left_semi")
+    outcome = (
+        F.when(exact("fare_delta").isNull(), "unusable_delta")
+        .when(F.col("is_stored").isNull(), "unknown_trip")
+        .otherwise("applicable")
+    )
+    return (
+        requests.distinct()
+        .join(named.selectExpr("trip_id", "true AS is_stored"), "trip_id", "left")
+        .select("correction_id", "trip_id", "fare_delta", outcome.alias("outcome"))
+    )
+
+
 def route_outliers(fact: DataFrame, min_trips: int = 8) -> DataFrame:
     """Trips whose fare lies more than 1.5 interquartile ranges outside their route's quartiles.
 

@@ -135,6 +135,20 @@ CHARGE_REVERSAL_PAIRS_SQL = f"""
     WHERE charge.cents > 0 AND reversal.cents = -charge.cents"""
 
 
+def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each manual fare correction can be applied, and if not, why."""
+    inputs = Inputs(spark, data_dir)
+    return fares.correction_outcomes(inputs.table("fare_corrections"), inputs.fact("trip_id"))
+
+
+CORRECTION_OUTCOMES_SQL = f"""
+    SELECT *, CASE WHEN isfinite(fare_delta) IS NOT true THEN 'unusable_delta'
+                   WHEN trip_id IN (SELECT trip_id FROM {sql.FACT}) THEN 'applicable'
+                   ELSE 'unknown_trip' END AS outcome
+    FROM (SELECT DISTINCT correction_id, {sql.TRIP_ID} AS trip_id, fare_delta
+          FROM fare_corrections)"""
+
+
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose fare is far from what their route usually costs."""
     return fares.route_outliers(Inputs(spark, data_dir).stored_fact("fare_amount"))

@@ -25,13 +25,20 @@ def warehouse_holding(spark: SparkSession, **tables: DataFrame) -> Warehouse:
     return warehouse
 
 
-def _published(warehouse: Warehouse, mart: str, reconcile: bool = False) -> DataFrame:
-    """Build a mart and read it in report order. Failed tests are logged and drop no rows."""
+def _published(
+    warehouse: Warehouse, mart: str, *, reconcile: bool = False, report_only: bool = False
+) -> DataFrame:
+    """Build and test a mart, and read it in report order.
+
+    A mart that is keyed by what the source may leave null has its failed tests only logged.
+    """
     rebuild_model(warehouse, mart)
     checks = select_checks([mart])
     if reconcile:
         checks.append(reconciliation(mart, "trip_fact", [mart], "trip_count"))
-    run_suite(warehouse, checks)
+    report = run_suite(warehouse, checks)
+    if not report_only:
+        report.enforce()
     return in_report_order(warehouse.read(mart), mart)
 
 
@@ -50,7 +57,7 @@ TRIPS_BY_MONTH_SQL = f"""
 def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, average ticket and revenue per meter vendor, in vendor order with null first."""
     warehouse = warehouse_holding(spark, trip_fact=Inputs(spark, data_dir).fact())
-    return _published(warehouse, "trips_by_vendor", reconcile=True)
+    return _published(warehouse, "trips_by_vendor", reconcile=True, report_only=True)
 
 
 TRIPS_BY_VENDOR_SQL = f"""
@@ -62,7 +69,7 @@ def revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and average ticket per pickup borough and zone name, highest revenue first."""
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_holding(spark, trip_fact=inputs.fact(), dim_zone=inputs.zones)
-    return _published(warehouse, "revenue_by_zone")
+    return _published(warehouse, "revenue_by_zone", report_only=True)
 
 
 REVENUE_BY_ZONE_SQL = f"""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.staging import CLEAN_COLUMNS, clean_trips
+from tripmart.models.staging import CLEAN_COLUMNS, clean_trips, valid_trips
 from tripmart.operators.changes import union_labelled
 from tripmart.quality import profiling
 from tripmart.queries import sql_parts as sql
@@ -95,6 +95,24 @@ LOSSY_CAST_COUNT_SQL = """
         FROM bronze_trips)"""
 
 
+def undocumented_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendors, rate codes and flags of valid rows that the source does not document."""
+    return profiling.undocumented_codes(valid_trips(Inputs(spark, data_dir).bronze))
+
+
+UNDOCUMENTED_CODES_SQL = f"""
+    WITH valid AS {sql.valid()}, strays (column_name, code, _ingested_at) AS (
+        SELECT 'vendor_id', vendor_id::VARCHAR, _ingested_at
+        FROM valid WHERE vendor_id NOT IN (1, 2)
+        UNION ALL SELECT 'store_and_fwd_flag', store_and_fwd_flag, _ingested_at
+        FROM valid WHERE store_and_fwd_flag NOT IN ('N', 'Y')
+        UNION ALL SELECT 'rate_code_id', rate_code_id::VARCHAR, _ingested_at
+        FROM valid WHERE rate_code_id NOT IN (1, 2, 3, 4, 5, 6))
+    SELECT column_name, code, count(*) AS row_count, min(_ingested_at) AS first_ingested_at,
+           max(_ingested_at) AS last_ingested_at
+    FROM strays GROUP BY ALL"""
+
+
 def passenger_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows with more than four passengers."""
     return profiling.passenger_outliers(Inputs(spark, data_dir).whole_bronze)

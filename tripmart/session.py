@@ -6,30 +6,47 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_OPTIONS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when that costs the next operator a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build generates more classes than the default cache holds, and would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ON_A_CLUSTER = {
+    # Start wide; adaptive execution merges partitions down to the advisory size.
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Split a hot join key even when that costs the next operator a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(
     local_cores: int | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on the cluster that spark-submit names, or on `local_cores` local threads."""
-    builder = SparkSession.builder.appName("tripmart").config(map=_OPTIONS)
+    """Start a session where spark-submit says, or on `local_cores` threads of this machine.
+
+    Partitions are sized for one or the other, except where `options` or spark-submit has a value.
+    """
+    builder = SparkSession.builder.appName("tripmart").config(map=_AT_START)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.sql.files.openCostInBytes", "512k")
-            .config("spark.ui.showConsoleProgress", "false")
-        )
-    return builder.config(map=dict(options or {})).getOrCreate()
+        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.config("spark.ui.showConsoleProgress", "false")
+    spark = builder.config(map=dict(options or {})).getOrCreate()
+
+    on_one_machine = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    configured = spark.sparkContext.getConf()
+    for key, value in (on_one_machine if is_local(spark) else _ON_A_CLUSTER).items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

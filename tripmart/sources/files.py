@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_RENAMES = 32
+
 
 class Location:
     """A path on a Hadoop file system. It has no way to remove anything; see `OwnFolder`."""
@@ -73,12 +76,17 @@ class Location:
         context.rename(draft, self._path, options)
 
     def move_files_to(self, folder: Location) -> None:
-        """Move this folder's files into another one by one, so a stopped move can be resumed."""
+        """Move this folder's files into another, file by file so that a stopped move can resume.
+
+        Several go at a time, because a rename on an object store is a slow copy.
+        """
+
+        def move(name: str) -> None:
+            self._rename((self / name)._path, (folder / name)._path)
+
         folder.make_folder()
-        present = set(folder.names())
-        for name in self.names():
-            if name not in present:
-                self._rename((self / name)._path, (folder / name)._path)
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(move, set(self.names()) - set(folder.names())))
 
     def _rename(self, source, target) -> None:
         if not self._fs.rename(source, target):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def _read_alike(locations: list[Location]) -> list[DataFrame]:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return []
         raise
-    except Exception as error:
+    except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
     if len(locations) == 1:

@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripmart.functions.columns import quoted
-from tripmart.operators.changes import upsert
-from tripmart.operators.joins import join_nulls_equal
+from tripmart.operators.changes import probably_matched, upsert
 from tripmart.sources.files import Location, OwnFolder
 from tripmart.sources.schemas import empty_frame
 
@@ -177,9 +175,7 @@ class Table:
 
         matched = sorted(set(touched) & set(self.partitions()))
         if matched:
-            stored, arriving = both_sides(matched)
-            their_keys = arriving.selectExpr(*map(quoted, keys))
-            matched = self.partitions_of(join_nulls_equal(stored, their_keys, keys, "left_semi"))
+            matched = self.partitions_of(probably_matched(*both_sides(matched), keys))
         if matched:
             self._write(combine(*both_sides(matched), keys), stage / "merged")
         write = StagedWrite(

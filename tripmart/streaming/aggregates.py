@@ -22,6 +22,7 @@ from tripmart.operators.changes import upsert_if_later
 from tripmart.operators.intervals import merge_spells
 from tripmart.quality.suite import WARNINGS
 from tripmart.sources.warehouse import Warehouse
+from tripmart.streaming.runner import has_taken
 
 MONITOR_WINDOW = "24 hours"
 MONITOR_SLIDE = "6 hours"
@@ -60,8 +61,7 @@ def update_quality_monitor(warehouse: Warehouse, bronze: DataFrame, batch_id: in
     table has one row per window and vendor, however many trips there are, and is replaced whole.
     """
     monitor = warehouse.table("quality_monitor")
-    monitor.recover()
-    if monitor.properties().get("last_batch", -1) >= batch_id:
+    if has_taken(monitor, batch_id):
         return
     settings = warehouse.settings
     rows = bronze.where(~is_out_of_period(settings)).select(

@@ -1,4 +1,4 @@
-"""Starting streams, and replaying a stored table through one."""
+"""Starting streams, writing their batches exactly once, and replaying stored rows through one."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.sources.files import Location
 from tripmart.sources.schemas import INPUT_COLUMNS, ddl
+from tripmart.sources.table import Table
 from tripmart.sources.warehouse import Warehouse
 
 # Takes the warehouse, a batch of bronze rows and the batch's number. After a stop Spark hands it
@@ -45,6 +47,17 @@ def consume_bronze(
     catch_up(warehouse, handler.__name__, writer)
 
 
+def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows exactly once: writing the batch again replaces its own folder."""
+    table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+
+def has_taken(table: Table, batch_id: int) -> bool:
+    """Whether a table whose writes record `last_batch` already holds this batch."""
+    table.recover()
+    return table.properties().get("last_batch", -1) >= batch_id
+
+
 def replay_bronze(warehouse: Warehouse, parts: Iterable[DataFrame], handler: BatchHandler) -> None:
     """Feed stored bronze rows to a handler, one batch per part, restarting the stream for each."""
     inbox = (warehouse.root / "inbox").path

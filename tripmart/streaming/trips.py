@@ -18,6 +18,7 @@ from tripmart.models.staging import (
     PRECEDENCE,
     TRIP_KEY,
     clean_trips,
+    deciding,
     rejected_trips,
     trip_id,
     valid_trips,
@@ -31,6 +32,7 @@ from tripmart.plans.parallel import run_together
 from tripmart.sources.schemas import LINEAGE_COLUMNS
 from tripmart.sources.table import Table
 from tripmart.sources.warehouse import Warehouse
+from tripmart.streaming.runner import has_taken, write_batch
 
 
 def upsert_fact(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
@@ -52,17 +54,26 @@ def upsert_fact(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
 def record_history(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     """Add every financial change in a batch to `live_trip_history`, dated by its load time.
 
-    Batches must come in load order, with the rows of one load time together. A batch may hold
-    several load times.
+    A batch may hold several load times. Batches must come in load order, with the rows of one load
+    time together; one that does not is refused, since it would rewrite the past.
     """
+    history = warehouse.table("live_trip_history")
+    if has_taken(history, batch_id):
+        return
     valid = valid_trips(bronze, warehouse.settings)
-    states = (
-        keep_latest(valid, [*TRIP_KEY, "_ingested_at"], PRECEDENCE)
+    recorded = _stored_time(history, "loaded_through")
+    first, last = valid.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
+    if first and first <= recorded:
+        raise ValueError(f"rows loaded at {first} came after history had reached {recorded}")
+
+    states = keep_latest(valid, [*TRIP_KEY, "_ingested_at"], deciding(TRACKED))
+    versions = (
+        chain_versions(states.withColumnRenamed("_ingested_at", "valid_from"), TRIP_KEY, TRACKED)
         .withColumn("trip_id", trip_id())
-        .select(*CAPTURED, F.col("_ingested_at").alias("valid_from"))
+        .select(*CAPTURED, "valid_from", "valid_to")
     )
-    versions = chain_versions(states, ["trip_id"], TRACKED)
-    record_versions(warehouse, warehouse.table("live_trip_history"), versions, last_batch=batch_id)
+    progress = {"last_batch": batch_id, "loaded_through": (last or recorded).isoformat()}
+    record_versions(warehouse, history, versions, **progress)
 
 
 def split_late_trips(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
@@ -76,10 +87,9 @@ def split_late_trips(warehouse: Warehouse, bronze: DataFrame, batch_id: int) ->
     memory, on_time = warehouse.table("recent_trips"), warehouse.table("on_time_trips")
     valid = valid_trips(bronze, warehouse.settings)
     memory.create(valid.select(trip_id(), "pickup_at").schema)
-    progress = memory.properties()
-    if progress.get("last_batch", -1) >= batch_id:
+    if has_taken(memory, batch_id):
         return
-    cutoff = datetime.fromisoformat(progress.get("cutoff", datetime.min.isoformat()))
+    cutoff = _stored_time(memory, "cutoff")
 
     is_late = F.col("pickup_at") < wall_clock(cutoff)
     late = valid.where(is_late).select(trip_id(), "*")
@@ -102,6 +112,5 @@ def split_late_trips(warehouse: Warehouse, bronze: DataFrame, batch_id: int) ->
     memory.replace(still_recent, last_batch=batch_id, cutoff=cutoff.isoformat())
 
 
-def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows exactly once: writing the batch again replaces its own folder."""
-    table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+def _stored_time(table: Table, name: str) -> datetime:
+    return datetime.fromisoformat(table.properties().get(name, datetime.min.isoformat()))
