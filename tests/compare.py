@@ -46,6 +46,11 @@ def files_in(table: Table) -> set[Path]:
     return set(Path(table.folder.path).rglob("*.parquet"))
 
 
+def whatever_is_in(table: Table) -> DataFrame:
+    """A table's files as a plain Parquet reader sees them, even halfway through a change."""
+    return table.spark.read.parquet(table.folder.pattern, recursiveFileLookup=True)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

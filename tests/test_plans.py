@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.compare import assert_same_rows, files_in, rows_of
+from tests.compare import assert_same_rows, files_in, rows_of, whatever_is_in
 from tests.rows import PICKUP, bronze, extract, frame, lookups, trip
 from tripmart import Settings, Warehouse
 from tripmart.plans.backfill import build_period, widen_period
@@ -17,6 +17,7 @@ from tripmart.plans.history import capture_history
 from tripmart.plans.marts import refresh_month_zone_mart
 from tripmart.queries.builds import warehouse_build
 from tripmart.sources.drills import SimulatedStop, StoppingWarehouse
+from tripmart.sources.table import UnfinishedWriteError
 
 MARCH, APRIL, MAY = (datetime(2024, month, 2) for month in (3, 4, 5))
 FIRST, SECOND, THIRD = (datetime(2025, 2, day) for day in (1, 2, 3))
@@ -55,7 +56,9 @@ def test_a_stopped_merge_does_not_move_the_cutoff(spark, warehouse):
     refresh_fact(warehouse, bronze(spark, trip(MARCH)))
     later = bronze(spark, trip(MARCH, total_amount=30.0), trip(APRIL), trip(MAY))
     stop_during(refresh_fact, warehouse, later)
-    assert rows_of(warehouse.read("trip_fact"), "pickup_at") == [(MARCH,), (MAY,)]
+    assert rows_of(whatever_is_in(warehouse.table("trip_fact")), "pickup_at") == [(MARCH,), (MAY,)]
+    with pytest.raises(UnfinishedWriteError):
+        capture_history(warehouse, FIRST)
     refresh_fact(warehouse, later)
     stored = rows_of(warehouse.read("trip_fact"), "pickup_at", "total_amount")
     assert stored == [(MARCH, 30.0), (APRIL, 26.0), (MAY, 26.0)]

@@ -103,7 +103,7 @@ def test_zone_lines_are_read_back_as_the_csv_module_wrote_them(spark):
     rng = random.Random(2)
     texts, expected = [], []
     for number in range(2, 3000):
-        fields = [awkward_text(rng, 'a ,"\\#é\t') for _ in range(rng.choice([2, 3, 3, 3, 4]))]
+        fields = [awkward_text(rng, 'a ,"\\#é\t\0') for _ in range(rng.choice([2, 3, 3, 3, 4]))]
         line = io.StringIO()
         quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         csv.writer(line, quoting=quoting, lineterminator="").writerow([number, *fields])

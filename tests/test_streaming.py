@@ -16,7 +16,7 @@ from tripmart.queries.inputs import Inputs, new_in_runs
 from tripmart.queries.silver import REJECTED_TRIPS_SQL
 from tripmart.sources.drills import SimulatedStop, StoppingWarehouse
 from tripmart.streaming import aggregates, trips
-from tripmart.streaming.ingest import deliver, ingest_arrivals, streamed_trips
+from tripmart.streaming.ingest import deliver, ingest_arrivals, streamed_folder, streamed_trips
 from tripmart.streaming.runner import consume_bronze, replay_bronze
 
 
@@ -113,3 +113,12 @@ def test_each_file_is_ingested_once_with_its_lineage(spark, warehouse, tmp_path)
     loads = rows_of(stored, "extract_month", "_ingested_at")
     assert loads == [(1, first), (1, first), (1, second), (2, first)]
     assert all(Path(inbox, file).is_file() for (file,) in rows_of(stored, "_source_file"))
+
+
+def test_streamed_bronze_feeds_the_next_stream(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for day, total in ((1, 26.0), (2, 20.0)):
+        deliver(frame(spark, "trip_extracts", [extract(1, day, total_amount=total)]), inbox)
+        ingest_arrivals(warehouse, inbox)
+        consume_bronze(warehouse, streamed_folder(warehouse).path, trips.upsert_fact)
+        assert rows_of(warehouse.read("live_trip_fact"), "total_amount") == [(total,)]

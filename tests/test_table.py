@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import files_in, rows_of
+from tests.compare import files_in, rows_of, whatever_is_in
 from tripmart.sources.drills import SimulatedStop, StoppingTable
 from tripmart.sources.files import Location
 from tripmart.sources.schemas import summary_frame
@@ -84,7 +86,7 @@ def test_half_published_merge_is_finished_once(spark, table):
     changes = values(spark, (11, "new"), (22, "new"), (31, "new"))
     with pytest.raises(SimulatedStop):
         StoppingTable(table.layer, table.name, BY_TENS).merge(changes, ["id"], step=2)
-    assert rows_of(table.read()) == [*STORED, (31, "new")]
+    assert rows_of(whatever_is_in(table)) == [*STORED, (31, "new")]
 
     table.merge(values(spark, (11, "newer")), ["id"])
     table.recover()
@@ -103,6 +105,42 @@ def test_recovery_restores_a_partition_lost_in_the_middle_of_an_overwrite(spark,
     assert rows_of(table.read(["1"])) == [(11, "new"), (12, "kept")]
 
 
+def test_a_merge_counts_once_whichever_step_it_is_stopped_after(spark, tmp_path, monkeypatch):
+    def amounts(*rows):
+        return values(spark, *rows, schema="id bigint, amount bigint")
+
+    def added_up(stored, changes, keys):
+        return stored.union(changes).groupBy(*keys).agg(F.sum("amount").alias("amount"))
+
+    def add_once(table):
+        table.recover()
+        if not table.properties().get("added"):
+            table.merge(amounts((1, 5), (12, 5), (21, 5)), ["id"], added_up, added=True)
+
+    def stopping_after(last_step, steps, step):
+        def run(*args, **kwargs):
+            step(*args, **kwargs)
+            if next(steps) == last_step:
+                raise SimulatedStop
+
+        return run
+
+    for last_step in itertools.count():
+        table = Table(Location(spark, tmp_path), f"attempt_{last_step}", BY_TENS)
+        table.replace(amounts((1, 1), (11, 1)))
+        steps = itertools.count()
+        with monkeypatch.context() as patch, suppress(SimulatedStop):
+            patch.setattr(Table, "_write", stopping_after(last_step, steps, Table._write))
+            for name in ("write_text", "move_files_to"):
+                step = getattr(Location, name)
+                patch.setattr(Location, name, stopping_after(last_step, steps, step))
+            add_once(table)
+            break
+        add_once(table)
+        assert rows_of(table.read()) == [(1, 6), (11, 1), (12, 5), (21, 5)]
+    assert last_step >= 7
+
+
 def test_somebody_elses_folder_is_never_overwritten(spark, tmp_path):
     theirs = tmp_path / "numbers" / "notes.txt"
     theirs.parent.mkdir()

@@ -15,6 +15,7 @@ from tripmart.operators.dedup import keep_latest
 from tripmart.operators.intervals import versions_at
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.ordered import SLICE, in_slices, with_preceding
+from tripmart.sources.scratch import materialize
 
 _VALUES = ("fare_amount", "total_amount", "payment_type_id", "pickup_at", "valid_from", "valid_to")
 _OLDEST_FIRST = (
@@ -30,7 +31,8 @@ _OLDEST_FIRST = (
 def numbered_versions(history: DataFrame, trips: DataFrame) -> DataFrame:
     """The distinct versions of every `trip_id` in `trips`, numbered from 1, oldest first."""
     order = [F.asc_nulls_last(name) for name in _OLDEST_FIRST]
-    wanted = history.join(broadcast_if_small(trips.select("trip_id")), "trip_id", "left_semi")
+    ids = materialize(trips.select("trip_id").distinct())
+    wanted = history.join(broadcast_if_small(ids), "trip_id", "left_semi")
     sliced = in_slices(wanted.select("trip_id", *_VALUES).distinct(), ["trip_id", *order])
     counted = with_preceding(
         sliced, "older", F.sum, F.lit(1), keys=["trip_id"], order=order, bucket=F.col(SLICE)

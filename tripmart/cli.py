@@ -10,10 +10,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.times import utc_now
-from tripmart.models.staging import clean_trips, clean_trips_view
+from tripmart.models.staging import clean_trips
 from tripmart.plans.backfill import widen_period
 from tripmart.plans.bronze import ingest_raw
-from tripmart.plans.build import Sources, build_warehouse, landed_bronze, run_raw_to_gold
+from tripmart.plans.build import (
+    Sources,
+    build_warehouse,
+    landed_bronze,
+    publish_to_catalog,
+    run_raw_to_gold,
+)
 from tripmart.plans.corrections import apply_corrections
 from tripmart.plans.history import capture_history
 from tripmart.quality.checks import DataTestError, models_read_by
@@ -21,7 +27,6 @@ from tripmart.quality.suite import KINDS, run_suite, select_checks
 from tripmart.queries.listing import all_queries
 from tripmart.session import build_session
 from tripmart.settings import DEFAULT_SETTINGS, PARTITION_GRAINS, Settings
-from tripmart.sources.catalog import Catalog
 from tripmart.sources.lookups import read_csv
 from tripmart.sources.raw import LandingError, land_extracts
 from tripmart.sources.schemas import INPUT_COLUMNS, ddl
@@ -84,7 +89,8 @@ def _test(spark: SparkSession, args: Namespace) -> None:
         log.warning("%d tests need %s to be built", len(selected) - len(runnable), sorted(absent))
     clean = clean_trips(_bronze(warehouse, args), warehouse.settings)
     report = run_suite(warehouse, runnable, clean_trips=clean)
-    print(*report.outcomes, sep="\n")
+    for outcome in report.outcomes:
+        print(f"{outcome.status}: {outcome}")
     report.enforce()
 
 
@@ -121,11 +127,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Publish the layers as databases in the catalog, and run a statement over them."""
-    warehouse = _warehouse(spark, args)
-    catalog = Catalog(warehouse, args.prefix)
-    bronze = catalog.name("bronze", "trips")
-    if bronze in catalog.publish_tables():
-        catalog.publish_view("silver", "clean_trips", clean_trips_view(bronze, warehouse.settings))
+    publish_to_catalog(_warehouse(spark, args), args.prefix)
     _hand_over(spark.sql(args.statement), args)
 
 

@@ -20,6 +20,17 @@ def exact(amount: ColumnOrName) -> Column:
     return as_column(amount).try_cast("decimal(28,2)")
 
 
+def whole_cents(amount: str) -> Column:
+    """`exact`, counted in cents. It is much faster in arithmetic on many amounts of one row.
+
+    An amount that is nowhere near half a cent, as nearly all are, is rounded as a double.
+    """
+    scaled, nearest = f"{amount} * 100", f"rint({amount} * 100)"
+    is_plain = F.expr(f"abs({amount}) < 1e12 AND abs({scaled} - {nearest}) < 0.25")
+    plain = F.expr(f"CAST(bigint({nearest}) AS DECIMAL(28,0))")
+    return F.when(is_plain, plain).otherwise((exact(amount) * 100).cast("decimal(28,0)"))
+
+
 def exact_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the decimal sum of the amounts, for subtotals that are added up again."""
     return F.sum(exact(amount))

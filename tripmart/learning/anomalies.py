@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.fact import CHARGE_COLUMNS
@@ -60,46 +62,61 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     features = (f"greatest(least({sql}, 1000), -1000) AS {name}" for name, sql in _FEATURES.items())
     trips = fact.withColumns({name: F.expr(sql) for name, sql in _AMOUNTS.items()})
     trips = trips.selectExpr("trip_id", "pickup_at", *features)
-    first_score = _score(*_fit(trips, F.lit(True)))
-    mean, precision = _fit(trips, first_score <= _TRIM_SCORE)
-    # A row of the precision matrix gives a feature's residual on all the others.
-    surprises = [
-        F.struct(
-            F.abs(_weighted_sum(precision[row] / np.sqrt(precision[row, row]), mean)),
-            F.lit(name).alias("name"),
+    fit = _fit(trips, trim_by=_fit(trips))
+    mean, whitening, residuals = fit.mean, fit.whitening, fit.residuals
+    signals = np.array(list(_SIGNALS), object)
+
+    @F.pandas_udf("anomaly_score double, main_signal string")
+    def assess(features: pd.DataFrame) -> pd.DataFrame:
+        centred = features.to_numpy() - mean
+        return pd.DataFrame(
+            {
+                "anomaly_score": np.linalg.norm(centred @ whitening, axis=1),
+                "main_signal": signals[np.abs(centred @ residuals).argmax(axis=1)],
+            }
         )
-        for row, name in enumerate(_SIGNALS)
-    ]
-    return trips.select(
-        "trip_id",
-        "pickup_at",
-        _score(mean, precision).alias("anomaly_score"),
-        F.greatest(*surprises)["name"].alias("main_signal"),
-    )
 
+    assessed = trips.withColumn("assessment", assess(F.struct(*_FEATURES)))
+    return assessed.select("trip_id", "pickup_at", "assessment.*")
 
-def _fit(trips: DataFrame, counts: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and inverse covariance of the features, over the trips that count.
 
-    The condition is a weight because, as a filter, it would compute each feature once per use.
-    """
-    size = len(_FEATURES)
-    rows, columns = np.triu_indices(size)
-    terms = [*_FEATURES, *map(" * ".join, combinations_with_replacement(_FEATURES, 2))]
-    totals = (f"coalesce(sum(weight * {term}), 0)" for term in ("1", *terms))
-    count, *sums = trips.withColumn("weight", counts.cast("double")).selectExpr(*totals).first()
-    mean, products = np.split(np.array(sums) / max(count, 1), [size])
-    moments = np.empty((size, size))
-    moments[rows, columns] = moments[columns, rows] = products
-    return mean, np.linalg.inv(moments - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(size))
+@dataclass(frozen=True)
+class _Fit:
+    """The features' mean and inverse covariance."""
 
+    mean: np.ndarray
+    precision: np.ndarray
 
-def _score(mean: np.ndarray, precision: np.ndarray) -> Column:
-    """With the context ordered last, the leading Cholesky columns whiten the signals given it."""
-    whitening = np.linalg.cholesky(precision).T[: len(_SIGNALS)]
-    return F.sqrt(sum(F.pow(_weighted_sum(weights, mean), 2) for weights in whitening))
+    @property
+    def whitening(self) -> np.ndarray:
+        """With the context ordered last, these columns whiten the signals given the context."""
+        return np.linalg.cholesky(self.precision)[:, : len(_SIGNALS)]
 
+    @property
+    def residuals(self) -> np.ndarray:
+        """Each column gives one signal's standardised residual on all other features."""
+        return (self.precision / np.sqrt(self.precision.diagonal()))[:, : len(_SIGNALS)]
 
-def _weighted_sum(weights: np.ndarray, mean: np.ndarray) -> Column:
-    terms = " + ".join(f"{weight:.17e}D * {name}" for weight, name in zip(weights, _FEATURES))
-    return F.expr(f"{terms} + {-weights @ mean:.17e}D")
+
+def _fit(trips: DataFrame, trim_by: _Fit | None = None) -> _Fit:
+    """Fit in one pass, in which each task sums up its trips as one small matrix of products."""
+    size = len(_FEATURES)
+    centre, whitening = (trim_by.mean, trim_by.whitening) if trim_by else (0, np.zeros((size, 1)))
+
+    def sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products = np.zeros((size + 1, size + 1))
+        for batch in batches:
+            values = batch.to_numpy()
+            kept = values[np.linalg.norm((values - centre) @ whitening, axis=1) <= _TRIM_SCORE]
+            with_constant = np.column_stack([np.ones(len(kept)), kept])
+            products += with_constant.T @ with_constant
+        yield pd.DataFrame({"cell": range(products.size), "total": products.ravel()})
+
+    per_task = trips.select(*_FEATURES).mapInPandas(sum_products, "cell int, total double")
+    products = np.zeros((size + 1, size + 1))
+    for cell, total in per_task.groupBy("cell").agg(F.sum("total")).collect():
+        products.flat[cell] = total
+    moments = products / max(products[0, 0], 1)
+    mean = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(mean, mean)
+    return _Fit(mean, np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(size)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import materialize
 
 # Large-star steps between two stored results; each one shortens a chain further.
@@ -33,7 +34,7 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that node's own least neighbour."""
-    onward = _least_roots(links).withColumnRenamed("node", "root")
+    onward = broadcast_if_small(materialize(_least_roots(links).withColumnRenamed("node", "root")))
     for _ in range(_HOPS_PER_PASS):
         links = links.join(onward, "root", "left").selectExpr("node", "nvl(least, root) AS root")
     return links

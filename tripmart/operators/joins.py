@@ -14,17 +14,23 @@ _DEFAULT_LIMIT_BYTES = 10 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner, going by the size of the files read, puts the rows within the limit."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Whether all the files that the rows are computed from, taken whole, are within the limit.
+
+    The planner's estimate of the result is not used, because it assumes that all columns are about
+    equally wide and can be far too low for a single wide one.
+    """
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (inputs.apply(position).stats().sizeInBytes() for position in range(inputs.size()))
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_DEFAULT_LIMIT_BYTES))
-    return size <= int(limit)
+    return sum(int(str(size)) for size in sizes) <= int(limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast only if the files they are read from are small.
 
-    Anything larger is joined by shuffle, where adaptive execution splits hot keys. Materialize a
-    small result of a large input first, or it is taken to be as large as that input.
+    Anything larger is joined by shuffle, where adaptive execution splits hot keys. Materialize an
+    aggregate first: otherwise it is taken to be as large as its input, and Spark will not split a
+    join whose side comes straight out of an aggregation on the same key.
     """
     return F.broadcast(rows) if is_small(rows) else rows
 

@@ -18,7 +18,8 @@ from tripmart.plans.history import capture_history
 from tripmart.plans.parallel import run_together
 from tripmart.quality.checks import Report
 from tripmart.quality.suite import REQUIRED_COLUMNS, run_suite, select_checks
-from tripmart.sources.raw import land_extracts, month_folder
+from tripmart.sources.catalog import Catalog
+from tripmart.sources.raw import MONTH_FOLDER, land_extracts, month_folder
 from tripmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -100,8 +101,10 @@ def build_warehouse(
 
     row_counts = {name: report.row_counts.get(name) for name in status}
     for name in row_counts.keys() - report.row_counts.keys():
-        if warehouse.table(name).exists():
-            row_counts[name] = warehouse.read(name).count()
+        skipped = warehouse.table(name)
+        skipped.recover()
+        if skipped.exists():
+            row_counts[name] = skipped.read().count()
     _log_outcome(report)
     return BuildResult(status, row_counts, report)
 
@@ -149,6 +152,16 @@ def landed_bronze(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("trips").withColumn("_source_file", month_folder())
 
 
+def publish_to_catalog(warehouse: Warehouse, prefix: str = "") -> None:
+    """Make the stored tables, and `clean_trips` as a view, available to SQL by layer and name."""
+    catalog = Catalog(warehouse, prefix)
+    bronze = catalog.name("bronze", "trips")
+    if bronze in catalog.publish_tables():
+        landed = f"(SELECT * EXCEPT (_source_file), {MONTH_FOLDER} AS _source_file FROM {bronze})"
+        view = staging.clean_trips_view(landed, warehouse.settings)
+        catalog.publish_view("silver", "clean_trips", view)
+
+
 def _build_stage(
     warehouse: Warehouse, sources: Sources, names: list[str], full_refresh: bool
 ) -> None:

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 ERROR = "error"
 WARN = "warn"
 PASS = "pass"
+_LOG_LEVELS = {ERROR: logging.ERROR, WARN: logging.WARNING, PASS: logging.DEBUG}
 
 
 class DataTestError(RuntimeError):
@@ -116,7 +117,7 @@ class Outcome:
         return self.check.severity if self.violations else PASS
 
     def __str__(self) -> str:
-        return f"{self.status}: {self.check.kind} on {self.check.target} ({self.violations})"
+        return f"{self.check.kind} on {self.check.target} ({self.violations})"
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,7 @@ class Report:
     def enforce(self) -> None:
         """Raise `DataTestError` if the run failed."""
         if self.failed:
-            raise DataTestError("; ".join(map(str, self.errors)))
+            raise DataTestError("failed tests: " + ", ".join(map(str, self.errors)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per test."""
@@ -168,7 +169,7 @@ def run_checks(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> Repo
     numbers = [totals.get(position, 0) for position in range(len(checks) + len(tested))]
     report = Report(tuple(map(Outcome, checks, numbers)), dict(zip(tested, numbers[len(checks) :])))
     for outcome in report.outcomes:
-        log.log(logging.WARNING if outcome.violations else logging.DEBUG, "%s", outcome)
+        log.log(_LOG_LEVELS[outcome.status], "%s", outcome)
     return report
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import finite
-from tripmart.functions.money import exact
+from tripmart.functions.money import exact, whole_cents
 from tripmart.functions.times import MICROSECOND, ticks
 from tripmart.models.staging import TRIP_KEY, trip_id
 from tripmart.operators.joins import broadcast_if_small
@@ -35,9 +35,9 @@ SAME_RIDE = ["vendor_id", *ROUTE, "trip_distance_miles"]
 
 def component_gaps(bronze: DataFrame) -> DataFrame:
     """Per file and vendor, how often and how far the total differs from the sum of its charges."""
-    gap = exact("total_amount")
+    gap = whole_cents("total_amount")
     for name in _CHARGES:
-        gap = gap - F.coalesce(exact(name), F.lit(0))
+        gap = gap - F.coalesce(whole_cents(name), F.lit(0))
     return (
         bronze.where(finite("total_amount").isNotNull())
         .select("_source_file", "vendorid", gap.alias("gap"))
@@ -45,8 +45,8 @@ def component_gaps(bronze: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("checked_rows"),
             F.count_if(F.col("gap") != 0).alias("gap_rows"),
-            F.sum("gap").cast("double").alias("net_gap"),
-            F.max(F.abs("gap")).cast("double").alias("largest_gap"),
+            (F.sum("gap") / 100).cast("double").alias("net_gap"),
+            (F.max(F.abs("gap")) / 100).cast("double").alias("largest_gap"),
         )
     )
 
@@ -57,7 +57,7 @@ def reversal_pairs(bronze: DataFrame) -> DataFrame:
     Charges and reversals are counted per absolute amount, never joined to each other.
     """
     return (
-        bronze.withColumn("cents", (exact("total_amount") * 100).try_cast("bigint"))
+        bronze.withColumn("cents", whole_cents("total_amount").try_cast("bigint"))
         .groupBy(*LOAD, *SOURCE_KEY, F.abs("cents").alias("amount_cents"))
         .agg(
             F.count_if(F.col("cents") > 0).alias("charge_rows"),
@@ -75,7 +75,8 @@ def correction_outcomes(corrections: DataFrame, fact: DataFrame) -> DataFrame:
     asked for them. The fact is first cut down to the trips that are named at all.
     """
     requests = corrections.select("correction_id", trip_id(SOURCE_KEY), "fare_delta")
-    named = fact.join(broadcast_if_small(requests.select("trip_id")), "trip_id", "left_semi")
+    ids = broadcast_if_small(requests.select("trip_id").distinct())
+    named = fact.join(ids, "trip_id", "left_semi").selectExpr("trip_id", "true AS is_stored")
     outcome = (
         F.when(exact("fare_delta").isNull(), "unusable_delta")
         .when(F.col("is_stored").isNull(), "unknown_trip")
@@ -83,7 +84,7 @@ def correction_outcomes(corrections: DataFrame, fact: DataFrame) -> DataFrame:
     )
     return (
         requests.distinct()
-        .join(named.selectExpr("trip_id", "true AS is_stored"), "trip_id", "left")
+        .join(broadcast_if_small(materialize(named)), "trip_id", "left")
         .select("correction_id", "trip_id", "fare_delta", outcome.alias("outcome"))
     )
 

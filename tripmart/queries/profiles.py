@@ -36,7 +36,7 @@ def _per_column(aggregates: Callable[[str], str], skip_suffixes: tuple[str, ...]
 
 def trip_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any twenty bronze rows."""
-    return profiling.preview(Inputs(spark, data_dir).whole_bronze)
+    return profiling.preview(Inputs(spark, data_dir).bronze)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ WINNER_FIRST = """
 
 
 def finite(value: str) -> str:
+    """The value, or null for NaN and infinities."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
@@ -41,10 +42,12 @@ def cents(value: str) -> str:
 
 
 def money_sum(value: str) -> str:
+    """The exact sum of the amounts."""
     return f"sum({cents(value)})::DOUBLE"
 
 
 def money_mean(value: str) -> str:
+    """The mean of the amounts to the nearest cent, in integer arithmetic."""
     total, count = f"(sum({cents(value)}) * 100)::HUGEINT", f"nullif(count({value}), 0)"
     return f"sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count})) / 100"
 
@@ -54,6 +57,7 @@ AVG_TICKET = f"{money_mean('total_amount')} AS avg_ticket"
 
 
 def is_valid(years: str = "2024") -> str:
+    """Whether a bronze row is valid in a period made of the listed years."""
     return f"""coalesce(
         year(tpep_pickup_datetime) IN ({years})
         AND tpep_dropoff_datetime > tpep_pickup_datetime
@@ -86,12 +90,14 @@ def valid(bronze: str = "bronze_trips", years: str = "2024") -> str:
 
 
 def winners(bronze: str = "bronze_trips", years: str = "2024", per: str = "trip_id") -> str:
+    """The valid row that wins in each group of the columns `per`."""
     return f"""(
         FROM {valid(bronze, years)}
         QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {WINNER_FIRST}) = 1)"""
 
 
 def fact(bronze: str = "bronze_trips", years: str = "2024", more_columns: str = "") -> str:
+    """The fact as rebuilt in full."""
     minutes = "date_diff('second', pickup_at, dropoff_at) / 60"
     per_mile = "CASE WHEN trip_distance_miles > 0 THEN total_amount / trip_distance_miles END"
     tip = "CASE WHEN fare_amount > 0 THEN tip_amount / fare_amount * 100 END"
@@ -108,6 +114,7 @@ def fact(bronze: str = "bronze_trips", years: str = "2024", more_columns: str =
 
 
 def merged_with_lookback(stored: str, source: str) -> str:
+    """A stored fact after one incremental run over `source`."""
     return f"""(
         WITH kept AS {stored},
         taken AS (
@@ -117,6 +124,7 @@ def merged_with_lookback(stored: str, source: str) -> str:
 
 
 def days(start: str = "2024-01-01", end: str = "2025-01-01") -> str:
+    """The days from `start` up to, not including, `end`."""
     return f"""(
         SELECT range::DATE AS date_id FROM range(DATE '{start}', DATE '{end}', INTERVAL 1 DAY))"""
 

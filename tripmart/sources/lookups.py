@@ -12,6 +12,7 @@ from tripmart.sources.schemas import INPUT_COLUMNS
 _DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

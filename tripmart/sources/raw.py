@@ -22,6 +22,8 @@ from tripmart.sources.schemas import (
     empty_frame,
 )
 
+MONTH_FOLDER = "substring_index(_source_file, '/', 2)"
+
 
 class LandingError(RuntimeError):
     """A requested month has no delivery."""
@@ -48,7 +50,7 @@ def land_extracts(
     (
         keep_latest_batch(extracts, ["extract_year", "extract_month"], "delivered_at")
         .withColumn("year", F.col("extract_year"))
-        .withColumn("month", F.format_string("%02d", "extract_month"))
+        .withColumn("month", F.expr("concat(if(extract_month < 10, '0', ''), extract_month)"))
         .drop(*DELIVERY_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -88,14 +90,14 @@ def stamp_lineage(files: DataFrame, root: Location, loaded_at: datetime) -> Data
     return files.withColumns({"_ingested_at": wall_clock(loaded_at), "_source_file": decoded})
 
 
-def month_folder(source_file: str = "_source_file") -> Column:
-    """The year=YYYY/month=MM part of a path that is relative to the raw zone."""
-    return F.substring_index(source_file, "/", 2)
+def month_folder() -> Column:
+    """The year=YYYY/month=MM part of a row's source file."""
+    return F.expr(MONTH_FOLDER)
 
 
-def extract_year(source_file: str = "_source_file") -> Column:
-    """The year in a path that is relative to the raw zone."""
-    return F.regexp_extract(source_file, r"^year=(-?\d+)/", 1).try_cast("int")
+def extract_year() -> Column:
+    """The year in the path of a row's source file."""
+    return F.regexp_extract("_source_file", r"^year=(-?\d+)/", 1).try_cast("int")
 
 
 def _read_alike(locations: list[Location]) -> list[DataFrame]:

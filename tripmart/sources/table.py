@@ -3,7 +3,8 @@
 A table is an ordinary Parquet folder plus `_table.json`, which holds its schema and a few
 properties such as how far a job has got. Spark's overwrite modes are not atomic, so new content for
 an existing table is first written to a staging folder and marked complete. Publishing it can then
-be repeated: whoever writes next finishes what a stopped run left. One writer at a time is assumed.
+be repeated: whoever writes next finishes what a stopped run left, and until then the table refuses
+to be read. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
+class UnfinishedWriteError(OSError):
+    """A table was read while it holds only part of a change."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are spread over folders and files.
@@ -106,6 +111,8 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the other folders are not even listed."""
+        if self._unfinished():
+            raise UnfinishedWriteError(f"{self.name} is half published; wait for or rerun its job")
         if partitions is None:
             return self._scan([self.folder], self.schema())
         wanted = sorted(set(partitions) & set(self.partitions()))
@@ -193,12 +200,14 @@ class Table:
         Writes do this by themselves. A job that reads the table to decide what to write must call
         it first. The earlier run's staging folder is marked as published and left in place.
         """
-        for name in self._staging.names():
-            stage = self._staging / name
-            if (stage / _READY).exists() and not (stage / _PUBLISHED).exists():
-                log.warning("finishing an interrupted write to %s", self.folder.path)
-                self._publish(stage, StagedWrite(**json.loads((stage / _READY).read_text())))
-                (stage / _PUBLISHED).write_text("")
+        for stage in self._unfinished():
+            log.warning("finishing an interrupted write to %s", self.folder.path)
+            self._publish(stage, StagedWrite(**json.loads((stage / _READY).read_text())))
+            (stage / _PUBLISHED).write_text("")
+
+    def _unfinished(self) -> list[Location]:
+        stages = (self._staging / name for name in self._staging.names())
+        return [s for s in stages if (s / _READY).exists() and not (s / _PUBLISHED).exists()]
 
     def _open_for_writing(self) -> bool:
         """Settle unfinished writes, make sure the folder is ours, and say if the table exists."""

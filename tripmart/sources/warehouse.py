@@ -37,7 +37,7 @@ _SPARSE_BY_BATCH = Layout("batch", "batch_id", rebalance=True)
 
 LAYERS = {
     "bronze": {
-        "trips": _PLAIN,
+        "trips": Layout("load_day", "CAST(_ingested_at AS DATE)"),
         # Hashed, as a path may be too long for a folder name or differ from another only in case.
         "trips_by_file": Layout("source", "md5(_source_file)"),
         "distinct_trips": _ByPickup("tpep_pickup_datetime"),

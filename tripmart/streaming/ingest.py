@@ -39,15 +39,16 @@ def ingest_arrivals(
     source = Location(warehouse.spark, inbox)
     files = read_arriving(source, ddl(_DELIVERED), files_per_batch)
     rows = stamp_lineage(files, source, loaded_at or utc_now())
-    writer = rows.writeStream.format("parquet").option("path", _sink(warehouse).path)
+    writer = rows.writeStream.format("parquet").option("path", streamed_folder(warehouse).path)
     catch_up(warehouse, "ingest_arrivals", writer)
 
 
 def streamed_trips(warehouse: Warehouse) -> DataFrame:
     """The bronze rows that `ingest_arrivals` has committed."""
     reader = warehouse.spark.read.schema(ddl(_DELIVERED | LINEAGE_COLUMNS))
-    return reader.parquet(_sink(warehouse).pattern)
+    return reader.parquet(streamed_folder(warehouse).pattern)
 
 
-def _sink(warehouse: Warehouse) -> Location:
+def streamed_folder(warehouse: Warehouse) -> Location:
+    """Where `ingest_arrivals` writes. The other streaming jobs can take it as their inbox."""
     return warehouse.root / "bronze" / "streamed_trips"
