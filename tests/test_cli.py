@@ -31,7 +31,7 @@ def run(spark, tmp_path):
 def test_step_by_step(run, tmp_path, capsys):
     assert run("land --extracts @extracts.parquet --year 2024 --months 1 2") == 0
     assert run("ingest") == 0
-    assert run("build --zones @zones.csv --payments @payments.csv") == 0
+    assert run("build --grain day --zones @zones.csv --payments @payments.csv") == 0
     assert run("snapshot --at 2025-02-01") == 0
     assert run("correct --corrections @corrections.parquet") == 0
     assert run("snapshot --at 2025-02-02 --day 2024-01-10") == 0

@@ -132,6 +132,11 @@ def test_settings_refuse_nonsense(fault):
         Settings(**fault)
 
 
+def test_partitions_become_daily_once_a_day_fills_a_file():
+    grains = [Settings().sized_for(size).partition_grain for size in (0, 10**10, 10**11, 10**14)]
+    assert grains == ["month", "month", "day", "day"]
+
+
 def test_money_is_summed_exactly_with_halves_away_from_zero(spark):
     amounts = [1e17, 1.005, 0.1, 0.2, -2.675, -1e17, math.nan, None]
     rows = bronze(spark, *(trip(total_amount=amount) for amount in amounts))

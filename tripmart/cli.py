@@ -137,8 +137,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    lookback = timedelta(days=args.lookback_days)
-    settings = Settings(args.start, args.end, lookback=lookback, partition_grain=args.grain)
+    fact = Warehouse(spark, args.root).table("trip_fact")
+    by_day = fact.exists() and fact.partitioned_by() == "pickup_day"
+    settings = Settings(
+        args.start,
+        args.end,
+        lookback=timedelta(days=args.lookback_days),
+        partition_grain=args.grain or ("day" if by_day else "month"),
+    )
     return Warehouse(spark, args.root, settings)
 
 
@@ -171,7 +177,7 @@ def _parser() -> ArgumentParser:
         "--start": dict(type=day, default=defaults.period_start, help="first day of the period"),
         "--end": dict(type=day, default=defaults.period_end, help="first day after the period"),
         "--lookback-days": dict(type=float, default=defaults.lookback.days),
-        "--grain": dict(choices=PARTITION_GRAINS, default=defaults.partition_grain),
+        "--grain": dict(choices=PARTITION_GRAINS, help="as stored, or else month, by default"),
         "--extracts": dict(required=True, help="Parquet with the delivered extracts"),
         "--year": dict(type=int, help="only the extracts of this year"),
         "--months": dict(type=int, nargs="+", default=(), help="only these, or else an error"),

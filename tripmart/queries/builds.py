@@ -24,10 +24,11 @@ _MART_LABELS = {
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's status and rows after two builds in one place, at mid-year and at the end."""
     inputs = Inputs(spark, data_dir)
-    root = Warehouse.temporary(spark).root.path
+    place = inputs.warehouse()
     outcomes = []
     for run_no, bronze in enumerate(seen_by_runs(inputs.whole_bronze, RUN_DATES[:1]), start=1):
-        result = build_warehouse(Warehouse(spark, root), inputs.sources(bronze))
+        found_again = Warehouse(spark, place.root.path, place.settings)
+        result = build_warehouse(found_again, inputs.sources(bronze))
         for model, status in result.status.items():
             outcomes.append((run_no, model, status, result.row_counts[model]))
     return summary_frame(spark, outcomes, "run_no int, model string, status string, row_count long")
@@ -35,8 +36,9 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything, and give the severity, violations and status of all 42 data tests."""
-    warehouse = Warehouse.temporary(spark)
-    build_then_test(warehouse, Inputs(spark, data_dir).sources(), captured_at=LOAD_TIMES[0])
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    build_then_test(warehouse, inputs.sources(), captured_at=LOAD_TIMES[0])
     return warehouse.read("test_results")
 
 
@@ -133,7 +135,7 @@ QUALITY_REPORT_SQL = f"""
 def raw_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the delivered extracts, and list the rows of the four trip marts."""
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.temporary(spark)
+    warehouse = inputs.warehouse("trip_extracts")
     tables = map(inputs.table, ("trip_extracts", "zone_lookup", "payment_lookup"))
     run_raw_to_gold(warehouse, *tables, started_at=LOAD_TIMES[0])
     listed = {

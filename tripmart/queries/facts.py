@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,30 +14,23 @@ from tripmart.functions.money import money_sum
 from tripmart.functions.times import month_label, month_start
 from tripmart.plans.backfill import build_period, widen_period
 from tripmart.plans.corrections import applied_corrections, apply_corrections
-from tripmart.plans.fact import merge_new_loads, refresh_fact, store_fact
+from tripmart.plans.fact import merge_new_loads, refresh_fact
 from tripmart.quality.loads import missed_by_merge
 from tripmart.queries import sql_parts as sql
 from tripmart.queries.inputs import RUN_DATES, Inputs, seen_by_runs
-from tripmart.settings import Settings
 from tripmart.sources.drills import SimulatedStop, StoppingWarehouse
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
 
 DRILL_DAY = date(2024, 1, 15)
-WIDER_PERIOD = Settings(period_start=date(2023, 1, 1), period_end=date(2026, 1, 1))
-
-
-def warehouse_with_fact(inputs: Inputs) -> Warehouse:
-    """A temporary warehouse that holds the full fact."""
-    warehouse = Warehouse.temporary(inputs.spark)
-    store_fact(warehouse, inputs.fact(), full_refresh=True)
-    return warehouse
+WIDER_PERIOD = {"period_start": date(2023, 1, 1), "period_end": date(2026, 1, 1)}
 
 
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact in full, test its key, and read it back."""
-    warehouse = Warehouse.temporary(spark)
-    refresh_fact(warehouse, Inputs(spark, data_dir).bronze, full_refresh=True)
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    refresh_fact(warehouse, inputs.bronze, full_refresh=True)
     return warehouse.read("trip_fact")
 
 
@@ -45,8 +39,9 @@ TRIP_FACT_SQL = f"FROM {sql.FACT}"
 
 def trip_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after three incremental runs, each looking back three days for late data."""
-    warehouse = Warehouse.temporary(spark)
-    for bronze in seen_by_runs(Inputs(spark, data_dir).bronze):
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    for bronze in seen_by_runs(inputs.bronze):
         refresh_fact(warehouse, bronze)
     return warehouse.read("trip_fact")
 
@@ -56,8 +51,9 @@ TRIP_FACT_INCREMENTAL_SQL = f"FROM {sql.INCREMENTAL_FACT}"
 
 def trip_fact_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a second run whose model has gained the airport fee; older rows read null."""
-    warehouse = Warehouse.temporary(spark)
-    first, second = seen_by_runs(Inputs(spark, data_dir).bronze, RUN_DATES[:1])
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    first, second = seen_by_runs(inputs.bronze, RUN_DATES[:1])
     refresh_fact(warehouse, first)
     refresh_fact(warehouse, second, extra_charges={"airport_fee_amount": "airport_fee"})
     return warehouse.read("trip_fact")
@@ -71,12 +67,13 @@ TRIP_FACT_NEW_COLUMN_SQL = "FROM " + sql.merged_with_lookback(
 
 def fact_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the second of three merges midway, restart it, and total each day."""
-    warehouse = Warehouse.temporary(spark)
-    first, second, third = seen_by_runs(Inputs(spark, data_dir).bronze)
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    first, second, third = seen_by_runs(inputs.bronze)
     refresh_fact(warehouse, first)
     with suppress(SimulatedStop):
-        refresh_fact(StoppingWarehouse(spark, warehouse.root.path), second)
-    restarted = Warehouse(spark, warehouse.root.path)
+        refresh_fact(StoppingWarehouse(spark, warehouse.root.path, warehouse.settings), second)
+    restarted = Warehouse(spark, warehouse.root.path, warehouse.settings)
     refresh_fact(restarted, second)
     refresh_fact(restarted, third)
     return (
@@ -111,8 +108,9 @@ LOOKBACK_MISSED_TRIPS_SQL = f"""
 
 def fact_merge_by_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after three runs that each merge only the rows loaded since the run before."""
-    warehouse = Warehouse.temporary(spark)
-    for run_no, bronze in enumerate(seen_by_runs(Inputs(spark, data_dir).bronze), start=1):
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    for run_no, bronze in enumerate(seen_by_runs(inputs.bronze), start=1):
         merge_new_loads(warehouse, bronze, run_no)
     return warehouse.read("trip_fact")
 
@@ -131,8 +129,9 @@ def extend_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build 2024 from the deliveries, widen the period to 2023-2025, and compare month by month."""
     extract_month = F.format_string("%04d-%02d", "extract_year", "extract_month")
     lineage = {"_ingested_at": F.col("delivered_at"), "_source_file": extract_month}
-    warehouse = Warehouse.temporary(spark)
-    build_period(warehouse, Inputs(spark, data_dir).table("trip_extracts").withColumns(lineage))
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse("trip_extracts")
+    build_period(warehouse, inputs.table("trip_extracts").withColumns(lineage))
 
     def monthly(table: str, time: str, count: str, *more) -> DataFrame:
         by_month = warehouse.read(table).groupBy(month_start(time).alias("month"))
@@ -141,7 +140,7 @@ def extend_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = monthly("rejected_trips", "tpep_pickup_datetime", "rejected_before")
     accepted = monthly("trip_fact", "pickup_at", "trips_before")
     before = materialize(rejected.join(accepted, "month", "full"))
-    widen_period(Warehouse(spark, warehouse.root.path, WIDER_PERIOD))
+    widen_period(Warehouse(spark, warehouse.root.path, replace(warehouse.settings, **WIDER_PERIOD)))
     earned = money_sum("total_amount").alias("revenue")
     after = monthly("trip_fact", "pickup_at", "trips_after", earned)
     counts = ["rejected_before", "trips_before", "trips_after"]
@@ -178,7 +177,7 @@ EXTEND_PERIOD_BACKFILL_SQL = f"""
 def apply_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's amounts after the manual corrections, and how many were counted for it."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_fact(inputs)
+    warehouse = inputs.warehouse_with_fact()
     apply_corrections(warehouse, inputs.table("fare_corrections"))
     counts = applied_corrections(warehouse).groupBy("trip_id").count()
     return (
@@ -213,7 +212,7 @@ APPLY_FARE_CORRECTIONS_SQL = f"""
 def trips_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's trips with their labels, read from the one stored partition that holds them."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_fact(inputs)
+    warehouse = inputs.warehouse_with_fact()
     partition = warehouse.table("trip_fact").read([warehouse.partition_of(DRILL_DAY)])
     return revenue.trips_of_day(partition, inputs.zones, inputs.payments, DRILL_DAY)
 

@@ -11,9 +11,8 @@ from tripmart.models.fact import fact_from_bronze
 from tripmart.plans.corrections import apply_corrections
 from tripmart.plans.history import CAPTURED, capture_history
 from tripmart.queries import sql_parts as sql
-from tripmart.queries.facts import APPLY_FARE_CORRECTIONS_SQL, DRILL_DAY, warehouse_with_fact
+from tripmart.queries.facts import APPLY_FARE_CORRECTIONS_SQL, DRILL_DAY
 from tripmart.queries.inputs import Inputs, seen_by_runs
-from tripmart.sources.warehouse import Warehouse
 
 CAPTURE_TIMES = (datetime(2024, 4, 1), datetime(2024, 10, 1), datetime(2025, 2, 1))
 CLOSING_DATES = tuple(date(2023 + months // 12, months % 12 + 1, 1) for months in range(1, 16))
@@ -34,8 +33,9 @@ def versions_sql(states: str) -> str:
 
 def trip_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after three captures of the fact as bronze stood at each of them."""
-    warehouse = Warehouse.temporary(spark)
-    runs = seen_by_runs(Inputs(spark, data_dir).bronze, CAPTURE_TIMES[:-1])
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    runs = seen_by_runs(inputs.bronze, CAPTURE_TIMES[:-1])
     for captured_at, bronze in zip(CAPTURE_TIMES, runs):
         capture_history(warehouse, captured_at, fact=fact_from_bronze(bronze, columns=CAPTURED))
     return warehouse.read("trip_history")
@@ -51,7 +51,7 @@ TRIP_HISTORY_SNAPSHOT_SQL = versions_sql(f"""
 def day_snapshot_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's history, captured before and after the manual corrections to the fact."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_fact(inputs)
+    warehouse = inputs.warehouse_with_fact()
     capture_history(warehouse, datetime(2025, 2, 1), DRILL_DAY)
     apply_corrections(warehouse, inputs.table("fare_corrections"))
     capture_history(warehouse, datetime(2025, 2, 2), DRILL_DAY)

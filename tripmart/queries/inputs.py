@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,11 @@ from tripmart.models.dimensions import dim_payment_type, dim_zone
 from tripmart.models.fact import FACT_COLUMNS, fact_from_bronze
 from tripmart.models.staging import TRIP_KEY, trip_id
 from tripmart.plans.build import Sources
-from tripmart.sources.schemas import read_all_columns, read_input
+from tripmart.plans.parallel import run_together
+from tripmart.settings import DEFAULT_SETTINGS
+from tripmart.sources.schemas import input_location, read_all_columns, read_input
 from tripmart.sources.scratch import materialize
+from tripmart.sources.warehouse import Warehouse
 
 # Incremental jobs replay the year as three runs: mid-year, a quarter later, and at the end.
 RUN_DATES = (date(2024, 7, 1), date(2024, 10, 1))
@@ -60,6 +63,19 @@ class Inputs:
         """
         return materialize(self.fact(*TRIP_KEY, *columns)).select(trip_id(), "*")
 
+    def warehouse(self, sized_for: str = "bronze_trips") -> Warehouse:
+        """A temporary warehouse, partitioned to suit the size of one of the inputs."""
+        size = input_location(self.spark, self.data_dir, sized_for).size()
+        return Warehouse.temporary(self.spark, DEFAULT_SETTINGS.sized_for(size))
+
+    def warehouse_with_fact(self, **tables: DataFrame) -> Warehouse:
+        """A temporary warehouse with the full fact and any other given tables stored in it."""
+        warehouse = self.warehouse()
+        tables["trip_fact"] = self.fact()
+        writes = (partial(warehouse.table(name).replace, rows) for name, rows in tables.items())
+        run_together(self.spark, *writes)
+        return warehouse
+
     def sources(self, bronze: DataFrame | None = None) -> Sources:
         """What a build needs; `bronze` stands in for the whole table."""
         bronze = self.whole_bronze if bronze is None else bronze

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.marts import in_report_order
 from tripmart.models.staging import rejected_trips
 from tripmart.plans.build import rebuild_model
 from tripmart.plans.marts import refresh_month_zone_mart
-from tripmart.plans.parallel import run_together
 from tripmart.quality.checks import reconciliation
 from tripmart.quality.suite import run_suite, select_checks
 from tripmart.queries import sql_parts as sql
@@ -18,13 +15,6 @@ from tripmart.queries.inputs import Inputs, seen_by_runs
 from tripmart.sources.warehouse import Warehouse
 
 
-def warehouse_holding(spark: SparkSession, **tables: DataFrame) -> Warehouse:
-    """A temporary warehouse with the given tables stored in it."""
-    warehouse = Warehouse.temporary(spark)
-    run_together(spark, *(partial(warehouse.table(name).replace, tables[name]) for name in tables))
-    return warehouse
-
-
 def _published(
     warehouse: Warehouse, mart: str, *, reconcile: bool = False, report_only: bool = False
 ) -> DataFrame:
@@ -44,7 +34,7 @@ def _published(
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, average ticket and revenue per pickup month, in month order."""
-    warehouse = warehouse_holding(spark, trip_fact=Inputs(spark, data_dir).fact())
+    warehouse = Inputs(spark, data_dir).warehouse_with_fact()
     return _published(warehouse, "trips_by_month", reconcile=True)
 
 
@@ -56,7 +46,7 @@ TRIPS_BY_MONTH_SQL = f"""
 
 def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, average ticket and revenue per meter vendor, in vendor order with null first."""
-    warehouse = warehouse_holding(spark, trip_fact=Inputs(spark, data_dir).fact())
+    warehouse = Inputs(spark, data_dir).warehouse_with_fact()
     return _published(warehouse, "trips_by_vendor", reconcile=True, report_only=True)
 
 
@@ -68,7 +58,7 @@ TRIPS_BY_VENDOR_SQL = f"""
 def revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and average ticket per pickup borough and zone name, highest revenue first."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_holding(spark, trip_fact=inputs.fact(), dim_zone=inputs.zones)
+    warehouse = inputs.warehouse_with_fact(dim_zone=inputs.zones)
     return _published(warehouse, "revenue_by_zone", report_only=True)
 
 
@@ -81,7 +71,7 @@ REVENUE_BY_ZONE_SQL = f"""
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tips per payment type, highest revenue first."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_holding(spark, trip_fact=inputs.fact(), dim_payment_type=inputs.payments)
+    warehouse = inputs.warehouse_with_fact(dim_payment_type=inputs.payments)
     return _published(warehouse, "revenue_by_payment")
 
 
@@ -96,7 +86,7 @@ def ingestion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows against accepted trips, as a rejection rate per reason."""
     inputs = Inputs(spark, data_dir)
     rejected = rejected_trips(inputs.bronze)
-    warehouse = warehouse_holding(spark, trip_fact=inputs.fact(), rejected_trips=rejected)
+    warehouse = inputs.warehouse_with_fact(rejected_trips=rejected)
     return _published(warehouse, "ingestion_quality")
 
 
@@ -112,8 +102,9 @@ INGESTION_QUALITY_SQL = f"""
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of a month and zone mart that is refreshed after each of three runs."""
-    warehouse = Warehouse.temporary(spark)
-    for run_no, bronze in enumerate(seen_by_runs(Inputs(spark, data_dir).bronze), start=1):
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    for run_no, bronze in enumerate(seen_by_runs(inputs.bronze), start=1):
         refresh_month_zone_mart(warehouse, bronze, run_no)
     return warehouse.read("month_zone_changes")
 

@@ -18,8 +18,9 @@ from tripmart.streaming.runner import BatchHandler, replay_bronze
 
 
 def _after_replay(spark: SparkSession, data_dir: str, handler: BatchHandler) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    replay_bronze(warehouse, new_in_runs(Inputs(spark, data_dir).bronze), handler)
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    replay_bronze(warehouse, new_in_runs(inputs.bronze), handler)
     return warehouse
 
 

@@ -15,7 +15,6 @@ from tripmart.quality import history, violations
 from tripmart.quality.suite import FOREIGN_KEYS
 from tripmart.queries import sql_parts as sql
 from tripmart.queries.inputs import Inputs, seen_by_runs
-from tripmart.queries.marts import warehouse_holding
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +92,7 @@ def check_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     _, before_last_run, _ = seen_by_runs(inputs.bronze)
     earlier = fact_from_bronze(before_last_run, columns=["pickup_at", "total_amount"])
-    warehouse = warehouse_holding(
-        spark,
-        trip_fact=inputs.fact(),
+    warehouse = inputs.warehouse_with_fact(
         dim_zone=inputs.zones,
         dim_payment_type=inputs.payments,
         trips_by_month=trips_by_month(earlier),

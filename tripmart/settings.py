@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 PARTITION_GRAINS = ("month", "day")
 
+# From this much data per day on, a folder per day no longer means small files.
+DAY_GRAIN_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -37,5 +40,10 @@ class Settings:
         if self.partition_grain not in PARTITION_GRAINS:
             raise ValueError(f"partition_grain must be one of {PARTITION_GRAINS}")
 
+    def sized_for(self, input_bytes: int) -> Settings:
+        """These settings with the partition grain that suits so much Parquet over the period."""
+        per_day = input_bytes / (self.period_end - self.period_start).days
+        return replace(self, partition_grain="day" if per_day >= DAY_GRAIN_BYTES else "month")
+
 
 DEFAULT_SETTINGS = Settings()

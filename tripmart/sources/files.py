@@ -40,6 +40,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files beneath this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark would read; none if the folder is absent."""
         if not self.exists():

@@ -98,6 +98,10 @@ class Table:
         """What earlier writes stored beside the rows; nothing if the table is absent."""
         return self._description()["properties"] if self.exists() else {}
 
+    def partitioned_by(self) -> str | None:
+        """The name in the stored folders' paths, which is the layout's unless that has changed."""
+        return self._description()["partitioned_by"]
+
     def partitions(self) -> list[str]:
         """The stored partitions, sorted."""
         self._require_same_partitioning()
@@ -294,7 +298,7 @@ class Table:
         return aligned
 
     def _require_same_partitioning(self) -> None:
-        stored = self._description()["partitioned_by"]
+        stored = self.partitioned_by()
         if stored != self.layout.partition:
             raise ValueError(f"{self.name} is partitioned by {stored}; rebuild it to change that")
 

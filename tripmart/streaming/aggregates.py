@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tripmart.analytics.demand import hourly_zone_revenue
 from tripmart.functions.columns import finite
 from tripmart.models.staging import (
-    PRECEDENCE,
     TRIP_KEY,
     clean_trips,
+    deciding,
     is_out_of_period,
     is_valid,
     valid_trips,
@@ -47,9 +47,8 @@ def update_hourly_revenue(warehouse: Warehouse, bronze: DataFrame, batch_id: int
     """
     ledger = warehouse.table("live_trip_totals")
     totals = clean_trips(bronze, warehouse.settings, needed=["total_amount"]).drop("trip_id")
-    precedence = [name for name in PRECEDENCE if name in totals.columns]
-    latest_wins = partial(upsert_if_later, precedence=precedence)
-    touched = ledger.merge(totals, TRIP_KEY, latest_wins, last_batch=batch_id)
+    latest_wins = partial(upsert_if_later, precedence=deciding(["total_amount"]))
+    touched = ledger.merge(totals, TRIP_KEY, latest_wins)
     hours = hourly_zone_revenue(ledger.read(touched))
     warehouse.table("hourly_zone_revenue").overwrite_partitions(hours)
 
@@ -105,4 +104,4 @@ def update_busy_spells(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -
         )
         .drop("window")
     )
-    warehouse.table("zone_busy_spells").replace(_spells(stretches.read()), last_batch=batch_id)
+    warehouse.table("zone_busy_spells").replace(_spells(stretches.read()))
