@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import bronze, trip
+from tests.rows import arrow_table, bronze, trip
 from tripmart.analytics.history import values_as_of
 from tripmart.models.staging import clean_trips
 from tripmart.operators.joins import BROADCAST_LIMIT_OPTION, with_labels
@@ -15,6 +17,7 @@ from tripmart.quality.checks import count_violations
 from tripmart.quality.suite import select_checks
 from tripmart.queries import reports, violations
 from tripmart.queries.inputs import Inputs
+from tripmart.sources.pruning import where_pruned
 from tripmart.sources.scratch import materialize
 from tripmart.streaming.runner import replay_bronze
 
@@ -36,11 +39,29 @@ def inputs(spark, small_dir, set_options) -> Inputs:
     return Inputs(spark, small_dir)
 
 
-def test_a_lookback_filter_passes_deduplication_and_reaches_the_scan(inputs):
+def test_a_filter_on_the_pickup_is_applied_before_deduplication(inputs):
     plan = plan_of(inputs.fact().where("pickup_at >= TIMESTAMP_NTZ '2024-06-01'"))
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2024-06-01T00:00)" in plan
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet reader produced for a query without a shuffle."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize(("max_ranges", "scanned"), [(200, 2), (1, 12)])
+def test_a_time_filter_skips_the_files_that_cannot_match(spark, tmp_path, max_ranges, scanned):
+    months = (trip(datetime(2024, n, 1), _source_file=f"month={n:02}/part") for n in range(1, 13))
+    path = tmp_path / "bronze_trips.parquet"
+    pq.write_table(arrow_table("bronze_trips", months), path, row_group_size=1)
+    condition = F.month("tpep_pickup_datetime").isin(1, 12)
+    pruned = where_pruned(Inputs(spark, str(tmp_path)).bronze, condition, max_ranges)
+    assert rows_scanned(pruned) == scanned
+    assert pruned.count() == 2
+
+
 def test_cleaning_shuffles_once_and_drops_copies_before_it(inputs):
     _, before_shuffle = plan_of(clean_trips(inputs.bronze)).split("Exchange")
     assert re.search(r"WindowGroupLimit.*Partial", before_shuffle)

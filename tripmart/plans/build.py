@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.times import utc_now
 from tripmart.models import dimensions, marts, staging
-from tripmart.models.fact import trip_fact
 from tripmart.plans.bronze import ingest_raw
 from tripmart.plans.fact import store_fact
 from tripmart.plans.history import capture_history
@@ -183,9 +182,8 @@ def _build_model(warehouse: Warehouse, sources: Sources, name: str, full_refresh
         case "rejected_trips":
             warehouse.table(name).replace(staging.rejected_trips(sources.bronze, settings))
         case "trip_fact":
-            clean = staging.clean_trips(sources.bronze, settings)
-            rows = trip_fact(clean, warehouse.read("dim_date"))
-            store_fact(warehouse, rows, full_refresh=full_refresh)
+            calendar = warehouse.read("dim_date")
+            store_fact(warehouse, sources.bronze, full_refresh=full_refresh, calendar=calendar)
         case _:
             rebuild_model(warehouse, name)
 

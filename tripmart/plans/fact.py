@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import wall_clock
 from tripmart.models.fact import fact_from_bronze, trip_fact
-from tripmart.models.staging import clean_trips
+from tripmart.models.staging import clean_trips, is_out_of_period
 from tripmart.operators.changes import upsert
 from tripmart.quality.suite import key_checks, run_suite
+from tripmart.sources.pruning import where_pruned
 from tripmart.sources.table import Table
 from tripmart.sources.warehouse import Warehouse
 
@@ -28,29 +29,39 @@ def refresh_fact(
     full_refresh: bool = False,
     extra_charges: Mapping[str, str] | None = None,
 ) -> None:
-    """Clean bronze, `store_fact`, and test the trip ids of the partitions that were written.
-
-    `extra_charges` adds columns to the model; stored rows that are not merged read null in them.
-    """
-    rows = trip_fact(clean_trips(bronze, warehouse.settings, extra_charges=extra_charges))
-    written = store_fact(warehouse, rows, full_refresh=full_refresh)
+    """`store_fact`, and test the trip ids of the partitions that were written."""
+    written = store_fact(warehouse, bronze, full_refresh=full_refresh, extra_charges=extra_charges)
     stored = warehouse.table("trip_fact").read(written)
     run_suite(warehouse, key_checks("trip_fact"), trip_fact=stored).enforce()
 
 
-def store_fact(warehouse: Warehouse, rows: DataFrame, *, full_refresh: bool = False) -> list[str]:
-    """Merge the recent fact rows into the stored table, and return the partitions written.
+def store_fact(
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    *,
+    full_refresh: bool = False,
+    extra_charges: Mapping[str, str] | None = None,
+    calendar: DataFrame | None = None,
+) -> list[str]:
+    """Merge the recent trips of bronze into the stored fact, and return the partitions written.
 
-    Recent means picked up at most the lookback before the latest stored pickup; that filter reaches
-    the bronze scan. Anything older is missed on purpose, and needs `merge_new_loads` or a full
-    refresh, which discards whatever the table held.
+    Recent means picked up at most the lookback before the latest stored pickup. Anything older is
+    missed on purpose, and needs `merge_new_loads` or a full refresh.
+
+    Args:
+        full_refresh: Rebuild from all of bronze instead, discarding whatever the table held.
+        extra_charges: Columns to add to the model. Stored rows that are not merged read null.
+        calendar: Leave out the trips on days that it lacks.
     """
-    table = warehouse.table("trip_fact")
+    table, settings = warehouse.table("trip_fact"), warehouse.settings
+    if not full_refresh and (latest := _latest_pickup(table)):
+        is_recent = F.col("tpep_pickup_datetime") >= wall_clock(latest - settings.lookback)
+        # Nearly every file has a wrong clock far in the future, which must not get it read.
+        bronze = where_pruned(bronze, is_recent & ~is_out_of_period(settings))
+    rows = trip_fact(clean_trips(bronze, settings, extra_charges=extra_charges), calendar)
     if full_refresh:
         table.replace(rows)
         return table.partitions()
-    if latest := _latest_pickup(table):
-        rows = rows.where(F.col("pickup_at") >= wall_clock(latest - warehouse.settings.lookback))
     return table.merge(rows, ["trip_id"])
 
 
@@ -78,7 +89,8 @@ def loaded_since_mark(table: Table, bronze: DataFrame) -> tuple[DataFrame, dict]
     """
     table.recover()
     if seen := table.properties().get("merged_through"):
-        bronze = bronze.where(F.col("_ingested_at") > wall_clock(datetime.fromisoformat(seen)))
+        since = wall_clock(datetime.fromisoformat(seen))
+        bronze = where_pruned(bronze, F.col("_ingested_at") > since)
     newest = bronze.agg(F.max("_ingested_at")).first()[0]
     if newest is None:
         return bronze.limit(0), {}

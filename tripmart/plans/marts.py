@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import operator
-from datetime import date
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import month_start, wall_clock
+from tripmart.functions.times import month_start
 from tripmart.models.fact import fact_from_bronze
 from tripmart.models.marts import month_zone_revenue
 from tripmart.models.staging import valid_trips
 from tripmart.operators.joins import join_nulls_equal
 from tripmart.plans.fact import loaded_since_mark
+from tripmart.sources.pruning import where_pruned
 from tripmart.sources.warehouse import Warehouse
 
 _GROUP = ["year_month", "pickup_location_id"]
@@ -37,8 +34,8 @@ def refresh_month_zone_mart(warehouse: Warehouse, bronze: DataFrame, run_no: int
     months = [row[0] for row in touched.collect()]
 
     needed = ["pickup_at", "pickup_location_id", "total_amount"]
-    trips = fact_from_bronze(bronze.where(_picked_up_in(months)), settings, needed)
-    fresh = month_zone_revenue(trips)
+    of_those_months = where_pruned(bronze, month_start("tpep_pickup_datetime").isin(months))
+    fresh = month_zone_revenue(fact_from_bronze(of_those_months, settings, needed))
     mart.create(fresh.schema)
     published = mart.read(month.isoformat()[:7] for month in months)
     entries = _changes(fresh, published).select(F.lit(run_no).alias("run_no"), "*")
@@ -47,13 +44,6 @@ def refresh_month_zone_mart(warehouse: Warehouse, bronze: DataFrame, run_no: int
     mart.merge(changed, _GROUP, **mark)
 
 
-def _picked_up_in(months: list[date]) -> Column:
-    """Plain ranges on the pickup, which the Parquet scan can use to skip row groups."""
-    pickup, one_month = F.col("tpep_pickup_datetime"), F.expr("INTERVAL 1 MONTH")
-    ranges = ((pickup >= start) & (pickup < start + one_month) for start in map(wall_clock, months))
-    return reduce(operator.or_, ranges, F.lit(False))
-
-
 def _changes(fresh: DataFrame, published: DataFrame) -> DataFrame:
     before = published.select(*_GROUP, F.struct(*_MEASURES).alias("before"))
     return (

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import wall_clock
@@ -16,6 +17,7 @@ from tripmart.models.staging import TRIP_KEY, trip_id
 from tripmart.plans.build import Sources
 from tripmart.plans.parallel import run_together
 from tripmart.settings import DEFAULT_SETTINGS
+from tripmart.sources.pruning import where_pruned
 from tripmart.sources.schemas import input_location, read_all_columns, read_input
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
@@ -82,16 +84,21 @@ class Inputs:
         return Sources(bronze, self.table("zone_lookup"), self.table("payment_lookup"))
 
 
-def seen_by_runs(
-    rows: DataFrame, dates: Sequence[date] = RUN_DATES, time: str = "_ingested_at"
-) -> list[DataFrame]:
-    """The rows that had arrived before each date, and then all rows."""
-    return [*(rows.where(F.col(time) < wall_clock(day)) for day in dates), rows]
+def seen_by_runs(bronze: DataFrame, dates: Sequence[date] = RUN_DATES) -> list[DataFrame]:
+    """Bronze as it stood at each date, and then all of it."""
+    return [*(bronze.where(F.col("_ingested_at") < wall_clock(day)) for day in dates), bronze]
 
 
-def new_in_runs(
-    rows: DataFrame, dates: Sequence[date] = RUN_DATES, time: str = "_ingested_at"
-) -> list[DataFrame]:
-    """The rows cut at each date into parts that do not overlap."""
-    first, *later = seen_by_runs(rows, dates, time)
-    return [first, *(seen.where(F.col(time) >= wall_clock(day)) for seen, day in zip(later, dates))]
+def new_in_runs(bronze: DataFrame, dates: Sequence[date] = RUN_DATES) -> list[DataFrame]:
+    """The bronze rows cut by load time, at each date, into parts that do not overlap."""
+    return [where_pruned(bronze, part) for part in _cut_at("_ingested_at", dates)]
+
+
+def delivered_in_runs(extracts: DataFrame) -> list[DataFrame]:
+    """The extracts delivered before mid-year, and the rest."""
+    return [extracts.where(part) for part in _cut_at("delivered_at", RUN_DATES[:1])]
+
+
+def _cut_at(time: str, dates: Sequence[date]) -> list[Column]:
+    before = [F.lit(False), *(F.col(time) < wall_clock(day) for day in dates), F.lit(True)]
+    return [before_end & ~before_start for before_start, before_end in pairwise(before)]

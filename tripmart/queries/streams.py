@@ -10,7 +10,7 @@ from tripmart.operators.changes import union_labelled
 from tripmart.queries import sql_parts as sql
 from tripmart.queries.history import versions_sql
 from tripmart.queries.ingestion import rows_and_pickups
-from tripmart.queries.inputs import RUN_DATES, Inputs, new_in_runs
+from tripmart.queries.inputs import Inputs, delivered_in_runs, new_in_runs
 from tripmart.sources.schemas import DELIVERY_COLUMNS
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import aggregates, ingest, trips
@@ -29,7 +29,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     inbox = (warehouse.root / "inbox").path
     extracts = Inputs(spark, data_dir).table("trip_extracts")
-    for deliveries in new_in_runs(extracts, RUN_DATES[:1], "delivered_at"):
+    for deliveries in delivered_in_runs(extracts):
         ingest.deliver(deliveries, inbox)
         ingest.ingest_arrivals(warehouse, inbox)
     ingest.ingest_arrivals(warehouse, inbox)
