@@ -55,8 +55,8 @@ def test_query_matches_its_sql(results, request, name, inputs):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_without_sql_accepts_empty_inputs(spark, empty_dir, name):
-    expected_rows = {"warehouse_build": 22, "approx_distinct_audit": 1}
-    assert QUERIES[name](spark, empty_dir).toArrow().num_rows == expected_rows.get(name, 0)
+    overall_rows = 1 if name == "approx_distinct_audit" else 0
+    assert QUERIES[name](spark, empty_dir).toArrow().num_rows == overall_rows
 
 
 def test_preview_returns_twenty_unchanged_rows(spark, awkward_dir):

@@ -34,6 +34,54 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_frame(spark, outcomes, "run_no int, model string, status string, row_count long")
 
 
+def _build_run(run_no: int, bronze: str) -> str:
+    """One run as CTEs: the fact it leaves, and whether each model is built, fails, and its rows."""
+    clean_ok = f"""NOT EXISTS (
+        FROM {sql.winners(bronze)} WHERE pickup_location_id IS NULL OR total_amount IS NULL)"""
+    fact, taken = f"fact_{run_no}", f"(FROM {sql.fact(bronze)} WHERE {clean_ok})"
+    orphans = f"""EXISTS (
+        FROM {fact}
+        WHERE pickup_location_id NOT IN (SELECT locationid FROM zone_lookup)
+           OR dropoff_location_id NOT IN (SELECT locationid FROM zone_lookup)
+           OR payment_type_id NOT IN (SELECT payment_type_id FROM payment_lookup))"""
+    fact_ok = f"(SELECT built AND NOT fails FROM gate_{run_no})"
+    rejected = f"{bronze} WHERE year(tpep_pickup_datetime) <> 2024"
+    return f"""
+    {fact} AS {sql.merged_with_lookback(f"(FROM fact_{run_no - 1})", taken)},
+    gate_{run_no} AS (SELECT {clean_ok} AS built, {orphans} AS fails),
+    run_{run_no} (model, built, fails, rows) AS (
+        SELECT 'dim_date', true, false, 366
+        UNION ALL SELECT 'dim_zone', true, false, count(*) FROM zone_lookup
+        UNION ALL SELECT 'dim_payment_type', true, false, count(*) FROM payment_lookup
+        UNION ALL SELECT 'rejected_trips', true, false, count(*) FROM {rejected}
+        UNION ALL SELECT 'clean_trips', true, (SELECT NOT built FROM gate_{run_no}), count(*)
+                  FROM {sql.winners(bronze)}
+        UNION ALL SELECT 'trip_fact', built, fails, (SELECT count(*) FROM {fact}) FROM gate_{run_no}
+        UNION ALL SELECT 'trips_by_month', {fact_ok}, false, count(DISTINCT {sql.YEAR_MONTH})
+                  FROM {fact}
+        UNION ALL SELECT 'trips_by_vendor', {fact_ok}, count(vendor_id) < count(*), count(*)
+                  FROM (SELECT DISTINCT vendor_id FROM {fact})
+        UNION ALL SELECT 'revenue_by_zone', {fact_ok}, count(borough || zone_name) < count(*),
+                         count(*)
+                  FROM (SELECT DISTINCT borough, zone_name
+                        FROM {fact} JOIN zone_lookup ON pickup_location_id = locationid)
+        UNION ALL SELECT 'revenue_by_payment', {fact_ok}, false,
+                         count(DISTINCT payment_type_description)
+                  FROM {fact} JOIN payment_lookup USING (payment_type_id)
+        UNION ALL SELECT 'ingestion_quality', {fact_ok}, false, least(count(*), 1)
+                  FROM {rejected})"""
+
+
+WAREHOUSE_BUILD_SQL = f"""
+    WITH fact_0 AS (FROM {sql.FACT} LIMIT 0),
+    {_build_run(1, sql.BEFORE_JULY)}, {_build_run(2, "bronze_trips")}
+    SELECT run_no, model,
+           CASE WHEN NOT built THEN 'skipped' WHEN fails THEN 'failed' ELSE 'ok' END AS status,
+           last_value(if(built, rows, NULL) IGNORE NULLS)
+               OVER (PARTITION BY model ORDER BY run_no) AS row_count
+    FROM (SELECT 1 AS run_no, * FROM run_1 UNION ALL SELECT 2, * FROM run_2)"""
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything, and give the severity, violations and status of all 42 data tests."""
     inputs = Inputs(spark, data_dir)
