@@ -45,9 +45,8 @@ def test_running_totals_carry_over_between_slices(spark, rng):
     rows = [(rng.choice(KEYS), position, rng.randint(1, 9)) for position in range(500)]
     sliced = in_slices(summary_frame(spark, rows, "key string, at long, n long"), ["key", "at"])
     assert sliced.where("key = 'hot'").select(SLICE).distinct().count() > 3
-    totals = with_preceding(
-        sliced, "before", F.sum, F.col("n"), keys=["key"], order=["at"], bucket=F.col(SLICE)
-    )
+    before = {"before": (F.sum, F.col("n"))}
+    totals = with_preceding(sliced, before, keys=["key"], order=["at"], bucket=F.col(SLICE))
     expected = [(at, sum(n for k, _, n in rows[:at] if k == key) or None) for key, at, _ in rows]
     assert rows_of(totals, "at", "before") == expected
 
@@ -79,7 +78,7 @@ def test_ranks_are_exact(spark, rng):
     }
 
 
-@pytest.mark.parametrize("join_limit", [0, 50, 10_000], ids=["blocks", "both", "join"])
+@pytest.mark.parametrize("join_limit", [0, 50, 10_000], ids=["sweep", "both", "join"])
 def test_point_in_time_lookup_is_the_same_on_either_path(spark, rng, join_limit):
     def moment():
         base = rng.choice([datetime(1, 1, 1), datetime(2023, 5, 1), datetime(9999, 1, 1)])

@@ -86,6 +86,12 @@ def test_history_refuses_a_load_from_its_past(spark, warehouse):
     assert rows_of(warehouse.read("live_trip_history"), "valid_from") == [(datetime(2024, 9, 1),)]
 
 
+def test_a_stream_that_starts_over_is_not_skipped_in_silence(spark, warehouse):
+    aggregates.update_quality_monitor(warehouse, bronze(spark, trip()), 5)
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        aggregates.update_quality_monitor(warehouse, bronze(spark, trip()), 0)
+
+
 def test_late_rows_are_diverted_and_old_trips_forgotten(spark, warehouse):
     edge = PICKUP - timedelta(days=3)
     too_late, next_week = edge - timedelta(microseconds=1), PICKUP + timedelta(days=7)

@@ -34,9 +34,8 @@ def numbered_versions(history: DataFrame, trips: DataFrame) -> DataFrame:
     ids = materialize(trips.select("trip_id").distinct())
     wanted = history.join(broadcast_if_small(ids), "trip_id", "left_semi")
     sliced = in_slices(wanted.select("trip_id", *_VALUES).distinct(), ["trip_id", *order])
-    counted = with_preceding(
-        sliced, "older", F.sum, F.lit(1), keys=["trip_id"], order=order, bucket=F.col(SLICE)
-    )
+    older = {"older": (F.sum, F.lit(1))}
+    counted = with_preceding(sliced, older, keys=["trip_id"], order=order, bucket=F.col(SLICE))
     return counted.selectExpr("trip_id", "int(coalesce(older, 0) + 1) AS version_no", *_VALUES)
 
 

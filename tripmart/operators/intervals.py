@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import MICROSECOND, ticks
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.ordered import SLICE, in_slices, with_preceding
 from tripmart.sources.scratch import materialize
 
-# Blocks of 2^0 to 2^62 microseconds; an open interval ends where the largest block does.
-_TOP_LEVEL = 62
-_OPEN_END = 2**_TOP_LEVEL
+# In microseconds, later than any date.
+_OPEN_END = 2**62
 
 
 def versions_at(
@@ -32,7 +32,7 @@ def versions_at(
     Returns `probe_id`, `matches` and the `precedence` columns of the greatest match (nulls lowest),
     which are null without one. Keys with up to `join_limit` distinct intervals are simply joined.
     For the others that would pair every probe with every version, so they go through
-    `_match_by_blocks`, which gives the same answer.
+    `_match_by_sweep`, which gives the same answer.
     """
     spans = materialize(
         versions.where("valid_to IS NULL OR valid_to > valid_from")
@@ -47,7 +47,7 @@ def versions_at(
     if not crowded.isEmpty():
         crowded = broadcast_if_small(materialize(crowded))
         sides = (side.join(crowded, key, "left_semi") for side in (asked, spans))
-        matches = matches.union(_match_by_blocks(*sides, key, at).select(found))
+        matches = matches.union(_match_by_sweep(*sides, key, at).select(found))
         asked, spans = (side.join(crowded, key, "left_anti") for side in (asked, spans))
 
     holds = f"valid_from <= {at} AND (valid_to IS NULL OR valid_to > {at})"
@@ -59,36 +59,40 @@ def versions_at(
     )
 
 
-def _match_by_blocks(probes: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
-    """Match probes to intervals through aligned blocks of time, as a segment tree would.
+def _match_by_sweep(probes: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
+    """Match probes to intervals with running totals, as a centred interval tree would.
 
-    An interval is tiled by at most two blocks of each size, and intervals are aggregated per
-    block. A time lies in one block of each size, so a probe meets at most 63 rows.
+    The highest bit in which an interval's first and last microsecond differ is its level. It cuts
+    the interval into a piece that runs to the end of one block of that size, and a piece that runs
+    from the start of the next. All pieces in a block reach the same edge, so sweeping towards that
+    edge, the pieces that hold at a time are exactly those met so far. An interval makes two rows,
+    and a probe one for each level in use.
     """
-    levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))
-    # Rows multiply below, so they are first spread over more tasks than their size calls for.
-    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = spans.repartition(tasks, key, "valid_from", "valid_to")
-    probes = probes.repartition(tasks, *probes.columns)
-    tiles = "array(if(_first & 1 = 1, _first, NULL), if(_beyond & 1 = 1, _beyond - 1, NULL))"
-    blocks = (
-        spans.withColumn("_start", ticks("valid_from", MICROSECOND))
-        .withColumn("_end", F.coalesce(ticks("valid_to", MICROSECOND), F.lit(_OPEN_END)))
-        .withColumn("_level", levels)
-        .withColumn("_first", F.expr("shiftright(_start - 1, _level) + 1"))
-        .withColumn("_beyond", F.expr("shiftright(_end, _level)"))
-        .where("_first < _beyond")
-        .withColumn("_block", F.explode(F.expr(tiles)))
-        .where("_block IS NOT NULL")
-        .groupBy(key, "_level", "_block")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        in_block = rows.withColumn("_block", F.expr("shiftright(_time, _level)"))
+        return in_block.withColumn("_position", F.expr("if(_block % 2 = 0, _time, -_time)"))
+
+    first = ticks("valid_from", MICROSECOND)
+    last = F.coalesce(ticks("valid_to", MICROSECOND), F.lit(_OPEN_END)) - 1
+    levelled = spans.withColumn("_level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
+    levels = [row[0] for row in levelled.select("_level").distinct().collect()]
+
+    sweep = [key, "_level", "_block"]
+    pieces = (
+        placed(levelled.withColumn("_time", F.explode(F.array_distinct(F.array(first, last)))))
+        .groupBy(*sweep, "_position")
         .agg(F.sum("_copies").alias("_copies"), F.max("_best").alias("_best"))
     )
-    return (
-        probes.withColumn("_time", ticks(at, MICROSECOND))
-        .withColumn("_level", levels)
-        .withColumn("_block", F.expr("shiftright(_time, _level)"))
-        .join(broadcast_if_small(materialize(blocks)), [key, "_level", "_block"])
+    stops = placed(
+        probes.withColumns({"_time": ticks(at, MICROSECOND), "_level": F.explode(F.lit(levels))})
     )
+    # A piece has nulls in the probe's columns, which puts it before the probes at its position.
+    order = ["_position", *(name for name in probes.columns if name != key)]
+    events = in_slices(pieces.unionByName(stops, allowMissingColumns=True), [*sweep, *order])
+    met = {"_copies": (F.sum, F.col("_copies")), "_best": (F.max, F.col("_best"))}
+    swept = with_preceding(events, met, keys=sweep, order=order, bucket=F.col(SLICE))
+    return swept.where(f"{at} IS NOT NULL AND _copies IS NOT NULL")
 
 
 def merge_spells(

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName
@@ -33,34 +33,37 @@ def in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 def with_preceding(
     rows: DataFrame,
-    name: str,
-    aggregate: Callable[[str], Column],
-    value: Column,
+    totals: Mapping[str, tuple[Callable[[str], Column], Column]],
     *,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     bucket: Column,
 ) -> DataFrame:
-    """Add `name`: the aggregate of `value` over the earlier rows of the same key; null if none.
+    """Add columns that aggregate a value over the earlier rows of the same key; null if none.
 
-    The aggregate must be one that can be applied to its own results, like `F.sum` or `F.max`.
-    `bucket` must never fall as `order` rises. The rows are read twice.
+    `totals` maps each new name to an aggregate and its value. The aggregate must be one that can be
+    applied to its own results, like `F.sum` or `F.max`. `bucket` must never fall as `order` rises.
+    The rows are read twice.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*earlier)
-    within = Window.partitionBy(*keys, "_bucket").orderBy("_is_row", *order).rowsBetween(*earlier)
-    bucketed = rows.withColumns({"_bucket": bucket, "_value": value, "_is_row": F.lit(True)})
+
+    def running(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate(name).over(earlier) for name, (aggregate, _) in totals.items()}
+
+    values = {name: value for name, (_, value) in totals.items()}
+    bucketed = rows.withColumns(values | {"_bucket": bucket, "_is_row": F.lit(True)})
     brought_forward = (
         bucketed.groupBy(*keys, "_bucket")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(across), "_is_row": F.lit(False)})
-        .where("_value IS NOT NULL")
+        .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in totals.items()))
+        .withColumns(running(Window.partitionBy(*keys).orderBy("_bucket")))
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in totals))
+        .withColumn("_is_row", F.lit(False))
     )
     return (
         bucketed.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(within))
+        .withColumns(running(Window.partitionBy(*keys, "_bucket").orderBy("_is_row", *order)))
         .where("_is_row")
-        .drop("_bucket", "_value", "_is_row")
+        .drop("_bucket", "_is_row")
     )
 
 

@@ -55,7 +55,10 @@ def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
 def has_taken(table: Table, batch_id: int) -> bool:
     """Whether a table whose writes record `last_batch` already holds this batch."""
     table.recover()
-    return table.properties().get("last_batch", -1) >= batch_id
+    last_batch = table.properties().get("last_batch", -1)
+    if last_batch > batch_id:
+        raise RuntimeError(f"{table.name} is ahead of its stream, whose saved progress was lost")
+    return last_batch == batch_id
 
 
 def replay_bronze(warehouse: Warehouse, parts: Iterable[DataFrame], handler: BatchHandler) -> None:
