@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import Scratch
 
 # Large-star steps between two stored results; each one shortens a chain further.
 _HOPS_PER_PASS = 3
@@ -18,23 +18,23 @@ _HOPS_PER_PASS = 3
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map each `node` to `root`, the least node of its component. Roots themselves get no row."""
-    links = materialize(
-        edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-        .where("node <> root")
-        .distinct()
-    )
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    pairs = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
+    with Scratch() as scratch:
+        links = scratch.store(pairs.where("node <> root").distinct())
+        while not _only_stars(links):
+            onward = scratch.store(_least_roots(links).withColumnRenamed("node", "root"))
+            links = scratch.replace(links, _small_star(_large_star(links, onward)))
+            scratch.release(onward)
+        return scratch.keep(links)
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, onward: DataFrame) -> DataFrame:
     """Move each link's lower end on to that node's own least neighbour."""
-    onward = broadcast_if_small(materialize(_least_roots(links).withColumnRenamed("node", "root")))
+    onward = broadcast_if_small(onward)
     for _ in range(_HOPS_PER_PASS):
         links = links.join(onward, "root", "left").selectExpr("node", "nvl(least, root) AS root")
     return links

@@ -23,7 +23,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage, lets several consumers share one computation, and replaces the planner's
     size estimate with the size of real files, which `broadcast_if_small` relies on.
     """
-    target = scratch_folder(rows.sparkSession, "rows") / "data"
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """Stored results that a job needs only while it runs; leaving the `with` block removes them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for as long as the block lasts."""
+        folder = scratch_folder(rows.sparkSession, "rows")
+        stored = _store(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def replace(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next pass of a loop and remove the one it was computed from."""
+        stored = self.store(rows)
+        self.release(previous)
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove results that nothing will read again."""
+        for rows in stored:
+            self._folders.pop(rows).discard()
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a result outlast the block, until the application ends."""
+        del self._folders[stored]
+        return stored
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    target = folder / "data"
     rows.write.parquet(target.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.pattern)
 
