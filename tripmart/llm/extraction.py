@@ -35,6 +35,7 @@ _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Parts of an article, which are never the whole of it.
 _PARTS = INLINE | HEADINGS | {TEXT, *"blockquote dd dl dt figure li ol p pre ul".split()}
 _LANDMARKS = ("article", "main")
+_HINT_WEIGHT = 2
 
 
 def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
@@ -62,8 +63,7 @@ def main_text(html: str) -> str:
     candidates = [n for n in nodes if n.tag not in _PARTS and n.density_sum and not n.furniture]
     if not candidates:
         return ""
-    # Where the page names its main part, the search is for the densest place within that.
-    best = max(candidates, key=lambda node: (node.landmark is not None, node.density_sum))
+    best = max(candidates, key=_standing)
     threshold = min(node.density for node in best.path())
     blocks = "".join(piece for part in _article(best, threshold) for piece in _text(part, threshold))
     return "\n".join(filter(None, (" ".join(block.split()) for block in blocks.split("\0"))))
@@ -127,6 +127,18 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return chars / tags * math.log(1 + freedom, base)
 
 
+def _standing(node: Node) -> tuple[bool, float]:
+    """The density sum, weighed by what the markup suggests.
+
+    A named main part that holds the title confines the search. A title or a name alone only counts
+    in an element's favour, and a row of like boxes with links, as comments are, against it.
+    """
+    boxes = [child for child in node.children if child.chars]
+    is_listing = len(boxes) > 2 and all(box.link_tags and box.tag not in _PARTS for box in boxes[1:])
+    hints = node.wraps_title + (node.landmark is not None) - 2 * is_listing
+    return bool(node.landmark and node.landmark.wraps_title), node.density_sum * _HINT_WEIGHT**hints
+
+
 def _article(best: Node, threshold: float) -> list[Node]:
     """The densest element, with its title and with further sections built like it."""
     if best.landmark and best.landmark.tag == "article":
@@ -137,14 +149,15 @@ def _article(best: Node, threshold: float) -> list[Node]:
     if not best.parent or _is_landmark(best):
         return [best]
 
-    parts, before = [], True
+    parts, before = [], not best.wraps_title
+    has_likes = best.names or best.tag == "section"
+    amid_prose = best.landmark or not best.wraps_title and best.parent.parent
     for node in best.parent.children:
         before &= node is not best
-        title = before and not best.wraps_title and (node.wraps_title or node.tag in HEADINGS)
-        alike = (node.tag, node.names) == (best.tag, best.names) and (node.names or node.tag != "div")
-        prose = node.tag in _PARTS and (best.landmark or not best.wraps_title and best.parent.parent)
+        title = before and (node.wraps_title or node.tag in HEADINGS) and not node.furniture
+        alike = has_likes and (node.tag, node.names) == (best.tag, best.names)
         dense = node.density >= threshold or not node.link_chars
-        if node is best or title and _plain(node) or (alike or prose) and dense:
+        if node is best or title or dense and (alike or amid_prose and node.tag in _PARTS):
             parts.append(node)
     return parts
 
@@ -175,5 +188,6 @@ def _text(root: Node, threshold: float) -> Iterator[str]:
 
 
 def _is_link_list(node: Node, threshold: float) -> bool:
-    boxed = node.tag in ("div", "ol", "section", "ul") and node.link_tags > 1 and not node.paragraphs
-    return boxed and not node.wraps_title and node.density < threshold and node.link_chars > _plain(node)
+    if node.tag not in ("div", "ol", "section", "ul") or node.paragraphs or node.wraps_title:
+        return False
+    return node.link_tags > 1 and node.link_chars > _plain(node) and node.density < threshold

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -30,6 +31,8 @@ _ENDS_OPEN = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+# Beyond any code point, and possibly beyond what Python will read as a number.
+_HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Node:
@@ -56,7 +59,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The visible nodes in page order. The first is the body, which stands for the whole page."""
     builder = _TreeBuilder()
-    builder.feed(html.replace("\0", "").removeprefix("﻿"))
+    builder.feed(_HUGE_REFERENCE.sub("\ufffd", html.replace("\0", "").removeprefix("\ufeff")))
     # What is left of a page that ends inside a tag or comment is no text.
     if not builder.rawdata.startswith("<"):
         builder.close()
