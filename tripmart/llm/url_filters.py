@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import quoted
-from tripmart.llm.expressions import host_of, let, or_empty, path_of
+from tripmart.llm.expressions import host_of, or_empty, path_of
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import Scratch, materialize
 
@@ -88,7 +88,8 @@ def filter_urls(
 def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the `rule` that wins for each `host` and `path`, and its `verdict`; null if none fits.
 
-    Rules meet the distinct hosts by an equi-join on each suffix, so a list may have millions.
+    Rules meet the distinct hosts by an equi-join on each suffix that is no longer than the
+    longest rule, so a list may have millions.
     """
     usable = (
         rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
@@ -100,10 +101,13 @@ def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("rule", F.concat("suffix", "prefix"))
     )
     ranked = F.struct(F.length("rule").alias("length"), "verdict", "rule", "prefix")
+    most_labels = usable.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+    lengths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
     per_host = materialize(
         addresses.select("host")
         .distinct()
-        .withColumn("suffix", F.explode(let(F.split("host", r"\."), _suffixes)))
+        .withColumn("labels", F.explode(lengths))
+        .withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
         .join(usable, "suffix")
         .groupBy("host")
         .agg(F.collect_set(ranked).alias("rule"))
@@ -194,7 +198,3 @@ def _seeds(ruled: DataFrame, spam_words: Sequence[str]) -> DataFrame:
         (mostly(ALLOW) & ~blocked).cast("double").alias("trust"),
         blocked.cast("double").alias("distrust"),
     )
-
-
-def _suffixes(labels: Column) -> Column:
-    return F.transform(labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), "."))
