@@ -3,6 +3,8 @@
 Each group's centre and scatter are minimum-covariance-determinant estimates: those of its tightest
 three quarters, so that junk cannot widen the bounds it is judged by. They are found by concentration
 steps, each of which refits to the rows nearest under the last fit and never raises the determinant.
+Steps can settle around a cluster of outliers, so they run from two starts and the lesser determinant
+wins.
 
 A step is one aggregation of narrow rows for all groups at once. Rows are summed by group and by
 ring of distance, so no group is sorted or gathered, and the fits stay in a table however many
@@ -18,7 +20,7 @@ import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import quoted
@@ -31,6 +33,8 @@ MAX_REPEAT_PERCENT = 30
 
 # Rings per factor of e in squared distance. Rows in the ring at the boundary count in part.
 _RINGS_PER_LOG = 16
+# The cautious start first fits this share of a group, and doubles it with every step.
+_FIRST_SHARE = 0.2
 # A group of this many rows has its least spreads doubled in variance; smaller ones more so.
 _SMALL_GROUP = 50
 
@@ -103,11 +107,13 @@ def robust_distances(
     with Scratch() as scratch:
         points = scratch.store(rows.where("vector IS NOT NULL").select("group", *fit.coordinates))
         fits = scratch.store(fit.start(points))
+        moving = F.abs(F.col("log_det") - F.col("last_log_det")) >= tolerance
         for _ in range(max_steps):
             fits = scratch.replace(fits, fit.concentrate(points, fits))
-            if fits.where(F.abs(F.col("log_det") - F.col("last_log_det")) >= tolerance).isEmpty():
+            if fits.where(moving | (F.col("share") < support)).isEmpty():
                 break
-        scratch.keep(fits)
+        least = Window.partitionBy("group").orderBy(F.desc("share"), F.round("log_det", 9), "start")
+        fits = materialize(fits.withColumn("rank", F.row_number().over(least)).where("rank = 1"))
     packed = rows.select(F.struct("*").alias("row"), "group", *fit.coordinates)
     measured = fit.with_squared_distance(packed, fits, "left")
     row = F.col("row").withField("distance", F.sqrt("squared"))
@@ -115,7 +121,7 @@ def robust_distances(
 
 
 class _Estimator:
-    """Columns: coordinates `x{i}`; a fit's means `m{i}`, scatter `c{i}_{j}` and its root `l{i}_{j}`."""
+    """Names columns `x` for coordinates, `m` for means, `c` for scatter and `l` for its root."""
 
     def __init__(self, least_spreads: Sequence[float], support: float) -> None:
         self.least_spreads, self.support = least_spreads, support
@@ -127,9 +133,10 @@ class _Estimator:
         self.consistency = support / _chi_square_share(edge, len(self.axes) + 2)
 
     def start(self, points: DataFrame) -> DataFrame:
-        """A first fit from medians and interquartile ranges."""
+        """First fits from medians and interquartile ranges, one for each `start`."""
+        wanted = [0.25, 0.5, 0.75]
         quartiles = points.groupBy("group").agg(
-            *(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in self.axes)
+            *(F.percentile_approx(f"x{i}", wanted, 1000).alias(f"q{i}") for i in self.axes)
         )
         variances = [
             f"pow((q{i}[2] - q{i}[0]) / 1.349, 2) + {spread**2!r}D"
@@ -137,6 +144,7 @@ class _Estimator:
         ]
         return quartiles.selectExpr(
             "group",
+            f"posexplode(array({self.support}D, {_FIRST_SHARE / 2}D)) AS (start, share)",
             "double('inf') AS log_det",
             *(f"q{i}[1] AS m{i}" for i in self.axes),
             *(f"sqrt({variances[i] if i == j else 0}) AS l{i}_{j}" for i, j in self.pairs),
@@ -154,19 +162,23 @@ class _Estimator:
         """Refit each group to its nearest rows."""
         terms = {f"m{i}": f"x{i}" for i in self.axes}
         terms |= {f"p{i}_{j}": f"x{i} * x{j}" for i, j in self.pairs}
+        trial = ["group", "start", "share", "log_det"]
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
         rings = (
             self.with_squared_distance(points, fits, "inner")
-            .groupBy("group", "log_det", F.floor(F.log1p("squared") * _RINGS_PER_LOG).alias("ring"))
-            .agg(F.count("*").alias("n"), *(F.expr(f"sum({t}) AS {name}") for name, t in terms.items()))
+            .groupBy(*trial, F.floor(F.log1p("squared") * _RINGS_PER_LOG).alias("ring"))
+            .agg(F.count("*").alias("n"), *sums)
+            .withColumn("share", F.least(2 * F.col("share"), F.lit(self.support)))
         )
-        group = Window.partitionBy("group")
-        size = F.sum("n").over(group)
-        nearer = F.sum("n").over(group.orderBy("ring")) - F.col("n")
-        counted = F.least("n", F.greatest(F.ceil(self.support * size) - nearer, F.lit(0)))
+        whole = Window.partitionBy("group", "start")
+        size = F.sum("n").over(whole)
+        nearer = F.sum("n").over(whole.orderBy("ring")) - F.col("n")
+        counted = F.least("n", F.greatest(F.ceil(F.col("share") * size) - nearer, F.lit(0)))
         moments = (
             rings.withColumns({"size": size, "counted": counted})
-            .groupBy("group", "size", F.col("log_det").alias("last_log_det"))
+            .groupBy(*trial, "size")
             .agg(*(F.expr(f"sum({name} * counted / n) / sum(counted) AS {name}") for name in terms))
+            .withColumnRenamed("log_det", "last_log_det")
         )
         return self._factored(moments)
 
@@ -185,8 +197,7 @@ class _Estimator:
                 "*", *(f"({rest(i, j)}) / l{j}_{j} AS l{i}_{j}" for i in self.axes[j + 1 :])
             )
         return fits.selectExpr(
-            "group",
-            "last_log_det",
+            *("group", "start", "share", "last_log_det"),
             " + ".join(f"2 * ln(l{i}_{i})" for i in self.axes) + " AS log_det",
             *(f"m{i}" for i in self.axes),
             *(f"l{i}_{j}" for i, j in self.pairs),
