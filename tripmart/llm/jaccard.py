@@ -12,7 +12,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -42,9 +42,42 @@ def jaccard_groups(
     A text that is null or has no words links with nothing. Repeated rows link with each other like
     any copies. A row with a null id links as usual, but never gives a component its id.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
+    grouped = _grouped(documents, shingle_words, threshold, tile_load)
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75, tile_load: int = 250_000
+) -> DataFrame:
+    """Keep one row of each group of `jaccard_groups`: the one with the least id, null coming last.
+
+    Columns are unchanged. Texts without words belong to no group and stay. Of rows that are alike
+    in both id and text, one stays.
+    """
+    winners = materialize(
+        _grouped(documents, shingle_words, threshold, tile_load)
+        .where("is_first")
+        .groupBy(F.col("doc_id").alias("id"), "text_hash")
+        .agg(F.count("*").alias("copies"))
+    )
+    rows = documents.select(F.struct("*").alias("row"), _text_hash().alias("same"))
+
+    def among(wanted: DataFrame) -> DataFrame:
+        same = F.expr("row.doc_id <=> id AND same = text_hash")
+        return rows.join(broadcast_if_small(wanted), same, "left_semi")
+
+    kept, repeated = among(winners.where("copies = 1")), winners.where("copies > 1")
+    if not repeated.isEmpty():
+        place = F.row_number().over(Window.partitionBy("row.doc_id", "same").orderBy("same"))
+        once = among(repeated).withColumn("place", place).where("place = 1").drop("place")
+        kept = kept.union(once)
+    return kept.select("row.*")
+
+
+def _grouped(documents: DataFrame, width: int, threshold: float, tile_load: int) -> DataFrame:
+    if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
-    shingler = _Shingler(shingle_words, Fraction(threshold).limit_denominator(10**6))
+    shingler = _Shingler(width, Fraction(threshold).limit_denominator(10**6))
     with Scratch() as scratch:
         rows = scratch.store(_shingled(documents, shingler, scratch))
         classes = scratch.store(
@@ -52,7 +85,7 @@ def jaccard_groups(
             .groupBy("digest")
             .agg(F.min("row").alias("point"), F.count("*").alias("weight"))
         )
-        points = rows.selectExpr("row AS point", "elements").join(
+        points = rows.selectExpr("row AS point", "n_shingles AS size", "elements").join(
             broadcast_if_small(classes.drop("digest")), "point"
         )
         islands = _islands(points, shingler.threshold, scratch)
@@ -60,28 +93,8 @@ def jaccard_groups(
         return materialize(_label(rows, classes, links, scratch))
 
 
-def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """Keep one row of each group of `jaccard_groups`: the one with the least id.
-
-    Columns are unchanged. Texts without words belong to no group and stay. Of rows that share an id
-    one stays, that with the least text; rows without an id count as sharing one.
-    """
-    groups = jaccard_groups(documents, **options)
-    winners = materialize(
-        groups.groupBy("doc_id")
-        .agg(F.count("*").alias("copies"), F.expr("any(doc_id <=> component_id)").alias("first"))
-        .where("first")
-        .selectExpr("doc_id AS id", "copies")
-    )
-    rows = documents.select(F.struct("*").alias("row"))
-
-    def with_id_in(ids: DataFrame) -> DataFrame:
-        return rows.join(broadcast_if_small(ids), F.expr("row.doc_id <=> id"), "left_semi")
-
-    # Only ids that repeat pay for a sort.
-    place = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.text"))
-    repeated = with_id_in(winners.where("copies > 1")).withColumn("place", place).where("place = 1")
-    return with_id_in(winners.where("copies = 1")).union(repeated.select("row")).select("row.*")
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 class _Shingler:
@@ -130,13 +143,12 @@ def _shingled(documents: DataFrame, shingler: _Shingler, scratch: Scratch) -> Da
     expected = text_bytes(documents) / _BYTES_PER_WORD * max(shingler.witness_share, 0.05)
     found = repeated_keys(documents, [utf8("text")], witnesses, expected, after_first_owner=False)
     counts = scratch.store(found.groupBy("owner").agg(F.sum(F.size("places")).alias("repeated")))
-    counted = documents.select("doc_id", "text").join(
+    counted = documents.select("doc_id", "text", _text_hash().alias("text_hash")).join(
         broadcast_if_small(counts), owner_id() == F.col("owner"), "left"
     )
     results = "n_shingles long, digest binary, elements array<long>"
-    rows = compute_columns(
-        counted, ["doc_id"], [utf8("text"), F.col("repeated")], results, lambda: describe
-    )
+    inputs = [utf8("text"), F.col("repeated")]
+    rows = compute_columns(counted, ["doc_id", "text_hash"], inputs, results, lambda: describe)
     # Numbers are unique by partition, whichever attempt of a task wrote it.
     return rows.withColumn("row", F.monotonically_increasing_id())
 
@@ -145,7 +157,8 @@ def _islands(points: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFr
     """Give a `region` to each point that shares a shingle of its prefix, rarest shingles first.
 
     A point is tied to the first holder of each such shingle instead of to all of them. Passages
-    that many documents share come last in the order, so they tie together only what is made of them.
+    that many documents share come last in the order, so they tie together only what is made of
+    them.
     """
     held = points.select("point", F.explode("elements").alias("shingle"))
     shared = scratch.store(
@@ -153,7 +166,7 @@ def _islands(points: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFr
         .agg(F.count("*").alias("holders"), F.min("point").alias("first"))
         .where("holders > 1")
     )
-    sizes = scratch.store(points.select("point", F.size("elements").cast("long").alias("size")))
+    sizes = scratch.store(points.select("point", "size"))
     commonest_first = Window.partitionBy("point").orderBy(F.desc("holders"), F.desc("first"))
     from_here_on = F.sum("count").over(commonest_first)
     ties = scratch.store(
@@ -184,8 +197,11 @@ def _label(rows: DataFrame, classes: DataFrame, links: DataFrame, scratch: Scrat
         .selectExpr("digest", "nvl(root, point) AS root", "nvl(reach, weight) - 1 AS n_links")
     )
     linked = rows.join(broadcast_if_small(per_class), "digest")
-    least = scratch.store(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash")
+    least = scratch.store(linked.groupBy("root").agg(F.min(rank).alias("least")))
+    own = ("doc_id", "text_hash", "n_shingles")
     alone = rows.where("digest IS NULL").selectExpr(
-        "doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links"
+        *own, "doc_id AS component_id", "0L AS n_links", "true AS is_first"
     )
-    return linked.join(broadcast_if_small(least), "root").select(alone.columns).union(alone)
+    grouped = linked.join(broadcast_if_small(least), "root")
+    return alone.union(grouped.select(*own, "least.doc_id", "n_links", rank == F.col("least")))
