@@ -22,12 +22,14 @@ from tripmart.llm.tasks import compute_columns, utf8
 # Elements, ARIA roles, and words in class names and ids by which pages label their furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie
-    cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related share sharing sidebar social sponsor sponsored subscribe
+    widget""".split()
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply".split())
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -53,7 +55,8 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
         text = main_text(html.decode(errors="replace"))
         return text, len(text)
 
-    return compute_columns(pages, keep, [utf8("html")], "text string, n_chars long", lambda: extract)
+    results = "text string, n_chars long"
+    return compute_columns(pages, keep, [utf8("html")], results, lambda: extract)
 
 
 def main_text(html: str) -> str:
@@ -65,12 +68,12 @@ def main_text(html: str) -> str:
         return ""
     best = max(candidates, key=_standing)
     threshold = min(node.density for node in best.path())
-    blocks = "".join(piece for part in _article(best, threshold) for piece in _text(part, threshold))
+    blocks = "".join(run for part in _article(best, threshold) for run in _text(part, threshold))
     return "\n".join(filter(None, (" ".join(block.split()) for block in blocks.split("\0"))))
 
 
 def _mark_furniture(nodes: list[Node]) -> None:
-    """Labels such as `has-sidebar` also sit on wrappers, so one around the article does not count."""
+    """Labels such as `has-sidebar` also sit on wrappers, so those around the article are void."""
     for node in reversed(nodes[1:]):
         node.wraps_main |= node.tag == "main" or node.role == "main"
         node.wraps_article |= node.tag == "article"
@@ -118,7 +121,7 @@ def _measure(nodes: list[Node]) -> None:
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
-    """Characters per tag, times a logarithm that grows as links get rarer; 0 for nothing but links."""
+    """Characters per tag, times a logarithm that grows as links get rarer; 0 for only links."""
     chars, tags, plain = node.chars, max(node.tags, 1), node.chars - node.link_chars
     if not plain:
         return 0.0
@@ -134,7 +137,7 @@ def _standing(node: Node) -> tuple[bool, float]:
     in an element's favour, and a row of like boxes with links, as comments are, against it.
     """
     boxes = [child for child in node.children if child.chars]
-    is_listing = len(boxes) > 2 and all(box.link_tags and box.tag not in _PARTS for box in boxes[1:])
+    is_listing = len(boxes) > 2 and all(b.link_tags and b.tag not in _PARTS for b in boxes[1:])
     hints = node.wraps_title + (node.landmark is not None) - 2 * is_listing
     return bool(node.landmark and node.landmark.wraps_title), node.density_sum * _HINT_WEIGHT**hints
 

@@ -2,10 +2,10 @@
 
     P(language | evidence) ∝ P(text | language) · P(declared | language) · P(language | host)
 
-The text model is naive Bayes over hashed byte trigrams. The other two factors are estimated from the
-corpus itself, by summing the text-only posteriors in groups. A host's prior is smoothed towards its
-domain's, that towards its address suffix's, and that towards the whole corpus's, so a small or new
-host borrows from its neighbours. Long texts decide for themselves; short ones lean on the rest.
+The text model is naive Bayes over hashed byte trigrams. The other two factors are estimated from
+the corpus itself, by summing the text-only posteriors in groups. A host's prior is smoothed towards
+its domain's, that towards its address suffix's, and that towards the whole corpus's, so a small or
+new host borrows from its neighbours. Long texts decide for themselves; short ones lean on the rest.
 """
 
 from __future__ import annotations
@@ -160,10 +160,15 @@ def keep_identified(documents: DataFrame, model: LanguageModel, **options) -> Da
         **options,
     )
     accepted = materialize(
-        verdicts.where("accepted").groupBy("doc_id", "identity").agg(F.min("language").alias("found"))
-    ).toDF("id", "same", "found")
-    matched = keyed.join(broadcast_if_small(accepted), F.expr("row.doc_id <=> id AND identity = same"))
-    return matched.select(F.col("row").withField("lang", F.col("found")).alias("row")).select("row.*")
+        verdicts.where("accepted")
+        .groupBy(F.col("doc_id").alias("id"), F.col("identity").alias("same"))
+        .agg(F.min("language").alias("found"))
+    )
+    return (
+        keyed.join(broadcast_if_small(accepted), F.expr("row.doc_id <=> id AND identity = same"))
+        .select(F.col("row").withField("lang", F.col("found")).alias("row"))
+        .select("row.*")
+    )
 
 
 def _trigrams(text: bytes) -> np.ndarray:
@@ -184,7 +189,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         while counts:
             code, seen = counts.popitem()
             used = np.flatnonzero(seen)
-            yield pa.record_batch({"code": pa.repeat(code, len(used)), "bucket": used, "n": seen[used]})
+            codes = pa.repeat(code, len(used))
+            yield pa.record_batch({"code": codes, "bucket": used, "n": seen[used]})
 
     for code, text in tuples(batches):
         np.add.at(counts[code], _trigrams(text), 1)
@@ -221,8 +227,8 @@ def _score(
         F.regexp_replace(name, r"^.*@|\.?(:\d*)?$", "").alias("host"),
         "text",
     )
-    carried = ["kept", "declared", "host"]
-    return compute_columns(evidence, carried, [utf8("text")], "by_text array<double>", lambda: by_text)
+    carried, results = ["kept", "declared", "host"], "by_text array<double>"
+    return compute_columns(evidence, carried, [utf8("text")], results, lambda: by_text)
 
 
 def _fuse(scored: DataFrame, classes: int, strength: float, scratch: Scratch) -> DataFrame:
@@ -232,7 +238,7 @@ def _fuse(scored: DataFrame, classes: int, strength: float, scratch: Scratch) ->
 
     def smoothed(group: str, parent: Column) -> Column:
         """The group's shares, leaving out the row itself, whose text must not count twice."""
-        others = F.zip_with(f"{group}_sums", "by_text", lambda n, own: F.greatest(n - own, F.lit(0)))
+        others = F.zip_with(f"{group}_sums", "by_text", lambda n, own: F.abs(n - own))
         return _normalised(F.zip_with(others, parent, lambda n, share: n + strength * share))
 
     rows = scored.withColumns(

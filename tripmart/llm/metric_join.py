@@ -116,7 +116,7 @@ def _cut(
         .withColumn("draw", F.row_number().over(draw))
         .where(F.col("draw") <= _PIVOT_CANDIDATES)
         # About the square root of the residents, since a small region gains nothing from more.
-        .where((F.col("draw") == 1) | (F.col("draw") ** 2 * F.col("load") <= F.col("resident_load")))
+        .where("draw = 1 OR draw * draw * load <= resident_load")
         .withColumns({"resident": F.lit(False), "partner": F.lit(False)})
         .withColumn("part", F.explode(_every(slices)))
         .drop("draw")
@@ -250,7 +250,7 @@ def _distances(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.nd
 def _overlaps(
     left: Sequence[np.ndarray], right: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Intersection and union sizes: a product of 0/1 matrices over elements that both sides have."""
+    """Intersection and union sizes: a product of 0/1 matrices over the elements in common."""
     sizes = np.array([len(elements) for elements in (*left, *right)])
     holder = np.repeat(np.arange(len(sizes)), sizes)
     distinct, element = np.unique(np.concatenate([*left, *right]), return_inverse=True)

@@ -49,8 +49,8 @@ def choose_temperature(
 
     `sizes` pairs each positive token count with the number of sources that have it. The target is a
     share of the entropy of equal weights. Where reaching it would repeat the smallest source more
-    than `max_epochs` times, that limit wins. The budget defaults to all tokens; raises ValueError if
-    it exceeds `max_epochs` times that, since no mix could then keep the limit.
+    than `max_epochs` times, that limit wins. The budget defaults to all tokens; raises ValueError
+    if it exceeds `max_epochs` times that, since no mix could then keep the limit.
     """
     tokens, sources = sum(n * count for n, count in sizes), sum(count for _, count in sizes)
     budget = tokens if budget is None else budget
@@ -98,16 +98,15 @@ def mix_sources(
     document of its share. The result depends on `seed` but not on order or partitioning.
 
     A null source is a source like any other. A document without tokens (null, empty or a count
-    below 1) fills no budget and is left out. Rows alike in id, source and text go in or out together.
+    below 1) fills no budget and is left out. Rows alike in id, source and text go in or out
+    together.
     """
     count = F.size(words_of("text")) if tokens is None else as_column(tokens)
-    source = F.to_json(F.array(F.col("source").cast("string"))).alias("name")
+    source = F.to_json(F.array(F.col("source").cast("string")))
     identity = F.xxhash64("doc_id", or_empty("text"), source, *([] if tokens is None else [count]))
     with Scratch() as scratch:
-        rows = documents.select(
-            F.col("doc_id").alias("id"), identity.alias("key"), source, count.cast("long").alias("n")
-        )
-        rows = scratch.store(rows).where("n > 0")
+        rows = documents.select("doc_id", identity, source, count.cast("long"))
+        rows = scratch.store(rows.toDF("id", "key", "name", "n")).where("n > 0")
         sources = scratch.store(
             rows.groupBy("name").agg(F.sum("n").alias("size"), F.count("*").alias("documents"))
         )
@@ -131,7 +130,7 @@ def mix_sources(
 
 
 def _schedule(rows: DataFrame, shares: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """Each turn of each distinct row: where its block starts in that epoch, plus its place there."""
+    """Each turn of each distinct row: where its block starts in that epoch, plus its place."""
 
     def shuffled(*columns: str) -> Column:
         return F.xxhash64(F.lit(seed), *columns)
@@ -166,7 +165,7 @@ def _schedule(rows: DataFrame, shares: DataFrame, seed: int, scratch: Scratch) -
         blocked.groupBy("name", "block", "id", "key", F.col("n").alias("n_tokens"))
         .agg(F.sum("n").alias("length"))
         .join(broadcast_if_small(starts), ["name", "block"])
-        .withColumn("source_offset", F.col("start") + F.sum("length").over(in_block) - F.col("length"))
+        .withColumn("source_offset", F.expr("start - length") + F.sum("length").over(in_block))
         .withColumn("position", F.expr("(source_offset + length / 2) / budget"))
         .where("position < 1")
         .select("id", "key", *_RESULTS)

@@ -1,10 +1,10 @@
 """Reject documents whose statistics are far from those of their language and source.
 
 Each group's centre and scatter are minimum-covariance-determinant estimates: those of its tightest
-three quarters, so that junk cannot widen the bounds it is judged by. They are found by concentration
-steps, each of which refits to the rows nearest under the last fit and never raises the determinant.
-Steps can settle around a cluster of outliers, so they run from two starts and the lesser determinant
-wins.
+three quarters, so that junk cannot widen the bounds it is judged by. They are found by
+concentration steps, each of which refits to the rows nearest under the last fit and never raises
+the determinant. Steps can settle around a cluster of outliers, so they run from two starts and the
+lesser determinant wins.
 
 A step is one aggregation of narrow rows for all groups at once. Rows are summed by group and by
 ring of distance, so no group is sorted or gathered, and the fits stay in a table however many

@@ -5,6 +5,8 @@ The `*_SQL` constants state results for DuckDB, by the plainest method, as an in
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,7 +121,7 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
-_LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWER_CASE = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 BENCHMARK_OVERLAP_SQL = rf"""
 WITH docs AS (
@@ -131,7 +133,8 @@ WITH docs AS (
            least(len(words), 10) AS width
     FROM benchmark
 ), wanted AS (
-    SELECT item_id, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id,
+           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0
 ), present AS (
     SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
@@ -154,7 +157,8 @@ NEAR_DUPLICATE_DOCUMENTS_SQL = rf"""
 WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
+    SELECT DISTINCT doc_id,
+           unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
     FROM docs WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(run) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -176,10 +180,12 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
 
 REPEATED_PASSAGES_SQL = r"""
 WITH docs AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-           unnest([md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)]) AS run
+           unnest([md5(array_to_string(words[i:i + 49], ' '))
+                   FOR i IN range(1, len(words) - 48)]) AS run
     FROM docs
 ), cut AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 50)) AS place

@@ -113,7 +113,8 @@ def _extend(
         broadcast_if_small(anchors), owner_id() == F.col("owner")
     )
     inputs = [utf8("text"), F.col("stretches")]
-    return _stretches(repeated_keys(anchored, inputs, windows, words, after_first_owner=True), window)
+    found = repeated_keys(anchored, inputs, windows, words, after_first_owner=True)
+    return _stretches(found, window)
 
 
 def _stretches(found: DataFrame, max_gap: int) -> DataFrame:

@@ -56,7 +56,7 @@ def _surplus(values: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Hashes clear most texts cheaply; the windows of the others are sorted and compared in full."""
+    """Hashes clear most texts cheaply; the others' windows are sorted and compared in full."""
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
     def hashed_windows(hashes: Column) -> Column:

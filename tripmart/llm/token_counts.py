@@ -36,7 +36,7 @@ _LENGTHS_PER_BUCKET = 1024
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file: `.tiktoken` ranks (cut by `pattern`), `.json`, or sentencepiece `.model`."""
+    """A tokenizer file: `.tiktoken` ranks (cut by `pattern`), `.json` or `.model`."""
 
     kind: str
     content: bytes
@@ -82,9 +82,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     length = F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
     counts = materialize(lengths.groupBy(length).agg(F.count("*").alias("n_documents")))
     tokens = F.col("n_tokens") * F.col("n_documents")
-    all_documents, all_tokens = (
-        F.lit(value).cast("long") for value in counts.agg(F.sum("n_documents"), F.sum(tokens)).first()
-    )
+    totals = counts.agg(F.sum("n_documents"), F.sum(tokens)).first()
+    all_documents, all_tokens = (F.lit(value).cast("long") for value in totals)
     suffix_sums = with_preceding(
         counts,
         {"longer_documents": (F.sum, F.col("n_documents")), "longer_tokens": (F.sum, tokens)},

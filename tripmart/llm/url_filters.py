@@ -24,7 +24,7 @@ from tripmart.sources.scratch import Scratch, materialize
 ALLOW, BLOCK = "allow", "block"
 
 # Words that mark a host name as a seed of distrust.
-SPAM_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx")
+SPAM_WORDS = tuple("bets betting casino pills poker porn spam viagra warez xxx".split())
 
 # The authority of an anchor's address, where that is absolute or starts with `//`.
 _LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?(//[^/?#"'\s<>]+)"""
@@ -55,9 +55,9 @@ def filter_urls(
     Returns the columns `keep`, `host`, `path`, `rule` (its host and path, or null), `verdict`, and
     the host's `trust` and `distrust`.
 
-    An address that is null or lacks `://` has an empty host and path, and is allowed, as is any host
-    of which nothing is known. Repeated rules and links count once; a rule without a host or a known
-    verdict is ignored, and one without a path fits every path.
+    An address that is null or lacks `://` has an empty host and path, and is allowed, as is any
+    host of which nothing is known. Repeated rules and links count once; a rule without a host or a
+    known verdict is ignored, and one without a path fits every path.
     """
     addresses = materialize(
         pages.select(
@@ -145,7 +145,8 @@ def propagate(
             links.where("source <> target AND source <> '' AND target <> ''")
             .select("source", "target")
             .distinct()
-            .selectExpr("stack(2, true, source, target, false, target, source) AS (good, host, next)")
+            .selectExpr("stack(2, true, source, target, false, target, source)")
+            .toDF("good", "host", "next")
         )
         exits = scratch.store(steps.groupBy("good", "host").count())
         shares = scratch.store(

@@ -38,7 +38,7 @@ _EPOCHS = 4
 _LEAST_STEPS = 5_000
 _LEARNING_RATE = 0.5
 
-# Each byte's class: lower case or beyond ASCII, upper case, digit, space, newline, punctuation, other.
+# Each byte's class. Those beyond ASCII count as lower case.
 _LOWER, _UPPER, _DIGIT, _SPACE, _NEWLINE, _PUNCTUATION, _SYMBOL = range(7)
 _CLASS_OF = np.full(256, _SYMBOL, np.uint8)
 _CLASS_OF[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = _LOWER
@@ -132,7 +132,7 @@ LABELLERS: Mapping[str, Labeller] = {
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and `chances[class, labeller, vote + 1]` with class 1 as good."""
+    """The share of good documents, and `chances[is_good, labeller, vote + 1]` of each vote."""
 
     good_share: float
     chances: np.ndarray
@@ -228,7 +228,7 @@ def score_quality(
     threshold: float = 0.5,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The columns `keep`, each whole text's `quality` from 0 to 1, and `kept` at `threshold` or more.
+    """The columns `keep`, each whole text's `quality` from 0 to 1, and `kept` from `threshold` on.
 
     A text that is null or has no words scores 0. Nothing is shuffled; the weights take 1 MB.
     """
@@ -244,7 +244,7 @@ def score_quality(
 
 
 def _features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and values of hashed words, of trigrams of character classes, and of two coarse ratios."""
+    """Slots and values of hashed words, trigrams of character classes, and two coarse ratios."""
     words = word_hashes(content.split())
     if not len(words):
         return np.empty(0, np.int32), np.empty(0, np.float32)
