@@ -1,84 +1,95 @@
-"""Weighted PageRank over many separate graphs at once."""
+"""Weighted PageRank over many separate graphs at once, by joins."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import Scratch, materialize
 
+_STEPS_PER_PASS = 12
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    task_edge_limit: int = 1_000_000,
-) -> DataFrame:
+# Every jump passes through one extra state per graph, its hub, whose `node` means nothing.
+_STATE = ["graph", "is_hub", "node"]
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The long-run share of steps that a random walk spends at each node of each graph.
 
-    `edges` has one row per `graph`, `source` and `target`, with a positive `weight`; it is read
-    several times. With probability `damping` the walk follows an edge in proportion to its weight.
-    Otherwise, and from a node without edges, it jumps to any node of its graph. Returns `graph`,
-    `node` and `score`.
+    `edges` has one row per `graph` and bigint `source` and `target`, with a positive `weight`; it
+    is read several times. With probability `damping` the walk follows an edge in proportion to its
+    weight. Otherwise, and from a node without edges, it jumps to any node of its graph. Returns
+    `graph`, `node` and `score`.
 
-    Both kinds of jump land uniformly, so the scores are proportional to the solution of
-    x = (1 - damping) + damping * inflow(x). A graph counted to have at most `task_edge_limit` edges
-    is iterated inside one task; a larger one is iterated with joins.
+    A step is one join and one aggregation. Passes of a dozen steps are stored, until one changes no
+    score by more than the share `tolerance`.
     """
-    sizes = edges.groupBy("graph").count()
-    large = [row.graph for row in sizes.where(F.col("count") > task_edge_limit).collect()]
-    if not large:
-        return _in_tasks(edges, damping, tolerance)
-    is_large = F.col("graph").isin(large)
-    return _in_tasks(edges.where(~is_large), damping, tolerance).unionByName(
-        _with_joins(edges.where(is_large), damping, tolerance)
-    )
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    with Scratch() as scratch:
+        nodes = scratch.store(_nodes(edges, damping))
+        moves = scratch.store(_moves(edges, nodes, damping, scratch))
+        state = scratch.store(moves.groupBy(*_STATE).agg(F.lit(1.0).alias("visits")))
+        while True:
+            state = scratch.replace(state, _one_pass(state, moves))
+            if state.where(f"abs(visits - before) > {tolerance} * visits").isEmpty():
+                break
+        stays = scratch.store(
+            state.where("NOT is_hub")
+            .join(broadcast_if_small(nodes), ["graph", "node"])
+            .selectExpr("graph", "node", "visits / leaves AS steps")
+        )
+        totals = scratch.store(stays.groupBy("graph").agg(F.sum("steps").alias("total")))
+        scores = stays.join(broadcast_if_small(totals), "graph")
+        return materialize(scores.selectExpr("graph", "node", "steps / total AS score"))
 
 
-def _in_tasks(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        ends = graph[["source", "target"]].to_numpy().T
-        nodes, (source, target) = np.unique(ends, return_inverse=True)
-        weight = graph["weight"].to_numpy(float)
-        share = weight / np.bincount(source, weight)[source]
-        visits, change = np.ones(len(nodes)), np.inf
-        while change > tolerance:
-            inflow = np.bincount(target, share * visits[source], minlength=len(nodes))
-            updated = 1 - damping + damping * inflow
-            visits, change = updated, np.max(np.abs(updated - visits) / updated)
-        return pd.DataFrame(
-            {"graph": graph["graph"].iloc[0], "node": nodes, "score": visits / visits.sum()}
-        )
+def _nodes(edges: DataFrame, damping: float) -> DataFrame:
+    """Each node's `outflow`, and the probability that a step `leaves` it."""
+    ends = "stack(2, source, double(weight), target, 0D) AS (node, weight)"
+    return (
+        edges.selectExpr("graph", "source = target AS is_loop", ends)
+        .groupBy("graph", "node")
+        .agg(F.sum("weight").alias("outflow"), F.expr("sum(if(is_loop, weight, 0)) AS looped"))
+        .withColumn("leaves", 1 - damping * F.zeroifnull(F.try_divide("looped", "outflow")))
+    )
 
-    schema = edges.selectExpr("graph", "source AS node", "double(weight) AS score").schema
-    return edges.groupBy("graph").applyInPandas(solve, schema)
 
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float, scratch: Scratch) -> DataFrame:
+    """Where the walk goes once it leaves a state. Without loops it settles in far fewer steps.
 
-def _with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    outflow = materialize(edges.groupBy("graph", "source").agg(F.sum("weight").alias("outflow")))
-    shares = materialize(
-        edges.join(broadcast_if_small(outflow), ["graph", "source"]).selectExpr(
-            "graph", "source AS node", "target", "weight / outflow AS share"
+    Half of what reaches a hub waits there for a step, so that the walk cannot oscillate.
+    """
+    sizes = scratch.store(nodes.groupBy("graph").count())
+    followed = (
+        edges.where("source <> target")
+        .withColumnRenamed("source", "node")
+        .join(broadcast_if_small(nodes), ["graph", "node"])
+        .selectExpr(
+            *("graph", "false AS is_hub", "node", "false AS to_hub", "target"),
+            f"{damping}D * weight / outflow / leaves AS share",
         )
     )
-    nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = materialize(nodes.withColumns({"visits": F.lit(1.0), "before": F.lit(0.0)}))
-    moving = F.abs(F.col("visits") - F.col("before")) > tolerance * F.col("visits")
-    while not state.where(moving).isEmpty():
-        arriving = shares.join(broadcast_if_small(state), ["graph", "node"])
-        state = materialize(
-            state.selectExpr("graph", "node", "0D AS inflow", "visits AS before")
-            .union(arriving.selectExpr("graph", "target", "share * visits", "0D"))
-            .groupBy("graph", "node")
-            .agg(
-                (1 - damping + damping * F.sum("inflow")).alias("visits"),
-                F.sum("before").alias("before"),
-            )
-        )
-    totals = materialize(state.groupBy("graph").agg(F.sum("visits").alias("total")))
-    return state.join(broadcast_if_small(totals), "graph").selectExpr(
-        "graph", "node", "visits / total AS score"
+    jump = f"if(outflow > 0, 1 - {damping}D, 1) / leaves"
+    counted = nodes.join(broadcast_if_small(sizes), "graph")
+    return (
+        followed.union(nodes.selectExpr("graph", "false", "node", "true", "0", jump))
+        .union(counted.selectExpr("graph", "true", "0", "false", "node", "0.5D / count"))
+        .union(sizes.selectExpr("graph", "true", "0", "true", "0", "0.5D"))
+    )
+
+
+def _one_pass(state: DataFrame, moves: DataFrame) -> DataFrame:
+    onward, walk = broadcast_if_small(moves), state.select(*_STATE, "visits")
+    for _ in range(_STEPS_PER_PASS - 1):
+        walk = _moved(walk, onward).groupBy(*_STATE).agg(F.sum("visits").alias("visits"))
+    before = state.selectExpr(*_STATE, "0D", "visits")
+    both = _moved(walk, onward).withColumn("before", F.lit(0.0)).union(before)
+    return both.groupBy(*_STATE).agg(*(F.sum(name).alias(name) for name in ("visits", "before")))
+
+
+def _moved(walk: DataFrame, moves: DataFrame) -> DataFrame:
+    return walk.join(moves, _STATE).selectExpr(
+        "graph", "to_hub AS is_hub", "target AS node", "visits * share AS visits"
     )

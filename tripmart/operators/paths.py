@@ -2,74 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import Scratch
 
 
-def cheapest_chains(edges: DataFrame, broadcast_edge_limit: int = 500_000) -> DataFrame:
+def cheapest_chains(edges: DataFrame) -> DataFrame:
     """The least `cost` from each node to each other one it can reach, and the fewest `hops` at it.
 
     `edges` has one row per bigint `source` and different `target`, with a bigint `cost` of zero or
-    more; it is read several times. If it is counted to have at most `broadcast_edge_limit` rows it
-    is broadcast and the starting nodes are spread over tasks. Otherwise chains grow through joins.
+    more; it is read several times. Each pass extends only the chains that the last one improved.
     """
-    if edges.count() <= broadcast_edge_limit:
-        return _in_tasks(edges)
-    return _with_joins(edges)
-
-
-def _in_tasks(edges: DataFrame) -> DataFrame:
-    context = edges.sparkSession.sparkContext
-    table = edges.select("source", "target", "cost").toArrow()
-    shared = context.broadcast([column.to_numpy() for column in table.columns])
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Bellman-Ford from each start. Step k finds chains of k hops, so ties keep the fewest."""
-        *ends, cost = shared.value
-        nodes, (source, target) = np.unique(ends, return_inverse=True)
-        for start in (value for batch in batches for value in batch["source"]):
-            improved = nodes == start
-            best = np.where(improved, 0, np.iinfo(np.int64).max)
-            hops = np.zeros(len(nodes), np.int32)
-            for step in range(1, len(nodes)):
-                onward = improved[source]
-                if not onward.any():
-                    break
-                before = best.copy()
-                np.minimum.at(best, target[onward], before[source[onward]] + cost[onward])
-                improved = best < before
-                hops[improved] = step
-            chains = pd.DataFrame({"source": start, "target": nodes, "cost": best, "hops": hops})
-            yield chains[hops > 0]
-
-    starts = edges.select("source").distinct().repartition(context.defaultParallelism, "source")
-    return starts.mapInPandas(search, "source bigint, target bigint, cost bigint, hops int")
-
-
-def _with_joins(edges: DataFrame) -> DataFrame:
-    """Extend only the chains that the last pass improved, until none is."""
     onward = broadcast_if_small(edges.selectExpr("source AS via", "target", "cost AS extra"))
-    best = materialize(edges.selectExpr("source", "target", "cost", "1 AS hops", "true AS is_new"))
-    while not best.where("is_new").isEmpty():
-        longer = (
-            best.where("is_new")
-            .withColumnRenamed("target", "via")
-            .join(onward, "via")
-            .where("source <> target")
-            .selectExpr("source", "target", "cost + extra AS cost", "hops + 1 AS hops", "is_new")
-        )
-        best = materialize(
-            best.withColumn("is_new", F.lit(False))
-            .unionByName(longer)
-            .groupBy("source", "target")
-            .agg(F.min(F.struct("cost", "hops", "is_new")).alias("chain"))
-            .select("source", "target", "chain.*")
-        )
-    return best.drop("is_new")
+    with Scratch() as scratch:
+        best = edges.selectExpr("source", "target", "cost", "1 AS hops", "true AS is_new")
+        best = scratch.store(best)
+        while not best.where("is_new").isEmpty():
+            best = scratch.replace(best, _extended(best, onward))
+        return scratch.keep(best).drop("is_new")
+
+
+def _extended(best: DataFrame, onward: DataFrame) -> DataFrame:
+    longer = (
+        best.where("is_new")
+        .withColumnRenamed("target", "via")
+        .join(onward, "via")
+        .where("source <> target")
+        .selectExpr("source", "target", "cost + extra AS cost", "hops + 1 AS hops", "is_new")
+    )
+    return (
+        best.withColumn("is_new", F.lit(False))
+        .unionByName(longer)
+        .groupBy("source", "target")
+        .agg(F.min(F.struct("cost", "hops", "is_new")).alias("chain"))
+        .select("source", "target", "chain.*")
+    )
