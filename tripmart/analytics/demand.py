@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import money_sum
-from tripmart.functions.times import WEEKEND_DAYS, days_between, hour_start
+from tripmart.functions.money import add_totals, dollars, money_sum
+from tripmart.functions.times import HOUR, SECOND, WEEKEND_DAYS, days_between, ticks, wall_clock
 from tripmart.models.marts import revenue, subtotals
 from tripmart.quality.profiling import SEATS
 from tripmart.quality.suite import WARNINGS
@@ -26,10 +28,39 @@ def trips_by_hour(fact: DataFrame) -> DataFrame:
     )
 
 
-def hourly_zone_revenue(trips: DataFrame) -> DataFrame:
-    """Trips and revenue per clock hour and pickup zone; null and unknown zones are groups too."""
-    totals = subtotals(trips, hour_start("pickup_at").alias("hour_start"), "pickup_location_id")
-    return totals.select("hour_start", "pickup_location_id", "trip_count", revenue())
+def occupied_cabs(fact: DataFrame) -> DataFrame:
+    """Per clock hour: the trips under way, their seconds in it, and the most at one moment.
+
+    Times are cut to whole seconds, and a trip is no longer under way at its dropoff. Trips become
+    starts and ends that are netted per second before the shuffle, so an hour's sweep has at most
+    3,601 rows however many cabs there are.
+    """
+    hour, since, until = HOUR // SECOND, F.col("since"), F.col("until")
+    pieces = (
+        fact.select(ticks("pickup_at", SECOND).alias("a"), ticks("dropoff_at", SECOND).alias("b"))
+        .where("a < b")
+        .selectExpr("*", f"explode(sequence(a div {hour}, (b - 1) div {hour})) AS hour")
+        .withColumn("since", F.greatest(F.col("a") - F.col("hour") * hour, F.lit(0)))
+        .withColumn("until", F.least(F.col("b") - F.col("hour") * hour, F.lit(hour)))
+    )
+    ends = F.stack(F.lit(2), since, F.lit(1), until, F.lit(-1)).alias("second", "step")
+    start = wall_clock(date.min) + F.col("hour") * F.lit(HOUR)
+    busiest = F.max_by("second", F.col("under_way") * 2 * hour - F.col("second"))
+    return (
+        pieces.select("hour", ends)
+        .groupBy("hour", "second")
+        .agg(F.sum("step").alias("net"), F.expr("count_if(step > 0) AS started"))
+        .withColumn("under_way", F.sum("net").over(Window.partitionBy("hour").orderBy("second")))
+        .groupBy("hour")
+        .agg(
+            start.alias("hour_start"),
+            F.sum("started").alias("active_trips"),
+            F.expr("-sum(net * second) AS occupied_seconds"),
+            F.max("under_way").alias("peak_trips"),
+            (start + busiest * F.lit(SECOND)).alias("peak_at"),
+        )
+        .drop("hour")
+    )
 
 
 def calendar_coverage(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -52,14 +83,14 @@ def daily_series(
     return (
         zones.select(days.alias("date_id"), "zone_id")
         .join(observed, ["date_id", "zone_id"], "left")
-        .fillna(0, ["trip_count", "exact_revenue"])
+        .fillna(0, ["trip_count"])
         .select(
             "date_id",
             "zone_id",
             "trip_count",
-            revenue(),
+            F.zeroifnull(revenue()).alias("revenue"),
             F.sum("trip_count").over(in_time.rowsBetween(-6, 0)).alias("trips_7d"),
-            F.sum("exact_revenue").over(in_time).cast("double").alias("revenue_to_date"),
+            F.zeroifnull(dollars(add_totals("exact_revenue", in_time))).alias("revenue_to_date"),
         )
     )
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.money import add_totals, dollars
 from tripmart.functions.times import days_between, month_label, month_start
 from tripmart.models.dimensions import with_payment, with_zone
 from tripmart.models.marts import add_up, revenue, subtotals
@@ -55,7 +56,8 @@ def star_cube(fact: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFra
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("trip_count").alias("trip_count"),
-            F.sum("exact_revenue").alias("exact_revenue"),
+            add_totals("exact_revenue").alias("exact_revenue"),
+            F.sum("priced_trips").alias("priced_trips"),
         )
         .select("rolled_up", *attributes, "trip_count", revenue())
     )
@@ -65,7 +67,8 @@ def top_routes(fact: DataFrame, zones: DataFrame, count: int = 10) -> DataFrame:
     """The highest-earning routes out of each borough in each month; ties go to the lesser ids."""
     route = ["pickup_location_id", "dropoff_location_id"]
     routes = subtotals(fact, month_start("pickup_at").alias("month"), *route)
-    best_first = Window.partitionBy("month", "borough").orderBy(F.desc("exact_revenue"), *route)
+    most_first = dollars("exact_revenue").desc(), F.desc("exact_revenue.exact")
+    best_first = Window.partitionBy("month", "borough").orderBy(*most_first, *route)
     return (
         with_zone(routes, zones.where("borough IS NOT NULL"), "pickup", "inner", borough="borough")
         .withColumn("route_rank", F.row_number().over(best_first))

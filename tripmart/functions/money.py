@@ -2,51 +2,92 @@
 
 A sum of doubles depends on the order in which tasks finish. Amounts are therefore rounded to cents
 and added as decimals, which gives the same answer under any partitioning.
+
+A double can be far larger than any decimal, so a *total* is a struct of two accumulators: `exact`,
+and `vast`, a double for amounts of 1e26 and more. Only NaN and infinities are ever skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import ColumnOrName, as_column
+from tripmart.functions.columns import ColumnOrName, as_column, finite
 
+VAST = 1e26
 
-def exact(amount: ColumnOrName) -> Column:
-    """Dollars as a decimal rounded to cents, halves away from zero.
 
-    NaN and infinities give null, as do amounts of 1e26 and more, which no decimal sum could hold.
-    """
+def exact_part(amount: ColumnOrName) -> Column:
+    """An amount below `VAST` as a decimal rounded to cents, halves away from zero; else null."""
     return as_column(amount).try_cast("decimal(28,2)")
 
 
-def whole_cents(amount: str) -> Column:
-    """`exact`, counted in cents. It is much faster in arithmetic on many amounts of one row.
+def vast_part(amount: ColumnOrName) -> Column:
+    """A finite amount that has no `exact_part`; else null."""
+    return F.when(F.abs(amount) >= VAST, finite(amount))
+
+
+def exact_cents(amount: str) -> Column:
+    """`exact_part`, counted in cents. It is much faster in arithmetic on many amounts of one row.
 
     An amount that is nowhere near half a cent, as nearly all are, is rounded as a double.
     """
     scaled, nearest = f"{amount} * 100", f"rint({amount} * 100)"
     is_plain = F.expr(f"abs({amount}) < 1e12 AND abs({scaled} - {nearest}) < 0.25")
     plain = F.expr(f"CAST(bigint({nearest}) AS DECIMAL(28,0))")
-    return F.when(is_plain, plain).otherwise((exact(amount) * 100).cast("decimal(28,0)"))
+    return F.when(is_plain, plain).otherwise((exact_part(amount) * 100).cast("decimal(28,0)"))
+
+
+def as_total(exact: Column, vast: Column) -> Column:
+    return F.struct(exact.alias("exact"), vast.alias("vast"))
 
 
 def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of the amounts, for subtotals that are added up again."""
-    return F.sum(exact(amount))
+    """Aggregate: the total of the amounts, for subtotals that are added up again."""
+    return as_total(F.sum(exact_part(amount)), F.sum(vast_part(amount)))
+
+
+def add_totals(total: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the total of some totals, in a group or over a window."""
+    sums = (F.sum(as_column(total)[part]) for part in ("exact", "vast"))
+    return as_total(*(part if window is None else part.over(window) for part in sums))
+
+
+def dollars(total: ColumnOrName) -> Column:
+    """A total as a double; null if nothing went into it. It is an error if no double holds it."""
+    exact, vast = as_column(total)["exact"].cast("double"), as_column(total)["vast"]
+    return F.when(vast.isNull(), exact).otherwise(representable(vast + F.zeroifnull(exact)))
+
+
+def representable(amount: Column) -> Column:
+    """The result of arithmetic on finite amounts, failing the job where it has overflowed."""
+    overflow = F.raise_error("a sum of money is too large for a double")
+    return F.when(F.abs(amount) >= math.inf, overflow).otherwise(amount)
 
 
 def money_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of the amounts as a double; null if there are none."""
-    return exact_sum(amount).cast("double")
+    return dollars(exact_sum(amount))
 
 
 def money_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """A decimal total over a count, rounded to cents with halves away from zero.
+    """A total over a count, rounded to cents with halves away from zero.
 
     Decimal division rounds its quotient, and rounding that again can be a cent off. Taking away
     the remainder first cuts the quotient to tenths of a cent, which rounds like the true mean.
     """
-    mills = (as_column(total) * 1000).cast("decimal(38,0)")
+    total = as_column(total)
+    mills = (total["exact"] * 1000).cast("decimal(38,0)")
     divisor = F.nullif(as_column(count), F.lit(0))
-    return F.round((mills - mills % divisor) / divisor / 1000, 2).cast("double")
+    exact = F.round((mills - mills % divisor) / divisor / 1000, 2).cast("double")
+    return F.when(total["vast"] != 0, F.round(dollars(total) / divisor, 2)).otherwise(exact)
+
+
+def plus_total(amount: ColumnOrName, total: ColumnOrName) -> Column:
+    """An amount plus a total, rounded to cents only after adding. A null amount stays null."""
+    amount, total = as_column(amount), as_column(total)
+    exact = F.round(amount.try_cast("decimal(36,12)") + total["exact"].try_cast("decimal(26,2)"), 2)
+    in_decimals = F.when(F.zeroifnull(total["vast"]) == 0, exact.cast("double"))
+    return F.coalesce(in_decimals, representable(amount + dollars(total)))

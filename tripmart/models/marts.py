@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName
-from tripmart.functions.money import exact_sum, money_mean
+from tripmart.functions.money import add_totals, dollars, exact_sum, money_mean
 from tripmart.functions.times import month_label, month_start
 from tripmart.models.dimensions import with_payment, with_zone
 
@@ -23,6 +23,8 @@ REPORT_ORDER = {
     "ingestion_quality": ("rejected_rows", False),
 }
 
+SUBTOTALS = ("trip_count", "exact_revenue", "priced_trips")
+
 
 def subtotals(fact: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Per key: `trip_count`, `exact_revenue`, and `priced_trips`, the trips that have a total."""
@@ -31,13 +33,22 @@ def subtotals(fact: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 def add_up(parts: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Combine `subtotals` under coarser keys."""
-    names = ("trip_count", "exact_revenue", "priced_trips")
-    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
+    return parts.groupBy(*keys).agg(*map(_added_up, SUBTOTALS))
+
+
+def subtotal_changes(added: DataFrame, removed: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """What to `add_up` with stored subtotals when some trips come and others go."""
+    signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(*keys).agg(
+        F.sum("sign").alias("trip_count"),
+        exact_sum(F.col("sign") * F.col("total_amount")).alias("exact_revenue"),
+        F.expr("sum(if(total_amount IS NULL, 0, sign)) AS priced_trips"),
+    )
 
 
 def revenue() -> Column:
     """The reported revenue of a row of subtotals."""
-    return F.col("exact_revenue").cast("double").alias("revenue")
+    return F.when(F.col("priced_trips") > 0, dollars("exact_revenue")).alias("revenue")
 
 
 def avg_ticket() -> Column:
@@ -83,13 +94,13 @@ def revenue_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         with_payment(per_code, payments, "inner")
         .groupBy("payment_type_description")
-        .agg(*(F.sum(name).alias(name) for name in per_code.columns[1:]))
+        .agg(*map(_added_up, per_code.columns[1:]))
         .select(
             "payment_type_description",
             "trip_count",
             revenue(),
             avg_ticket(),
-            F.col("exact_tips").cast("double").alias("total_tips"),
+            dollars("exact_tips").alias("total_tips"),
             money_mean("exact_tips", "recorded_tips").alias("avg_tip"),
         )
     )
@@ -106,20 +117,16 @@ def ingestion_quality(rejected: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def month_zone_revenue(fact: DataFrame) -> DataFrame:
-    """Trips and revenue per pickup month and zone id; null and unknown zones are groups too."""
-    totals = subtotals(fact, month_start("pickup_at").alias("month"), "pickup_location_id")
-    return totals.select(
-        month_label("month").alias("year_month"), "pickup_location_id", "trip_count", revenue()
-    )
-
-
 def in_report_order(mart: DataFrame, name: str) -> DataFrame:
     """Sort a mart the way its report shows it: nulls first going up, and last going down."""
     column, ascending = REPORT_ORDER[name]
     return mart.orderBy(column, ascending=ascending)
 
 
+def _added_up(name: str) -> Column:
+    return (add_totals(name) if name.startswith("exact_") else F.sum(name)).alias(name)
+
+
 def _subtotal_columns() -> list[Column]:
     return [
         F.count("*").alias("trip_count"),

@@ -78,13 +78,18 @@ PRECEDENCE = (*_DECISIVE, *(name for name in _COLUMNS if name not in _DECISIVE +
 CLEAN_COLUMNS = ("trip_id", *_COLUMNS)
 
 
-def _hash_sql(columns: Collection[str]) -> str:
-    parts = ", ".join(f"coalesce(CAST({name} AS STRING), '_null_')" for name in columns)
+def _hash_sql(columns: Sequence[str]) -> str:
+    vendor, pickup, dropoff, origin, destination = columns
+    values = (_code(vendor), pickup, dropoff, _code(origin), _code(destination))
+    parts = ", ".join(f"coalesce(CAST({value} AS STRING), '_null_')" for value in values)
     return f"md5(concat_ws('-', {parts}))"
 
 
-def trip_id(columns: Collection[str] = _HASHED) -> Column:
-    """The surrogate key. Amounts play no part in it, so a corrected trip keeps its id."""
+def trip_id(columns: Sequence[str] = _HASHED) -> Column:
+    """The surrogate key of the vendor, both times and both zones, whatever type the codes come in.
+
+    Amounts play no part in it, so a corrected trip keeps its id.
+    """
     return F.expr(f"{_hash_sql(columns)} AS trip_id")
 
 

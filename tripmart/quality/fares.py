@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import finite
-from tripmart.functions.money import exact, whole_cents
+from tripmart.functions.money import (
+    add_totals,
+    as_total,
+    dollars,
+    exact_cents,
+    exact_part,
+    vast_part,
+)
 from tripmart.functions.times import MICROSECOND, ticks
 from tripmart.models.staging import TRIP_KEY, trip_id
 from tripmart.operators.joins import broadcast_if_small
@@ -35,18 +45,21 @@ SAME_RIDE = ["vendor_id", *ROUTE, "trip_distance_miles"]
 
 def component_gaps(bronze: DataFrame) -> DataFrame:
     """Per file and vendor, how often and how far the total differs from the sum of its charges."""
-    gap = whole_cents("total_amount")
-    for name in _CHARGES:
-        gap = gap - F.coalesce(whole_cents(name), F.lit(0))
+
+    def gap(part: Callable[[str], Column]) -> Column:
+        amounts = (F.zeroifnull(part(name)) for name in ("total_amount", *_CHARGES))
+        return reduce(operator.sub, amounts)
+
+    total = as_total((gap(exact_cents) / 100).cast("decimal(30,2)"), gap(vast_part))
     return (
         bronze.where(finite("total_amount").isNotNull())
-        .select("_source_file", "vendorid", gap.alias("gap"))
+        .select("_source_file", "vendorid", total.alias("gap"))
         .groupBy("_source_file", "vendorid")
         .agg(
             F.count("*").alias("checked_rows"),
-            F.count_if(F.col("gap") != 0).alias("gap_rows"),
-            (F.sum("gap") / 100).cast("double").alias("net_gap"),
-            (F.max(F.abs("gap")) / 100).cast("double").alias("largest_gap"),
+            F.count_if(dollars("gap") != 0).alias("gap_rows"),
+            dollars(add_totals("gap")).alias("net_gap"),
+            F.max(F.abs(dollars("gap"))).alias("largest_gap"),
         )
     )
 
@@ -54,16 +67,21 @@ def component_gaps(bronze: DataFrame) -> DataFrame:
 def reversal_pairs(bronze: DataFrame) -> DataFrame:
     """Charges with a negated twin in the same load. Deduplication keeps only the charge.
 
-    Charges and reversals are counted per absolute amount, never joined to each other.
+    Charges and reversals are counted per absolute amount, never joined to each other. A pair whose
+    cents no bigint holds fails the job.
     """
+    too_large = F.concat(F.lit("a reversed charge has too many cents to list in "), "_source_file")
+    cents = F.coalesce(F.col("cents").try_cast("bigint"), F.raise_error(too_large))
+    amount = {"cents": F.abs(exact_cents("total_amount")), "vast": F.abs(vast_part("total_amount"))}
     return (
-        bronze.withColumn("cents", whole_cents("total_amount").try_cast("bigint"))
-        .groupBy(*LOAD, *SOURCE_KEY, F.abs("cents").alias("amount_cents"))
+        bronze.withColumns(amount)
+        .groupBy(*LOAD, *SOURCE_KEY, *amount)
         .agg(
-            F.count_if(F.col("cents") > 0).alias("charge_rows"),
-            F.count_if(F.col("cents") < 0).alias("reversal_rows"),
+            F.count_if(F.col("total_amount") > 0).alias("charge_rows"),
+            F.count_if(F.col("total_amount") < 0).alias("reversal_rows"),
         )
-        .where("charge_rows > 0 AND reversal_rows > 0")
+        .where("charge_rows > 0 AND reversal_rows > 0 AND (cents > 0 OR vast > 0)")
+        .withColumn("amount_cents", cents)
         .select(*LOAD, trip_id(SOURCE_KEY), "amount_cents", "charge_rows", "reversal_rows")
     )
 
@@ -78,7 +96,7 @@ def correction_outcomes(corrections: DataFrame, fact: DataFrame) -> DataFrame:
     ids = broadcast_if_small(requests.select("trip_id").distinct())
     named = fact.join(ids, "trip_id", "left_semi").selectExpr("trip_id", "true AS is_stored")
     outcome = (
-        F.when(exact("fare_delta").isNull(), "unusable_delta")
+        F.when(finite("fare_delta").isNull(), "unusable_delta")
         .when(F.col("is_stored").isNull(), "unknown_trip")
         .otherwise("applicable")
     )
@@ -96,7 +114,7 @@ def route_outliers(fact: DataFrame, min_trips: int = 8) -> DataFrame:
     The fact is read twice, and ids are derived for the outliers alone.
     """
     trips = fact.where("fare_amount > 0 AND pickup_location_id IS NOT NULL").select(
-        *TRIP_KEY, "fare_amount", exact("fare_amount").alias("fare")
+        *TRIP_KEY, "fare_amount", F.round("fare_amount", 2).alias("fare")
     )
     quartiles = values_at_ranks(
         trips.groupBy(*ROUTE, "fare").count(),
@@ -106,12 +124,19 @@ def route_outliers(fact: DataFrame, min_trips: int = 8) -> DataFrame:
         {"q1": lambda n: F.ceil(n / 4), "q3": lambda n: F.ceil(3 * n / 4)},
         min_count=min_trips,
     )
-    side = """CASE WHEN 2 * (q1 - fare) > 3 * (q3 - q1) THEN 'low'
-                   WHEN 2 * (fare - q3) > 3 * (q3 - q1) THEN 'high' END AS side"""
+
+    def side_in(number: Callable[[str], Column]) -> Column:
+        fare, q1, q3 = map(number, ("fare", "q1", "q3"))
+        low, high = 2 * (q1 - fare) > 3 * (q3 - q1), 2 * (fare - q3) > 3 * (q3 - q1)
+        return F.when(low, "low").when(high, "high")
+
+    # Amounts that no decimal holds are compared as doubles, scaled so that nothing overflows.
+    is_vast = vast_part(F.greatest("fare", "q3")).isNotNull()
+    side = F.when(is_vast, side_in(lambda name: F.col(name) / 4)).otherwise(side_in(exact_part))
     return (
         trips.join(broadcast_if_small(materialize(quartiles)), ROUTE)
-        .withColumn("trip_id", trip_id())
-        .selectExpr("trip_id", *ROUTE, "fare_amount", "double(q1) AS q1", "double(q3) AS q3", side)
+        .where("fare < q1 OR fare > q3")
+        .select(trip_id(), *ROUTE, "fare_amount", "q1", "q3", side.alias("side"))
         .where("side IS NOT NULL")
     )
 
