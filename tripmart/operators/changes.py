@@ -55,6 +55,30 @@ def probably_matched(stored: DataFrame, changes: DataFrame, keys: Sequence[str])
     return matched.drop("_high", "_low")
 
 
+def differences(before: DataFrame, after: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """All rows, on both sides, of each key whose rows differ; `label` says "before" or "after".
+
+    Null equals null. A key's rows are compared as a whole, so it must have only a few.
+    """
+    key_columns = [quoted(key) for key in keys]
+    row = F.struct(*map(quoted, before.columns)).alias("_row")
+    sides = {"before": before, "after": after}
+    both = union_labelled(label, sides).select(label, *key_columns, row)
+
+    def rows_on(side: str) -> Column:
+        rows = F.collect_list(F.when(F.col(label) == side, F.col("_row")))
+        return F.sort_array(rows).alias(f"_{side}")
+
+    return (
+        both.repartition(*key_columns)
+        .groupBy(*key_columns)
+        .agg(*map(rows_on, sides))
+        .where("_before <> _after")
+        .selectExpr(f"stack(2, 'before', _before, 'after', _after) AS ({label}, _rows)")
+        .select(label, F.inline("_rows"))
+    )
+
+
 def update_where(
     rows: DataFrame, condition: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:

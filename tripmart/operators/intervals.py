@@ -96,7 +96,7 @@ def _match_by_sweep(probes: DataFrame, spans: DataFrame, key: str, at: str) -> D
 
 
 def merge_spells(
-    spans: DataFrame, *, key: str, first: str, last: str, count: str, gap: timedelta
+    spans: DataFrame, *, keys: Sequence[str], first: str, last: str, count: str, gap: timedelta
 ) -> DataFrame:
     """Join a key's spans that are less than `gap` apart; a single event is a span of no length.
 
@@ -104,14 +104,14 @@ def merge_spells(
     the rows that a key brings to the window are bounded by the calendar, however busy it is.
     """
     totals = [F.min(first).alias(first), F.max(last).alias(last), F.sum(count).alias(count)]
-    in_time = Window.partitionBy(key).orderBy(first)
+    in_time = Window.partitionBy(*keys).orderBy(first)
     reached = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy(key, ticks(first, gap))
+        spans.groupBy(*keys, ticks(first, gap))
         .agg(*totals)
         .withColumn("_after_gap", F.col(first) >= reached + F.lit(gap))
         .withColumn("_spell", F.count_if("_after_gap").over(in_time))
-        .groupBy(key, "_spell")
+        .groupBy(*keys, "_spell")
         .agg(*totals)
         .drop("_spell")
     )

@@ -39,6 +39,8 @@ def build_session(
     on_one_machine = {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "512k",
+        # A local disk lists years of day folders faster than a job can be started to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
     configured = spark.sparkContext.getConf()
     for key, value in (on_one_machine if is_local(spark) else _ON_A_CLUSTER).items():

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 PARTITION_GRAINS = ("month", "day")
 
-# From this much data per day on, a folder per day no longer means small files.
-DAY_GRAIN_BYTES = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -21,14 +19,14 @@ class Settings:
         max_duration: Longest trip that counts as valid.
         lookback: How far before the latest stored pickup an incremental run looks for late data.
         partition_grain: Pickup time covered by one folder of a trip-level table. A merge rewrites
-            the folders it touches, so choose "day" once a day of trips fills several files.
+            the folders in which a trip changes. "month" suits tables that are only ever rebuilt.
     """
 
     period_start: date = date(2024, 1, 1)
     period_end: date = date(2025, 1, 1)
     max_duration: timedelta = timedelta(hours=3)
     lookback: timedelta = timedelta(days=3)
-    partition_grain: str = "month"
+    partition_grain: str = "day"
 
     def __post_init__(self) -> None:
         if self.period_start >= self.period_end:
@@ -40,10 +38,34 @@ class Settings:
         if self.partition_grain not in PARTITION_GRAINS:
             raise ValueError(f"partition_grain must be one of {PARTITION_GRAINS}")
 
-    def sized_for(self, input_bytes: int) -> Settings:
-        """These settings with the partition grain that suits so much Parquet over the period."""
-        per_day = input_bytes / (self.period_end - self.period_start).days
-        return replace(self, partition_grain="day" if per_day >= DAY_GRAIN_BYTES else "month")
+    @property
+    def period(self) -> list[str]:
+        """Both ends of the reporting period, as text."""
+        return [self.period_start.isoformat(), self.period_end.isoformat()]
+
+    def covers(self, other: Settings) -> bool:
+        """Whether the reporting period includes all of the other one."""
+        return self.period_start <= other.period_start and other.period_end <= self.period_end
+
+    def to_json(self) -> str:
+        return json.dumps(
+            {
+                "period": self.period,
+                "max_duration_seconds": self.max_duration.total_seconds(),
+                "lookback_seconds": self.lookback.total_seconds(),
+                "partition_grain": self.partition_grain,
+            }
+        )
+
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        stored = json.loads(text)
+        return cls(
+            *map(date.fromisoformat, stored["period"]),
+            timedelta(seconds=stored["max_duration_seconds"]),
+            timedelta(seconds=stored["lookback_seconds"]),
+            stored["partition_grain"],
+        )
 
 
 DEFAULT_SETTINGS = Settings()

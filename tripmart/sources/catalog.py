@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripmart.functions.columns import quoted
+from tripmart.sources.bronze import STREAMED_COLUMNS, streamed_folder
+from tripmart.sources.schemas import ddl
 from tripmart.sources.warehouse import LAYERS, Warehouse
 
 
@@ -23,14 +25,17 @@ class Catalog:
     def publish_files(
         self, layer: str, relation: str, path: str, schema: str, partition: str | None = None
     ) -> str:
-        """Register Parquet files as an external table and return its name. No file is touched."""
+        """Register Parquet files as an external table and return its name. No file is touched.
+
+        `partition` is a column of `schema`, or the name and type of a further one.
+        """
         name = self._name_in_new_layer(layer, relation)
         catalog = self.spark.catalog
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is taken by a view or a managed table")
             self.spark.sql(f"DROP TABLE {name}")
-        layout = f"PARTITIONED BY ({partition} STRING)" if partition else ""
+        layout = f"PARTITIONED BY ({partition})" if partition else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {_text(path)}"
         )
@@ -44,10 +49,14 @@ class Catalog:
         for layer, relations in LAYERS.items():
             for table in map(self.warehouse.table, relations):
                 if table.exists():
-                    partition = table.layout.partition
-                    schema = table.schema().toDDL()
-                    path = table.folder.qualified
-                    names.append(self.publish_files(layer, table.name, path, schema, partition))
+                    partition, schema = table.partitioned_by(), table.schema()
+                    if partition and partition not in schema.names:
+                        partition += " STRING"
+                    files = table.folder.qualified, schema.toDDL(), partition
+                    names.append(self.publish_files(layer, table.name, *files))
+        if (streamed := streamed_folder(self.warehouse)).exists():
+            files = streamed.qualified, ddl(STREAMED_COLUMNS)
+            names.append(self.publish_files("bronze", "streamed_trips", *files))
         return names
 
     def publish_view(self, layer: str, relation: str, query: str) -> DataFrame:

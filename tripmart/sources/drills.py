@@ -21,8 +21,11 @@ class StoppingTable(Table):
     """
 
     def _publish_rows(self, stage: Location, write: StagedWrite) -> None:
-        replacing = [] if write.adding else write.replacing[-1:]
-        super()._publish_rows(stage, replace(write, replacing=replacing, adding=write.adding[-1:]))
+        if write.adding:
+            last = write.adding[-1:]
+            super()._publish_rows(stage, replace(write, replacing=[], emptied=[], adding=last))
+        else:
+            self._overwrite(stage, replace(write, replacing=write.replacing[-1:]))
         raise SimulatedStop(f"stopped while writing {self.name}")
 
 

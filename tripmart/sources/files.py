@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +16,13 @@ _PARALLEL_RENAMES = 32
 class Location:
     """A path on a Hadoop file system. It has no way to remove anything; see `OwnFolder`."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     @property
     def pattern(self) -> str:
@@ -41,14 +43,17 @@ class Location:
         return self._fs.exists(self._path)
 
     def size(self) -> int:
-        """The bytes in this file, or in all files beneath this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """The bytes in this file."""
+        return self._fs.getFileStatus(self._path).getLen()
 
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark would read; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined inside the JVM, since asking for each name in turn takes a round trip apiece.
+        paths = self._java("FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listed = _java_class(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listed.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
@@ -79,25 +84,16 @@ class Location:
         context = self._java("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(draft, self._path, options)
 
-    def move_files_to(self, folder: Location) -> None:
-        """Move this folder's files into another, file by file so that a stopped move can resume.
-
-        Several go at a time, because a rename on an object store is a slow copy.
-        """
-
-        def move(name: str) -> None:
-            self._rename((self / name)._path, (folder / name)._path)
-
-        folder.make_folder()
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            list(pool.map(move, set(self.names()) - set(folder.names())))
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. The target's parent must exist, and the target must not."""
+        self._rename(self._path, target._path)
 
     def _rename(self, source, target) -> None:
         if not self._fs.rename(source, target):
             raise OSError(f"cannot rename {source} to {target}")
 
     def _java(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+        return _java_class(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
     @cached_property
     def _path(self):
@@ -105,6 +101,8 @@ class Location:
 
     @cached_property
     def _fs(self):
+        if self._parent:
+            return self._parent._fs
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
@@ -112,7 +110,7 @@ class OwnFolder(Location):
     """A folder with a new random name, made here and now: the only kind that can be removed."""
 
     def __init__(self, parent: Location, label: str) -> None:
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}", parent)
         self.make_folder()
 
     def discard(self, first: str | None = None) -> None:
@@ -124,3 +122,14 @@ class OwnFolder(Location):
     def discard_on_exit(self) -> None:
         """Remove the folder when the application ends; lazy results may read it until then."""
         self._fs.deleteOnExit(self._path)
+
+
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename many files or folders, several at a time: on an object store each is a slow copy."""
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(lambda move: Location.move_to(*move), moves))
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

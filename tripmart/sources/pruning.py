@@ -2,30 +2,25 @@
 
 Spark hands a filter on a zone-less timestamp to the scan, but Parquet's statistics are not used for
 that type, so every row group is still read. They are used for text, and bronze is stored file by
-file, so the filter is restated as ranges of source files.
+file under names that sort by date, so the filter is restated as a range of source files.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def where_pruned(bronze: DataFrame, condition: Column, max_ranges: int = 200) -> DataFrame:
-    """Exactly `bronze.where(condition)`, without reading the files that hold no such row.
+def in_files_of(rows: DataFrame) -> Column:
+    """Whether `_source_file` lies between the least and the greatest that some rows name."""
+    first, last = rows.agg(F.min("_source_file"), F.max("_source_file")).first()
+    return F.lit(False) if first is None else F.col("_source_file").between(first, last)
+
+
+def where_pruned(bronze: DataFrame, condition: Column) -> DataFrame:
+    """Exactly `bronze.where(condition)`, for bronze that is kept elsewhere and so has no index.
 
-    A first scan of only the columns involved finds those that do, as one range of names per folder.
-    If they lie in more than `max_ranges` folders there is little to skip, and all files are read.
+    A first scan of only the columns involved finds the range of files to read in full.
     """
     matching = bronze.where(condition)
-    file = F.col("_source_file")
-    folder = F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)))
-    ranges = matching.select(file).distinct().groupBy(folder).agg(F.min(file), F.max(file))
-    found = ranges.take(max_ranges + 1)
-    if len(found) > max_ranges:
-        return matching
-    in_range = (file.between(first, last) for _, first, last in found)
-    return matching.where(reduce(operator.or_, in_range, F.lit(False)))
+    return matching.where(in_files_of(matching))

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from tripmart.functions.columns import quoted
 from tripmart.functions.times import utc_now, wall_clock
 from tripmart.operators.dedup import keep_latest_batch
+from tripmart.sources.drift import cast_without_loss
 from tripmart.sources.files import Location
 from tripmart.sources.schemas import (
     DELIVERY_COLUMNS,
@@ -65,7 +77,9 @@ def scan_raw(
     """Read every .parquet file beneath `root` or its subfolder `under`, stamped with its lineage.
 
     Columns and types are taken from the files. Names are matched whatever their case, a column
-    that a file lacks reads null, and drifting types are widened. Folders do not become columns.
+    that a file lacks reads null, and folders do not become columns. A known column takes its
+    declared type, and another the widest that the files give it. A file in which that would change
+    a value is refused with `DriftError`.
     """
     location = Location(spark, root)
     loaded_at = loaded_at or utc_now()
@@ -73,9 +87,8 @@ def scan_raw(
     layouts = [_conform(stamp_lineage(files, location, loaded_at)) for files in scans]
     if not layouts:
         return empty_frame(spark, ddl(TRIP_COLUMNS | LINEAGE_COLUMNS))
-    rows = layouts[0]
-    for layout in layouts[1:]:
-        rows = rows.unionByName(layout, allowMissingColumns=True)
+    types = _common_types(layouts)
+    rows = _union(cast_without_loss(layout, types) for layout in layouts)
     values = [quoted(name) for name in rows.columns if name not in LINEAGE_COLUMNS]
     return rows.select(*values, *LINEAGE_COLUMNS)
 
@@ -127,9 +140,28 @@ def _read_alike(locations: list[Location]) -> list[DataFrame]:
 
 
 def _conform(rows: DataFrame) -> DataFrame:
-    """Lower-case the names and widen known columns to at least their declared types."""
+    """Lower-case the names, and read the meter's times as the wall-clock times that they are."""
     rows = rows.toDF(*(name.lower() for name in rows.columns))
     zoned = [name for name, kind in rows.dtypes if kind == "timestamp" and name in TRIP_COLUMNS]
-    rows = rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in zoned})
-    declared = {quoted(name): TRIP_COLUMNS.get(name, kind) for name, kind in rows.dtypes}
-    return empty_frame(rows.sparkSession, ddl(declared)).union(rows)
+    return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in zoned})
+
+
+def _common_types(layouts: Sequence[DataFrame]) -> dict[str, DataType]:
+    """Declared types first. Otherwise numbers widen among themselves, and any other mix is text."""
+    found = defaultdict(set)
+    for layout in layouts:
+        for column in layout.schema:
+            found[column.name].add(column.dataType)
+
+    def widest(kinds: set[DataType]) -> DataType:
+        if all(isinstance(kind, IntegralType) for kind in kinds):
+            return LongType()
+        return DoubleType() if all(isinstance(k, NumericType) for k in kinds) else StringType()
+
+    drifting = {name: widest(kinds) for name, kinds in found.items() if len(kinds) > 1}
+    declared = StructType.fromDDL(ddl(TRIP_COLUMNS))
+    return drifting | {column.name: column.dataType for column in declared}
+
+
+def _union(layouts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), layouts)

@@ -5,6 +5,9 @@ properties such as how far a job has got. Spark's overwrite modes are not atomic
 an existing table is first written to a staging folder and marked complete. Publishing it can then
 be repeated: whoever writes next finishes what a stopped run left, and until then the table refuses
 to be read. One writer at a time is assumed.
+
+To publish, Spark overwrites each folder with the smallest of its staged files, and the other files
+are moved in beside it. So the bulk of a change is encoded only once.
 """
 
 from __future__ import annotations
@@ -18,15 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripmart.operators.changes import probably_matched, upsert
-from tripmart.sources.files import Location, OwnFolder
+from tripmart.functions.columns import quoted
+from tripmart.operators.changes import differences, probably_matched, upsert
+from tripmart.operators.joins import is_small, join_nulls_equal
+from tripmart.sources.drift import cast_without_loss
+from tripmart.sources.files import Location, OwnFolder, move_all
 from tripmart.sources.schemas import empty_frame
 
 log = logging.getLogger(__name__)
 
 _DESCRIPTION = "_table.json"
 _READY = "_ready.json"
+_OVERWRITTEN = "_overwritten"
 _PUBLISHED = "_published"
+_SIDE = "merge_side"
 
 # What Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,6 +42,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Takes stored rows, changes and key columns, and returns what should be stored instead.
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+# Takes all new rows and all former rows of the keys that a merge really changes.
+ChangeListener = Callable[[DataFrame, DataFrame], None]
+
 
 class UnfinishedWriteError(OSError):
     """A table was read while it holds only part of a change."""
@@ -44,7 +55,8 @@ class Layout:
     """How a table's rows are spread over folders and files.
 
     Attributes:
-        partition: Name in the folder paths, if there are any. It is not one of the table's columns.
+        partition: Name in the folder paths, if there are any. If it is one of the table's columns,
+            a filter on that column prunes the folders.
         expression: SQL that derives a row's folder. Rows that a merge should match must share one.
         sort_by: Order within each file, which lets readers skip row groups.
         rebalance: Shuffle into well-sized files before writing, splitting large folders over many
@@ -64,6 +76,7 @@ class StagedWrite:
     Attributes:
         replacing: Parts that replace their partitions, or everything if `whole_table` is set.
         adding: Parts whose files join those already in their partitions.
+        emptied: Partitions whose new content is no rows at all.
     """
 
     schema: dict
@@ -71,6 +84,7 @@ class StagedWrite:
     replacing: list[str]
     adding: list[str] = field(default_factory=list)
     whole_table: bool = False
+    emptied: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -117,16 +131,29 @@ class Table:
         """All rows, or those of some partitions; the other folders are not even listed."""
         if self._unfinished():
             raise UnfinishedWriteError(f"{self.name} is half published; wait for or rerun its job")
-        if partitions is None:
-            return self._scan([self.folder], self.schema())
-        wanted = sorted(set(partitions) & set(self.partitions()))
-        return self._scan([self.folder / name for name in self._subfolders(wanted)], self.schema())
+        if partitions is not None:
+            partitions = sorted(set(partitions) & set(self.partitions()))
+        return self._scan(self.folder, self.schema(), partitions)
 
     def create(self, schema: StructType) -> None:
         """Make an empty table, unless there is one."""
         if not self._open_for_writing():
             self._describe(schema, {})
 
+    def fit(self, rows: DataFrame) -> DataFrame:
+        """The rows with the stored columns first, in their spelling and types, then any new ones.
+
+        Stored rows are never touched: a value that its column cannot hold raises `DriftError`.
+        """
+        if not self.exists():
+            return rows
+        self._require_same_partitioning()
+        stored = self.schema()
+        if rows.dtypes == [(column.name, column.dataType.simpleString()) for column in stored]:
+            return rows
+        rows = cast_without_loss(rows, {column.name.lower(): column.dataType for column in stored})
+        return empty_frame(self.spark, stored).unionByName(rows, allowMissingColumns=True)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name in any case and adding those that are new."""
         self._write(self._grown_for(rows), self.folder, "append")
@@ -146,57 +173,87 @@ class Table:
             return
         stage = OwnFolder(self._staging, "write")
         self._write(rows, stage / "rows")
-        schema = rows.schema.jsonValue()
-        self._commit(stage, StagedWrite(schema, properties, ["rows"], whole_table=True))
-
-    def rewrite_partitions(self, rows: DataFrame, shuffled: bool = True, **properties) -> None:
-        """Replace the partitions that the rows fall in. They may be derived from the table.
+        parts = self._parts(stage, "rows") if self.layout.partition else ["rows"]
+        write = StagedWrite(rows.schema.jsonValue(), properties, parts, whole_table=True)
+        self._commit(stage, write)
 
-        Rows that have not been `shuffled` since they were read go from file to file as they are.
-        """
-        self.create(rows.schema)
-        rows = self._aligned(rows)
-        stage = OwnFolder(self._staging, "write")
-        self._write(rows, stage / "rows", in_place=not shuffled)
-        parts = self._subfolders(self._partitions_in(stage / "rows"), "rows/")
-        properties = self.properties() | properties
-        self._commit(stage, StagedWrite(rows.schema.jsonValue(), properties, parts))
+    def compact(self, partitions: Iterable[str]) -> None:
+        """Rewrite partitions that late rows have left with many small files."""
+        self.recover()
+        rows, stage = self.read(partitions), OwnFolder(self._staging, "write")
+        self._write(rows, stage / "rows")
+        parts = self._parts(stage, "rows")
+        self._commit(stage, StagedWrite(rows.schema.jsonValue(), self.properties(), parts))
 
     def merge(
-        self, changes: DataFrame, keys: Sequence[str], combine: Combine = upsert, **properties
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Combine = upsert,
+        on_change: ChangeListener | None = None,
+        **properties,
     ) -> list[str]:
-        """Bring changes into the partitions they fall in, and return those partitions.
+        """Bring changes into the partitions they fall in, and return those that really change.
 
-        Only a partition in which a change meets a stored key is rewritten, with what `combine`
-        makes of the two sides. Elsewhere the changes are added as new files, so a few late trips do
-        not rewrite their months. The changes are computed once.
+        `combine` sees only the stored rows that a change meets. Where its outcome equals them,
+        nothing happens. New keys are added as files, so a partition is rewritten only if a stored
+        row in it changes, and its other rows then pass through unshuffled. The changes are computed
+        once. `on_change` is called before anything is published, and may raise to prevent that.
         """
-        if not self._open_for_writing():
+        if not self._open_for_writing() and on_change is None:
             self.replace(changes, **properties)
             return self.partitions()
-        changes = self._aligned(changes)
-        stage = OwnFolder(self._staging, "write")
+        self.create(changes.schema)
+        changes = self.fit(changes)
+        schema, stage = changes.schema, OwnFolder(self._staging, "write")
         self._write(changes, stage / "changes")
         touched = self._partitions_in(stage / "changes")
 
-        def both_sides(partitions: Iterable[str]) -> Iterable[DataFrame]:
-            for root in (self.folder, stage / "changes"):
-                folders = [root / name for name in self._subfolders(partitions)]
-                yield self._scan(folders, changes.schema)
-
-        matched = sorted(set(touched) & set(self.partitions()))
-        if matched:
-            matched = self.partitions_of(probably_matched(*both_sides(matched), keys))
-        if matched:
-            self._write(combine(*both_sides(matched), keys), stage / "merged")
+        def both_sides(partitions: list[str]) -> list[DataFrame]:
+            return [self._scan(top, schema, partitions) for top in (self.folder, stage / "changes")]
+
+        met = sorted(set(touched) & set(self.partitions()))
+        if met:
+            met = self.partitions_of(probably_matched(*both_sides(met), keys))
+        if met:
+            self._stage_differences(stage, *both_sides(met), keys, combine)
+        before, after = (f"differences/{_SIDE}={side}" for side in ("before", "after"))
+        rewritten, gaining = (self._partitions_in(stage / side) for side in (before, after))
+        unmet = sorted(set(touched) - set(met))
+        former = self._scan(stage / before, schema, rewritten)
+        if rewritten:
+            outdated = former.select(*map(quoted, keys))
+            stored = self._scan(self.folder, schema, rewritten)
+            kept = join_nulls_equal(stored, outdated, keys, "left_anti")
+            self._write(kept, stage / "kept", as_they_are=is_small(outdated))
+        if on_change:
+            new = self._scan(stage / "changes", schema, unmet)
+            on_change(new.union(self._scan(stage / after, schema, gaining)), former)
+
+        remaining = self._partitions_in(stage / "kept")
         write = StagedWrite(
-            changes.schema.jsonValue(),
+            schema.jsonValue(),
             self.properties() | properties,
-            replacing=self._subfolders(matched, "merged/"),
-            adding=self._subfolders(sorted(set(touched) - set(matched)), "changes/"),
+            replacing=self._subfolders(remaining, "kept")
+            + self._subfolders(set(gaining) & set(rewritten), after),
+            adding=self._subfolders(set(gaining) - set(rewritten), after)
+            + self._subfolders(unmet, "changes"),
+            emptied=sorted(set(rewritten) - {*remaining, *gaining}),
         )
         self._commit(stage, write)
-        return touched
+        return sorted({*unmet, *rewritten, *gaining})
+
+    def _stage_differences(
+        self,
+        stage: Location,
+        stored: DataFrame,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Combine,
+    ) -> None:
+        met = join_nulls_equal(stored, changes.select(*map(quoted, keys)), keys, "left_semi")
+        changed = differences(met, combine(met, changes, keys), keys, _SIDE)
+        self._write(changed, stage / "differences", split_by=[_SIDE])
 
     def recover(self) -> None:
         """Finish a write that an earlier run staged completely but did not publish in full.
@@ -233,17 +290,39 @@ class Table:
         self._describe(StructType.fromJson(write.schema), write.properties)
 
     def _publish_rows(self, stage: Location, write: StagedWrite) -> None:
-        if write.replacing:
-            parts = [stage / part for part in write.replacing]
-            self._write(
-                self._scan(parts, StructType.fromJson(write.schema)),
-                self.folder,
-                "overwrite",
-                keep_other_partitions=not write.whole_table,
-                in_place=True,
-            )
-        for part in write.adding:
-            (stage / part).move_files_to(self.folder / part.rpartition("/")[2])
+        if not (stage / _OVERWRITTEN).exists():
+            if taken := self._overwrite(stage, write):
+                (stage / _OVERWRITTEN).write_text(json.dumps(taken))
+        else:
+            taken = json.loads((stage / _OVERWRITTEN).read_text())
+        parts = (*write.replacing, *write.adding)
+        move_all([move for part in parts for move in self._moves(stage / part, taken.get(part))])
+
+    def _moves(self, part: Location, but: str | None) -> list[tuple[Location, Location]]:
+        """What is still to be moved of a staged part, so that a stopped move can resume."""
+        folder = self.folder / _last_name(part.path) if self.layout.partition else self.folder
+        if not folder.exists():
+            return [(part, folder)]
+        return [(part / name, folder / name) for name in set(part.names()) - {but, *folder.names()}]
+
+    def _overwrite(self, stage: Location, write: StagedWrite) -> dict[str, str]:
+        """Replace each folder's content with its smallest staged file, and name those by part."""
+        schema, smallest = StructType.fromJson(write.schema), {}
+        for part in write.replacing[:1] if write.whole_table else write.replacing:
+            files = [((stage / part / name).size(), part, name) for name in (stage / part).names()]
+            smallest[_last_name(part)] = min([*files, smallest.get(_last_name(part), files[0])])
+        taken = {part: name for _, part, name in smallest.values()}
+
+        rows = empty_frame(self.spark, schema)
+        for top in {part.partition(f"/{self.layout.partition}=")[0] for part in taken}:
+            files = [stage / part / name for part, name in taken.items() if part.startswith(top)]
+            rows = rows.union(self._scan_paths(stage / top, schema, files))
+        for name in self._subfolders(write.emptied):
+            nothing = rows.drop(self.layout.partition).limit(0)
+            nothing.write.parquet((self.folder / name).path, mode="overwrite")
+        if taken or write.whole_table:
+            self._write(rows, self.folder, "overwrite", not write.whole_table, as_they_are=True)
+        return taken
 
     def _write(
         self,
@@ -251,13 +330,14 @@ class Table:
         target: Location,
         mode: str = "error",
         keep_other_partitions: bool = False,
-        in_place: bool = False,
+        as_they_are: bool = False,
+        split_by: Sequence[str] = (),
     ) -> None:
         layout = self.layout
-        folders = [layout.partition] if layout.partition else []
+        folders = [*split_by, layout.partition] if layout.partition else []
         if folders:
             rows = rows.withColumn(layout.partition, F.expr(layout.expression))
-        if layout.rebalance and not in_place:
+        if layout.rebalance and not as_they_are:
             rows = rows.hint("rebalance", *folders)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
@@ -265,34 +345,24 @@ class Table:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.partitionBy(*folders).parquet(target.path)
 
-    def _scan(self, folders: list[Location], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.pattern for folder in folders))
-
-    def _aligned(self, rows: DataFrame, may_widen: bool = False) -> DataFrame:
-        """The rows with the stored columns first, in their stored spelling, then any new ones.
+    def _scan(self, top: Location, schema: StructType, partitions: list[str] | None) -> DataFrame:
+        if partitions is None:
+            return self._scan_paths(top, schema, [top])
+        return self._scan_paths(top, schema, [top / name for name in self._subfolders(partitions)])
 
-        Giving a stored column a wider type means rewriting every file, which has to be allowed.
-        """
-        self._require_same_partitioning()
-        stored = self.schema()
-        if rows.dtypes == [(column.name, column.dataType.simpleString()) for column in stored]:
-            return rows
-        aligned = empty_frame(self.spark, stored).unionByName(rows, allowMissingColumns=True)
-        narrow = [old.name for old in stored if aligned.schema[old.name].dataType != old.dataType]
-        if narrow and not may_widen:
-            raise TypeError(f"{self.name} stores {narrow} in too narrow a type; rebuild it")
-        if narrow:
-            widened = self.read().unionByName(aligned.limit(0), allowMissingColumns=True)
-            self.replace(widened, **self.properties())
-        return aligned
+    def _scan_paths(self, top: Location, schema: StructType, paths: list[Location]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, schema)
+        reader, patterns = self.spark.read.schema(schema), [path.pattern for path in paths]
+        if self.layout.partition not in schema.names:
+            return reader.parquet(*patterns, recursiveFileLookup=True)
+        rows = reader.option("basePath", top.path).parquet(*patterns)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def _grown_for(self, rows: DataFrame) -> DataFrame:
         """Create the table or grow its schema to hold rows from elsewhere, and align them."""
         self.create(rows.schema)
-        aligned = self._aligned(rows, may_widen=True)
+        aligned = self.fit(rows)
         if len(aligned.columns) > len(self.schema()):
             self._describe(aligned.schema, self.properties())
         return aligned
@@ -303,7 +373,11 @@ class Table:
             raise ValueError(f"{self.name} is partitioned by {stored}; rebuild it to change that")
 
     def _subfolders(self, partitions: Iterable[str], under: str = "") -> list[str]:
-        return [f"{under}{self.layout.partition}={value}" for value in partitions]
+        prefix = f"{under}/{self.layout.partition}=".lstrip("/")
+        return [prefix + value for value in sorted(partitions)]
+
+    def _parts(self, stage: Location, name: str) -> list[str]:
+        return self._subfolders(self._partitions_in(stage / name), name)
 
     def _partitions_in(self, root: Location) -> list[str]:
         if not self.layout.partition:
@@ -324,3 +398,7 @@ class Table:
             "properties": properties,
         }
         (self.folder / _DESCRIPTION).write_text(json.dumps(description))
+
+
+def _last_name(part: str) -> str:
+    return part.rpartition("/")[2]

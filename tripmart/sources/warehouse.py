@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,17 @@ class _ByPickup:
     """Folders of pickup time, at the grain in the settings.
 
     The pickup is part of a trip's key, so a trip never moves and a merge looks in one folder only.
+    Day folders take the name of the table's own `day_column`, so that a filter on it prunes them.
     """
 
     column: str = "pickup_at"
+    day_column: str = "pickup_day"
 
     def at(self, grain: str) -> Layout:
         day = f"CAST({self.column} AS DATE)"
-        first_day = day if grain == "day" else f"trunc({day}, 'month')"
-        return Layout(f"pickup_{grain}", first_day, (self.column,), rebalance=True)
+        if grain == "day":
+            return Layout(self.day_column, day, (self.column,), rebalance=True)
+        return Layout("pickup_month", f"trunc({day}, 'month')", (self.column,), rebalance=True)
 
 
 _PLAIN = Layout()
@@ -38,6 +41,8 @@ _SPARSE_BY_BATCH = Layout("batch", "batch_id", rebalance=True)
 LAYERS = {
     "bronze": {
         "trips": Layout("load_day", "CAST(_ingested_at AS DATE)"),
+        "load_days": Layout("load_day", "CAST(_ingested_at AS DATE)"),
+        "withdrawn_loads": _SPARSE,
         # Hashed, as a path may be too long for a folder name or differ from another only in case.
         "trips_by_file": Layout("source", "md5(_source_file)"),
         "distinct_trips": _ByPickup("tpep_pickup_datetime"),
@@ -52,18 +57,19 @@ LAYERS = {
         "dim_payment_type": _PLAIN,
         "rejected_trips": _SPARSE,
         "quarantined_trips": _SPARSE,
-        "trip_fact": _ByPickup(),
+        "trip_fact": _ByPickup(day_column="pickup_date_id"),
         "trip_history": _ByPickup(),
         "applied_corrections": _SPARSE_BY_BATCH,
-        "live_trip_fact": _ByPickup(),
+        "live_trip_fact": _ByPickup(day_column="pickup_date_id"),
         "live_rejected_trips": _SPARSE_BY_BATCH,
         "live_trip_history": _ByPickup(),
+        "latest_load_states": _SPARSE,
         "live_trip_totals": _ByPickup(),
+        "mart_trip_totals": _ByPickup(),
         "on_time_trips": _BY_BATCH,
         "late_trips": _SPARSE_BY_BATCH,
         "recent_trips": _SPARSE,
         "spell_trips": _ByPickup(),
-        "pickup_stretches": _ByPickup("first_pickup"),
     },
     "gold": {
         "trips_by_month": _PLAIN,
@@ -75,9 +81,10 @@ LAYERS = {
         "month_zone_changes": Layout("run", "run_no"),
         "hourly_zone_revenue": _ByPickup("hour_start"),
         "quality_monitor": _PLAIN,
-        "zone_busy_spells": _PLAIN,
+        "zone_day_spells": _ByPickup("first_pickup"),
         "file_sketches": _PLAIN,
         "test_results": _PLAIN,
+        "test_failures": _SPARSE,
     },
 }
 
@@ -85,20 +92,46 @@ LAYERS = {
 class Warehouse:
     """A root folder with a raw zone and the bronze, silver and gold layers beneath it.
 
-    It keeps no state of its own, so a new process finds everything from the root alone.
+    A new process finds everything from the root alone. Without `settings` it takes those that the
+    last build stored there, or else the defaults.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, root: str, settings: Settings | None = None):
         self.spark = spark
         self.root = Location(spark, root)
         self.raw = self.root / "raw"
-        self.settings = settings
+        self._settings_file = self.root / "_settings.json"
+        self.settings = settings or self._stored_settings() or DEFAULT_SETTINGS
 
     @classmethod
     def temporary(cls, spark: SparkSession, settings: Settings = DEFAULT_SETTINGS) -> Warehouse:
         """A new, empty warehouse on shared storage that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse").path, settings)
 
+    def with_settings(self, **changes) -> Warehouse:
+        """The same warehouse with the settings that are not None changed, but not yet stored."""
+        given = {name: value for name, value in changes.items() if value is not None}
+        return type(self)(self.spark, self.root.path, replace(self.settings, **given))
+
+    def store_settings(self, rebuilding: bool = False) -> None:
+        """Make these settings hold for later runs.
+
+        Only a job that is `rebuilding` the tables may narrow the period or change the grain.
+        """
+        stored = self._stored_settings()
+        if stored and not rebuilding:
+            if not self.settings.covers(stored):
+                raise ValueError(f"the period must include {stored.period}; rebuild to narrow it")
+            if self.settings.partition_grain != stored.partition_grain:
+                raise ValueError(f"folders are by {stored.partition_grain}; rebuild to change that")
+        if stored != self.settings:
+            self._settings_file.write_text(self.settings.to_json())
+
+    def _stored_settings(self) -> Settings | None:
+        if not self._settings_file.exists():
+            return None
+        return Settings.from_json(self._settings_file.read_text())
+
     def table(self, name: str) -> Table:
         """One of the tables in `LAYERS`, whether or not it has been built yet."""
         for layer, layouts in LAYERS.items():
