@@ -1,21 +1,25 @@
 """Data tests that share their scans.
 
-Running tests one by one reads a table once per test. Here each test only says which rows are
-evidence for it and under which key to count them. Any number of tests then takes one scan of each
-model and one aggregation, with no join and with partial counts before the shuffle.
+Running tests one by one reads a table once per test. Here each test says which totals it needs, and
+over which rows. All tests of single rows of a model, foreign keys included, then share one
+aggregate that shuffles a single row per task. Only a test for repeats groups, by its own typed key.
 """
 
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.changes import union_labelled
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.parallel import run_together
 from tripmart.sources.schemas import summary_frame
 
 log = logging.getLogger(__name__)
@@ -30,49 +34,130 @@ class DataTestError(RuntimeError):
     """A test of severity "error" found violations."""
 
 
-@dataclass(frozen=True)
-class Evidence:
-    """SQL for what each row of `model` that meets `where` adds to the two counters of its `key`."""
+Models = Mapping[str, DataFrame]
+
+
+class Scope(NamedTuple):
+    """A model's rows or, given a `key`, the keys that several rows meeting `where` have."""
 
     model: str
+    key: tuple[str, ...] = ()
     where: str = "true"
-    key: str = "NULL"
-    found: str = "1"
-    expected: str = "0"
+
+    def rows(self, models: Models) -> DataFrame:
+        rows = models[self.model]
+        if not self.key:
+            return rows
+        counted = rows.where(self.where).groupBy(*self.key).agg(F.count("*").alias("_rows"))
+        return counted.where("_rows > 1").drop("_rows")
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A data test.
 
     Attributes:
         models: The models that fail when the test does.
-        violations: SQL that turns one key's `found` and `expected` into a number of violations.
         severity: "error" for an invariant; "warn" for an assumption that is only watched.
     """
 
     kind: str
     target: str
     models: tuple[str, ...]
-    evidence: tuple[Evidence, ...]
-    violations: str = "found"
-    severity: str = ERROR
+    severity: str
+
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return self.models
+
+    @abstractmethod
+    def totals(self, models: Models) -> list[tuple[Scope, Column]]:
+        """The values to sum, each over the rows of its scope."""
+
+    def violations(self, *totals: int) -> int:
+        return sum(totals)
+
+    @abstractmethod
+    def violating_rows(self, models: Models) -> DataFrame:
+        """One row for each violation."""
+
+
+@dataclass(frozen=True)
+class _RowCheck(Check):
+    where: str
+
+    def is_violated(self, models: Models) -> Column:
+        return F.expr(self.where)
+
+    def totals(self, models: Models) -> list[tuple[Scope, Column]]:
+        return [(Scope(self.models[0]), self.is_violated(models))]
+
+    def violating_rows(self, models: Models) -> DataFrame:
+        return models[self.models[0]].where(self.is_violated(models))
+
+
+@dataclass(frozen=True)
+class _Relationship(_RowCheck):
+    column: str
+    parent: str
+    parent_column: str
+
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return (*self.models, self.parent)
+
+    def is_violated(self, models: Models) -> Column:
+        known = broadcast_if_small(models[self.parent].select(self.parent_column))
+        return F.expr(self.where) & ~F.coalesce(F.col(self.column).isin(known), F.lit(False))
+
+
+@dataclass(frozen=True)
+class _RepeatCheck(Check):
+    repeats: Scope
+
+    def totals(self, models: Models) -> list[tuple[Scope, Column]]:
+        return [(self.repeats, F.lit(1))]
+
+    def violating_rows(self, models: Models) -> DataFrame:
+        return self.repeats.rows(models)
+
+
+@dataclass(frozen=True)
+class _Reconciliation(Check):
+    detail: str
+    count: str
+
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return (*self.models, self.detail)
+
+    def totals(self, models: Models) -> list[tuple[Scope, Column]]:
+        summed = [(Scope(name), F.col(self.count)) for name in self.models]
+        return [(Scope(self.detail), F.lit(1)), *summed]
+
+    def violations(self, *totals: int) -> int:
+        return sum(total != totals[0] for total in totals)
+
+    def violating_rows(self, models: Models) -> DataFrame:
+        summed = F.zeroifnull(F.sum(self.count)).alias("summed")
+        sums = union_labelled("summary", {name: models[name].agg(summed) for name in self.models})
+        detail_rows = models[self.detail].agg(F.count("*")).scalar().alias("detail_rows")
+        return sums.select("summary", detail_rows, "summed").where("summed <> detail_rows")
 
 
 def no_rows(kind: str, model: str, where: str, severity: str = ERROR) -> Check:
     """Counts the rows that meet a condition."""
-    return Check(kind, model, (model,), (Evidence(model, where),), severity=severity)
+    return _RowCheck(kind, model, (model,), severity, where)
 
 
 def not_null(model: str, column: str) -> Check:
     """Counts the rows that lack a value."""
-    evidence = Evidence(model, f"{column} IS NULL")
-    return Check("not_null", f"{model}.{column}", (model,), (evidence,))
+    return _RowCheck("not_null", f"{model}.{column}", (model,), ERROR, f"{column} IS NULL")
 
 
 def no_repeats(kind: str, target: str, model: str, key: str, where: str = "true") -> Check:
     """Counts the keys that more than one of the rows meeting a condition have."""
-    return Check(kind, target, (model,), (Evidence(model, where, key),), "int(found > 1)")
+    return _RepeatCheck(kind, target, (model,), ERROR, Scope(model, (key,), where))
 
 
 def unique(model: str, column: str) -> Check:
@@ -82,27 +167,18 @@ def unique(model: str, column: str) -> Check:
 
 def unique_combination(model: str, columns: Sequence[str]) -> Check:
     """Counts the repeated combinations of values; null equals null."""
-    return no_repeats("unique_combination", model, model, f"to_json(struct({', '.join(columns)}))")
+    return _RepeatCheck("unique_combination", model, (model,), ERROR, Scope(model, tuple(columns)))
 
 
 def relationship(model: str, column: str, parent: str, parent_column: str) -> Check:
     """Counts the rows whose foreign key the parent lacks; nulls are left to `not_null`."""
-    evidence = (
-        Evidence(model, f"{column} IS NOT NULL", column),
-        Evidence(parent, key=parent_column, found="0", expected="1"),
-    )
-    orphans = "if(expected = 0, found, 0)"
-    return Check("relationship", f"{model}.{column}", (model,), evidence, orphans)
+    test = ("relationship", f"{model}.{column}", (model,), ERROR)
+    return _Relationship(*test, f"{column} IS NOT NULL", column, parent, parent_column)
 
 
 def reconciliation(target: str, detail: str, summaries: Sequence[str], count: str) -> Check:
     """Counts the summaries whose `count` does not add up to the detail's rows; empty sums to 0."""
-    evidence = []
-    for summary in summaries:
-        evidence.append(Evidence(summary, key=f"'{summary}'", found=f"coalesce({count}, 0)"))
-        evidence.append(Evidence(detail, key=f"'{summary}'", found="0", expected="1"))
-    differs = "int(found <> expected)"
-    return Check("reconciliation", target, tuple(summaries), tuple(evidence), differs)
+    return _Reconciliation("reconciliation", target, tuple(summaries), ERROR, detail, count)
 
 
 @dataclass(frozen=True)
@@ -155,45 +231,44 @@ class Report:
 
 
 def models_read_by(checks: Sequence[Check]) -> set[str]:
-    """The models that the tests take evidence from."""
-    return {evidence.model for check in checks for evidence in check.evidence}
+    """The models that the tests look at."""
+    return {model for check in checks for model in check.reads}
 
 
-def run_checks(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> Report:
+def run_checks(checks: Sequence[Check], models: Models) -> Report:
     """Run all the tests, whatever each one finds, and log those with violations."""
     if not checks:
         return Report((), {})
-    tested = sorted({model for check in checks for model in check.models})
-    counters = [no_rows("row_count", model, "true") for model in tested]
-    totals = dict(count_violations([*checks, *counters], models).collect())
-    numbers = [totals.get(position, 0) for position in range(len(checks) + len(tested))]
-    report = Report(tuple(map(Outcome, checks, numbers)), dict(zip(tested, numbers[len(checks) :])))
-    for outcome in report.outcomes:
+    queries = total_queries(checks, models)
+    spark = next(iter(queries.values())).sparkSession
+    results = run_together(spark, *(query.collect for query in queries.values()))
+    totals, row_counts = defaultdict(dict), {}
+    for scope, (row,) in zip(queries, results):
+        found = row.asDict()
+        row_counts[scope] = found.pop("rows")
+        for name, total in found.items():
+            position, part = map(int, name.split("_")[1:])
+            totals[position][part] = total or 0
+
+    outcomes = tuple(
+        Outcome(check, check.violations(*(total for _, total in sorted(totals[position].items()))))
+        for position, check in enumerate(checks)
+    )
+    for outcome in outcomes:
         log.log(_LOG_LEVELS[outcome.status], "%s", outcome)
-    return report
+    tested = sorted({model for check in checks for model in check.models})
+    return Report(outcomes, {model: row_counts[Scope(model)] for model in tested})
 
 
-def count_violations(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> DataFrame:
-    """The `violations` of each test that has evidence, by its `position` in `checks`."""
-    per_model = defaultdict(list)
+def total_queries(checks: Sequence[Check], models: Models) -> dict[Scope, DataFrame]:
+    """One row for each scope: its `rows`, and `total_<test>_<part>` for the tests' totals."""
+    values = defaultdict(dict, {Scope(model): {} for check in checks for model in check.models})
     for position, check in enumerate(checks):
-        for evidence in check.evidence:
-            per_model[evidence.model].append(
-                f"if({evidence.where}, {position}, NULL), string({evidence.key}), "
-                f"bigint({evidence.found}), bigint({evidence.expected})"
-            )
-    scans = (
-        models[model].selectExpr(
-            f"stack({len(rows)}, {', '.join(rows)}) AS (position, key, found, expected)"
-        )
-        for model, rows in per_model.items()
-    )
-    verdicts = " ".join(f"WHEN {at} THEN {check.violations}" for at, check in enumerate(checks))
-    return (
-        reduce(DataFrame.union, scans)
-        .where("position IS NOT NULL")
-        .groupBy("position", "key")
-        .agg(F.sum("found").alias("found"), F.sum("expected").alias("expected"))
-        .groupBy("position")
-        .agg(F.expr(f"sum(CASE position {verdicts} END) AS violations"))
-    )
+        for part, (scope, value) in enumerate(check.totals(models)):
+            values[scope][f"total_{position}_{part}"] = value
+    return {
+        scope: scope.rows(models)
+        .withColumns(named)
+        .selectExpr("count(*) AS rows", *(f"sum(bigint({name})) AS {name}" for name in named))
+        for scope, named in values.items()
+    }

@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from tripmart.models.staging import clean_trips
 from tripmart.quality import checks
 from tripmart.quality.checks import WARN, Check, Report
 from tripmart.sources.schemas import CARD_PAYMENT
@@ -54,7 +55,7 @@ FOREIGN_KEYS = {
 }
 
 # The marts that join no dimension, and so must account for every trip.
-_COMPLETE_MARTS = ("trips_by_month", "trips_by_vendor")
+COMPLETE_MARTS = ("trips_by_month", "trips_by_vendor")
 
 
 def key_checks(model: str) -> list[Check]:
@@ -75,7 +76,7 @@ ALL_CHECKS = (
     checks.no_rows("time_order", "trip_fact", TIME_ORDER_BROKEN),
     *(checks.no_rows(kind, "trip_fact", where, WARN) for kind, where in WARNINGS.items()),
     checks.unique_combination("revenue_by_zone", ["borough", "zone_name"]),
-    checks.reconciliation("marts", "trip_fact", _COMPLETE_MARTS, "trip_count"),
+    checks.reconciliation("marts", "trip_fact", COMPLETE_MARTS, "trip_count"),
     checks.no_repeats("single_current", "trip_history", "trip_history", "trip_id", IS_OPEN),
 )
 KINDS = tuple(dict.fromkeys(check.kind for check in ALL_CHECKS))
@@ -95,9 +96,21 @@ def select_checks(
     ]
 
 
+def tested_clean_trips(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    """The staging view is computed afresh for its tests, so only as far as they look at it."""
+    return clean_trips(bronze, warehouse.settings, needed=REQUIRED_COLUMNS["clean_trips"])
+
+
+def read_models(
+    warehouse: Warehouse, selected: Collection[Check], **unstored: DataFrame
+) -> dict[str, DataFrame]:
+    """What the tests read; `unstored` supplies views, or stands in for a table."""
+    stored = checks.models_read_by(selected) - set(unstored)
+    return {name: warehouse.read(name) for name in stored} | unstored
+
+
 def run_suite(
     warehouse: Warehouse, selected: Collection[Check] = ALL_CHECKS, **unstored: DataFrame
 ) -> Report:
-    """Run tests on the stored tables; `unstored` supplies views, or stands in for a table."""
-    stored = checks.models_read_by(selected) - set(unstored)
-    return checks.run_checks(selected, {name: warehouse.read(name) for name in stored} | unstored)
+    """Run tests on `read_models`. A table that has not been built is an error."""
+    return checks.run_checks(selected, read_models(warehouse, selected, **unstored))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.staging import TRIP_KEY, trip_id, valid_trips
-from tripmart.operators.changes import union_labelled
 from tripmart.operators.joins import with_labels
+from tripmart.quality.checks import reconciliation
 from tripmart.quality.suite import (
     FOREIGN_KEYS,
     PRIMARY_KEYS,
@@ -85,12 +85,9 @@ def backward_trips(bronze: DataFrame) -> DataFrame:
 
 def unreconciled_marts(fact: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """The marts whose trip counts do not add up to the fact's rows. An empty mart sums to 0."""
-    total = F.coalesce(F.sum("trip_count"), F.lit(0)).alias("mart_trips")
-    return (
-        union_labelled("mart", {name: rows.agg(total) for name, rows in marts.items()})
-        .select("mart", fact.agg(F.count("*")).scalar().alias("fact_trips"), "mart_trips")
-        .where("mart_trips <> fact_trips")
-    )
+    check = reconciliation("marts", "trip_fact", list(marts), "trip_count")
+    rows = check.violating_rows({"trip_fact": fact, **marts})
+    return rows.toDF("mart", "fact_trips", "mart_trips")
 
 
 def negative_totals(fact: DataFrame) -> DataFrame:
