@@ -8,25 +8,29 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.functions.times import utc_now
-from tripmart.models.staging import clean_trips
+from tripmart.functions.times import utc_now, wall_clock
 from tripmart.plans.backfill import widen_period
 from tripmart.plans.bronze import ingest_raw
 from tripmart.plans.build import (
     Sources,
     build_warehouse,
-    landed_bronze,
     publish_to_catalog,
     run_raw_to_gold,
+    run_tests,
 )
 from tripmart.plans.corrections import apply_corrections
+from tripmart.plans.cycles import run_cycle
 from tripmart.plans.history import capture_history
-from tripmart.quality.checks import DataTestError, models_read_by
-from tripmart.quality.suite import KINDS, run_suite, select_checks
+from tripmart.plans.withdrawal import withdraw_loads
+from tripmart.quality.checks import Check, DataTestError
+from tripmart.quality.failures import store_failures, stored_failures
+from tripmart.quality.suite import KINDS, select_checks
 from tripmart.queries.listing import all_queries
 from tripmart.session import build_session
-from tripmart.settings import DEFAULT_SETTINGS, PARTITION_GRAINS, Settings
+from tripmart.settings import PARTITION_GRAINS
+from tripmart.sources.bronze import Bronze
 from tripmart.sources.lookups import read_csv
 from tripmart.sources.raw import LandingError, land_extracts
 from tripmart.sources.schemas import INPUT_COLUMNS, ddl
@@ -74,24 +78,35 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build and test silver and gold; a failed test holds back what depends on it."""
     warehouse = _warehouse(spark, args)
-    sources = Sources(_bronze(warehouse, args), *_lookups(spark, args))
+    sources = Sources(_bronze(spark, args), *_lookups(spark, args))
     build_warehouse(warehouse, sources, full_refresh=args.full_refresh).report.enforce()
 
 
 def _test(spark: SparkSession, args: Namespace) -> None:
-    """Run the data tests, or those of some kinds, on the models that have been built."""
-    warehouse = _warehouse(spark, args)
-    selected = select_checks(kinds=args.kind)
-    stored = models_read_by(selected) - {"clean_trips"}
-    absent = {name for name in stored if not warehouse.table(name).exists()}
-    runnable = [check for check in selected if absent.isdisjoint(models_read_by([check]))]
-    if absent:
-        log.warning("%d tests need %s to be built", len(selected) - len(runnable), sorted(absent))
-    clean = clean_trips(_bronze(warehouse, args), warehouse.settings)
-    report = run_suite(warehouse, runnable, clean_trips=clean)
+    """Run the data tests, or some of them. One whose model has not been built fails the run."""
+    warehouse, bronze = _warehouse(spark, args), _bronze(spark, args)
+
+    def is_built(model: str) -> bool:
+        stored = Bronze(warehouse, bronze) if model == "clean_trips" else warehouse.table(model)
+        return stored.exists()
+
+    absent = {check: [m for m in check.reads if not is_built(m)] for check in _selected(args)}
+    report = run_tests(warehouse, [check for check in absent if not absent[check]], bronze)
     for outcome in report.outcomes:
         print(f"{outcome.status}: {outcome}")
+    for check, models in absent.items():
+        if models:
+            print(f"skipped: {check.kind} on {check.target} (needs {', '.join(models)})")
     report.enforce()
+    if missing := sorted(set().union(*absent.values())):
+        raise DataTestError(f"tests were skipped, because {missing} have not been built")
+
+
+def _failures(spark: SparkSession, args: Namespace) -> None:
+    """Store and list the rows that violate the data tests, or some of them; nothing is rebuilt."""
+    warehouse, selected = _warehouse(spark, args), _selected(args)
+    store_failures(warehouse, selected, _bronze(spark, args))
+    _hand_over(stored_failures(warehouse, selected), args)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -104,8 +119,26 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     apply_corrections(_warehouse(spark, args), spark.read.parquet(args.corrections))
 
 
+def _cycle(spark: SparkSession, args: Namespace) -> None:
+    """Merge recent trips, correct them, refresh the month and vendor marts, and capture history."""
+    corrections = spark.read.parquet(args.corrections)
+    run_cycle(spark, args.root, args.at or utc_now(), corrections, _bronze(spark, args)).enforce()
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take what was loaded at one time back out of the fact, the audit trail and the marts."""
+    warehouse, bronze = _warehouse(spark, args), _bronze(spark, args)
+    chosen = F.col("_ingested_at") == wall_clock(args.loaded_at)
+    if args.source:
+        chosen &= F.col("_source_file").isin(args.source)
+    loads = Bronze(warehouse, bronze).with_withdrawn().where(chosen)
+    if loads.isEmpty():
+        raise ValueError(f"bronze has no such load at {args.loaded_at}")
+    withdraw_loads(warehouse, loads, bronze).enforce()
+
+
 def _widen(spark: SparkSession, args: Namespace) -> None:
-    """Grow calendar, fact and audit trail to the period given by --start and --end."""
+    """Grow the stored period to --start and --end, and backfill the fact and the marts."""
     widen_period(_warehouse(spark, args))
 
 
@@ -118,7 +151,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Resume a streaming job, process the files that have reached its inbox, and stop."""
+    if args.job == "history" and args.files_per_batch:
+        raise ValueError("history needs its rows in load order, which --files-per-batch can break")
     warehouse = _warehouse(spark, args)
+    warehouse.store_settings()
     if args.job == "ingest":
         ingest_arrivals(warehouse, args.inbox, files_per_batch=args.files_per_batch)
     else:
@@ -137,19 +173,27 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    fact = Warehouse(spark, args.root).table("trip_fact")
-    by_day = fact.exists() and fact.partitioned_by() == "pickup_day"
-    settings = Settings(
-        args.start,
-        args.end,
-        lookback=timedelta(days=args.lookback_days),
-        partition_grain=args.grain or ("day" if by_day else "month"),
+    """The warehouse with its stored settings, except for those that the command line names."""
+    named = vars(args)
+    days = named.get("lookback_days")
+    return Warehouse(spark, args.root).with_settings(
+        period_start=named.get("start"),
+        period_end=named.get("end"),
+        lookback=None if days is None else timedelta(days=days),
+        partition_grain=named.get("grain"),
     )
-    return Warehouse(spark, args.root, settings)
 
 
-def _bronze(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    return warehouse.spark.read.parquet(args.bronze) if args.bronze else landed_bronze(warehouse)
+def _bronze(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.bronze) if args.bronze else None
+
+
+def _selected(args: Namespace) -> list[Check]:
+    of_kind = select_checks(kinds=args.kind)
+    chosen = [check for check in of_kind if args.target in (None, check.target, *check.models)]
+    if not chosen:
+        raise ValueError(f"there is no such test on {args.target}")
+    return chosen
 
 
 def _lookups(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -171,13 +215,13 @@ def _hand_over(rows: DataFrame, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tripmart", description="A warehouse for metered cab trips.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    day, time, defaults = date.fromisoformat, datetime.fromisoformat, DEFAULT_SETTINGS
+    day, time = date.fromisoformat, datetime.fromisoformat
     options = {
         "--root": dict(required=True, help="the warehouse's folder"),
-        "--start": dict(type=day, default=defaults.period_start, help="first day of the period"),
-        "--end": dict(type=day, default=defaults.period_end, help="first day after the period"),
-        "--lookback-days": dict(type=float, default=defaults.lookback.days),
-        "--grain": dict(choices=PARTITION_GRAINS, help="as stored, or else month, by default"),
+        "--start": dict(type=day, help="first day of the period; stays set"),
+        "--end": dict(type=day, help="first day after the period; stays set"),
+        "--lookback-days": dict(type=float, help="how far merges look back; stays set"),
+        "--grain": dict(choices=PARTITION_GRAINS, help="time covered by one folder; stays set"),
         "--extracts": dict(required=True, help="Parquet with the delivered extracts"),
         "--year": dict(type=int, help="only the extracts of this year"),
         "--months": dict(type=int, nargs="+", default=(), help="only these, or else an error"),
@@ -189,6 +233,9 @@ def _parser() -> ArgumentParser:
         "--full-refresh": dict(action="store_true", help="rebuild the fact instead of merging"),
         "--incremental": dict(action="store_true", help="merge the fact instead of rebuilding"),
         "--kind": dict(choices=KINDS, nargs="+", help="only the tests of these kinds"),
+        "--target": dict(help="only the tests of this model, or of this model.column"),
+        "--loaded-at": dict(type=time, required=True, help="the load time of the bad loads"),
+        "--source": dict(nargs="+", help="only these sources, such as year=2024/month=10"),
         "--day": dict(type=day, help="only the trips picked up on this day"),
         "--corrections": dict(required=True, help="Parquet with the corrections"),
         "job": dict(choices=["ingest", *_STREAM_HANDLERS]),
@@ -210,16 +257,20 @@ def _parser() -> ArgumentParser:
         for flag in (*flags, "--local"):
             own.add_argument(flag, **options[flag])
 
-    warehouse = ("--root", "--start", "--end", "--lookback-days", "--grain")
-    command(_land, *warehouse, "--extracts", "--year", "--months")
-    command(_ingest, *warehouse, "--under", "--at")
-    command(_build, *warehouse, "--zones", "--payments", "--bronze", "--full-refresh")
-    command(_test, *warehouse, "--kind", "--bronze")
-    command(_snapshot, *warehouse, "--at", "--day")
-    command(_correct, *warehouse, "--corrections")
-    command(_widen, *warehouse)
-    command(_run, *warehouse, "--extracts", "--zones", "--payments", "--at", "--incremental")
-    command(_stream, "job", *warehouse, "--inbox", "--files-per-batch")
-    command(_sql, "statement", *warehouse, "--prefix", "--output", "--show")
-    command(_query, "name", "--data-dir", "--output", "--show")
+    settings, result = ("--start", "--end", "--lookback-days", "--grain"), ("--output", "--show")
+    lookups = ("--zones", "--payments")
+    command(_land, "--root", "--extracts", "--year", "--months")
+    command(_ingest, "--root", "--under", "--at")
+    command(_build, "--root", *settings, *lookups, "--bronze", "--full-refresh")
+    command(_test, "--root", "--kind", "--target", "--bronze")
+    command(_failures, "--root", "--kind", "--target", "--bronze", *result)
+    command(_snapshot, "--root", "--at", "--day")
+    command(_correct, "--root", "--corrections")
+    command(_cycle, "--root", "--corrections", "--at", "--bronze")
+    command(_withdraw, "--root", "--loaded-at", "--source", "--bronze")
+    command(_widen, "--root", "--start", "--end")
+    command(_run, "--root", *settings, "--extracts", *lookups, "--at", "--incremental")
+    command(_stream, "job", "--root", *settings, "--inbox", "--files-per-batch")
+    command(_sql, "statement", "--root", "--prefix", *result)
+    command(_query, "name", "--data-dir", *result)
     return parser

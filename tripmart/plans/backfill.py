@@ -10,27 +10,33 @@ from pyspark.sql import functions as F
 from tripmart.models.dimensions import dim_date
 from tripmart.models.fact import fact_from_bronze
 from tripmart.models.staging import is_out_of_period, rejected_trips
-from tripmart.plans.parallel import run_together
+from tripmart.parallel import run_together
+from tripmart.plans.build import refresh_marts
+from tripmart.plans.corrections import with_corrections
+from tripmart.plans.fact import store_fact
 from tripmart.quality.suite import foreign_key_check, run_suite
+from tripmart.sources.bronze import Bronze
 from tripmart.sources.warehouse import Warehouse
 
 
 def build_period(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Rebuild the three tables that depend on the period: calendar, audit trail and fact."""
     spark, settings = warehouse.spark, warehouse.settings
+    rejected = rejected_trips(Bronze(warehouse, bronze).rows(), settings)
     run_together(
         spark,
         partial(warehouse.table("dim_date").replace, dim_date(spark, settings)),
-        partial(warehouse.table("rejected_trips").replace, rejected_trips(bronze, settings)),
-        partial(warehouse.table("trip_fact").replace, fact_from_bronze(bronze, settings)),
+        partial(warehouse.table("rejected_trips").replace, rejected),
+        partial(store_fact, warehouse, bronze, full_refresh=True),
     )
 
 
 def widen_period(warehouse: Warehouse) -> None:
-    """Bring tables built for a shorter period to the one in the warehouse's settings.
+    """Bring tables built for a shorter period to the one in the settings, and store those.
 
     The audit trail holds every bronze row that the old period shut out, so the backfill reads it
-    instead of bronze. It is trimmed last, which lets a stopped run simply be started again.
+    instead of bronze. It is trimmed last, which lets a stopped run simply be started again. The
+    marts that have been built follow.
     """
     settings = warehouse.settings
     calendar, audit = warehouse.table("dim_date"), warehouse.table("rejected_trips")
@@ -40,7 +46,10 @@ def widen_period(warehouse: Warehouse) -> None:
     if first < settings.period_start or last >= settings.period_end:
         raise ValueError(f"the new period must include {first} to {last}; rebuild to narrow it")
 
+    warehouse.store_settings()
     calendar.replace(dim_date(warehouse.spark, settings))
-    warehouse.table("trip_fact").merge(fact_from_bronze(audit.read(), settings), ["trip_id"])
+    admitted = with_corrections(warehouse, fact_from_bronze(audit.read(), settings))
+    warehouse.table("trip_fact").merge(admitted, ["trip_id"], period=settings.period)
     audit.replace(audit.read().where(is_out_of_period(settings)))
-    run_suite(warehouse, [foreign_key_check("pickup_date_id")]).enforce()
+    report = run_suite(warehouse, [foreign_key_check("pickup_date_id")]) + refresh_marts(warehouse)
+    report.enforce()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,14 +12,24 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.times import utc_now
 from tripmart.models import dimensions, marts, staging
+from tripmart.parallel import run_together
 from tripmart.plans.bronze import ingest_raw
 from tripmart.plans.fact import store_fact
 from tripmart.plans.history import capture_history
-from tripmart.plans.parallel import run_together
-from tripmart.quality.checks import Report
-from tripmart.quality.suite import REQUIRED_COLUMNS, run_suite, select_checks
+from tripmart.quality.checks import Check, Report, models_read_by, reconciliation
+from tripmart.quality.suite import (
+    ALL_CHECKS,
+    COMPLETE_MARTS,
+    foreign_key_check,
+    run_suite,
+    select_checks,
+    tested_clean_trips,
+)
+from tripmart.sources.bronze import DELIVERY_FOLDER, Bronze
 from tripmart.sources.catalog import Catalog
-from tripmart.sources.raw import MONTH_FOLDER, land_extracts, month_folder
+from tripmart.sources.raw import MONTH_FOLDER, land_extracts
+from tripmart.sources.schemas import SOURCE_COLUMNS
+from tripmart.sources.scratch import Scratch
 from tripmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,6 +49,8 @@ _DERIVED = {
 _NEEDS = {name: inputs for name, (_, inputs) in _DERIVED.items()}
 _NEEDS["trip_fact"] = ["clean_trips", "dim_date"]
 
+_CLEANED = [name for name in SOURCE_COLUMNS if name != "airport_fee"]
+
 # The models of a stage need only those of earlier stages.
 STAGES = (
     ("dim_date", "dim_zone", "dim_payment_type", "clean_trips", "rejected_trips"),
@@ -48,9 +61,9 @@ STAGES = (
 
 @dataclass(frozen=True)
 class Sources:
-    """What a build starts from."""
+    """What a build starts from. A `bronze` of None stands for the warehouse's own."""
 
-    bronze: DataFrame
+    bronze: DataFrame | None
     zone_lookup: DataFrame
     payment_lookup: DataFrame
 
@@ -70,6 +83,14 @@ def rebuild_model(warehouse: Warehouse, name: str) -> None:
     warehouse.table(name).replace(define(*map(warehouse.read, inputs)))
 
 
+def refresh_marts(warehouse: Warehouse) -> Report:
+    """Rebuild the marts that exist after the fact has changed, and reconcile them with it."""
+    built = [name for name in marts.REPORT_ORDER if warehouse.table(name).exists()]
+    run_together(warehouse.spark, *(partial(rebuild_model, warehouse, name) for name in built))
+    complete = [name for name in COMPLETE_MARTS if name in built]
+    return run_suite(warehouse, [reconciliation("marts", "trip_fact", complete, "trip_count")])
+
+
 def build_dimension(warehouse: Warehouse, name: str, lookup: DataFrame) -> None:
     """Store a lookup in bronze, and replace "dim_zone" or "dim_payment_type" from it."""
     (bronze_name,) = _NEEDS[name]
@@ -86,13 +107,13 @@ def build_warehouse(
     downstream of it are skipped and keep their old content. The fact is merged incrementally
     unless `full_refresh` is set.
     """
-    clean = _tested_clean_trips(warehouse, sources)
+    warehouse.store_settings(rebuilding=full_refresh)
     status, report = {}, Report((), {})
     for stage in STAGES:
         held_back = {name for name, outcome in status.items() if outcome != OK}
         ready = [name for name in stage if held_back.isdisjoint(_NEEDS.get(name, ()))]
         _build_stage(warehouse, sources, ready, full_refresh)
-        report += run_suite(warehouse, select_checks(ready), clean_trips=clean)
+        report += run_tests(warehouse, select_checks(ready), sources.bronze)
         failed = {model for outcome in report.errors for model in outcome.check.models}
         for name in stage:
             status[name] = SKIPPED if name not in ready else FAILED if name in failed else OK
@@ -108,10 +129,34 @@ def build_warehouse(
     return BuildResult(status, row_counts, report)
 
 
+def build_models(warehouse: Warehouse, sources: Sources, *, full_refresh: bool = False) -> Report:
+    """Build every model, then test that calendar, fact and marts agree. Failures change no rows.
+
+    The warehouse's settings are stored, so a later build needs no period to be given the same one.
+    """
+    warehouse.store_settings(rebuilding=full_refresh)
+    for stage in STAGES:
+        _build_stage(warehouse, sources, stage, full_refresh)
+    in_step = [foreign_key_check("pickup_date_id"), *select_checks(kinds=["reconciliation"])]
+    return run_suite(warehouse, in_step)
+
+
+def run_tests(
+    warehouse: Warehouse, selected: Sequence[Check], bronze: DataFrame | None = None
+) -> Report:
+    """`run_suite`, with the staging view computed once if any of the tests read it."""
+    if "clean_trips" not in models_read_by(selected):
+        return run_suite(warehouse, selected)
+    with Scratch() as scratch:
+        clean = scratch.store(tested_clean_trips(warehouse, Bronze(warehouse, bronze).rows()))
+        return run_suite(warehouse, selected, clean_trips=clean)
+
+
 def build_then_test(
     warehouse: Warehouse, sources: Sources, captured_at: datetime, *, full_refresh: bool = True
 ) -> Report:
     """Build every model and capture history, then run all tests. Failures change no rows."""
+    warehouse.store_settings(rebuilding=full_refresh)
     *silver, gold = STAGES
     for stage in silver:
         _build_stage(warehouse, sources, stage, full_refresh)
@@ -120,7 +165,11 @@ def build_then_test(
         partial(_build_stage, warehouse, sources, gold, full_refresh),
         partial(capture_history, warehouse, captured_at),
     )
-    report = run_suite(warehouse, clean_trips=_tested_clean_trips(warehouse, sources))
+    if full_refresh:
+        # The fact was just written from the staging view, row for row, and so stands in for it.
+        report = run_suite(warehouse, clean_trips=warehouse.read("trip_fact"))
+    else:
+        report = run_tests(warehouse, ALL_CHECKS, sources.bronze)
     warehouse.table("test_results").replace(report.to_frame(warehouse.spark).coalesce(1))
     _log_outcome(report)
     return report
@@ -142,22 +191,24 @@ def run_raw_to_gold(
     started_at = started_at or utc_now()
     land_extracts(extracts, warehouse.raw.path)
     ingest_raw(warehouse, started_at)
-    sources = Sources(landed_bronze(warehouse), zone_lookup, payment_lookup)
+    sources = Sources(None, zone_lookup, payment_lookup)
     return build_then_test(warehouse, sources, started_at, full_refresh=full_refresh)
 
 
-def landed_bronze(warehouse: Warehouse) -> DataFrame:
-    """Bronze for cleaning. Landed files have random names, so only their month may break ties."""
-    return warehouse.read("trips").withColumn("_source_file", month_folder())
-
-
 def publish_to_catalog(warehouse: Warehouse, prefix: str = "") -> None:
     """Make the stored tables, and `clean_trips` as a view, available to SQL by layer and name."""
     catalog = Catalog(warehouse, prefix)
-    bronze = catalog.name("bronze", "trips")
-    if bronze in catalog.publish_tables():
-        landed = f"(SELECT * EXCEPT (_source_file), {MONTH_FOLDER} AS _source_file FROM {bronze})"
-        view = staging.clean_trips_view(landed, warehouse.settings)
+    published, columns = catalog.publish_tables(), ", ".join([*_CLEANED, "_ingested_at"])
+    parts = [
+        f"SELECT {columns}, {folder} AS _source_file FROM {name}"
+        for table, folder in (("trips", MONTH_FOLDER), ("streamed_trips", DELIVERY_FOLDER))
+        if (name := catalog.name("bronze", table)) in published
+    ]
+    if parts:
+        bronze = f"({' UNION ALL '.join(parts)})"
+        if (withdrawn := catalog.name("bronze", "withdrawn_loads")) in published:
+            bronze += f" ANTI JOIN {withdrawn} USING (_ingested_at, _source_file)"
+        view = staging.clean_trips_view(bronze, warehouse.settings)
         catalog.publish_view("silver", "clean_trips", view)
 
 
@@ -180,7 +231,8 @@ def _build_model(warehouse: Warehouse, sources: Sources, name: str, full_refresh
         case "dim_payment_type":
             build_dimension(warehouse, name, sources.payment_lookup)
         case "rejected_trips":
-            warehouse.table(name).replace(staging.rejected_trips(sources.bronze, settings))
+            bronze = Bronze(warehouse, sources.bronze).rows()
+            warehouse.table(name).replace(staging.rejected_trips(bronze, settings))
         case "trip_fact":
             calendar = warehouse.read("dim_date")
             store_fact(warehouse, sources.bronze, full_refresh=full_refresh, calendar=calendar)
@@ -188,12 +240,6 @@ def _build_model(warehouse: Warehouse, sources: Sources, name: str, full_refresh
             rebuild_model(warehouse, name)
 
 
-def _tested_clean_trips(warehouse: Warehouse, sources: Sources) -> DataFrame:
-    """The staging view is computed afresh for its tests, so only as far as they look at it."""
-    needed = REQUIRED_COLUMNS["clean_trips"]
-    return staging.clean_trips(sources.bronze, warehouse.settings, needed=needed)
-
-
 def _log_outcome(report: Report) -> None:
     if report.failed:
         log.error("run failed: errors in %d of %d tests", len(report.errors), len(report.outcomes))

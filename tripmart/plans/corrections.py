@@ -1,4 +1,9 @@
-"""Manual fare corrections to the stored fact, each applied exactly once."""
+"""Manual fare corrections to the stored fact, each counted exactly once.
+
+A corrected trip holds its source's amounts plus all its deltas in the ledger, and keeps the former
+in the column `uncorrected`. Every job that merges into the fact first passes its rows through
+`with_corrections`, so replacing a trip does not lose what was added to it.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +12,24 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import exact
+from tripmart.functions.columns import finite, quoted
+from tripmart.functions.money import dollars, exact_sum, plus_total
 from tripmart.models.staging import trip_id
 from tripmart.operators.changes import update_where
-from tripmart.operators.joins import broadcast_if_small, is_small
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.schemas import SOURCE_KEY
 from tripmart.sources.warehouse import Warehouse
 
+CORRECTED = ("fare_amount", "total_amount")
+
 
 def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Add each new correction's delta to its trip's fare and total; derived ratios do not change.
 
-    Corrections without a usable delta or without a stored trip are ignored. The others go to a
-    ledger as one batch, which counts only once the fact names it. The fact does so in the write
-    that changes its rows, so no rerun adds a delta twice, and after a rebuild all apply afresh.
-    A later merge of a corrected trip replaces its row, correction included, with the source's.
+    Corrections without a usable delta are ignored, and those without a stored trip until they are
+    given again. The others go to the ledger as one batch, which counts only once the fact names it.
+    The fact does so in the write that changes its rows, so no rerun adds a delta twice. A full
+    refresh discards all corrections, after which they apply afresh.
     """
     fact, ledger = warehouse.table("trip_fact"), warehouse.table("applied_corrections")
     fact.recover()
@@ -30,7 +38,7 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
         "correction_id",
         trip_id(SOURCE_KEY),
         F.col("tpep_pickup_datetime").alias("pickup_at"),
-        exact("fare_delta").alias("delta"),
+        finite("fare_delta").alias("delta"),
         F.lit(batch_id).alias("batch_id"),
     ).where("delta IS NOT NULL")
     ledger.create(usable.schema)
@@ -41,20 +49,38 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     batch = ledger.read([batch_id])
     if not (touched := fact.partitions_of(batch)):
         return
-    deltas = batch.groupBy("trip_id").agg(F.sum("delta").cast("decimal(26,2)").alias("delta"))
-    corrected = {
-        name: F.expr(f"nvl(double(round(try_cast({name} AS DECIMAL(36,12)) + delta, 2)), {name})")
-        for name in ("fare_amount", "total_amount")
-    }
-    rows = fact.read(touched).join(broadcast_if_small(deltas), "trip_id", "left")
-    fact.rewrite_partitions(
-        update_where(rows, F.col("delta") != 0, corrected).drop("delta"),
-        shuffled=not is_small(deltas),
-        correction_batches=[*fact.properties().get("correction_batches", []), batch_id],
-    )
+    batches = [*_batches(warehouse), batch_id]
+    named = fact.read(touched).join(broadcast_if_small(batch), "trip_id", "left_semi")
+    changes = _corrected(_uncorrected(named), ledger.read(batches))
+    fact.merge(changes, ["trip_id"], correction_batches=batches)
 
 
 def applied_corrections(warehouse: Warehouse) -> DataFrame:
     """The corrections that the stored fact has taken in."""
-    batches = warehouse.table("trip_fact").properties().get("correction_batches", [])
-    return warehouse.table("applied_corrections").read(batches)
+    return warehouse.table("applied_corrections").read(_batches(warehouse))
+
+
+def with_corrections(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
+    """Fact rows fresh from the source, with the corrections that the stored fact has taken in."""
+    warehouse.table("trip_fact").recover()
+    return _corrected(trips, applied_corrections(warehouse)) if _batches(warehouse) else trips
+
+
+def _batches(warehouse: Warehouse) -> list[str]:
+    return warehouse.table("trip_fact").properties().get("correction_batches", [])
+
+
+def _corrected(trips: DataFrame, ledger: DataFrame) -> DataFrame:
+    deltas = broadcast_if_small(ledger.groupBy("trip_id").agg(exact_sum("delta").alias("delta")))
+    applies = dollars("delta") != 0
+    rows = trips.join(deltas, "trip_id", "left")
+    rows = rows.withColumn("uncorrected", F.when(applies, F.struct(*CORRECTED)))
+    rows = update_where(rows, applies, {name: plus_total(name, "delta") for name in CORRECTED})
+    return rows.select(*map(quoted, trips.columns), "uncorrected")
+
+
+def _uncorrected(stored: DataFrame) -> DataFrame:
+    if "uncorrected" not in stored.columns:
+        return stored
+    earlier = {name: F.col("uncorrected")[name] for name in CORRECTED}
+    return update_where(stored, F.col("uncorrected").isNotNull(), earlier).drop("uncorrected")

@@ -1,4 +1,4 @@
-"""Keeping the stored trip fact current."""
+"""Keeping the stored trip fact current. Where `bronze` is None, the warehouse's own is read."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import wall_clock
 from tripmart.models.fact import fact_from_bronze, trip_fact
-from tripmart.models.staging import clean_trips, is_out_of_period
+from tripmart.models.staging import clean_trips
 from tripmart.operators.changes import upsert
+from tripmart.plans.corrections import with_corrections
 from tripmart.quality.suite import key_checks, run_suite
-from tripmart.sources.pruning import where_pruned
+from tripmart.sources.bronze import Bronze
 from tripmart.sources.table import Table
 from tripmart.sources.warehouse import Warehouse
 
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def refresh_fact(
     warehouse: Warehouse,
-    bronze: DataFrame,
+    bronze: DataFrame | None = None,
     *,
     full_refresh: bool = False,
     extra_charges: Mapping[str, str] | None = None,
@@ -37,7 +38,7 @@ def refresh_fact(
 
 def store_fact(
     warehouse: Warehouse,
-    bronze: DataFrame,
+    bronze: DataFrame | None = None,
     *,
     full_refresh: bool = False,
     extra_charges: Mapping[str, str] | None = None,
@@ -46,7 +47,8 @@ def store_fact(
     """Merge the recent trips of bronze into the stored fact, and return the partitions written.
 
     Recent means picked up at most the lookback before the latest stored pickup. Anything older is
-    missed on purpose, and needs `merge_new_loads` or a full refresh.
+    missed on purpose, and needs `merge_new_loads` or a full refresh. Only when the period has grown
+    since the last run is all of bronze merged. The warehouse's settings are stored for later runs.
 
     Args:
         full_refresh: Rebuild from all of bronze instead, discarding whatever the table held.
@@ -54,43 +56,50 @@ def store_fact(
         calendar: Leave out the trips on days that it lacks.
     """
     table, settings = warehouse.table("trip_fact"), warehouse.settings
-    if not full_refresh and (latest := _latest_pickup(table)):
-        is_recent = F.col("tpep_pickup_datetime") >= wall_clock(latest - settings.lookback)
-        # Nearly every file has a wrong clock far in the future, which must not get it read.
-        bronze = where_pruned(bronze, is_recent & ~is_out_of_period(settings))
+    warehouse.store_settings(rebuilding=full_refresh)
+    table.recover()
+    source, built_for = Bronze(warehouse, bronze), table.properties().get("period", settings.period)
+    if not full_refresh and built_for == settings.period and (latest := _latest_pickup(table)):
+        bronze = source.picked_up(latest - settings.lookback, settings.period_end)
+    else:
+        bronze = source.rows()
     rows = trip_fact(clean_trips(bronze, settings, extra_charges=extra_charges), calendar)
     if full_refresh:
-        table.replace(rows)
+        table.replace(rows, period=settings.period)
         return table.partitions()
-    return table.merge(rows, ["trip_id"])
+    if built_for[0] < settings.period[0] or built_for[1] > settings.period[1]:
+        raise ValueError(f"the fact still covers {built_for}; rebuild to narrow it")
+    return table.merge(with_corrections(warehouse, rows), ["trip_id"], period=settings.period)
 
 
-def merge_new_loads(warehouse: Warehouse, bronze: DataFrame, run_no: int) -> None:
+def merge_new_loads(warehouse: Warehouse, bronze: DataFrame | None, run_no: int) -> None:
     """Merge the bronze rows loaded since the last run, however old their pickups are.
 
     Each trip records the first and last run that had a valid row of it. How far bronze has been
     merged is published together with the rows, so a repeated or restarted run changes nothing.
     """
     table = warehouse.table("trip_fact")
-    new_rows, mark = loaded_since_mark(table, bronze)
+    new_rows, mark = loaded_since_mark(warehouse, table, bronze)
     if table.exists() and not mark:
         log.info("no new bronze rows for %s", table.name)
         return
     runs = dict.fromkeys(("first_run", "last_run"), F.lit(run_no))
     changes = fact_from_bronze(new_rows, warehouse.settings).withColumns(runs)
+    changes = with_corrections(warehouse, changes)
     table.merge(changes, ["trip_id"], partial(upsert, preserve=["first_run"]), **mark)
 
 
-def loaded_since_mark(table: Table, bronze: DataFrame) -> tuple[DataFrame, dict]:
+def loaded_since_mark(
+    warehouse: Warehouse, table: Table, bronze: DataFrame | None
+) -> tuple[DataFrame, dict]:
     """The bronze rows that a table has not seen, and the properties to store once it has.
 
     There are no properties if there are no such rows. The rows stop at the load time that the
     properties name, so a load that arrives meanwhile is left whole for the next run.
     """
     table.recover()
-    if seen := table.properties().get("merged_through"):
-        since = wall_clock(datetime.fromisoformat(seen))
-        bronze = where_pruned(bronze, F.col("_ingested_at") > since)
+    source, seen = Bronze(warehouse, bronze), table.properties().get("merged_through")
+    bronze = source.loaded_after(datetime.fromisoformat(seen)) if seen else source.rows()
     newest = bronze.agg(F.max("_ingested_at")).first()[0]
     if newest is None:
         return bronze.limit(0), {}
@@ -99,8 +108,8 @@ def loaded_since_mark(table: Table, bronze: DataFrame) -> tuple[DataFrame, dict]
 
 
 def _latest_pickup(table: Table) -> datetime | None:
-    """Read from the last partition alone, once a half-published merge has been completed."""
-    table.recover()
-    if not table.exists():
-        return None
-    return table.read(table.partitions()[-1:]).agg(F.max("pickup_at")).first()[0]
+    """Read from the last partition that has rows, and from no other."""
+    for partition in reversed(table.partitions() if table.exists() else []):
+        if latest := table.read([partition]).agg(F.max("pickup_at")).first()[0]:
+            return latest
+    return None

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import wall_clock
+from tripmart.operators.changes import union_labelled
+from tripmart.operators.dedup import keep_latest
 from tripmart.operators.versions import chain_versions, changed_rows, open_versions
 from tripmart.quality.suite import run_suite, select_checks
 from tripmart.sources.table import Table
@@ -62,11 +64,19 @@ def capture_history(
 def record_versions(
     warehouse: Warehouse, history: Table, versions: DataFrame, **properties
 ) -> None:
-    """Chain later versions onto a stored history, and test that no trip has two open ones."""
-    written = history.merge(versions, ["trip_id"], _chained, **properties)
-    single_current = select_checks(["trip_history"])
-    run_suite(warehouse, single_current, trip_history=history.read(written)).enforce()
+    """Chain later versions onto a stored history, unless that leaves a trip with two open ones.
+
+    Only the trips with a later version are chained and tested.
+    """
+
+    def test(chained: DataFrame, _former: DataFrame) -> None:
+        run_suite(warehouse, select_checks(["trip_history"]), trip_history=chained).enforce()
+
+    history.merge(versions, ["trip_id"], _chained, test, **properties)
 
 
 def _chained(stored: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return chain_versions(stored.unionByName(later), keys, TRACKED)
+    """A later version takes the place of a stored one that starts at the same moment."""
+    both = union_labelled("is_later", {False: stored, True: later}).repartition(*keys)
+    states = keep_latest(both, [*keys, "valid_from"], ["is_later"]).drop("is_later")
+    return chain_versions(states, keys, TRACKED)

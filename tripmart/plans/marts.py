@@ -1,47 +1,98 @@
-"""Refreshing a mart month by month instead of rebuilding it."""
+"""Keeping aggregates current from what changed, instead of summing their trips again.
+
+A narrow ledger holds each trip's winning total. Merging a batch into it yields the totals that come
+and those that go, and only that difference is added to the stored subtotals.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import month_start
-from tripmart.models.fact import fact_from_bronze
-from tripmart.models.marts import month_zone_revenue
-from tripmart.models.staging import valid_trips
+from tripmart.functions.times import month_label, wall_clock
+from tripmart.models.marts import SUBTOTALS, add_up, revenue, subtotal_changes
+from tripmart.models.staging import TRIP_KEY, clean_trips, deciding
+from tripmart.operators.changes import upsert_if_later
 from tripmart.operators.joins import join_nulls_equal
 from tripmart.plans.fact import loaded_since_mark
-from tripmart.sources.pruning import where_pruned
+from tripmart.sources.table import ChangeListener, Table
 from tripmart.sources.warehouse import Warehouse
 
 _GROUP = ["year_month", "pickup_location_id"]
 _MEASURES = ["trip_count", "revenue"]
 
 
-def refresh_month_zone_mart(warehouse: Warehouse, bronze: DataFrame, run_no: int) -> None:
-    """Recompute the months that newly loaded rows fall in, and publish the groups that changed.
+def merge_trip_totals(
+    warehouse: Warehouse,
+    ledger: Table,
+    bronze: DataFrame,
+    on_change: ChangeListener | None,
+    **properties,
+) -> None:
+    """Bring a ledger up to date with some bronze rows, in whatever order and however often."""
+    totals = clean_trips(bronze, warehouse.settings, needed=["total_amount"]).drop("trip_id")
+    latest_wins = partial(upsert_if_later, precedence=deciding(["total_amount"]))
+    ledger.merge(totals, TRIP_KEY, latest_wins, on_change, **properties)
+
+
+def add_to_subtotals(
+    table: Table,
+    changes: DataFrame,
+    on_change: ChangeListener | None = None,
+    **properties,
+) -> None:
+    """Add `subtotal_changes` to a table of subtotals, which also shows their `revenue`."""
+
+    def added_up(stored: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return add_up(stored.unionByName(more), *keys).select("*", revenue())
+
+    keys = [name for name in changes.columns if name not in SUBTOTALS]
+    moved = " OR ".join(
+        f"{name} <> 0"
+        for name in ("trip_count", "priced_trips", "exact_revenue.exact", "exact_revenue.vast")
+    )
+    rows = changes.where(moved).select("*", revenue())
+    table.merge(rows, keys, added_up, on_change, **properties)
+
+
+def refresh_month_zone_mart(warehouse: Warehouse, bronze: DataFrame | None, run_no: int) -> None:
+    """Apply the rows loaded since the last run to the mart, and log the groups that changed.
 
-    Recomputing a month, rather than adding to it, is what takes a corrected trip's old amount back
-    out. The changes are logged under `run_no` before the mart takes them, so a stopped run that is
-    started again logs the same ones.
+    The log is written first, under `run_no`, then the mart and then the ledger. Each records how
+    far it has got, so a run that is stopped between them and started again counts nothing twice.
     """
-    settings = warehouse.settings
     mart, change_log = warehouse.table("month_zone_revenue"), warehouse.table("month_zone_changes")
-    new_rows, mark = loaded_since_mark(mart, bronze)
+    ledger = warehouse.table("mart_trip_totals")
+    _let_ledger_catch_up(warehouse, ledger, mart, bronze)
+    new_rows, mark = loaded_since_mark(warehouse, ledger, bronze)
     if mart.exists() and not mark:
         return
-    touched = valid_trips(new_rows, settings).select(month_start("pickup_at")).distinct()
-    months = [row[0] for row in touched.collect()]
-
-    needed = ["pickup_at", "pickup_location_id", "total_amount"]
-    of_those_months = where_pruned(bronze, month_start("tpep_pickup_datetime").isin(months))
-    fresh = month_zone_revenue(fact_from_bronze(of_those_months, settings, needed))
-    mart.create(fresh.schema)
-    published = mart.read(month.isoformat()[:7] for month in months)
-    entries = _changes(fresh, published).select(F.lit(run_no).alias("run_no"), "*")
-    change_log.overwrite_partitions(entries)
-    changed = change_log.read([str(run_no)]).select(*_GROUP, *_MEASURES)
-    mart.merge(changed, _GROUP, **mark)
+
+    def log_changes(fresh: DataFrame, published: DataFrame) -> None:
+        entries = _changes(fresh, published).select(F.lit(run_no).alias("run_no"), "*")
+        change_log.overwrite_partitions(entries)
+
+    def update_mart(added: DataFrame, removed: DataFrame) -> None:
+        group = month_label("pickup_at").alias("year_month"), "pickup_location_id"
+        add_to_subtotals(mart, subtotal_changes(added, removed, *group), log_changes, **mark)
+
+    merge_trip_totals(warehouse, ledger, new_rows, update_mart, **mark)
+
+
+def _let_ledger_catch_up(
+    warehouse: Warehouse, ledger: Table, mart: Table, bronze: DataFrame | None
+) -> None:
+    mart.recover()
+    ledger.recover()
+    if (mark := mart.properties()) != ledger.properties():
+        counted = wall_clock(datetime.fromisoformat(mark["merged_through"]))
+        missed, _ = loaded_since_mark(warehouse, ledger, bronze)
+        missed = missed.where(F.col("_ingested_at") <= counted)
+        merge_trip_totals(warehouse, ledger, missed, None, **mark)
 
 
 def _changes(fresh: DataFrame, published: DataFrame) -> DataFrame:

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.analytics.demand import hourly_zone_revenue
 from tripmart.functions.columns import finite
-from tripmart.models.staging import (
-    TRIP_KEY,
-    clean_trips,
-    deciding,
-    is_out_of_period,
-    is_valid,
-    valid_trips,
-)
-from tripmart.operators.changes import upsert_if_later
+from tripmart.functions.times import hour_start
+from tripmart.models.marts import subtotal_changes
+from tripmart.models.staging import TRIP_KEY, is_out_of_period, is_valid, valid_trips
 from tripmart.operators.intervals import merge_spells
+from tripmart.plans.marts import add_to_subtotals, merge_trip_totals
 from tripmart.quality.suite import WARNINGS
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.runner import has_taken
@@ -29,28 +24,26 @@ MONITOR_SLIDE = "6 hours"
 SPELL_GAP = timedelta(minutes=10)
 
 _MONITOR_KEY = ["window_start", "vendorid"]
+_ZONE_DAY = ["pickup_location_id", "pickup_date"]
 _spells = partial(
-    merge_spells,
-    key="pickup_location_id",
-    first="first_pickup",
-    last="last_pickup",
-    count="trip_count",
-    gap=SPELL_GAP,
+    merge_spells, first="first_pickup", last="last_pickup", count="trip_count", gap=SPELL_GAP
 )
 
 
 def update_hourly_revenue(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     """Keep `hourly_zone_revenue` current, with a corrected amount replacing the earlier one.
 
-    A narrow ledger holds each trip's winning total. The hours are summed again for just the ledger
-    partitions that the batch touched, so a batch that comes twice cannot count twice.
+    Only the difference that the batch makes to a ledger of trip totals is added to the hours. They
+    record the batch's number before the ledger moves, so one that comes twice cannot count twice.
     """
-    ledger = warehouse.table("live_trip_totals")
-    totals = clean_trips(bronze, warehouse.settings, needed=["total_amount"]).drop("trip_id")
-    latest_wins = partial(upsert_if_later, precedence=deciding(["total_amount"]))
-    touched = ledger.merge(totals, TRIP_KEY, latest_wins)
-    hours = hourly_zone_revenue(ledger.read(touched))
-    warehouse.table("hourly_zone_revenue").overwrite_partitions(hours)
+    ledger, hours = warehouse.table("live_trip_totals"), warehouse.table("hourly_zone_revenue")
+
+    def update_hours(added: DataFrame, removed: DataFrame) -> None:
+        group = hour_start("pickup_at").alias("hour_start"), "pickup_location_id"
+        add_to_subtotals(hours, subtotal_changes(added, removed, *group), last_batch=batch_id)
+
+    listener = None if has_taken(hours, batch_id) else update_hours
+    merge_trip_totals(warehouse, ledger, bronze, listener)
 
 
 def update_quality_monitor(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
@@ -86,22 +79,35 @@ def update_quality_monitor(warehouse: Warehouse, bronze: DataFrame, batch_id: in
 
 
 def update_busy_spells(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
-    """Keep `zone_busy_spells` current: runs of pickups in a zone less than `SPELL_GAP` apart.
+    """Keep `zone_day_spells` current: runs of pickups in a zone less than `SPELL_GAP` apart.
 
-    A ledger of trip keys absorbs repeats. The ledger partitions that the batch touched are summed
-    up into short stretches, and spells are joined from those, so a late trip can bridge two.
+    A ledger of trip keys only ever gains the unseen ones. Those trips join the stored spells of
+    their own zone and day, where a late one can bridge two. Spells are stored cut at midnight, so
+    that one which lasts for weeks is not rewritten as it grows; `busy_spells` reads them whole.
     """
-    ledger, stretches = warehouse.table("spell_trips"), warehouse.table("pickup_stretches")
-    valid = valid_trips(bronze, warehouse.settings).where("pickup_location_id IS NOT NULL")
-    touched = ledger.merge(valid.select(*TRIP_KEY).distinct(), TRIP_KEY)
-    stretches.overwrite_partitions(
-        ledger.read(touched)
-        .groupBy("pickup_location_id", F.window("pickup_at", f"{SPELL_GAP.seconds} seconds"))
-        .agg(
-            F.min("pickup_at").alias("first_pickup"),
-            F.max("pickup_at").alias("last_pickup"),
-            F.count("*").alias("trip_count"),
+    ledger, spells = warehouse.table("spell_trips"), warehouse.table("zone_day_spells")
+
+    def joined(stored: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _spells(stored.unionByName(more), keys=keys)
+
+    def update_spells(unseen: DataFrame, _none: DataFrame) -> None:
+        pickups = unseen.selectExpr(
+            "pickup_location_id",
+            "CAST(pickup_at AS DATE) AS pickup_date",
+            "pickup_at AS first_pickup",
+            "pickup_at AS last_pickup",
+            "1L AS trip_count",
         )
-        .drop("window")
-    )
-    warehouse.table("zone_busy_spells").replace(_spells(stretches.read()))
+        spells.merge(_spells(pickups, keys=_ZONE_DAY), _ZONE_DAY, joined, last_batch=batch_id)
+
+    valid = valid_trips(bronze, warehouse.settings).where("pickup_location_id IS NOT NULL")
+    listener = None if has_taken(spells, batch_id) else update_spells
+    ledger.merge(valid.select(*TRIP_KEY).distinct(), TRIP_KEY, on_change=listener)
+
+
+def busy_spells(warehouse: Warehouse) -> DataFrame:
+    """Each zone's whole spells. Only the stored ones that come near a midnight are shuffled."""
+    stored, gap = warehouse.read("zone_day_spells").drop("pickup_date"), F.lit(SPELL_GAP)
+    apart = (F.col("first_pickup") - gap).cast("date") == (F.col("last_pickup") + gap).cast("date")
+    overnight = _spells(stored.where(~apart), keys=["pickup_location_id"])
+    return stored.where(apart).unionByName(overnight)

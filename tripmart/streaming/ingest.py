@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import utc_now
+from tripmart.sources.bronze import streamed_folder
 from tripmart.sources.files import Location
 from tripmart.sources.raw import stamp_lineage
-from tripmart.sources.schemas import INPUT_COLUMNS, LINEAGE_COLUMNS, ddl
+from tripmart.sources.schemas import INPUT_COLUMNS, ddl
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.runner import catch_up, read_arriving
 
@@ -41,14 +42,3 @@ def ingest_arrivals(
     rows = stamp_lineage(files, source, loaded_at or utc_now())
     writer = rows.writeStream.format("parquet").option("path", streamed_folder(warehouse).path)
     catch_up(warehouse, "ingest_arrivals", writer)
-
-
-def streamed_trips(warehouse: Warehouse) -> DataFrame:
-    """The bronze rows that `ingest_arrivals` has committed."""
-    reader = warehouse.spark.read.schema(ddl(_DELIVERED | LINEAGE_COLUMNS))
-    return reader.parquet(streamed_folder(warehouse).pattern)
-
-
-def streamed_folder(warehouse: Warehouse) -> Location:
-    """Where `ingest_arrivals` writes. The other streaming jobs can take it as their inbox."""
-    return warehouse.root / "bronze" / "streamed_trips"

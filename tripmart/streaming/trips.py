@@ -27,8 +27,8 @@ from tripmart.operators.changes import upsert_if_later
 from tripmart.operators.dedup import keep_latest
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.versions import chain_versions
+from tripmart.parallel import run_together
 from tripmart.plans.history import CAPTURED, TRACKED, record_versions
-from tripmart.plans.parallel import run_together
 from tripmart.sources.schemas import LINEAGE_COLUMNS
 from tripmart.sources.table import Table
 from tripmart.sources.warehouse import Warehouse
@@ -54,17 +54,21 @@ def upsert_fact(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
 def record_history(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     """Add every financial change in a batch to `live_trip_history`, dated by its load time.
 
-    A batch may hold several load times. Batches must come in load order, with the rows of one load
-    time together; one that does not is refused, since it would rewrite the past.
+    A batch may hold several load times, and a load may be split over batches: the states of the
+    latest one are remembered until a later one arrives. Rows loaded before it are refused, since
+    they would rewrite the past.
     """
-    history = warehouse.table("live_trip_history")
-    if has_taken(history, batch_id):
+    history, memory = warehouse.table("live_trip_history"), warehouse.table("latest_load_states")
+    if has_taken(memory, batch_id):
         return
-    valid = valid_trips(bronze, warehouse.settings)
-    recorded = _stored_time(history, "loaded_through")
+    valid = valid_trips(bronze, warehouse.settings).select(*TRIP_KEY, *deciding(TRACKED))
+    recorded = _stored_time(memory, "loaded_through")
     first, last = valid.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
-    if first and first <= recorded:
+    first, last = first or recorded, last or recorded
+    if first < recorded:
         raise ValueError(f"rows loaded at {first} came after history had reached {recorded}")
+    if first == recorded and memory.exists():
+        valid = valid.unionByName(memory.read())
 
     states = keep_latest(valid, [*TRIP_KEY, "_ingested_at"], deciding(TRACKED))
     versions = (
@@ -72,8 +76,10 @@ def record_history(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> No
         .withColumn("trip_id", trip_id())
         .select(*CAPTURED, "valid_from", "valid_to")
     )
-    progress = {"last_batch": batch_id, "loaded_through": (last or recorded).isoformat()}
-    record_versions(warehouse, history, versions, **progress)
+    if not has_taken(history, batch_id):
+        record_versions(warehouse, history, versions, last_batch=batch_id)
+    latest = states.where(F.col("_ingested_at") == wall_clock(last))
+    memory.replace(latest, last_batch=batch_id, loaded_through=last.isoformat())
 
 
 def split_late_trips(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
