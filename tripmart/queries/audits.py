@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.staging import clean_trips
 from tripmart.operators.changes import union_labelled
-from tripmart.quality import fares, loads
+from tripmart.quality import distributions, fares, loads
 from tripmart.queries import sql_parts as sql
 from tripmart.queries.inputs import Inputs
 from tripmart.sources.warehouse import Warehouse
@@ -196,3 +196,32 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
     SELECT reached.trip_id, first(other ORDER BY pickup_at, other) AS group_id,
            count(*) AS group_size
     FROM reached JOIN fact ON other = fact.trip_id GROUP BY ALL"""
+
+
+def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure's and code's distribution has moved since the month before."""
+    columns = ("pickup_at", *distributions.MEASURES, *distributions.CODES)
+    return distributions.monthly_drift(Inputs(spark, data_dir).fact(*columns))
+
+
+_VALUES_BY_MONTH = " UNION ALL ".join(
+    f"""SELECT date_trunc('month', pickup_at) AS month, '{name}' AS column_name,
+               {name}::DOUBLE AS value FROM fact WHERE {name} IS NOT NULL"""
+    for name in (*distributions.MEASURES, *distributions.CODES)
+)
+MONTHLY_DISTRIBUTION_DRIFT_SQL = f"""
+    WITH fact AS {sql.FACT}, seen AS ({_VALUES_BY_MONTH}), counts AS (
+        SELECT month + to_months(back) AS later, column_name, value,
+               count(*) FILTER (back = 0) AS a, count(*) FILTER (back = 1) AS b
+        FROM (SELECT *, unnest([0, 1]) AS back FROM seen) GROUP BY ALL),
+    shares AS (
+        SELECT *, (sum(a) OVER whole)::BIGINT AS value_count,
+               (sum(b) OVER whole)::BIGINT AS previous_count,
+               sum(a) OVER (whole ORDER BY value) AS a_so_far,
+               sum(b) OVER (whole ORDER BY value) AS b_so_far
+        FROM counts WINDOW whole AS (PARTITION BY later, column_name))
+    SELECT strftime(later, '%Y-%m') AS year_month, column_name, value_count, previous_count,
+           if(ends_with(column_name, '_id'), sum(abs(a / value_count - b / previous_count)) / 2,
+              max(abs(a_so_far / value_count - b_so_far / previous_count))) AS drift
+    FROM shares WHERE value_count > 0 AND previous_count > 0
+    GROUP BY later, column_name, value_count, previous_count"""

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.changes import union_labelled
-from tripmart.plans.build import build_then_test, build_warehouse, run_raw_to_gold
+from tripmart.plans.build import build_models, build_then_test, build_warehouse, run_raw_to_gold
+from tripmart.plans.history import capture_history
+from tripmart.quality.failures import store_failures, stored_failures
 from tripmart.queries import sql_parts as sql
 from tripmart.queries.ingestion import LOAD_TIMES
-from tripmart.queries.inputs import RUN_DATES, Inputs, seen_by_runs
+from tripmart.queries.inputs import BY_MONTH, RUN_DATES, Inputs, seen_by_runs
 from tripmart.sources.schemas import summary_frame
 from tripmart.sources.warehouse import Warehouse
 
@@ -24,10 +28,10 @@ _MART_LABELS = {
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's status and rows after two builds in one place, at mid-year and at the end."""
     inputs = Inputs(spark, data_dir)
-    place = inputs.warehouse()
+    place = Warehouse.temporary(spark)
     outcomes = []
     for run_no, bronze in enumerate(seen_by_runs(inputs.whole_bronze, RUN_DATES[:1]), start=1):
-        found_again = Warehouse(spark, place.root.path, place.settings)
+        found_again = Warehouse(spark, place.root.path)
         result = build_warehouse(found_again, inputs.sources(bronze))
         for model, status in result.status.items():
             outcomes.append((run_no, model, status, result.row_counts[model]))
@@ -82,10 +86,72 @@ WAREHOUSE_BUILD_SQL = f"""
     FROM (SELECT 1 AS run_no, * FROM run_1 UNION ALL SELECT 2, * FROM run_2)"""
 
 
+def stored_period_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model after four builds: for 2024, for two years, then twice with no period named."""
+    inputs = Inputs(spark, data_dir)
+    root = Warehouse.temporary(spark).root.path
+    early, everything = seen_by_runs(inputs.deliveries_as_bronze, RUN_DATES[:1])
+    runs = (
+        (early, {"period_start": date(2024, 1, 1), "period_end": date(2025, 1, 1)}, False),
+        (early, {"period_start": date(2023, 1, 1)}, False),
+        (everything, {}, False),
+        (everything, {}, True),
+    )
+    outcomes = []
+    for run_no, (bronze, period, full_refresh) in enumerate(runs, start=1):
+        warehouse = Warehouse(spark, root).with_settings(**period)
+        build_models(warehouse, inputs.sources(bronze), full_refresh=full_refresh)
+        outcomes += ((run_no, *row) for row in _sizes(Warehouse(spark, root)))
+    schema = "run_no int, model string, period_start date, period_end date"
+    return summary_frame(spark, outcomes, f"{schema}, row_count long, trip_count long")
+
+
+def _sizes(warehouse: Warehouse) -> list[tuple]:
+    period = warehouse.settings.period_start, warehouse.settings.period_end
+    trips = dict.fromkeys(("dim_date", "rejected_trips", "trip_fact"), "bigint(NULL)")
+    trips |= dict.fromkeys(_MART_LABELS, "nvl(sum(trip_count), 0)")
+    sizes = {
+        model: warehouse.read(model).selectExpr("count(*) AS rows", f"{count} AS trips")
+        for model, count in trips.items()
+    }
+    found = union_labelled("model", sizes).collect()
+    return [(model, *period, *counts) for model, *counts in found]
+
+
+def _period_run(run_no: int, bronze: str, first_year: int, fact: str) -> str:
+    return f"""(
+    WITH fact AS {fact}, sizes (model, row_count, trip_count) AS (
+        SELECT 'dim_date', count(*), NULL::BIGINT FROM {sql.days(f"{first_year}-01-01")}
+        UNION ALL SELECT 'rejected_trips', count(*), NULL FROM {bronze}
+                  WHERE year(tpep_pickup_datetime) NOT BETWEEN {first_year} AND 2024
+        UNION ALL SELECT 'trip_fact', count(*), NULL FROM fact
+        UNION ALL SELECT 'trips_by_month', count(DISTINCT {sql.YEAR_MONTH}), count(*) FROM fact
+        UNION ALL SELECT 'trips_by_vendor', count(DISTINCT [vendor_id]), count(*) FROM fact
+        UNION ALL SELECT 'revenue_by_zone', count(DISTINCT [borough, zone_name]), count(*)
+                  FROM fact JOIN zone_lookup ON pickup_location_id = locationid
+        UNION ALL SELECT 'revenue_by_payment', count(DISTINCT payment_type_description), count(*)
+                  FROM fact JOIN payment_lookup USING (payment_type_id))
+    SELECT {run_no} AS run_no, model, DATE '{first_year}-01-01' AS period_start,
+           DATE '2025-01-01' AS period_end, row_count, trip_count
+    FROM sizes)"""
+
+
+_EARLY = f"(FROM {sql.DELIVERIES_AS_BRONZE} WHERE delivered_at < '2024-07-01')"
+_TWO_YEARS = [sql.fact(bronze, "2023, 2024") for bronze in (_EARLY, sql.DELIVERIES_AS_BRONZE)]
+STORED_PERIOD_BUILDS_SQL = " UNION ALL ".join(
+    [
+        _period_run(1, _EARLY, 2024, sql.fact(_EARLY)),
+        _period_run(2, _EARLY, 2023, _TWO_YEARS[0]),
+        _period_run(3, sql.DELIVERIES_AS_BRONZE, 2023, sql.merged_with_lookback(*_TWO_YEARS)),
+        _period_run(4, sql.DELIVERIES_AS_BRONZE, 2023, _TWO_YEARS[1]),
+    ]
+)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything, and give the severity, violations and status of all 42 data tests."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark, BY_MONTH)
     build_then_test(warehouse, inputs.sources(), captured_at=LOAD_TIMES[0])
     return warehouse.read("test_results")
 
@@ -180,10 +246,62 @@ QUALITY_REPORT_SQL = f"""
     FROM counts"""
 
 
+def failed_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build everything, and list every violation of the 42 data tests, traced to its load."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, BY_MONTH)
+    build_models(warehouse, inputs.sources(), full_refresh=True)
+    capture_history(warehouse, LOAD_TIMES[0])
+    store_failures(warehouse, bronze=inputs.bronze)
+    return stored_failures(warehouse)
+
+
+def _trip_faults() -> str:
+    """The tests that a freshly built trip can fail: kind, target, condition, value and amount."""
+    faults = [
+        ("not_null", f"{model}.{name}", f"{name} IS NULL", "NULL", "NULL")
+        for model in ("clean_trips", "trip_fact")
+        for name in ("pickup_location_id", "total_amount")
+    ]
+    for name, known in (
+        ("pickup_location_id", "locationid FROM zone_lookup"),
+        ("dropoff_location_id", "locationid FROM zone_lookup"),
+        ("payment_type_id", "payment_type_id FROM payment_lookup"),
+    ):
+        orphan = f"{name} IS NOT NULL AND {name} NOT IN (SELECT {known})"
+        faults.append(("relationship", f"trip_fact.{name}", orphan, name, "NULL"))
+    tipped = "tip_amount > 0 AND payment_type_id <> 1"
+    faults.append(("negative_total", "trip_fact", "total_amount < 0", "NULL", "total_amount"))
+    faults.append(("tip_without_card", "trip_fact", tipped, "NULL", "tip_amount"))
+    return " UNION ALL ".join(
+        f"""SELECT '{kind}' AS test_kind, '{target}' AS target, trip_id AS row_key,
+                   {missing}::VARCHAR AS missing_value, {amount}::DOUBLE AS amount,
+                   _source_file, _ingested_at
+            FROM trips WHERE {condition}"""
+        for kind, target, condition, missing, amount in faults
+    )
+
+
+FAILED_TEST_ROWS_SQL = f"""
+    WITH trips AS {sql.CLEAN}, faults AS (
+        ({_trip_faults()})
+        UNION ALL BY NAME
+        SELECT DISTINCT 'not_null' AS test_kind, 'trips_by_vendor.vendor_id' AS target
+        FROM trips WHERE vendor_id IS NULL
+        UNION ALL BY NAME
+        SELECT DISTINCT 'not_null' AS test_kind, borough AS row_key, zone_name AS sub_key,
+               'revenue_by_zone.' || unnest([if(borough IS NULL, 'borough', NULL),
+                                             if(zone_name IS NULL, 'zone_name', NULL)]) AS target
+        FROM trips JOIN zone_lookup ON pickup_location_id = locationid)
+    SELECT test_kind, target, if(amount IS NULL, 'error', 'warn') AS severity, row_key, sub_key,
+           missing_value, amount, _source_file, _ingested_at
+    FROM faults WHERE target IS NOT NULL"""
+
+
 def raw_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the delivered extracts, and list the rows of the four trip marts."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse("trip_extracts")
+    warehouse = Warehouse.temporary(spark, BY_MONTH)
     tables = map(inputs.table, ("trip_extracts", "zone_lookup", "payment_lookup"))
     run_raw_to_gold(warehouse, *tables, started_at=LOAD_TIMES[0])
     listed = {

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +12,30 @@ from pyspark.sql import functions as F
 from tripmart.analytics import revenue
 from tripmart.functions.money import money_sum
 from tripmart.functions.times import month_label, month_start
+from tripmart.models.staging import rejected_trips
+from tripmart.parallel import run_together
 from tripmart.plans.backfill import build_period, widen_period
+from tripmart.plans.build import rebuild_model
 from tripmart.plans.corrections import applied_corrections, apply_corrections
 from tripmart.plans.fact import merge_new_loads, refresh_fact
+from tripmart.plans.withdrawal import withdraw_loads
 from tripmart.quality.loads import missed_by_merge
+from tripmart.quality.suite import COMPLETE_MARTS
 from tripmart.queries import sql_parts as sql
-from tripmart.queries.inputs import RUN_DATES, Inputs, seen_by_runs
+from tripmart.queries.inputs import BY_MONTH, RUN_DATES, Inputs, seen_by_runs
 from tripmart.sources.drills import SimulatedStop, StoppingWarehouse
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
 
 DRILL_DAY = date(2024, 1, 15)
+BAD_MONTH = date(2024, 10, 1)
 WIDER_PERIOD = {"period_start": date(2023, 1, 1), "period_end": date(2026, 1, 1)}
 
 
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact in full, test its key, and read it back."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark, BY_MONTH)
     refresh_fact(warehouse, inputs.bronze, full_refresh=True)
     return warehouse.read("trip_fact")
 
@@ -40,7 +46,7 @@ TRIP_FACT_SQL = f"FROM {sql.FACT}"
 def trip_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after three incremental runs, each looking back three days for late data."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark)
     for bronze in seen_by_runs(inputs.bronze):
         refresh_fact(warehouse, bronze)
     return warehouse.read("trip_fact")
@@ -52,7 +58,7 @@ TRIP_FACT_INCREMENTAL_SQL = f"FROM {sql.INCREMENTAL_FACT}"
 def trip_fact_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a second run whose model has gained the airport fee; older rows read null."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark)
     first, second = seen_by_runs(inputs.bronze, RUN_DATES[:1])
     refresh_fact(warehouse, first)
     refresh_fact(warehouse, second, extra_charges={"airport_fee_amount": "airport_fee"})
@@ -68,12 +74,12 @@ TRIP_FACT_NEW_COLUMN_SQL = "FROM " + sql.merged_with_lookback(
 def fact_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the second of three merges midway, restart it, and total each day."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark)
     first, second, third = seen_by_runs(inputs.bronze)
     refresh_fact(warehouse, first)
     with suppress(SimulatedStop):
-        refresh_fact(StoppingWarehouse(spark, warehouse.root.path, warehouse.settings), second)
-    restarted = Warehouse(spark, warehouse.root.path, warehouse.settings)
+        refresh_fact(StoppingWarehouse(spark, warehouse.root.path), second)
+    restarted = Warehouse(spark, warehouse.root.path)
     refresh_fact(restarted, second)
     refresh_fact(restarted, third)
     return (
@@ -109,7 +115,7 @@ LOOKBACK_MISSED_TRIPS_SQL = f"""
 def fact_merge_by_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after three runs that each merge only the rows loaded since the run before."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark)
     for run_no, bronze in enumerate(seen_by_runs(inputs.bronze), start=1):
         merge_new_loads(warehouse, bronze, run_no)
     return warehouse.read("trip_fact")
@@ -127,11 +133,8 @@ FACT_MERGE_BY_INGESTION_SQL = f"""
 
 def extend_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build 2024 from the deliveries, widen the period to 2023-2025, and compare month by month."""
-    extract_month = F.format_string("%04d-%02d", "extract_year", "extract_month")
-    lineage = {"_ingested_at": F.col("delivered_at"), "_source_file": extract_month}
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse("trip_extracts")
-    build_period(warehouse, inputs.table("trip_extracts").withColumns(lineage))
+    warehouse = Warehouse.temporary(spark)
+    build_period(warehouse, Inputs(spark, data_dir).deliveries_as_bronze)
 
     def monthly(table: str, time: str, count: str, *more) -> DataFrame:
         by_month = warehouse.read(table).groupBy(month_start(time).alias("month"))
@@ -140,7 +143,7 @@ def extend_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = monthly("rejected_trips", "tpep_pickup_datetime", "rejected_before")
     accepted = monthly("trip_fact", "pickup_at", "trips_before")
     before = materialize(rejected.join(accepted, "month", "full"))
-    widen_period(Warehouse(spark, warehouse.root.path, replace(warehouse.settings, **WIDER_PERIOD)))
+    widen_period(warehouse.with_settings(**WIDER_PERIOD))
     earned = money_sum("total_amount").alias("revenue")
     after = monthly("trip_fact", "pickup_at", "trips_after", earned)
     counts = ["rejected_before", "trips_before", "trips_after"]
@@ -154,10 +157,6 @@ def extend_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_DELIVERIES_AS_BRONZE = """(
-    SELECT *, delivered_at AS _ingested_at,
-           printf('%04d-%02d', extract_year, extract_month) AS _source_file
-    FROM trip_extracts)"""
 EXTEND_PERIOD_BACKFILL_SQL = f"""
     WITH months AS (
         SELECT strftime(date_id, '%Y-%m') AS year_month, count(*)::INTEGER AS calendar_days
@@ -168,7 +167,7 @@ EXTEND_PERIOD_BACKFILL_SQL = f"""
     widened AS (
         SELECT {sql.YEAR_MONTH} AS year_month, count(*) AS trips, {sql.REVENUE},
                count(*) FILTER (year(pickup_at) = 2024) AS earlier_trips
-        FROM {sql.fact(_DELIVERIES_AS_BRONZE, "2023, 2024, 2025")} GROUP BY ALL)
+        FROM {sql.fact(sql.DELIVERIES_AS_BRONZE, "2023, 2024, 2025")} GROUP BY ALL)
     SELECT year_month, calendar_days, coalesce(rejects, 0) AS rejected_before,
            coalesce(earlier_trips, 0) AS trips_before, coalesce(trips, 0) AS trips_after, revenue
     FROM months LEFT JOIN rejected USING (year_month) LEFT JOIN widened USING (year_month)"""
@@ -194,27 +193,50 @@ def apply_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _corrected(amount: str) -> str:
-    return f"if(delta <> 0, round({amount}::VARCHAR::DECIMAL(38,20) + delta, 2)::DOUBLE, {amount})"
-
-
 APPLY_FARE_CORRECTIONS_SQL = f"""
-    WITH deltas AS (
-        SELECT {sql.TRIP_ID} AS trip_id, sum({sql.cents("fare_delta")})::DECIMAL(18,2) AS delta,
-               count(*) AS corrections
-        FROM (SELECT DISTINCT * FROM fare_corrections) WHERE isfinite(fare_delta) GROUP BY ALL)
-    SELECT trip_id, {_corrected("fare_amount")} AS fare_amount,
-           {_corrected("total_amount")} AS total_amount, amount_per_mile, tip_percentage,
+    SELECT trip_id, fare_amount, total_amount, amount_per_mile, tip_percentage,
            coalesce(corrections, 0) AS corrections_applied
-    FROM {sql.FACT} LEFT JOIN deltas USING (trip_id)"""
+    FROM {sql.corrected(sql.FACT)}"""
+
+
+def withdraw_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each stored trip when the loads of October 2024 are taken back out."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse_with_fact(rejected_trips=rejected_trips(inputs.bronze))
+    run_together(spark, *(partial(rebuild_model, warehouse, name) for name in COMPLETE_MARTS))
+
+    def stored(name: str) -> DataFrame:
+        return warehouse.read("trip_fact").select("trip_id", F.struct("*").alias(name))
+
+    before = materialize(stored("old"))
+    bad = inputs.bronze.where(month_start("_ingested_at") == BAD_MONTH)
+    withdraw_loads(warehouse, bad, inputs.bronze).enforce()
+    return before.join(stored("new"), "trip_id", "left").selectExpr(
+        "trip_id",
+        "old.pickup_date_id AS pickup_date_id",
+        "if(new IS NULL, 'removed', if(new = old, 'kept', 'restored')) AS outcome",
+        "old.total_amount AS old_total",
+        "new.total_amount AS new_total",
+    )
+
+
+_WITHOUT_OCTOBER = "(FROM bronze_trips WHERE strftime(_ingested_at, '%Y-%m') <> '2024-10')"
+WITHDRAW_BAD_LOADS_SQL = f"""
+    WITH earlier AS {sql.FACT}, later AS {sql.fact(_WITHOUT_OCTOBER)}
+    SELECT trip_id, earlier.pickup_date_id,
+           CASE WHEN later.pickup_at IS NULL THEN 'removed'
+                WHEN trip_id IN (SELECT trip_id FROM (FROM earlier INTERSECT FROM later))
+                THEN 'kept' ELSE 'restored' END AS outcome,
+           earlier.total_amount AS old_total, later.total_amount AS new_total
+    FROM earlier LEFT JOIN later USING (trip_id)"""
 
 
 def trips_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's trips with their labels, read from the one stored partition that holds them."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse_with_fact()
-    partition = warehouse.table("trip_fact").read([warehouse.partition_of(DRILL_DAY)])
-    return revenue.trips_of_day(partition, inputs.zones, inputs.payments, DRILL_DAY)
+    fact = warehouse.read("trip_fact")
+    return revenue.trips_of_day(fact, inputs.zones, inputs.payments, DRILL_DAY)
 
 
 TRIPS_OF_DAY_SQL = f"""

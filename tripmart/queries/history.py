@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.analytics import history
 from tripmart.models.fact import fact_from_bronze
 from tripmart.plans.corrections import apply_corrections
+from tripmart.plans.cycles import run_cycle
 from tripmart.plans.history import CAPTURED, capture_history
 from tripmart.queries import sql_parts as sql
 from tripmart.queries.facts import APPLY_FARE_CORRECTIONS_SQL, DRILL_DAY
 from tripmart.queries.inputs import Inputs, seen_by_runs
+from tripmart.sources.warehouse import Warehouse
 
 CAPTURE_TIMES = (datetime(2024, 4, 1), datetime(2024, 10, 1), datetime(2025, 2, 1))
+CYCLE_TIMES = (datetime(2024, 6, 20), datetime(2025, 1, 20), datetime(2025, 2, 1))
 CLOSING_DATES = tuple(date(2023 + months // 12, months % 12 + 1, 1) for months in range(1, 16))
 
 
@@ -34,7 +37,7 @@ def versions_sql(states: str) -> str:
 def trip_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after three captures of the fact as bronze stood at each of them."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark)
     runs = seen_by_runs(inputs.bronze, CAPTURE_TIMES[:-1])
     for captured_at, bronze in zip(CAPTURE_TIMES, runs):
         capture_history(warehouse, captured_at, fact=fact_from_bronze(bronze, columns=CAPTURED))
@@ -66,6 +69,33 @@ DAY_SNAPSHOT_CORRECTION_SQL = versions_sql(f"""
     FROM day JOIN ({APPLY_FARE_CORRECTIONS_SQL}) AS corrected USING (trip_id)""")
 
 
+def scheduled_warehouse_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after three cycles of merge, corrections, marts and capture."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, earlier = Warehouse.temporary(spark), CYCLE_TIMES[:-1]
+    loaded = seen_by_runs(inputs.bronze, earlier)
+    requested = seen_by_runs(inputs.table("fare_corrections"), earlier, "requested_at")
+    for at, corrections, bronze in zip(CYCLE_TIMES, requested, loaded):
+        run_cycle(spark, warehouse.root.path, at, corrections, bronze)
+    return warehouse.read("trip_history")
+
+
+def _cycle(number: int, seen_before: str) -> str:
+    bronze = f"(FROM bronze_trips WHERE _ingested_at < '{seen_before}')"
+    corrections = f"(FROM fare_corrections WHERE requested_at < '{seen_before}')"
+    return f"""
+    merged_{number} AS {sql.merged_with_lookback(f"(FROM merged_{number - 1})", sql.fact(bronze))},
+    seen_{number} AS (
+        SELECT *, TIMESTAMP '{CYCLE_TIMES[number - 1]}' AS valid_from
+        FROM {sql.corrected(f"merged_{number}", corrections)})"""
+
+
+SCHEDULED_WAREHOUSE_CYCLES_SQL = versions_sql(f"""
+    WITH merged_0 AS (FROM {sql.FACT} LIMIT 0),
+    {_cycle(1, "2024-06-20")}, {_cycle(2, "2025-01-20")}, {_cycle(3, "infinity")}
+    FROM seen_1 UNION ALL FROM seen_2 UNION ALL FROM seen_3""")
+
+
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions, oldest first, of every trip that someone asked about."""
     inputs = Inputs(spark, data_dir)

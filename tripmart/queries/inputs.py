@@ -14,17 +14,20 @@ from tripmart.functions.times import wall_clock
 from tripmart.models.dimensions import dim_payment_type, dim_zone
 from tripmart.models.fact import FACT_COLUMNS, fact_from_bronze
 from tripmart.models.staging import TRIP_KEY, trip_id
+from tripmart.parallel import run_together
 from tripmart.plans.build import Sources
-from tripmart.plans.parallel import run_together
-from tripmart.settings import DEFAULT_SETTINGS
+from tripmart.settings import DEFAULT_SETTINGS, Settings
 from tripmart.sources.pruning import where_pruned
-from tripmart.sources.schemas import input_location, read_all_columns, read_input
+from tripmart.sources.schemas import read_all_columns, read_input
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
 
 # Incremental jobs replay the year as three runs: mid-year, a quarter later, and at the end.
 RUN_DATES = (date(2024, 7, 1), date(2024, 10, 1))
 
+# For jobs that write their tables once and never merge, where day folders would gain nothing.
+BY_MONTH = Settings(partition_grain="month")
+
 
 class Inputs:
     """Lazy readers over one data folder."""
@@ -46,6 +49,13 @@ class Inputs:
         """Bronze with any columns that it has gained, for jobs that pass rows through."""
         return read_all_columns(self.spark, self.data_dir, "bronze_trips")
 
+    @cached_property
+    def deliveries_as_bronze(self) -> DataFrame:
+        """The extracts, loaded when they were delivered, from a source named after their month."""
+        month = F.format_string("%04d-%02d", "extract_year", "extract_month")
+        lineage = {"_ingested_at": F.col("delivered_at"), "_source_file": month}
+        return self.table("trip_extracts").withColumns(lineage)
+
     @cached_property
     def zones(self) -> DataFrame:
         return dim_zone(self.table("zone_lookup"))
@@ -65,14 +75,11 @@ class Inputs:
         """
         return materialize(self.fact(*TRIP_KEY, *columns)).select(trip_id(), "*")
 
-    def warehouse(self, sized_for: str = "bronze_trips") -> Warehouse:
-        """A temporary warehouse, partitioned to suit the size of one of the inputs."""
-        size = input_location(self.spark, self.data_dir, sized_for).size()
-        return Warehouse.temporary(self.spark, DEFAULT_SETTINGS.sized_for(size))
-
-    def warehouse_with_fact(self, **tables: DataFrame) -> Warehouse:
+    def warehouse_with_fact(
+        self, settings: Settings = DEFAULT_SETTINGS, **tables: DataFrame
+    ) -> Warehouse:
         """A temporary warehouse with the full fact and any other given tables stored in it."""
-        warehouse = self.warehouse()
+        warehouse = Warehouse.temporary(self.spark, settings)
         tables["trip_fact"] = self.fact()
         writes = (partial(warehouse.table(name).replace, rows) for name, rows in tables.items())
         run_together(self.spark, *writes)
@@ -84,9 +91,11 @@ class Inputs:
         return Sources(bronze, self.table("zone_lookup"), self.table("payment_lookup"))
 
 
-def seen_by_runs(bronze: DataFrame, dates: Sequence[date] = RUN_DATES) -> list[DataFrame]:
-    """Bronze as it stood at each date, and then all of it."""
-    return [*(bronze.where(F.col("_ingested_at") < wall_clock(day)) for day in dates), bronze]
+def seen_by_runs(
+    rows: DataFrame, dates: Sequence[date] = RUN_DATES, time: str = "_ingested_at"
+) -> list[DataFrame]:
+    """A growing table as it stood at each date, and then all of it."""
+    return [*(rows.where(F.col(time) < wall_clock(day)) for day in dates), rows]
 
 
 def new_in_runs(bronze: DataFrame, dates: Sequence[date] = RUN_DATES) -> list[DataFrame]:

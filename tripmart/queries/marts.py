@@ -11,7 +11,7 @@ from tripmart.plans.marts import refresh_month_zone_mart
 from tripmart.quality.checks import reconciliation
 from tripmart.quality.suite import run_suite, select_checks
 from tripmart.queries import sql_parts as sql
-from tripmart.queries.inputs import Inputs, seen_by_runs
+from tripmart.queries.inputs import BY_MONTH, Inputs, seen_by_runs
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -34,7 +34,7 @@ def _published(
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, average ticket and revenue per pickup month, in month order."""
-    warehouse = Inputs(spark, data_dir).warehouse_with_fact()
+    warehouse = Inputs(spark, data_dir).warehouse_with_fact(BY_MONTH)
     return _published(warehouse, "trips_by_month", reconcile=True)
 
 
@@ -46,7 +46,7 @@ TRIPS_BY_MONTH_SQL = f"""
 
 def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, average ticket and revenue per meter vendor, in vendor order with null first."""
-    warehouse = Inputs(spark, data_dir).warehouse_with_fact()
+    warehouse = Inputs(spark, data_dir).warehouse_with_fact(BY_MONTH)
     return _published(warehouse, "trips_by_vendor", reconcile=True, report_only=True)
 
 
@@ -58,7 +58,7 @@ TRIPS_BY_VENDOR_SQL = f"""
 def revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and average ticket per pickup borough and zone name, highest revenue first."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse_with_fact(dim_zone=inputs.zones)
+    warehouse = inputs.warehouse_with_fact(BY_MONTH, dim_zone=inputs.zones)
     return _published(warehouse, "revenue_by_zone", report_only=True)
 
 
@@ -71,7 +71,7 @@ REVENUE_BY_ZONE_SQL = f"""
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tips per payment type, highest revenue first."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse_with_fact(dim_payment_type=inputs.payments)
+    warehouse = inputs.warehouse_with_fact(BY_MONTH, dim_payment_type=inputs.payments)
     return _published(warehouse, "revenue_by_payment")
 
 
@@ -86,7 +86,7 @@ def ingestion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows against accepted trips, as a rejection rate per reason."""
     inputs = Inputs(spark, data_dir)
     rejected = rejected_trips(inputs.bronze)
-    warehouse = inputs.warehouse_with_fact(rejected_trips=rejected)
+    warehouse = inputs.warehouse_with_fact(BY_MONTH, rejected_trips=rejected)
     return _published(warehouse, "ingestion_quality")
 
 
@@ -103,7 +103,7 @@ INGESTION_QUALITY_SQL = f"""
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of a month and zone mart that is refreshed after each of three runs."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark)
     for run_no, bronze in enumerate(seen_by_runs(inputs.bronze), start=1):
         refresh_month_zone_mart(warehouse, bronze, run_no)
     return warehouse.read("month_zone_changes")

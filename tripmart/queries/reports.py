@@ -236,3 +236,26 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-to-zone travel times, with unobserved pairs filled in through other zones."""
     return flows.travel_times(Inputs(spark, data_dir).fact("pickup_at", "dropoff_at", *_ROUTE))
+
+
+def occupied_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips under way in each hour, their time on the meter, and the most at one moment."""
+    return demand.occupied_cabs(Inputs(spark, data_dir).fact("pickup_at", "dropoff_at"))
+
+
+OCCUPIED_CABS_SQL = f"""
+    WITH trips AS (
+        SELECT date_trunc('second', pickup_at) AS a, date_trunc('second', dropoff_at) AS b
+        FROM {sql.FACT}),
+    pieces AS (
+        SELECT hour_start, greatest(a, hour_start) AS a, least(b, hour_start + INTERVAL 1 HOUR) AS b
+        FROM (SELECT *, unnest(range(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS hour_start
+              FROM trips WHERE a < b)),
+    peaks AS (
+        SELECT hour_start, count(*) AS peak_trips, peak_at
+        FROM (SELECT DISTINCT hour_start, a AS peak_at FROM pieces) JOIN pieces USING (hour_start)
+        WHERE a <= peak_at AND peak_at < b GROUP BY hour_start, peak_at
+        QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY peak_trips DESC, peak_at) = 1)
+    SELECT hour_start, count(*) AS active_trips,
+           sum(date_diff('second', a, b))::BIGINT AS occupied_seconds, peak_trips, peak_at
+    FROM pieces JOIN peaks USING (hour_start) GROUP BY ALL"""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models import staging
+from tripmart.models.dimensions import dim_date
 from tripmart.plans.bronze import load_lookup_csv
 from tripmart.plans.build import build_dimension, rebuild_model
 from tripmart.plans.quarantine import quarantine_invalid_rows
+from tripmart.quality.checks import relationship
 from tripmart.quality.suite import key_checks, run_suite
 from tripmart.queries import sql_parts as sql
 from tripmart.queries.inputs import Inputs
@@ -19,6 +21,25 @@ from tripmart.sources.schemas import INPUT_COLUMNS, ddl, input_location
 from tripmart.sources.warehouse import Warehouse
 
 
+def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the calendar of the period, and test its key and that it has every clean trip's day."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.table("dim_date").replace(dim_date(spark, warehouse.settings))
+    # Deduplication removes no day, so the valid rows stand in for the clean trips.
+    valid = staging.valid_trips(Inputs(spark, data_dir).bronze, warehouse.settings)
+    days = valid.selectExpr("CAST(pickup_at AS DATE) AS pickup_date")
+    covered = relationship("clean_trips", "pickup_date", "dim_date", "date_id")
+    run_suite(warehouse, [*key_checks("dim_date"), covered], clean_trips=days).enforce()
+    return warehouse.read("dim_date")
+
+
+BUILD_DIM_DATE_SQL = f"""
+    SELECT date_id, year(date_id)::INTEGER AS year, month(date_id)::INTEGER AS month,
+           day(date_id)::INTEGER AS day, dayofweek(date_id)::INTEGER + 1 AS day_of_week,
+           quarter(date_id)::INTEGER AS quarter, isodow(date_id) > 5 AS is_weekend
+    FROM {sql.days()}"""
+
+
 def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the zone lookup, publish the dimension from it, and test its key."""
     warehouse = Warehouse.temporary(spark)
@@ -46,9 +67,12 @@ BUILD_DIM_PAYMENT_TYPE_SQL = "SELECT payment_type_id, payment_type_description F
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid, keyed and deduplicated trips as a view in this run's silver database."""
-    catalog = Catalog(Warehouse.temporary(spark), prefix=f"run_{uuid.uuid4().hex}_")
+    """Publish the valid, keyed and deduplicated trips as a silver view, and read it.
+
+    The layers' databases are named after the input, so that another run takes the same ones.
+    """
     files = input_location(spark, data_dir, "bronze_trips").qualified
+    catalog = Catalog(Warehouse.temporary(spark), prefix=f"trips_{zlib.crc32(files.encode()):x}_")
     bronze = catalog.publish_files("bronze", "trips", files, ddl(INPUT_COLUMNS["bronze_trips"]))
     return catalog.publish_view("silver", "clean_trips", staging.clean_trips_view(bronze))
 

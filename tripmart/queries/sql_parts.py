@@ -16,6 +16,11 @@ LANDED_BRONZE = f"""(
            TIMESTAMP '2025-04-01' AS _ingested_at, {FOLDER} AS _source_file
     FROM {LATEST_DELIVERIES})"""
 
+DELIVERIES_AS_BRONZE = """(
+    SELECT *, delivered_at AS _ingested_at,
+           printf('%04d-%02d', extract_year, extract_month) AS _source_file
+    FROM trip_extracts)"""
+
 TRIP_ID = """md5(concat_ws('-',
     coalesce(vendorid::VARCHAR, '_null_'),
     coalesce(tpep_pickup_datetime::VARCHAR, '_null_'),
@@ -123,6 +128,21 @@ def merged_with_lookback(stored: str, source: str) -> str:
         FROM taken UNION ALL FROM kept ANTI JOIN taken USING (trip_id))"""
 
 
+def corrected(trips: str, corrections: str = "fare_corrections") -> str:
+    """Fact rows with the deltas added, and the number of `corrections` counted for each."""
+    amounts = ", ".join(
+        f"if(delta <> 0, round({name}::VARCHAR::DECIMAL(38,20) + delta, 2)::DOUBLE, {name})"
+        f" AS {name}"
+        for name in ("fare_amount", "total_amount")
+    )
+    return f"""(
+        SELECT * REPLACE ({amounts}) FROM {trips} LEFT JOIN (
+            SELECT {TRIP_ID} AS trip_id, sum({cents("fare_delta")})::DECIMAL(18,2) AS delta,
+                   count(*) AS corrections
+            FROM (SELECT DISTINCT * FROM {corrections}) WHERE isfinite(fare_delta) GROUP BY ALL
+        ) USING (trip_id))"""
+
+
 def days(start: str = "2024-01-01", end: str = "2025-01-01") -> str:
     """The days from `start` up to, not including, `end`."""
     return f"""(

@@ -11,6 +11,7 @@ from tripmart.queries import sql_parts as sql
 from tripmart.queries.history import versions_sql
 from tripmart.queries.ingestion import rows_and_pickups
 from tripmart.queries.inputs import Inputs, delivered_in_runs, new_in_runs
+from tripmart.sources.bronze import streamed_trips
 from tripmart.sources.schemas import DELIVERY_COLUMNS
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import aggregates, ingest, trips
@@ -19,7 +20,7 @@ from tripmart.streaming.runner import BatchHandler, replay_bronze
 
 def _after_replay(spark: SparkSession, data_dir: str, handler: BatchHandler) -> Warehouse:
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = Warehouse.temporary(spark)
     replay_bronze(warehouse, new_in_runs(inputs.bronze), handler)
     return warehouse
 
@@ -33,7 +34,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest.deliver(deliveries, inbox)
         ingest.ingest_arrivals(warehouse, inbox)
     ingest.ingest_arrivals(warehouse, inbox)
-    return ingest.streamed_trips(warehouse).groupBy(*DELIVERY_COLUMNS).agg(*rows_and_pickups())
+    return streamed_trips(warehouse).groupBy(*DELIVERY_COLUMNS).agg(*rows_and_pickups())
 
 
 STREAM_BRONZE_INGEST_SQL = """
@@ -64,7 +65,8 @@ STREAM_TRIP_HISTORY_SQL = versions_sql(
 def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trips and revenue per pickup zone, with corrected amounts taken back."""
     warehouse = _after_replay(spark, data_dir, aggregates.update_hourly_revenue)
-    return warehouse.read("hourly_zone_revenue")
+    hours = warehouse.read("hourly_zone_revenue")
+    return hours.select("hour_start", "pickup_location_id", "trip_count", "revenue")
 
 
 STREAM_HOURLY_ZONE_REVENUE_SQL = f"""
@@ -118,7 +120,7 @@ STREAM_QUALITY_MONITOR_SQL = f"""
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's spells of pickups less than ten minutes apart."""
-    return _after_replay(spark, data_dir, aggregates.update_busy_spells).read("zone_busy_spells")
+    return aggregates.busy_spells(_after_replay(spark, data_dir, aggregates.update_busy_spells))
 
 
 STREAM_ZONE_BUSY_SPELLS_SQL = f"""
