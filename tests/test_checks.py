@@ -40,6 +40,7 @@ def test_violations_are_counted_per_test(models):
     report = run_checks(list(expected), models)
     assert {outcome.check: outcome.violations for outcome in report.outcomes} == expected
     assert report.row_counts == {"detail": 6, "whole": 2, "short": 1, "empty": 0}
+    assert {check: check.violating_rows(models).count() for check in expected} == expected
 
 
 def test_only_errors_fail_a_run(models):

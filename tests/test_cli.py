@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import arrow_table, extract
+from tripmart import Warehouse
 from tripmart.cli import main
 
 
@@ -36,15 +37,54 @@ def test_step_by_step(run, tmp_path, capsys):
     assert run("correct --corrections @corrections.parquet") == 0
     assert run("snapshot --at 2025-02-02 --day 2024-01-10") == 0
     assert run("widen --start 2023-01-01") == 0
-    assert run("test --start 2023-01-01 --kind relationship single_current") == 0
-    assert capsys.readouterr().out.count("pass: ") == 5
-    assert run("test --start 2023-01-01 --kind reconciliation") == 1
+    assert run("test --kind relationship single_current reconciliation") == 0
+    assert capsys.readouterr().out.count("pass: ") == 6
 
     statement = "SELECT total_amount FROM cli_silver.trip_history"
     assert run("sql --prefix cli_ --output @totals", statement) == 0
     assert sorted(pq.read_table(tmp_path / "totals")[0].to_pylist()) == [26.0, 26.0, 31.0]
 
 
+def test_the_period_stays_set_until_a_rebuild_narrows_it(run, spark, tmp_path):
+    def sizes():
+        warehouse = Warehouse(spark, str(tmp_path / "root"))
+        return warehouse.read("dim_date").count(), warehouse.read("trip_fact").count()
+
+    build = "build --zones @zones.csv --payments @payments.csv"
+    for line in ("land --extracts @extracts.parquet --year 2024 --months 1 2", "ingest", build):
+        assert run(line) == 0
+    for line in ("widen --start 2023-01-01", build, f"{build} --full-refresh"):
+        assert run(line) == 0
+        assert sizes() == (731, 3)
+    assert run(f"{build} --start 2024-01-01") == 1
+    assert sizes() == (731, 3)
+    assert run(f"{build} --start 2024-01-01 --grain month --full-refresh") == 0
+    assert sizes() == (366, 2)
+
+
+def test_a_bad_load_is_found_and_withdrawn(run, tmp_path):
+    inputs = "--extracts @extracts.parquet --zones @zones.csv --payments @payments.csv"
+    assert run(f"run {inputs} --at 2025-04-01") == 1
+    assert run("failures --target trips_by_vendor --output @failed") == 0
+    assert pq.read_table(tmp_path / "failed")["target"].to_pylist() == ["trips_by_vendor.vendor_id"]
+    assert run("withdraw --loaded-at 2025-04-02") == 1
+    assert run("withdraw --loaded-at 2025-04-01 --source year=2024/month=03") == 0
+    assert run("test") == 0
+    assert run("sql --prefix bad_ --output @left", "SELECT * FROM bad_silver.clean_trips") == 0
+    assert pq.read_table(tmp_path / "left").num_rows == 2
+
+
+def test_tests_of_models_that_are_not_built_fail_the_run(run, small_dir, capsys):
+    assert run(f"test --kind unique --bronze {small_dir}/bronze_trips.parquet") == 1
+    printed = capsys.readouterr().out
+    assert (printed.count("pass: "), printed.count("skipped: ")) == (1, 8)
+
+
+def test_history_is_not_streamed_in_an_order_that_it_cannot_take(run, tmp_path):
+    assert run("stream history --inbox @inbox --files-per-batch 1") == 1
+    assert not (tmp_path / "root").exists()
+
+
 def test_failures_give_exit_status_one(run):
     assert run("land --extracts @extracts.parquet --year 2024 --months 4") == 1
     assert run("snapshot") == 1

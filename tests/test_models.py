@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import LOADED, PICKUP, bronze, fact, trip
 from tripmart import Settings
-from tripmart.functions.money import money_mean, money_sum
+from tripmart.functions.money import as_total, money_mean, money_sum
 from tripmart.models.dimensions import dim_date
 from tripmart.models.staging import TRIP_KEY, clean_trips, quarantined_trips, rejected_trips
 from tripmart.sources.schemas import read_input
@@ -132,9 +132,9 @@ def test_settings_refuse_nonsense(fault):
         Settings(**fault)
 
 
-def test_partitions_become_daily_once_a_day_fills_a_file():
-    grains = [Settings().sized_for(size).partition_grain for size in (0, 10**10, 10**11, 10**14)]
-    assert grains == ["month", "month", "day", "day"]
+def test_settings_survive_being_stored():
+    chosen = Settings(max_duration=timedelta(minutes=90.5), partition_grain="month")
+    assert Settings.from_json(chosen.to_json()) == chosen
 
 
 def test_money_is_summed_exactly_with_halves_away_from_zero(spark):
@@ -148,5 +148,6 @@ def test_money_is_summed_exactly_with_halves_away_from_zero(spark):
     [("0.01", 2, 0.01), ("-0.01", 2, -0.01), ("50000.00", 10_000_001, 0.0), (None, 0, None)],
 )
 def test_mean_is_rounded_only_once(spark, total, count, mean):
-    exact_total = F.lit(total and Decimal(total)).cast("decimal(38,2)")
+    exact = F.lit(total and Decimal(total)).cast("decimal(38,2)")
+    exact_total = as_total(exact, F.lit(None).cast("double"))
     assert spark.range(1).select(money_mean(exact_total, F.lit(count))).first()[0] == mean

@@ -119,7 +119,7 @@ def test_a_gap_of_exactly_the_limit_ends_a_spell(spark):
         "zone long, first timestamp_ntz, last timestamp_ntz, n long",
     )
     gap = timedelta(minutes=10)
-    spells = merge_spells(rows, key="zone", first="first", last="last", count="n", gap=gap)
+    spells = merge_spells(rows, keys=["zone"], first="first", last="last", count="n", gap=gap)
     assert rows_of(spells) == [
         (1, at(0), at(9.99), 2),
         (1, at(19.99), at(99), 4),
@@ -154,24 +154,23 @@ def test_nearby_points_group_as_if_all_pairs_were_compared(spark, rng):
     assert found == brute_force.components(links)
 
 
-@pytest.mark.parametrize("limit", [20, 1000], ids=["joins and tasks", "tasks"])
-def test_pagerank_solves_the_walk(spark, rng, limit):
+def test_pagerank_solves_the_walk(spark, rng):
     graphs = {
         name: Counter((rng.randrange(12), rng.randrange(15)) for _ in range(trips))
         for name, trips in {"large": 80, "small": 5}.items()
     }
+    graphs["only loops"] = Counter({(0, 0): 1, (1, 1): 5})
     edges = [(name, *pair, n) for name, graph in graphs.items() for pair, n in graph.items()]
     rows = summary_frame(spark, edges, "graph string, source long, target long, weight long")
-    scores = rows_of(pagerank(rows, damping=0.3, tolerance=1e-6, task_edge_limit=limit))
+    scores = rows_of(pagerank(rows, damping=0.3, tolerance=1e-6))
     for name, graph in graphs.items():
         found = {node: score for other, node, score in scores if other == name}
         assert found == pytest.approx(brute_force.long_run_shares(graph, 0.3), rel=1e-5)
 
 
-@pytest.mark.parametrize("limit", [0, 1000], ids=["joins", "tasks"])
-def test_cheapest_chains_prefer_fewer_hops_at_equal_cost(spark, rng, limit):
+def test_cheapest_chains_prefer_fewer_hops_at_equal_cost(spark, rng):
     costs = {tuple(rng.sample(range(-3, 22), 2)): rng.randint(0, 3) for _ in range(60)}
     edges = [(*pair, cost) for pair, cost in costs.items()]
     rows = summary_frame(spark, edges, "source long, target long, cost long")
-    found = {row[:2]: row[2:] for row in rows_of(cheapest_chains(rows, limit))}
+    found = {row[:2]: row[2:] for row in rows_of(cheapest_chains(rows))}
     assert found == brute_force.cheapest_chains(costs)

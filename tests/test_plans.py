@@ -5,16 +5,21 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, files_in, rows_of, whatever_is_in
 from tests.rows import PICKUP, bronze, extract, frame, lookups, trip
 from tripmart import Settings, Warehouse
 from tripmart.plans.backfill import build_period, widen_period
-from tripmart.plans.build import STAGES, Sources, build_warehouse, run_raw_to_gold
-from tripmart.plans.corrections import apply_corrections
+from tripmart.plans.build import STAGES, Sources, build_models, build_warehouse, run_raw_to_gold
+from tripmart.plans.corrections import applied_corrections, apply_corrections
+from tripmart.plans.cycles import run_cycle
 from tripmart.plans.fact import merge_new_loads, refresh_fact
 from tripmart.plans.history import capture_history
 from tripmart.plans.marts import refresh_month_zone_mart
+from tripmart.plans.withdrawal import withdraw_loads
+from tripmart.quality.failures import store_failures, stored_failures
+from tripmart.quality.suite import select_checks
 from tripmart.queries.builds import warehouse_build
 from tripmart.sources.drills import SimulatedStop, StoppingWarehouse
 from tripmart.sources.table import UnfinishedWriteError
@@ -98,6 +103,86 @@ def test_each_correction_is_applied_once_until_the_fact_is_rebuilt(spark, wareho
     assert amounts() == [(24.5, 30.5, 20.0)]
 
 
+def test_a_correction_outlives_merges_of_its_trip(spark, warehouse):
+    def state():
+        return rows_of(warehouse.read("trip_fact"), "total_amount")
+
+    refresh_fact(warehouse, bronze(spark, trip()))
+    apply_corrections(warehouse, corrections(spark, 5.0))
+    files = files_in(warehouse.table("trip_fact"))
+    refresh_fact(warehouse, bronze(spark, trip()))
+    apply_corrections(warehouse, corrections(spark, 5.0))
+    assert state() == [(31.0,)]
+    assert files_in(warehouse.table("trip_fact")) == files
+    assert applied_corrections(warehouse).count() == 1
+
+    refresh_fact(warehouse, bronze(spark, trip(total_amount=40.005, _ingested_at=FIRST)))
+    assert state() == [(45.01,)]
+    apply_corrections(warehouse, corrections(spark, 5.0, -5.0))
+    assert state() == [(40.005,)]
+
+
+def test_corrections_match_when_their_codes_are_doubles_and_amounts_are_vast(spark, warehouse):
+    refresh_fact(warehouse, bronze(spark, trip(fare_amount=1e30)))
+    codes = {name: F.expr(f"double({name})") for name in ("vendorid", "pulocationid")}
+    apply_corrections(warehouse, corrections(spark, 1e30).withColumns(codes))
+    assert rows_of(warehouse.read("trip_fact"), "fare_amount", "total_amount") == [(2e30, 1e30)]
+
+
+def test_a_cycle_lets_a_correction_wait_and_changes_nothing_without_input(spark, warehouse):
+    def cycle(at, *rows):
+        inputs = corrections(spark, 5.0), bronze(spark, *rows)
+        return run_cycle(spark, warehouse.root.path, at, *inputs)
+
+    earlier = trip(PICKUP - timedelta(days=1))
+    cycle(FIRST, earlier)
+    cycle(SECOND, earlier, trip())
+    files = [files_in(warehouse.table(name)) for name in ("trip_fact", "trip_history")]
+    assert not cycle(THIRD, earlier, trip()).failed
+    assert [files_in(warehouse.table(name)) for name in ("trip_fact", "trip_history")] == files
+    versions = rows_of(warehouse.read("trip_history"), "valid_from", "valid_to", "total_amount")
+    assert versions == [(FIRST, None, 26.0), (SECOND, None, 31.0)]
+    assert rows_of(warehouse.read("trips_by_month"), "revenue") == [(57.0,)]
+
+
+def test_withdrawn_loads_stay_out_and_give_back_what_they_overwrote(spark, warehouse):
+    bad = [trip(when, total_amount=99.0, _ingested_at=FIRST) for when in (PICKUP, MAY, THIRD)]
+    rows = bronze(spark, trip(), trip(MARCH), *bad)
+    sources = Sources(rows, *lookups(spark))
+    build_models(warehouse, sources)
+    apply_corrections(warehouse, corrections(spark, 5.0))
+    stop_during(withdraw_loads, warehouse, bronze(spark, *bad), rows)
+    for _ in range(2):
+        assert not withdraw_loads(warehouse, bronze(spark, *bad), rows).failed
+        stored = rows_of(warehouse.read("trip_fact"), "pickup_at", "total_amount")
+        assert stored == [(PICKUP, 31.0), (MARCH, 26.0)]
+    assert warehouse.read("rejected_trips").isEmpty()
+    assert rows_of(warehouse.read("trips_by_vendor"), "trip_count", "revenue") == [(2, 57.0)]
+
+    refresh_fact(warehouse, rows.union(bronze(spark, trip(APRIL))))
+    assert rows_of(warehouse.read("trip_fact"), "pickup_at") == [(PICKUP,), (MARCH,), (APRIL,)]
+    refresh_fact(warehouse, rows, full_refresh=True)
+    assert rows_of(warehouse.read("trip_fact"), "total_amount") == [(26.0,), (26.0,)]
+
+
+def test_failures_of_one_test_are_replaced_and_the_others_kept(spark, warehouse):
+    def build(*trips):
+        rows = bronze(spark, *trips)
+        build_models(warehouse, Sources(rows, *lookups(spark)), full_refresh=True)
+        return rows
+
+    rows = build(trip(total_amount=-26.0, dolocationid=9))
+    with pytest.raises(FileNotFoundError, match="trip_history"):
+        store_failures(warehouse, bronze=rows)
+    store_failures(warehouse, select_checks(["trip_fact"]), rows)
+    columns = ("test_kind", "missing_value", "amount", "_source_file")
+    orphan = ("relationship", "9", None, "january.parquet")
+    refund = ("negative_total", None, -26.0, "january.parquet")
+    assert rows_of(stored_failures(warehouse), *columns) == [refund, orphan]
+    store_failures(warehouse, select_checks(kinds=["negative_total"]), build(trip()))
+    assert rows_of(stored_failures(warehouse), *columns) == [orphan]
+
+
 def test_history_versions_only_financial_changes(spark, warehouse):
     def rebuild(*rows):
         refresh_fact(warehouse, bronze(spark, *rows), full_refresh=True)
@@ -153,7 +238,7 @@ def test_widening_gives_what_a_fresh_build_would(spark, tmp_path):
     for name in ("dim_date", "rejected_trips", "trip_fact"):
         assert_same_rows(widened.read(name), fresh.read(name))
     with pytest.raises(ValueError, match="rebuild to narrow"):
-        widen_period(Warehouse(spark, widened.root.path))
+        widen_period(Warehouse(spark, widened.root.path, Settings()))
 
 
 def test_a_failed_test_holds_back_only_what_lies_downstream(spark, warehouse):

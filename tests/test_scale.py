@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import arrow_table, bronze, trip
+from tests.compare import files_in
+from tests.rows import arrow_table, bronze, extract, frame, lookups, trip
 from tripmart.analytics.history import values_as_of
+from tripmart.models.dimensions import dim_date
 from tripmart.models.staging import clean_trips
 from tripmart.operators.joins import BROADCAST_LIMIT_OPTION, with_labels
-from tripmart.quality.checks import count_violations
+from tripmart.plans.bronze import ingest_raw
+from tripmart.plans.build import Sources, build_warehouse
+from tripmart.plans.fact import store_fact
+from tripmart.quality.checks import total_queries
 from tripmart.quality.suite import select_checks
 from tripmart.queries import reports, violations
 from tripmart.queries.inputs import Inputs
+from tripmart.sources.bronze import Bronze
 from tripmart.sources.pruning import where_pruned
+from tripmart.sources.raw import land_extracts
 from tripmart.sources.scratch import materialize
+from tripmart.streaming.aggregates import update_busy_spells, update_hourly_revenue
 from tripmart.streaming.runner import replay_bronze
 
 # Small enough that a few thousand rows under one key count as a partition worth splitting.
@@ -51,15 +60,60 @@ def rows_scanned(rows) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
-@pytest.mark.parametrize(("max_ranges", "scanned"), [(200, 2), (1, 12)])
-def test_a_time_filter_skips_the_files_that_cannot_match(spark, tmp_path, max_ranges, scanned):
+def test_a_time_filter_skips_the_files_that_cannot_match(spark, tmp_path):
     months = (trip(datetime(2024, n, 1), _source_file=f"month={n:02}/part") for n in range(1, 13))
     path = tmp_path / "bronze_trips.parquet"
     pq.write_table(arrow_table("bronze_trips", months), path, row_group_size=1)
-    condition = F.month("tpep_pickup_datetime").isin(1, 12)
-    pruned = where_pruned(Inputs(spark, str(tmp_path)).bronze, condition, max_ranges)
-    assert rows_scanned(pruned) == scanned
-    assert pruned.count() == 2
+    pruned = where_pruned(Inputs(spark, str(tmp_path)).bronze, F.month("tpep_pickup_datetime") > 10)
+    assert rows_scanned(pruned) == pruned.count() == 2
+
+
+def test_an_incremental_build_never_opens_old_bronze(spark, warehouse):
+    def load(*months):
+        wrong_clocks = [extract(month, pickup=datetime(2087, 1, 1)) for month in months]
+        rows = frame(spark, "trip_extracts", [*map(extract, months), *wrong_clocks])
+        land_extracts(rows.coalesce(1), warehouse.raw.path)
+        for month in months:
+            ingest_raw(warehouse, datetime(2025, 3, month), f"year=2024/month={month:02}")
+
+    load(1, 2, 3)
+    build_warehouse(warehouse, Sources(None, *lookups(spark)))
+    load(4)
+    assert rows_scanned(Bronze(warehouse).picked_up(datetime(2024, 3, 7), date(2025, 1, 1))) == 4
+    assert rows_scanned(Bronze(warehouse).loaded_after(datetime(2025, 3, 3))) == 2
+
+    # Corrupted on purpose: any read of January's or February's load would now fail.
+    for path in files_in(warehouse.table("trips")):
+        if path.parent.name < "load_day=2025-03-03":
+            path.write_bytes(b"not Parquet")
+    assert store_fact(warehouse) == ["2024-04-10"]
+
+
+def test_a_date_filter_on_the_stored_fact_prunes_its_folders(spark, warehouse):
+    store_fact(warehouse, bronze(spark, trip(), trip(datetime(2024, 1, 16))))
+    one_day = warehouse.read("trip_fact").where("pickup_date_id = '2024-01-16'")
+    assert re.search(r"PartitionFilters: \[[^\]]*pickup_date_id", plan_of(one_day))
+    assert rows_scanned(one_day) == 1
+
+
+def test_one_changed_trip_rewrites_only_its_day(spark, warehouse):
+    others = [trip(datetime(2024, 1, day)) for day in (14, 16)]
+    store_fact(warehouse, bronze(spark, trip(), *others))
+    before = files_in(warehouse.table("trip_fact"))
+    store_fact(warehouse, bronze(spark, trip(total_amount=30.0), *others))
+    gone = before - files_in(warehouse.table("trip_fact"))
+    assert {path.parent.name for path in gone} == {"pickup_date_id=2024-01-15"}
+
+
+@pytest.mark.parametrize("handler", [update_hourly_revenue, update_busy_spells])
+def test_a_late_trip_in_every_month_recomputes_none_of_them(spark, warehouse, handler):
+    def trips(hour):
+        return [trip(datetime(2024, month, 5, hour), pulocationid=hour) for month in (1, 2, 3)]
+
+    handler(warehouse, bronze(spark, *trips(8)), 0)
+    before = set(Path(warehouse.root.path).rglob("*.parquet"))
+    handler(warehouse, bronze(spark, *trips(8), *trips(9)), 1)
+    assert before < set(Path(warehouse.root.path).rglob("*.parquet"))
 
 
 def test_cleaning_shuffles_once_and_drops_copies_before_it(inputs):
@@ -98,10 +152,13 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(inputs, set_options):
     assert "Broadcast" not in plan(100)
 
 
-def test_all_tests_of_a_model_share_one_scan(inputs):
-    fact = materialize(inputs.fact())
-    checks = [check for check in select_checks(["trip_fact"]) if check.kind != "relationship"]
-    assert plan_of(count_violations(checks, {"trip_fact": fact})).count("FileScan") == 1
+def test_the_row_tests_of_a_model_share_one_scan_and_multiply_no_rows(spark, inputs):
+    models = {"dim_zone": inputs.zones, "dim_payment_type": inputs.payments}
+    models |= {"trip_fact": materialize(inputs.fact()), "dim_date": materialize(dim_date(spark))}
+    of_rows, of_repeats = map(plan_of, total_queries(select_checks(["trip_fact"]), models).values())
+    assert len(re.findall(r"FileScan parquet \[trip_id", of_rows)) == 1
+    assert not re.search("Generate|Expand|hashpartitioning|NestedLoop", of_rows)
+    assert "ReadSchema: struct<trip_id:string>" in of_repeats
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -120,12 +177,12 @@ def test_inquiries_about_one_trip_are_split_over_tasks(spark, inputs, set_option
     assert "skew=true" in plan_of(answers)
 
 
-def test_a_month_that_holds_most_trips_is_written_by_many_tasks(spark, warehouse, set_options):
+def test_a_day_that_holds_most_trips_is_written_by_many_tasks(spark, warehouse, set_options):
     set_options(TINY_PARTITIONS)
     pickup = "TIMESTAMP_NTZ '2024-01-15' + make_dt_interval(0, 0, 0, id) AS pickup_at"
     table = warehouse.table("trip_fact")
     table.replace(spark.range(0, 40_000, numPartitions=8).selectExpr(pickup))
-    assert table.partitions() == ["2024-01-01"]
+    assert table.partitions() == ["2024-01-15"]
     assert len(table.read().inputFiles()) >= 4
 
 

@@ -12,13 +12,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, files_in, rows_of
 from tests.rows import bronze, extract, frame, trip
 from tripmart import Warehouse
 from tripmart.models.staging import clean_trips_view
-from tripmart.plans.bronze import ingest_raw, load_zone_editions, merge_by_content
+from tripmart.plans.bronze import ingest_raw, load_zone_editions, merge_by_content, replace_by_file
 from tripmart.plans.fact import refresh_fact
 from tripmart.sources.catalog import Catalog
+from tripmart.sources.drift import DriftError
 from tripmart.sources.lookups import ZONE_FIELDS, parse_zone_lines, read_csv, write_csv
 from tripmart.sources.raw import LandingError, land_extracts, month_folder, scan_raw
 from tripmart.sources.schemas import INPUT_COLUMNS, ddl
@@ -76,6 +77,38 @@ def test_one_load_takes_files_of_drifting_layouts_at_any_depth(spark, tmp_path):
     ]
 
 
+def test_a_drifting_file_never_changes_what_bronze_holds(warehouse):
+    put(warehouse, "1/text.parquet", vendorid=[1], badge=["007"], riders=[1])
+    put(warehouse, "2/number.parquet", vendorid=[2.0], badge=[8], riders=["2"])
+    put(warehouse, "3/padded.parquet", vendorid=[3], riders=["03"])
+    put(warehouse, "4/fraction.parquet", vendorid=[4.5])
+    ingest_raw(warehouse, LOADED_AT, "1")
+    first = files_in(warehouse.table("trips"))
+    ingest_raw(warehouse, LOADED_AT, "2")
+    for folder, file in (("3", "padded"), ("4", "fraction")):
+        with pytest.raises(DriftError, match=f"{folder}/{file}.parquet"):
+            ingest_raw(warehouse, LOADED_AT, folder)
+    assert first < files_in(warehouse.table("trips"))
+    stored = rows_of(warehouse.read("trips"), "vendorid", "badge", "riders")
+    assert stored == [(1, "007", 1), (2, "8", 2)]
+
+
+def test_text_and_numbers_in_one_load_meet_as_text(spark, warehouse):
+    put(warehouse, "a.parquet", badge=[8])
+    put(warehouse, "b.parquet", badge=["007"])
+    assert rows_of(scan_raw(spark, warehouse.raw.path), "badge") == [("007",), ("8",)]
+
+
+def test_an_older_or_repeated_load_does_not_replace_a_files_rows(spark, warehouse):
+    newer = bronze(spark, trip(total_amount=30.0, _ingested_at=LOADED_AT))
+    replace_by_file(warehouse, newer)
+    files = files_in(warehouse.table("trips_by_file"))
+    for again in (bronze(spark, trip(), trip()), newer):
+        replace_by_file(warehouse, again)
+    assert files_in(warehouse.table("trips_by_file")) == files
+    assert rows_of(warehouse.read("trips_by_file"), "total_amount") == [(30.0,)]
+
+
 def test_an_older_load_does_not_take_lineage_back(spark, warehouse):
     merge_by_content(warehouse, bronze(spark, trip(_ingested_at=LOADED_AT)))
     merge_by_content(warehouse, bronze(spark, trip()))

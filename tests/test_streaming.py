@@ -11,12 +11,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rows import PICKUP, bronze, extract, frame, trip
+from tripmart.plans.build import publish_to_catalog
+from tripmart.plans.fact import store_fact
 from tripmart.queries import streams
 from tripmart.queries.inputs import Inputs, new_in_runs
 from tripmart.queries.silver import REJECTED_TRIPS_SQL
+from tripmart.sources.bronze import streamed_folder, streamed_trips
 from tripmart.sources.drills import SimulatedStop, StoppingWarehouse
 from tripmart.streaming import aggregates, trips
-from tripmart.streaming.ingest import deliver, ingest_arrivals, streamed_folder, streamed_trips
+from tripmart.streaming.aggregates import busy_spells
+from tripmart.streaming.ingest import deliver, ingest_arrivals
 from tripmart.streaming.runner import consume_bronze, replay_bronze
 
 
@@ -59,7 +63,7 @@ def replay_with_stops(warehouse, parts, handler) -> None:
             aggregates.update_quality_monitor,
             {"quality_monitor": streams.STREAM_QUALITY_MONITOR_SQL},
         ),
-        (aggregates.update_busy_spells, {"zone_busy_spells": streams.STREAM_ZONE_BUSY_SPELLS_SQL}),
+        (aggregates.update_busy_spells, {"busy_spells": streams.STREAM_ZONE_BUSY_SPELLS_SQL}),
     ],
 )
 def test_newest_rows_first_and_a_replayed_batch_change_nothing(
@@ -69,7 +73,8 @@ def test_newest_rows_first_and_a_replayed_batch_change_nothing(
     replay_with_stops(warehouse, reversed(parts), handler)
     for name, statement in tables.items():
         expected = run_sql(awkward_dir, statement)
-        assert_same_rows(warehouse.read(name).select(expected.column_names), expected)
+        stored = busy_spells(warehouse) if name == "busy_spells" else warehouse.read(name)
+        assert_same_rows(stored.select(expected.column_names), expected)
 
 
 def test_history_does_not_depend_on_batch_boundaries_or_replays(spark, warehouse, awkward_dir):
@@ -86,6 +91,18 @@ def test_history_refuses_a_load_from_its_past(spark, warehouse):
     assert rows_of(warehouse.read("live_trip_history"), "valid_from") == [(datetime(2024, 9, 1),)]
 
 
+def test_history_takes_a_load_that_is_split_over_batches(spark, warehouse):
+    reloaded, other = datetime(2024, 9, 1), PICKUP + timedelta(hours=1)
+    batches = [
+        [trip(), trip(other)],
+        [trip(at, total_amount=20.0, _ingested_at=reloaded) for at in (PICKUP, other)],
+        [trip(_ingested_at=reloaded), trip(other, total_amount=-20.0, _ingested_at=reloaded)],
+    ]
+    replay_with_stops(warehouse, [bronze(spark, *rows) for rows in batches], trips.record_history)
+    versions = rows_of(warehouse.read("live_trip_history"), "pickup_at", "valid_to", "total_amount")
+    assert versions == [(PICKUP, None, 26.0), (other, None, 20.0), (other, reloaded, 26.0)]
+
+
 def test_a_stream_that_starts_over_is_not_skipped_in_silence(spark, warehouse):
     aggregates.update_quality_monitor(warehouse, bronze(spark, trip()), 5)
     with pytest.raises(RuntimeError, match="ahead of its stream"):
@@ -128,3 +145,12 @@ def test_streamed_bronze_feeds_the_next_stream(spark, warehouse, tmp_path):
         ingest_arrivals(warehouse, inbox)
         consume_bronze(warehouse, streamed_folder(warehouse).path, trips.upsert_fact)
         assert rows_of(warehouse.read("live_trip_fact"), "total_amount") == [(total,)]
+
+
+def test_streamed_bronze_is_seen_by_builds_and_by_sql(spark, warehouse, tmp_path):
+    deliver(frame(spark, "trip_extracts", [extract(1), extract(2)]), str(tmp_path / "inbox"))
+    ingest_arrivals(warehouse, str(tmp_path / "inbox"))
+    store_fact(warehouse)
+    publish_to_catalog(warehouse, "streamed_")
+    for name in ("bronze.streamed_trips", "silver.clean_trips", "silver.trip_fact"):
+        assert spark.table(f"streamed_{name}").count() == 2

@@ -11,10 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import files_in, rows_of, whatever_is_in
+from tripmart.sources.drift import DriftError
 from tripmart.sources.drills import SimulatedStop, StoppingTable
 from tripmart.sources.files import Location
 from tripmart.sources.schemas import summary_frame
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import Scratch, materialize
 from tripmart.sources.table import Layout, Table
 
 BY_TENS = Layout("tens", "id div 10", ("id",), rebalance=True)
@@ -54,14 +55,48 @@ def test_merge_adds_columns_and_drops_none(spark, table):
     assert rows_of(table.read()) == [(1, "old", None), (11, "old", None), (21, None, 0.5)]
 
 
-def test_append_widens_a_type_but_merge_refuses_to(spark, tmp_path):
+def test_a_merge_that_changes_nothing_touches_no_file(spark, table):
+    before = files_in(table)
+    assert table.merge(values(spark, *STORED), ["id"], step=2) == []
+    assert table.merge(values(spark, (11, "old"), (12, "new")), ["id"]) == ["1"]
+    assert before < files_in(table)
+    assert table.properties() == {"step": 2}
+
+
+def test_a_listener_sees_what_comes_and_goes_and_can_prevent_it(spark, table):
+    def object_to(added, removed):
+        raise ValueError(rows_of(added), rows_of(removed))
+
+    changes = values(spark, (1, "old"), (11, "new"), (12, "new"), (31, "new"))
+    with pytest.raises(ValueError) as seen:
+        table.merge(changes, ["id"], on_change=object_to)
+    assert seen.value.args == ([(11, "new"), (12, "new"), (31, "new")], [(11, "old")])
+    assert rows_of(table.read()) == STORED
+
+
+def test_a_merge_may_remove_rows_up_to_a_whole_partition(spark, table):
+    table.merge(values(spark, (12, "kept")), ["id"])
+    table.merge(values(spark, (11, ""), (21, "")), ["id"], lambda stored, *_: stored.limit(0))
+    assert rows_of(table.read()) == [(1, "old"), (12, "kept")]
+
+
+def test_compaction_leaves_one_file_with_the_same_rows(spark, table):
+    table.merge(values(spark, (12, "late")), ["id"])
+    table.compact(["1"])
+    assert len(table.read(["1"]).inputFiles()) == 1
+    assert rows_of(table.read(["1"])) == [(11, "old"), (12, "late")]
+
+
+def test_another_type_is_taken_only_where_no_value_changes(spark, tmp_path):
     table = Table(Location(spark, tmp_path), "numbers", BY_TENS)
     table.append(values(spark, (1, 2), schema="id bigint, riders bigint"))
     fraction = values(spark, (2, 2.5), schema="id bigint, riders double")
-    with pytest.raises(TypeError, match="riders"):
-        table.merge(fraction, ["id"])
-    table.append(fraction)
-    assert rows_of(table.read()) == [(1, 2.0), (2, 2.5)]
+    for write in (lambda: table.merge(fraction, ["id"]), lambda: table.append(fraction)):
+        with pytest.raises(DriftError, match="riders"):
+            write()
+    table.append(values(spark, (2, 3.0), schema="id bigint, riders double"))
+    assert rows_of(table.read()) == [(1, 2), (2, 3)]
+    assert dict(table.read().dtypes)["riders"] == "bigint"
 
 
 def test_replace_drops_other_partitions_and_may_read_the_table_itself(table):
@@ -131,7 +166,7 @@ def test_a_merge_counts_once_whichever_step_it_is_stopped_after(spark, tmp_path,
         steps = itertools.count()
         with monkeypatch.context() as patch, suppress(SimulatedStop):
             patch.setattr(Table, "_write", stopping_after(last_step, steps, Table._write))
-            for name in ("write_text", "move_files_to"):
+            for name in ("write_text", "move_to"):
                 step = getattr(Location, name)
                 patch.setattr(Location, name, stopping_after(last_step, steps, step))
             add_once(table)
@@ -163,3 +198,15 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files
     assert all(shared in path for path in files)
+
+
+def test_a_loop_keeps_only_the_result_that_it_is_told_to(spark):
+    def on_disk(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    with Scratch() as scratch:
+        first, other = scratch.store(spark.range(3)), scratch.store(spark.range(1))
+        second = scratch.keep(scratch.replace(first, first.where("id > 0")))
+        assert (on_disk(first), on_disk(other)) == (False, True)
+    assert not on_disk(other)
+    assert rows_of(second) == [(1,), (2,)]
