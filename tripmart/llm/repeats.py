@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import arrow_schema, record_batch, tuples
+from tripmart.llm.tasks import arrow_schema, in_small_batches, record_batch, tuples
 
 _CHUNK_KEYS = 500_000
 _BUCKET_KEYS = 500_000
@@ -72,7 +72,7 @@ def repeated_keys(
         return _settle(bucket, after_first_owner)
 
     return (
-        documents.select(owner_id(), *inputs)
+        in_small_batches(documents.select(owner_id(), *inputs))
         .toDF(*(f"_{at}" for at in range(1 + len(inputs))))
         .mapInArrow(deal, _PACKED)
         .groupBy("bucket")

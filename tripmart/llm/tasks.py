@@ -13,6 +13,7 @@ from tripmart.functions.columns import ColumnOrName, quoted
 from tripmart.llm.expressions import or_empty
 
 _PIECE_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: ColumnOrName) -> Column:
@@ -20,10 +21,22 @@ def utf8(text: ColumnOrName) -> Column:
     return or_empty(text).cast("binary")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Lower the session's Arrow batch size, unless its user has chosen one.
+
+    Whole texts fill Spark's default of 64 MB, and a task holds such a batch several times over
+    outside the heap.
+    """
+    options = rows.sparkSession.conf
+    if options.get(_BATCH_BYTES_OPTION, None) is None:
+        options.set(_BATCH_BYTES_OPTION, _PIECE_BYTES)
+    return rows
+
+
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of about two megabytes, and of at least one row."""
     for batch in batches:
-        step = max(1, batch.num_rows * _PIECE_BYTES // max(batch.nbytes, 1))
+        step = max(1, batch.num_rows // max(batch.nbytes // _PIECE_BYTES, 1))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
 
@@ -70,7 +83,7 @@ def compute_columns(
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     numbered = selected.toDF(*(f"_{at}" for at in range(len(kept) + len(inputs))))
-    return numbered.mapInArrow(run, schema)
+    return in_small_batches(numbered).mapInArrow(run, schema)
 
 
 def _values(column: pa.Array) -> list:
