@@ -35,6 +35,7 @@ def test_step_by_step(run, tmp_path, capsys):
     assert run("build --grain day --zones @zones.csv --payments @payments.csv") == 0
     assert run("snapshot --at 2025-02-01") == 0
     assert run("correct --corrections @corrections.parquet") == 0
+    assert run("build --grain month --zones @zones.csv --payments @payments.csv") == 0
     assert run("snapshot --at 2025-02-02 --day 2024-01-10") == 0
     assert run("widen --start 2023-01-01") == 0
     assert run("test --kind relationship single_current reconciliation") == 0

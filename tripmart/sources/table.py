@@ -131,9 +131,9 @@ class Table:
         """All rows, or those of some partitions; the other folders are not even listed."""
         if self._unfinished():
             raise UnfinishedWriteError(f"{self.name} is half published; wait for or rerun its job")
-        if partitions is not None:
-            partitions = sorted(set(partitions) & set(self.partitions()))
-        return self._scan(self.folder, self.schema(), partitions)
+        if partitions is None:
+            return _read_files(self.folder, [self.folder], self.schema(), self.partitioned_by())
+        return self._scan(self.folder, self.schema(), set(partitions) & set(self.partitions()))
 
     def create(self, schema: StructType) -> None:
         """Make an empty table, unless there is one."""
@@ -263,7 +263,11 @@ class Table:
         """
         for stage in self._unfinished():
             log.warning("finishing an interrupted write to %s", self.folder.path)
-            self._publish(stage, StagedWrite(**json.loads((stage / _READY).read_text())))
+            write = StagedWrite(**json.loads((stage / _READY).read_text()))
+            for part in (*write.replacing, *write.adding):
+                if (staged := _last_name(part).rpartition("=")[0] or None) != self.layout.partition:
+                    raise ValueError(f"first rerun the job that wrote {self.name} by {staged}")
+            self._publish(stage, write)
             (stage / _PUBLISHED).write_text("")
 
     def _unfinished(self) -> list[Location]:
@@ -316,7 +320,7 @@ class Table:
         rows = empty_frame(self.spark, schema)
         for top in {part.partition(f"/{self.layout.partition}=")[0] for part in taken}:
             files = [stage / part / name for part, name in taken.items() if part.startswith(top)]
-            rows = rows.union(self._scan_paths(stage / top, schema, files))
+            rows = rows.union(_read_files(stage / top, files, schema, self.layout.partition))
         for name in self._subfolders(write.emptied):
             nothing = rows.drop(self.layout.partition).limit(0)
             nothing.write.parquet((self.folder / name).path, mode="overwrite")
@@ -345,19 +349,9 @@ class Table:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.partitionBy(*folders).parquet(target.path)
 
-    def _scan(self, top: Location, schema: StructType, partitions: list[str] | None) -> DataFrame:
-        if partitions is None:
-            return self._scan_paths(top, schema, [top])
-        return self._scan_paths(top, schema, [top / name for name in self._subfolders(partitions)])
-
-    def _scan_paths(self, top: Location, schema: StructType, paths: list[Location]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, schema)
-        reader, patterns = self.spark.read.schema(schema), [path.pattern for path in paths]
-        if self.layout.partition not in schema.names:
-            return reader.parquet(*patterns, recursiveFileLookup=True)
-        rows = reader.option("basePath", top.path).parquet(*patterns)
-        return rows.selectExpr(*map(quoted, schema.names))
+    def _scan(self, top: Location, schema: StructType, partitions: Iterable[str]) -> DataFrame:
+        folders = [top / name for name in self._subfolders(partitions)]
+        return _read_files(top, folders, schema, self.layout.partition)
 
     def _grown_for(self, rows: DataFrame) -> DataFrame:
         """Create the table or grow its schema to hold rows from elsewhere, and align them."""
@@ -400,5 +394,18 @@ class Table:
         (self.folder / _DESCRIPTION).write_text(json.dumps(description))
 
 
+def _read_files(
+    top: Location, paths: list[Location], schema: StructType, partition: str | None
+) -> DataFrame:
+    """A partition that is one of the columns is not in the files, but in the paths under `top`."""
+    if not paths:
+        return empty_frame(top.spark, schema)
+    reader, patterns = top.spark.read.schema(schema), [path.pattern for path in paths]
+    if partition not in schema.names:
+        return reader.parquet(*patterns, recursiveFileLookup=True)
+    rows = reader.option("basePath", top.path).parquet(*patterns)
+    return rows.selectExpr(*map(quoted, schema.names))
+
+
 def _last_name(part: str) -> str:
     return part.rpartition("/")[2]

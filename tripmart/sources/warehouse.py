@@ -87,6 +87,12 @@ LAYERS = {
         "test_failures": _SPARSE,
     },
 }
+_BY_PICKUP = [
+    name
+    for layouts in LAYERS.values()
+    for name, layout in layouts.items()
+    if isinstance(layout, _ByPickup)
+]
 
 
 class Warehouse:
@@ -116,16 +122,19 @@ class Warehouse:
     def store_settings(self, rebuilding: bool = False) -> None:
         """Make these settings hold for later runs.
 
-        Only a job that is `rebuilding` the tables may narrow the period or change the grain.
+        Only a job that is `rebuilding` the tables may narrow the period. A new grain rewrites every
+        table that is laid out by pickup, with the same rows.
         """
         stored = self._stored_settings()
-        if stored and not rebuilding:
-            if not self.settings.covers(stored):
-                raise ValueError(f"the period must include {stored.period}; rebuild to narrow it")
-            if self.settings.partition_grain != stored.partition_grain:
-                raise ValueError(f"folders are by {stored.partition_grain}; rebuild to change that")
-        if stored != self.settings:
-            self._settings_file.write_text(self.settings.to_json())
+        if stored == self.settings:
+            return
+        if stored and not rebuilding and not self.settings.covers(stored):
+            raise ValueError(f"the period must include {stored.period}; rebuild to narrow it")
+        for table in map(self.table, _BY_PICKUP):
+            if table.exists() and table.partitioned_by() != table.layout.partition:
+                table.recover()
+                table.replace(table.read(), **table.properties())
+        self._settings_file.write_text(self.settings.to_json())
 
     def _stored_settings(self) -> Settings | None:
         if not self._settings_file.exists():
