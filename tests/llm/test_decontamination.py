@@ -64,6 +64,13 @@ def test_spans_point_into_the_original_text_of_questions_and_answers(spark):
     assert (row.n_hit, row.item_ids) == (7, ["q1"])
 
 
+def test_a_large_vocabulary_confuses_no_two_words(spark):
+    item = numbered_words("w", 6000)
+    texts = [item, " ".join(reversed(item.split())), " ".join(item.split()[5990:])]
+    found = find_benchmark_overlap(documents(spark, texts), items(spark, (1, item)))
+    assert rows_of(found, "doc_id", "n_hit") == [(0, 6000), (1, 0), (2, 10)]
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     rows = with_clashes(documents(spark, [(1, "x y"), (2, "y x"), (2, "y x"), (None, None)]))
     kept = drop_contaminated(rows, items(spark, (1, "X, Y")))

@@ -1,7 +1,7 @@
 """Find benchmark questions and answers in documents with one Aho-Corasick automaton.
 
-The automaton's alphabet is the benchmark's normalised words, one symbol each. That keeps it several
-times smaller than one over characters, and a match's offset is at once a word position.
+Each normalised word is spelt as a code of fixed width, two or three symbols long. That keeps the
+automaton smaller than one over characters, and a match's offset gives its word position at once.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import repeat
+from itertools import count, repeat
 
 import ahocorasick
 import numpy as np
@@ -24,7 +24,8 @@ from tripmart.sources.scratch import Scratch
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMAL_FORM = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
-_OTHER_WORD = "\x01"
+# Symbols for each place of a code. A node's children are searched in turn, so they must be few.
+_RADIX = 64
 
 _SPANS = "array<struct<first_word:long,end_word:long,start:long,end:long>>"
 _RESULTS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
@@ -37,7 +38,7 @@ def find_benchmark_overlap(
     fields: Sequence[str] = ("text",),
     window: int = 10,
     keep: Sequence[str] = ("doc_id",),
-    automaton_words: int = 400_000,
+    automaton_words: int = 150_000,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
@@ -96,32 +97,39 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 class _Matcher:
     def __init__(self, items: Iterable[tuple[str | None, str]], window: int) -> None:
-        self._symbols: dict[bytes, str] = {}
+        items = [(name, text.encode().translate(_NORMAL_FORM).split()) for name, text in items]
+        vocabulary = {word for _, words in items for word in words}
+        self._width = width = next(n for n in count(1) if _RADIX**n > len(vocabulary))
+        self._codes = {word: self._code(n) for n, word in enumerate(vocabulary, start=1)}
         holders = defaultdict(set)
-        for item_id, text in items:
-            spelt = "".join(
-                self._symbols.setdefault(word, chr(len(self._symbols) + 2))
-                for word in text.encode().translate(_NORMAL_FORM).split()
-            )
-            for start in range(max(len(spelt) - window + 1, bool(spelt))):
-                holders[spelt[start : start + window]].add(item_id)
+        for item_id, words in items:
+            spelt = "".join(map(self._codes.get, words))
+            for start in range(max(len(words) - window + 1, bool(words))):
+                holders[spelt[start * width : (start + window) * width]].add(item_id)
         self._automaton = ahocorasick.Automaton()
         groups: dict[frozenset, frozenset] = {}
         while holders:
             pattern, ids = holders.popitem()
             named = frozenset(ids - {None})
-            self._automaton.add_word(pattern, (len(pattern), groups.setdefault(named, named)))
+            named = groups.setdefault(named, named)
+            self._automaton.add_word(pattern, (len(pattern) // width, named))
         self._automaton.make_automaton()
 
+    def _code(self, number: int) -> str:
+        """Each place has symbols of its own, so that no match can start inside a word."""
+        digits = (number // _RADIX**place % _RADIX for place in range(self._width))
+        return "".join(chr(1 + place * _RADIX + digit) for place, digit in enumerate(digits))
+
     def scan(self, text: bytes, known_ids: list | None, known_spans: list | None) -> tuple:
         """This automaton's findings, merged with those of earlier blocks."""
         words = text.translate(_NORMAL_FORM).split()
-        spelt = "".join(map(self._symbols.get, words, repeat(_OTHER_WORD)))
+        spelt = "".join(map(self._codes.get, words, repeat(self._code(0))))
         hit, groups = np.zeros(len(words), bool), set()
         for span in known_spans or ():
             hit[span["first_word"] : span["end_word"]] = True
-        for last, (length, ids) in self._automaton.iter(spelt) if self._symbols else ():
-            hit[last + 1 - length : last + 1] = True
+        for last, (length, ids) in self._automaton.iter(spelt) if self._codes else ():
+            end = (last + 1) // self._width
+            hit[end - length : end] = True
             groups.add(ids)
         if not groups and not known_spans:
             return len(words), 0, [], []
