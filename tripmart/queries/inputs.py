@@ -25,7 +25,8 @@ from tripmart.sources.warehouse import Warehouse
 # Incremental jobs replay the year as three runs: mid-year, a quarter later, and at the end.
 RUN_DATES = (date(2024, 7, 1), date(2024, 10, 1))
 
-# For jobs that write their tables once and never merge, where day folders would gain nothing.
+# Day folders gain nothing for a job that writes its tables once, or whose changes come as whole
+# republished months.
 BY_MONTH = Settings(partition_grain="month")
 
 

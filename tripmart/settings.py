@@ -19,7 +19,7 @@ class Settings:
         max_duration: Longest trip that counts as valid.
         lookback: How far before the latest stored pickup an incremental run looks for late data.
         partition_grain: Pickup time covered by one folder of a trip-level table. A merge rewrites
-            the folders in which a trip changes. "month" suits tables that are only ever rebuilt.
+            the folders in which a trip changes. "month" suits tables that change a month at a time.
     """
 
     period_start: date = date(2024, 1, 1)
