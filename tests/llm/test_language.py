@@ -83,6 +83,12 @@ def test_only_identified_rows_stay_and_get_their_language(spark, rng, model):
     assert model.languages == ("aa", "bb", "und")
 
 
+def test_a_few_short_texts_are_enough_to_be_kept(spark):
+    rows = documents(spark, [(1, "The cat sat on the mat.", "en"), (2, "Le chat dort ici.", "fr")])
+    kept = keep_identified(rows, train_language_model(rows))
+    assert rows_of(kept, "doc_id", "lang") == [(1, "en"), (2, "fr")]
+
+
 def test_without_labels_nothing_is_identified(spark):
     untrained = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, []), untrained).isEmpty()

@@ -76,8 +76,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the trigrams of all labelled rows. The model takes 256 KB for each language.
 
-    Rows without a label or letters are ignored, as are labels with fewer than `min_trigrams`.
-    Raises ValueError if more than `max_languages` remain.
+    Rows without a label or letters are ignored, as are stray labels: those with fewer than
+    `min_trigrams` and less than a hundredth of all. Raises ValueError if more than `max_languages`
+    remain.
     """
     rows = labelled.select(language_code(label).alias("code"), utf8("text").alias("text"))
     with Scratch() as scratch:
@@ -87,7 +88,8 @@ def train_language_model(
             .groupBy("code", "bucket")
             .agg(F.sum("n").alias("n"))
         )
-        enough = counts.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_trigrams)
+        least = F.least(counts.agg(F.sum("n") / 100).scalar(), F.lit(min_trigrams))
+        enough = counts.groupBy("code").agg(F.sum("n").alias("seen")).where(F.col("seen") >= least)
         languages = sorted(row.code for row in enough.limit(max_languages + 1).collect())
         if len(languages) > max_languages:
             raise ValueError(f"the labels name more than {max_languages} languages")
