@@ -25,6 +25,13 @@ def test_em_recovers_accuracies_and_beats_a_majority_vote():
     assert np.mean(by_model == (truth.T > 0)) > np.mean(by_majority == (truth.T > 0)) + 0.03
 
 
+def test_abstaining_is_no_evidence():
+    patterns = np.array([[1, 1, 1, 1], [-1, -1, 0, 0], [1, 1, 0, 0]])
+    model = fit_label_model(patterns, np.array([800, 150, 50]))
+    assert model.posterior(patterns).round(1).tolist() == [1, 0, 1]
+    assert model.posterior(np.zeros(4, int)) == pytest.approx(model.good_share)
+
+
 def test_the_scorer_agrees_with_held_out_labels(spark, medium_dir):
     corpus, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     scorer = train_quality_scorer(corpus.join(labels, "doc_id", "left_anti"), sample_size=500)

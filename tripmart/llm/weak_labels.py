@@ -160,16 +160,21 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_steps: int = 5
     """Run EM over distinct patterns of votes and their counts.
 
     It starts from "any objection is suspect", which also fixes which class is the good one. Each
-    labeller has a weak prior of being right more often than not.
+    labeller has a weak prior of being right more often than not. Abstaining is equally likely in
+    both classes, or else short texts would be condemned for all that cannot be said about them.
     """
     cast = (patterns[:, :, None] == np.array([BAD, ABSTAIN, GOOD])).astype(float)
-    prior = np.array([[[1.0, 1.0, 0.5]], [[0.1, 1.0, 2.0]]])
+    prior = np.array([[[1.0, 0, 0.5]], [[0.1, 0, 2.0]]])
+    abstains = (counts @ cast[:, :, 1] + 1) / (counts.sum() + 2)
+    cast[:, :, 1] = 0
     good = 0.95 * 0.1 ** (patterns == BAD).sum(axis=1)
     for _ in range(max_steps):
         members = np.stack([1 - good, good]) * counts
         seen = np.einsum("cp,plv->clv", members, cast) + prior
         share = (members[1].sum() + 1) / (counts.sum() + 2)
-        model = LabelModel(float(share), seen / seen.sum(axis=2, keepdims=True))
+        chances = seen / seen.sum(axis=2, keepdims=True) * (1 - abstains[:, None])
+        chances[:, :, 1] = abstains
+        model = LabelModel(float(share), chances)
         previous, good = good, model.posterior(patterns)
         if np.allclose(previous, good, rtol=0, atol=1e-8):
             break
