@@ -170,7 +170,7 @@ def _islands(points: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFr
     commonest_first = Window.partitionBy("point").orderBy(F.desc("holders"), F.desc("first"))
     from_here_on = F.sum("count").over(commonest_first)
     ties = scratch.store(
-        held.join(broadcast_if_small(shared), "shingle")
+        held.join(shared, "shingle")
         .groupBy("point", "holders", "first")
         .count()
         .join(broadcast_if_small(sizes), "point")
