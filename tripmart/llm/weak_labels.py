@@ -29,7 +29,7 @@ from tripmart.sources.scratch import Scratch
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 
-# The driver receives one count for each pattern of votes: 3 to this power at most.
+# One count is collected for each pattern of votes: 3 to this power at most.
 MAX_LABELLERS = 11
 
 _WEIGHTS = 1 << 18
