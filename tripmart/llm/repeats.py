@@ -2,27 +2,42 @@
 
 A Spark row per key would cost several times the text, so keys cross the shuffle packed in arrays,
 one for each bucket of the hash space. Repeats within a map-side chunk are settled on the spot, and
-only the chunk's first holder of a key is sent on. A key that a third of all documents hold thus
-reaches its bucket once per chunk, not once per document.
+only the chunk's first holder of a key is sent on.
+
+A chunk is never dealt more than `_MAX_WAYS` ways, or its rows would shrink to single keys. More
+buckets than that are reached digit by digit, as in a radix sort: one pass serves 8e9 keys and two
+serve 1e14. Every pass settles what it can, so even a key that a third of all documents hold comes
+to a bucket only some thousand times.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from tripmart.llm.tasks import arrow_schema, in_small_batches, record_batch, tuples
+from tripmart.llm.tasks import (
+    arrow_schema,
+    in_small_batches,
+    record_batch,
+    tuples,
+    with_consistent_retries,
+)
 
 _CHUNK_KEYS = 500_000
-_BUCKET_KEYS = 500_000
-_MIN_BUCKETS = 64
+_MIN_WAYS, _MAX_WAYS = 64, 16_384
+# Places that await no verdict are dealt in turn, this many at a time.
+_HAND = 256
 
-_PACKED = "bucket long, keys binary, owners binary, places binary, settled binary"
+_PACKED = "bucket long, keys binary, routes binary, places binary, owners binary, settled binary"
 
 
 class Keys(NamedTuple):
@@ -37,6 +52,19 @@ class Keys(NamedTuple):
     places: np.ndarray
 
 
+class _Entries(NamedTuple):
+    """The keys of many documents; those known to be repeats are `settled`."""
+
+    keys: np.ndarray
+    routes: np.ndarray
+    places: np.ndarray
+    owners: np.ndarray
+    settled: np.ndarray
+
+
+_KINDS = _Entries(np.uint64, np.uint64, np.int64, np.int64, np.bool_)
+
+
 def owner_id() -> Column:
     """The id under which a document's keys are filed. A null `doc_id` comes after all others."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
@@ -60,79 +88,100 @@ def repeated_keys(
     with a smaller id has it too; without, wherever it occurs more than once. `expected_keys` only
     sizes the buckets.
     """
-    buckets = max(_MIN_BUCKETS, int(expected_keys / _BUCKET_KEYS))
-    packed = arrow_schema(_PACKED)
+    dealer = _Dealer(expected_keys, after_first_owner)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ((owner, keys_of(*values)) for owner, *values in tuples(batches))
-        for chunk in _chunks(found):
-            yield record_batch(_pack(*chunk, buckets, after_first_owner), packed)
-
-    def settle(bucket: pa.Table) -> pa.Table:
-        return _settle(bucket, after_first_owner)
-
-    return (
-        in_small_batches(documents.select(owner_id(), *inputs))
-        .toDF(*(f"_{at}" for at in range(1 + len(inputs))))
-        .mapInArrow(deal, _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(settle, "owner long, places array<long>")
+        for number, chunk in enumerate(_chunks(found)):
+            origin = xxh32_intdigest(f"{TaskContext.get().partitionId()}:{number}".encode())
+            yield dealer.deal(chunk, origin, passes_left=dealer.passes - 1)
+
+    def deal_again(passes_left: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda bucket: dealer.deal_again(bucket, passes_left)
+
+    # Where a place goes depends on what shares its chunk, and so on the order of the rows.
+    rows = with_consistent_retries(in_small_batches(documents.select(owner_id(), *inputs)))
+    dealt = rows.toDF(*(f"_{at}" for at in range(1 + len(inputs)))).mapInArrow(deal, _PACKED)
+    for passes_left in reversed(range(dealer.passes - 1)):
+        dealt = dealt.groupBy("bucket").applyInArrow(deal_again(passes_left), _PACKED)
+    return dealt.groupBy("bucket").applyInArrow(
+        lambda bucket: dealer.settle(bucket), "owner long, places array<long>"
     )
 
 
-def _chunks(documents: Iterable[tuple[int, Keys]]) -> Iterator[list[np.ndarray]]:
+def _chunks(documents: Iterable[tuple[int, Keys]]) -> Iterator[_Entries]:
     held, size = [], 0
     for owner, found in documents:
-        if len(found.keys):
-            held.append((*found, np.full(len(found.keys), owner)))
-            size += len(found.keys)
+        if length := len(found.keys):
+            held.append((*found, np.full(length, owner), np.zeros(length, bool)))
+            size += length
         if size >= _CHUNK_KEYS or len(held) >= _CHUNK_KEYS // 10:
-            yield [np.concatenate(column) for column in zip(*held)]
+            yield _Entries(*map(np.concatenate, zip(*held)))
             held, size = [], 0
     if held:
-        yield [np.concatenate(column) for column in zip(*held)]
-
-
-def _judge(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, whether its key occurs again, and whether it does under a smaller owner."""
-    _, group, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    first_owner = np.full(len(counts), np.iinfo(np.int64).max)
-    np.minimum.at(first_owner, group, owners)
-    return counts[group] > 1, owners > first_owner[group]
-
-
-def _pack(keys, routes, places, owners, buckets: int, after_first_owner: bool) -> list[tuple]:
-    """Two rows for each bucket: keys still to be compared, and settled places without keys."""
-    again, later = _judge(keys, owners)
-    settled = later if after_first_owner else again
-    target = (np.where(later, owners.view(np.uint64), routes) % np.uint64(buckets)).astype(np.int64)
-    row_of = 2 * target + later
-    order = np.argsort(row_of.astype(np.min_scalar_type(2 * buckets)), kind="stable")
-    return [
-        (
-            int(target[part[0]]),
-            b"" if later[part[0]] else keys[part].tobytes(),
-            owners[part].tobytes(),
-            places[part].tobytes(),
-            settled[part].tobytes(),
-        )
-        for part in np.split(order, np.flatnonzero(np.diff(row_of[order])) + 1)
-    ]
-
-
-def _settle(bucket: pa.Table, after_first_owner: bool) -> pa.Table:
-    rows = sorted(bucket.to_pylist(), key=lambda row: not row["keys"])
-
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(bytearray().join(row.pop(name) for row in rows), kind)
-
-    keys, owners = unpacked("keys", np.uint64), unpacked("owners", np.int64)
-    repeated = unpacked("settled", np.bool_)
-    again, later = _judge(keys, owners[: len(keys)])
-    repeated[: len(keys)] |= later if after_first_owner else again
-
-    order = np.flatnonzero(repeated)[np.argsort(owners[repeated], kind="stable")]
-    distinct, starts = np.unique(owners[order], return_index=True)
-    offsets = np.append(starts, len(order)).astype(np.int32)
-    places = pa.ListArray.from_arrays(offsets, unpacked("places", np.int64)[order])
-    return pa.table({"owner": distinct, "places": places})
+        yield _Entries(*map(np.concatenate, zip(*held)))
+
+
+class _Dealer:
+    """Brings equal keys together in one of `ways ** passes` buckets of about a chunk's size."""
+
+    def __init__(self, expected_keys: float, after_first_owner: bool) -> None:
+        buckets = expected_keys / _CHUNK_KEYS
+        self.passes = next(passes for passes in count(1) if _MAX_WAYS**passes >= buckets)
+        self.ways = max(_MIN_WAYS, math.ceil(buckets ** (1 / self.passes)))
+        self._after_first_owner = after_first_owner
+        self._schema = arrow_schema(_PACKED)
+
+    def deal(self, entries: _Entries, origin: int, passes_left: int) -> pa.RecordBatch:
+        """Up to two rows for each way: keys still to be compared, and settled places without keys.
+
+        A pass shifts one digit of the route into the bucket's number and one of `origin` out.
+        """
+        settled, later = self._judge(entries)
+        onward, digits = np.divmod(entries.routes, np.uint64(self.ways))
+        digits[later] = (origin + np.arange(later.sum()) // _HAND) % self.ways
+        row_of = (2 * digits + later).astype(np.uint16)
+        order = np.argsort(row_of, kind="stable")
+        rows = [
+            (
+                (origin * self.ways + int(digits[part[0]])) % self.ways**self.passes,
+                b"" if later[part[0]] else entries.keys[part].tobytes(),
+                b"" if later[part[0]] or not passes_left else onward[part].tobytes(),
+                entries.places[part].tobytes(),
+                entries.owners[part].tobytes(),
+                settled[part].tobytes(),
+            )
+            for part in np.split(order, np.flatnonzero(np.diff(row_of[order])) + 1)
+            if len(part)
+        ]
+        return record_batch(rows, self._schema)
+
+    def deal_again(self, bucket: pa.Table, passes_left: int) -> pa.Table:
+        rows = bucket.to_pylist()
+        finished = pa.RecordBatch.from_pylist([r for r in rows if not r["keys"]], self._schema)
+        waiting = _unpack([row for row in rows if row["keys"]])
+        return pa.Table.from_batches([finished, self.deal(waiting, rows[0]["bucket"], passes_left)])
+
+    def settle(self, bucket: pa.Table) -> pa.Table:
+        entries = _unpack(sorted(bucket.to_pylist(), key=lambda row: not row["keys"]))
+        repeated, keyed = entries.settled, slice(len(entries.keys))
+        repeated[keyed], _ = self._judge(_Entries(*(column[keyed] for column in entries)))
+
+        order = np.flatnonzero(repeated)[np.argsort(entries.owners[repeated], kind="stable")]
+        distinct, starts = np.unique(entries.owners[order], return_index=True)
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        places = pa.ListArray.from_arrays(offsets, entries.places[order])
+        return pa.table({"owner": distinct, "places": places})
+
+    def _judge(self, entries: _Entries) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry, whether it is now settled, and whether a smaller owner has its key."""
+        _, group, counts = np.unique(entries.keys, return_inverse=True, return_counts=True)
+        first_owner = np.full(len(counts), np.iinfo(np.int64).max)
+        np.minimum.at(first_owner, group, entries.owners)
+        later = entries.owners > first_owner[group]
+        return entries.settled | (later if self._after_first_owner else counts[group] > 1), later
+
+
+def _unpack(rows: list[dict]) -> _Entries:
+    columns = (bytearray().join(row.pop(name) for row in rows) for name in _Entries._fields)
+    return _Entries(*map(np.frombuffer, columns, _KINDS))

@@ -14,6 +14,10 @@ from tripmart.llm.expressions import or_empty
 
 _PIECE_BYTES = 2 * 1024 * 1024
 _BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+_RETRY_OPTIONS = (
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 
 def utf8(text: ColumnOrName) -> Column:
@@ -27,9 +31,18 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     Whole texts fill Spark's default of 64 MB, and a task holds such a batch several times over
     outside the heap.
     """
-    options = rows.sparkSession.conf
-    if options.get(_BATCH_BYTES_OPTION, None) is None:
-        options.set(_BATCH_BYTES_OPTION, _PIECE_BYTES)
+    _set_unless_chosen(rows, _BATCH_BYTES_OPTION, _PIECE_BYTES)
+    return rows
+
+
+def with_consistent_retries(rows: DataFrame) -> DataFrame:
+    """Have the session checksum its shuffles, unless its user has chosen otherwise.
+
+    A task that is rerun after an executor's loss may get its rows in another order. If it then
+    writes other output, Spark reruns all its readers too, and never mixes the two attempts.
+    """
+    for option in _RETRY_OPTIONS:
+        _set_unless_chosen(rows, option, True)
     return rows
 
 
@@ -86,6 +99,12 @@ def compute_columns(
     return in_small_batches(numbered).mapInArrow(run, schema)
 
 
+def _set_unless_chosen(rows: DataFrame, option: str, value: int | bool) -> None:
+    options = rows.sparkSession.conf
+    if options.get(option, None) is None:
+        options.set(option, value)
+
+
 def _values(column: pa.Array) -> list:
     if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
         flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
