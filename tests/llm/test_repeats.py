@@ -46,6 +46,21 @@ def test_repeats_equal_brute_force(spark, rng, expected_keys, after_first_owner)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_a_task_with_several_chunks_sends_each_key_once(spark):
+    length, step = 300_002, 300_000
+
+    def numbers(first):
+        keys = np.arange(first, first + length, dtype=np.uint64)
+        return Keys(keys, keys, np.arange(length))
+
+    rows = spark.range(5, numPartitions=1).toDF("doc_id")
+    found = repeated_keys(rows, [F.col("doc_id") * step], numbers, 0, after_first_owner=False)
+    heads = [(owner, at) for owner in range(1, 5) for at in (0, 1)]
+    tails = [(owner, step + at) for owner in range(4) for at in (0, 1)]
+    places = found.select("owner", F.explode("places")).collect()
+    assert sorted(map(tuple, places)) == sorted(heads + tails)
+
+
 def test_readers_are_rerun_when_a_retried_task_deals_differently(spark):
     option = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
     spark.conf.unset(option)

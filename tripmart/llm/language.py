@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName, quoted
 from tripmart.llm.expressions import let, or_empty, total
-from tripmart.llm.tasks import compute_columns, in_small_batches, tuples, utf8
+from tripmart.llm.tasks import compute_columns, map_batches, tuples, utf8
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import Scratch, materialize
 
@@ -81,10 +81,10 @@ def train_language_model(
     remain.
     """
     rows = labelled.select(language_code(label).alias("code"), utf8("text").alias("text"))
+    rows = rows.where(~F.col("code").isin("", UNDETERMINED))
     with Scratch() as scratch:
         counts = scratch.store(
-            in_small_batches(rows.where(~F.col("code").isin("", UNDETERMINED)))
-            .mapInArrow(_count_trigrams, "code string, bucket long, n long")
+            map_batches(rows, _count_trigrams, "code string, bucket long, n long")
             .groupBy("code", "bucket")
             .agg(F.sum("n").alias("n"))
         )

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import arrow_schema, record_batch, tuples
+from tripmart.llm.tasks import arrow_schema, map_batches, record_batch, tuples
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.scratch import Scratch
 
@@ -290,10 +290,10 @@ def _in_parts(
         for rows in batched(found, 10_000):
             yield record_batch(rows, schema)
 
-    return (
+    in_order = (
         points.join(broadcast_if_small(placed), "point")
         .select("region", "part", "partner_load", *Point._fields)
         .repartition("region", "part")
         .sortWithinPartitions("region", "part", "point")
-        .mapInArrow(run, results)
     )
+    return map_batches(in_order, run, results)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -26,7 +27,8 @@ from xxhash import xxh32_intdigest
 
 from tripmart.llm.tasks import (
     arrow_schema,
-    in_small_batches,
+    map_batches,
+    map_groups,
     record_batch,
     tuples,
     with_consistent_retries,
@@ -90,23 +92,21 @@ def repeated_keys(
     """
     dealer = _Dealer(expected_keys, after_first_owner)
 
+    def deal_chunk(chunk: _Entries, number: int) -> pa.RecordBatch:
+        origin = xxh32_intdigest(f"{TaskContext.get().partitionId()}:{number}".encode())
+        return dealer.deal(chunk, origin, passes_left=dealer.passes - 1)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ((owner, keys_of(*values)) for owner, *values in tuples(batches))
-        for number, chunk in enumerate(_chunks(found)):
-            origin = xxh32_intdigest(f"{TaskContext.get().partitionId()}:{number}".encode())
-            yield dealer.deal(chunk, origin, passes_left=dealer.passes - 1)
-
-    def deal_again(passes_left: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda bucket: dealer.deal_again(bucket, passes_left)
+        return map(deal_chunk, _chunks(found), count())
 
     # Where a place goes depends on what shares its chunk, and so on the order of the rows.
-    rows = with_consistent_retries(in_small_batches(documents.select(owner_id(), *inputs)))
-    dealt = rows.toDF(*(f"_{at}" for at in range(1 + len(inputs)))).mapInArrow(deal, _PACKED)
+    rows = with_consistent_retries(documents.select(owner_id(), *inputs))
+    dealt = map_batches(rows.toDF(*(f"_{at}" for at in range(1 + len(inputs)))), deal, _PACKED)
     for passes_left in reversed(range(dealer.passes - 1)):
-        dealt = dealt.groupBy("bucket").applyInArrow(deal_again(passes_left), _PACKED)
-    return dealt.groupBy("bucket").applyInArrow(
-        lambda bucket: dealer.settle(bucket), "owner long, places array<long>"
-    )
+        deal_again = partial(dealer.deal_again, passes_left=passes_left)
+        dealt = map_groups(dealt, "bucket", deal_again, _PACKED)
+    return map_groups(dealt, "bucket", dealer.settle, "owner long, places array<long>")
 
 
 def _chunks(documents: Iterable[tuple[int, Keys]]) -> Iterator[_Entries]:
@@ -116,10 +116,17 @@ def _chunks(documents: Iterable[tuple[int, Keys]]) -> Iterator[_Entries]:
             held.append((*found, np.full(length, owner), np.zeros(length, bool)))
             size += length
         if size >= _CHUNK_KEYS or len(held) >= _CHUNK_KEYS // 10:
-            yield _Entries(*map(np.concatenate, zip(*held)))
-            held, size = [], 0
+            yield _drain(held)
+            size = 0
     if held:
-        yield _Entries(*map(np.concatenate, zip(*held)))
+        yield _drain(held)
+
+
+def _drain(held: list[tuple]) -> _Entries:
+    """Join the documents' entries and empty the list, so that a chunk is not held twice."""
+    entries = _Entries(*map(np.concatenate, zip(*held)))
+    held.clear()
+    return entries
 
 
 class _Dealer:

@@ -46,6 +46,43 @@ def with_consistent_retries(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def release_memory() -> None:
+    """Hand the pages that Arrow and numpy have freed back to the system.
+
+    Each keeps its own, of no use to the other. Spark reuses workers, so one would otherwise stay as
+    large as the sum of both peaks for the rest of the application.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    results: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` in small batches, by workers that release their memory after each task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return in_small_batches(rows).mapInArrow(run, results)
+
+
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], results: str
+) -> DataFrame:
+    """`applyInArrow` on large groups of a bounded size, releasing memory after each of them."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = work(group)
+        release_memory()
+        return result
+
+    return rows.groupBy(key).applyInArrow(run, results)
+
+
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of about two megabytes, and of at least one row."""
     for batch in batches:
@@ -96,7 +133,7 @@ def compute_columns(
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     numbered = selected.toDF(*(f"_{at}" for at in range(len(kept) + len(inputs))))
-    return in_small_batches(numbered).mapInArrow(run, schema)
+    return map_batches(numbered, run, schema)
 
 
 def _set_unless_chosen(rows: DataFrame, option: str, value: int | bool) -> None:
