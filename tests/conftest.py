@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import write_awkward_inputs, write_empty_inputs
 from tripmart import Warehouse
@@ -83,3 +85,29 @@ def as_if_large(set_options) -> None:
             "spark.sql.shuffle.partitions": "7",
         }
     )
+
+
+@pytest.fixture
+def shuffles_of(spark, set_options, monkeypatch):
+    """Runs a job, and counts the shuffles that carry a column in the plans of its writes.
+
+    No file is small enough to be broadcast, as with tables whose keys alone are too big for that.
+    """
+    set_options(
+        {"spark.tripmart.broadcastLimitBytes": "400", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting_plan(writer, *args, **kwargs) -> None:
+        execution = writer._df._jdf.queryExecution()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        write(writer, *args, **kwargs)
+
+    def count(column: str, job) -> int:
+        plans.clear()
+        job()
+        inputs = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+        return sum(bool(re.search(rf"\b{column}#", line)) for line in inputs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    return count

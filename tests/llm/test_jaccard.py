@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import documents, numbered_words, with_clashes, words
+from tripmart.llm import jaccard
 from tripmart.llm import metric_join as join
 from tripmart.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tripmart.sources.schemas import summary_frame
@@ -67,6 +68,17 @@ def test_tiny_tiles_and_no_broadcast_change_nothing(spark, rng):
     assert rows_of(found) == brute_force(texts, 5, 0.75)
 
 
+def test_sets_are_shuffled_only_to_be_joined(spark, rng, shuffles_of):
+    rows = documents(spark, tangled_corpus(rng)).coalesce(1)
+    assert shuffles_of("elements", lambda: jaccard_groups(rows)) == 4
+
+
+def test_counting_shingles_in_several_passes_changes_nothing(spark, rng, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_PASS", 4000)
+    texts = tangled_corpus(rng)
+    assert rows_of(jaccard_groups(documents(spark, texts))) == brute_force(texts, 5, 0.75)
+
+
 def reach_in_one_region(spark, sets, tile_load):
     rows = [(number, sorted(elements), 1) for number, elements in enumerate(sets)]
     points = summary_frame(spark, rows, "point long, elements array<long>, weight long")

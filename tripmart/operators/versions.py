@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import join_nulls_equal
+from tripmart.functions.columns import packed_hex, unpacked_hex
+from tripmart.operators.changes import FOLDER_SLICE, by_folder, union_labelled
 
 
 def open_versions(rows: DataFrame, since: Column) -> DataFrame:
@@ -16,11 +17,28 @@ def open_versions(rows: DataFrame, since: Column) -> DataFrame:
 
 
 def changed_rows(
-    current: DataFrame, history: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+    current: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    folder: Column,
 ) -> DataFrame:
-    """The current rows that are new, or differ from their open version in a tracked column."""
-    still_open = history.where("valid_to IS NULL").select(*keys, *tracked)
-    return join_nulls_equal(current, still_open, [*keys, *tracked], "left_anti")
+    """The current rows that are new, or differ from their open version in a tracked column.
+
+    All rows of a key must share a `folder`, and the result is laid out `by_folder`.
+    """
+    still_open = history.where("valid_to IS NULL").select(*current.columns)
+    both = union_labelled("_stored", {False: current, True: still_open})
+    texts = [key for key in keys if dict(both.dtypes)[key] == "string"]
+    packed = both.withColumns({key: packed_hex(key) for key in texts})
+    alike = Window.partitionBy(*FOLDER_SLICE, *keys, *tracked)
+    return (
+        by_folder(packed, folder, keys)
+        .withColumn("_known", F.max("_stored").over(alike))
+        .where("NOT _known")
+        .withColumns({key: unpacked_hex(key) for key in texts})
+        .select(*current.columns)
+    )
 
 
 def chain_versions(states: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:

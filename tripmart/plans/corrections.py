@@ -1,22 +1,24 @@
 """Manual fare corrections to the stored fact, each counted exactly once.
 
 A corrected trip holds its source's amounts plus all its deltas in the ledger, and keeps the former
-in the column `uncorrected`. Every job that merges into the fact first passes its rows through
-`with_corrections`, so replacing a trip does not lose what was added to it.
+in the column `uncorrected`. Every job that merges into the fact does so through `merge_corrected`
+or `with_corrections`, so replacing a trip does not lose what was added to it.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import finite, quoted
 from tripmart.functions.money import dollars, exact_sum, plus_total
+from tripmart.functions.times import wall_clock
 from tripmart.models.staging import trip_id
-from tripmart.operators.changes import update_where
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.changes import KeyRule, update_where, upsert
+from tripmart.operators.joins import broadcast_if_small, is_small
 from tripmart.sources.schemas import SOURCE_KEY
 from tripmart.sources.warehouse import Warehouse
 
@@ -42,17 +44,17 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
         F.lit(batch_id).alias("batch_id"),
     ).where("delta IS NOT NULL")
     ledger.create(usable.schema)
-    new = usable.distinct().join(applied_corrections(warehouse), "correction_id", "left_anti")
-    stored_ids = fact.read(fact.partitions_of(new)).select("trip_id")
-    ledger.overwrite_partitions(stored_ids.join(broadcast_if_small(new), "trip_id"))
-
-    batch = ledger.read([batch_id])
-    if not (touched := fact.partitions_of(batch)):
-        return
-    batches = [*_batches(warehouse), batch_id]
-    named = fact.read(touched).join(broadcast_if_small(batch), "trip_id", "left_semi")
-    changes = _corrected(_uncorrected(named), ledger.read(batches))
-    fact.merge(changes, ["trip_id"], correction_batches=batches)
+    with warehouse.scratch() as scratch:
+        counted = applied_corrections(warehouse)
+        new = scratch.store(usable.distinct().join(counted, "correction_id", "left_anti"))
+        named = scratch.store(fact.matching(new, ["trip_id"], scratch))
+        accepted = named.select("trip_id").join(broadcast_if_small(new), "trip_id")
+        ledger.overwrite_partitions(accepted)
+        if named.isEmpty():
+            return
+        batches = [*_batches(warehouse), batch_id]
+        changes = _corrected(_uncorrected(named), ledger.read(batches))
+        fact.merge(changes, ["trip_id"], correction_batches=batches)
 
 
 def applied_corrections(warehouse: Warehouse) -> DataFrame:
@@ -66,6 +68,29 @@ def with_corrections(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     return _corrected(trips, applied_corrections(warehouse)) if _batches(warehouse) else trips
 
 
+def merge_corrected(
+    warehouse: Warehouse,
+    trips: DataFrame,
+    rule: KeyRule = upsert(),
+    since: datetime | None = None,
+    **properties,
+) -> list[str]:
+    """Merge fact rows that come fresh from the source in order of pickup, with their corrections.
+
+    If all were picked up `since` some moment, only that part of the ledger is joined. While that
+    is small enough to broadcast, the rows stay in order and are stored without another shuffle.
+    """
+    fact, in_order = warehouse.table("trip_fact"), True
+    fact.recover()
+    with warehouse.scratch() as scratch:
+        if _batches(warehouse):
+            ledger = applied_corrections(warehouse)
+            if since:
+                ledger = scratch.store(ledger.where(F.col("pickup_at") >= wall_clock(since)))
+            trips, in_order = _corrected(trips, ledger), is_small(ledger)
+        return fact.merge(trips, ["trip_id"], rule, in_order=in_order, **properties)
+
+
 def _batches(warehouse: Warehouse) -> list[str]:
     return warehouse.table("trip_fact").properties().get("correction_batches", [])
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tripmart.functions.times import wall_clock
 from tripmart.models.fact import fact_from_bronze, trip_fact
 from tripmart.models.staging import clean_trips
 from tripmart.operators.changes import upsert
-from tripmart.plans.corrections import with_corrections
+from tripmart.plans.corrections import merge_corrected
 from tripmart.quality.suite import key_checks, run_suite
 from tripmart.sources.bronze import Bronze
 from tripmart.sources.table import Table
@@ -60,16 +59,18 @@ def store_fact(
     table.recover()
     source, built_for = Bronze(warehouse, bronze), table.properties().get("period", settings.period)
     if not full_refresh and built_for == settings.period and (latest := _latest_pickup(table)):
-        bronze = source.picked_up(latest - settings.lookback, settings.period_end)
+        since = latest - settings.lookback
+        bronze = source.picked_up(since, settings.period_end)
     else:
-        bronze = source.rows()
-    rows = trip_fact(clean_trips(bronze, settings, extra_charges=extra_charges), calendar)
+        since, bronze = None, source.rows()
+    clean = clean_trips(bronze, settings, extra_charges=extra_charges, in_order=True)
+    rows = trip_fact(clean, calendar)
     if full_refresh:
-        table.replace(rows, period=settings.period)
+        table.replace(rows, in_order=True, period=settings.period)
         return table.partitions()
     if built_for[0] < settings.period[0] or built_for[1] > settings.period[1]:
         raise ValueError(f"the fact still covers {built_for}; rebuild to narrow it")
-    return table.merge(with_corrections(warehouse, rows), ["trip_id"], period=settings.period)
+    return merge_corrected(warehouse, rows, since=since, period=settings.period)
 
 
 def merge_new_loads(warehouse: Warehouse, bronze: DataFrame | None, run_no: int) -> None:
@@ -84,9 +85,8 @@ def merge_new_loads(warehouse: Warehouse, bronze: DataFrame | None, run_no: int)
         log.info("no new bronze rows for %s", table.name)
         return
     runs = dict.fromkeys(("first_run", "last_run"), F.lit(run_no))
-    changes = fact_from_bronze(new_rows, warehouse.settings).withColumns(runs)
-    changes = with_corrections(warehouse, changes)
-    table.merge(changes, ["trip_id"], partial(upsert, preserve=["first_run"]), **mark)
+    changes = fact_from_bronze(new_rows, warehouse.settings, in_order=True).withColumns(runs)
+    merge_corrected(warehouse, changes, upsert(preserve=["first_run"]), **mark)
 
 
 def loaded_since_mark(

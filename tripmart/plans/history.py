@@ -55,14 +55,19 @@ def capture_history(
         fact = warehouse.table("trip_fact").read(scope)
     if day:
         fact = fact.where(F.col("pickup_date_id") == day)
-    current = fact.select(*CAPTURED)
-    if history.exists():
-        current = changed_rows(current, history.read(scope), ["trip_id"], TRACKED)
-    record_versions(warehouse, history, open_versions(current, wall_clock(captured_at)), **capture)
+    current, since = fact.select(*CAPTURED), wall_clock(captured_at)
+    stored = history.read(scope) if history.exists() else open_versions(current, since).limit(0)
+    changed = changed_rows(current, stored, ["trip_id"], TRACKED, F.expr(history.layout.expression))
+    record_versions(warehouse, history, open_versions(changed, since), in_order=True, **capture)
 
 
 def record_versions(
-    warehouse: Warehouse, history: Table, versions: DataFrame, **properties
+    warehouse: Warehouse,
+    history: Table,
+    versions: DataFrame,
+    *,
+    in_order: bool = False,
+    **properties,
 ) -> None:
     """Chain later versions onto a stored history, unless that leaves a trip with two open ones.
 
@@ -72,7 +77,7 @@ def record_versions(
     def test(chained: DataFrame, _former: DataFrame) -> None:
         run_suite(warehouse, select_checks(["trip_history"]), trip_history=chained).enforce()
 
-    history.merge(versions, ["trip_id"], _chained, test, **properties)
+    history.merge(versions, ["trip_id"], _chained, test, in_order=in_order, **properties)
 
 
 def _chained(stored: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ def merge_trip_totals(
 ) -> None:
     """Bring a ledger up to date with some bronze rows, in whatever order and however often."""
     totals = clean_trips(bronze, warehouse.settings, needed=["total_amount"]).drop("trip_id")
-    latest_wins = partial(upsert_if_later, precedence=deciding(["total_amount"]))
+    latest_wins = upsert_if_later(deciding(["total_amount"]))
     ledger.merge(totals, TRIP_KEY, latest_wins, on_change, **properties)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import DAY
 from tripmart.models.fact import fact_from_bronze
 from tripmart.models.staging import clean_trips
+from tripmart.operators.changes import KeyRule
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.plans.build import refresh_marts
 from tripmart.plans.corrections import with_corrections
@@ -54,11 +55,12 @@ def _restore(warehouse: Warehouse, source: Bronze, affected: DataFrame, scratch:
         pickups, "tpep_pickup_datetime", "left_semi"
     )
     restored = with_corrections(warehouse, fact_from_bronze(remaining, warehouse.settings))
-    restored = scratch.store(fact.fit(restored))
+    restored = broadcast_if_small(scratch.store(restored.drop("pickup_at")))
 
-    def what_remains(_stored: DataFrame, named: DataFrame, keys: list[str]) -> DataFrame:
-        return restored.join(broadcast_if_small(named.select(*keys)), keys, "left_semi")
+    # Every valid trip has a dropoff, so a change without one stands for a trip with no row left.
+    def what_remains(_stored: Column, changes: Column) -> Column:
+        return F.slice(F.filter(changes, lambda row: row["dropoff_at"].isNotNull()), 1, 1)
 
-    stored = fact.read(fact.partitions_of(affected))
+    stored = fact.read(fact.partitions_of(affected)).select("trip_id", "pickup_at")
     named = stored.join(broadcast_if_small(affected), "trip_id", "left_semi")
-    fact.merge(named, ["trip_id"], what_remains)
+    fact.merge(named.join(restored, "trip_id", "left"), ["trip_id"], KeyRule(what_remains))

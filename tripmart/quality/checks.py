@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,13 @@ class Scope(NamedTuple):
         counted = rows.where(self.where).groupBy(*self.key).agg(F.count("*").alias("_rows"))
         return counted.where("_rows > 1").drop("_rows")
 
+    def is_surely_empty(self, models: Models) -> bool:
+        """Whether no hash of a text key repeats, which takes far less to shuffle than the text."""
+        rows = models[self.model].where(self.where).select(*self.key)
+        if "string" not in dict(rows.dtypes).values():
+            return False
+        return rows.groupBy(F.xxhash64(*self.key)).count().where("count > 1").isEmpty()
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -241,10 +249,15 @@ def run_checks(checks: Sequence[Check], models: Models) -> Report:
         return Report((), {})
     queries = total_queries(checks, models)
     spark = next(iter(queries.values())).sparkSession
-    results = run_together(spark, *(query.collect for query in queries.values()))
+
+    def totals_of(scope: Scope) -> dict[str, int | None]:
+        if scope.is_surely_empty(models):
+            return dict.fromkeys(queries[scope].columns, 0)
+        return queries[scope].collect()[0].asDict()
+
+    results = run_together(spark, *(partial(totals_of, scope) for scope in queries))
     totals, row_counts = defaultdict(dict), {}
-    for scope, (row,) in zip(queries, results):
-        found = row.asDict()
+    for scope, found in zip(queries, results):
         row_counts[scope] = found.pop("rows")
         for name, total in found.items():
             position, part = map(int, name.split("_")[1:])

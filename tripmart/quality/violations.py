@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from tripmart.settings import DEFAULT_SETTINGS, Settings
 from tripmart.sources.schemas import LINEAGE_COLUMNS, SOURCE_KEY
 
 REQUIRED_IN_FACT = ("trip_id", *REQUIRED_COLUMNS["trip_fact"])
+_ROWS_PER_TASK = 250_000
 
 
 def missing_values(fact: DataFrame, required: Sequence[str] = REQUIRED_IN_FACT) -> DataFrame:
@@ -46,11 +48,22 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
 
 
 def repeated_trips(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Trips with more than one valid row, with how many rows and in how many loads."""
+    """Trips with more than one valid row, with how many rows and in how many loads.
+
+    Nearly every row is a group of its own, so rows are dealt to tasks of a fixed size before any
+    are counted. The copies of one trip are counted for each input split first, in different tasks.
+    """
+    least = bronze.sparkSession.sparkContext.defaultParallelism
+    tasks = max(least, math.ceil(bronze.count() / _ROWS_PER_TASK))
     return (
         valid_trips(bronze, settings)
-        .groupBy(*TRIP_KEY, *LINEAGE_COLUMNS)
+        .select(*TRIP_KEY, *LINEAGE_COLUMNS, F.spark_partition_id().alias("split"))
+        .repartition(tasks, *TRIP_KEY, "split")
+        .groupBy(*TRIP_KEY, *LINEAGE_COLUMNS, "split")
         .count()
+        .repartition(tasks, *TRIP_KEY)
+        .groupBy(*TRIP_KEY, *LINEAGE_COLUMNS)
+        .agg(F.sum("count").alias("count"))
         .groupBy(*TRIP_KEY)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("load_count"))
         .where("row_count > 1")

@@ -205,13 +205,22 @@ def withdraw_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.warehouse_with_fact(rejected_trips=rejected_trips(inputs.bronze))
     run_together(spark, *(partial(rebuild_model, warehouse, name) for name in COMPLETE_MARTS))
 
-    def stored(name: str) -> DataFrame:
-        return warehouse.read("trip_fact").select("trip_id", F.struct("*").alias(name))
-
-    before = materialize(stored("old"))
+    fact = warehouse.table("trip_fact")
+    stored = fact.read()
+    files, before = stored.inputFiles(), materialize(stored)
     bad = inputs.bronze.where(month_start("_ingested_at") == BAD_MONTH)
     withdraw_loads(warehouse, bad, inputs.bronze).enforce()
-    return before.join(stored("new"), "trip_id", "left").selectExpr(
+
+    def whole(rows: DataFrame, *names: str) -> DataFrame:
+        values = F.struct(*before.drop("trip_id").columns)
+        return rows.select("trip_id", *(values.alias(name) for name in names))
+
+    # Files are never altered, so a day that has the same files as before needs no join.
+    changed = fact.changed_since(files)
+    old = whole(before.where(F.col("pickup_date_id").cast("string").isin(changed)), "old")
+    compared = old.join(whole(fact.read(changed), "new"), "trip_id", "left")
+    same = whole(fact.read(set(fact.partitions()) - set(changed)), "old", "new")
+    return compared.union(same).selectExpr(
         "trip_id",
         "old.pickup_date_id AS pickup_date_id",
         "if(new IS NULL, 'removed', if(new = old, 'kept', 'restored')) AS outcome",

@@ -24,7 +24,7 @@ from tripmart.models.staging import (
     valid_trips,
 )
 from tripmart.operators.changes import upsert_if_later
-from tripmart.operators.dedup import keep_latest
+from tripmart.operators.dedup import keep_latest, keep_latest_in_order
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.versions import chain_versions
 from tripmart.parallel import run_together
@@ -41,12 +41,12 @@ def upsert_fact(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     The table keeps each trip's lineage, so an older row that arrives later changes nothing.
     """
     settings = warehouse.settings
-    trips = trip_fact(clean_trips(bronze, settings), columns=[*FACT_COLUMNS, *LINEAGE_COLUMNS])
-    latest_wins = partial(upsert_if_later, precedence=PRECEDENCE)
-    audit = warehouse.table("live_rejected_trips")
+    clean = clean_trips(bronze, settings, in_order=True)
+    trips = trip_fact(clean, columns=[*FACT_COLUMNS, *LINEAGE_COLUMNS])
+    fact, audit = warehouse.table("live_trip_fact"), warehouse.table("live_rejected_trips")
     run_together(
         warehouse.spark,
-        partial(warehouse.table("live_trip_fact").merge, trips, TRIP_KEY, latest_wins),
+        partial(fact.merge, trips, TRIP_KEY, upsert_if_later(PRECEDENCE), in_order=True),
         partial(write_batch, audit, rejected_trips(bronze, settings), batch_id),
     )
 
@@ -70,14 +70,14 @@ def record_history(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> No
     if first == recorded and memory.exists():
         valid = valid.unionByName(memory.read())
 
-    states = keep_latest(valid, [*TRIP_KEY, "_ingested_at"], deciding(TRACKED))
+    states = keep_latest_in_order(valid, [*TRIP_KEY, "_ingested_at"], deciding(TRACKED), TRIP_KEY)
     versions = (
         chain_versions(states.withColumnRenamed("_ingested_at", "valid_from"), TRIP_KEY, TRACKED)
         .withColumn("trip_id", trip_id())
         .select(*CAPTURED, "valid_from", "valid_to")
     )
     if not has_taken(history, batch_id):
-        record_versions(warehouse, history, versions, last_batch=batch_id)
+        record_versions(warehouse, history, versions, in_order=True, last_batch=batch_id)
     latest = states.where(F.col("_ingested_at") == wall_clock(last))
     memory.replace(latest, last_batch=batch_id, loaded_through=last.isoformat())
 
