@@ -111,3 +111,31 @@ def shuffles_of(spark, set_options, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
     return count
+
+
+@pytest.fixture
+def rows_shuffled(set_options):
+    """Computes a result, and counts the rows that its shuffles carry with a column.
+
+    As with `shuffles_of`, no file is small enough to be broadcast.
+    """
+    set_options(
+        {
+            "spark.tripmart.broadcastLimitBytes": "400",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+        }
+    )
+
+    def within(plan, column: str) -> int:
+        children = plan.children()
+        below = sum(within(children.apply(at), column) for at in range(children.size()))
+        if plan.nodeName() == "Exchange" and re.search(rf"\b{column}\b", plan.schema().toDDL()):
+            return below + plan.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    def count(column: str, rows) -> int:
+        rows.collect()
+        return within(rows._jdf.queryExecution().executedPlan(), column)
+
+    return count

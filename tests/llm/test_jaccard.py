@@ -122,5 +122,13 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == expected
 
 
+def test_texts_that_stay_are_not_shuffled_to_learn_so(spark, rows_shuffled):
+    loners = [(n, numbered_words(f"l{n}x", 20)) for n in range(200)]
+    copies = [loners[0], (200, loners[1][1]), (None, loners[2][1]), (None, "own"), (None, "own")]
+    kept = drop_near_duplicates(documents(spark, [*loners, *copies]))
+    assert rows_shuffled("text", kept) < 30
+    assert rows_of(kept, "doc_id", "text") == [(None, "own"), *loners]
+
+
 def test_an_empty_corpus(spark):
     assert rows_of(jaccard_groups(documents(spark, []))) == []
