@@ -73,6 +73,15 @@ def test_sets_are_shuffled_only_to_be_joined(spark, rng, shuffles_of):
     assert shuffles_of("elements", lambda: jaccard_groups(rows)) == 4
 
 
+def test_texts_that_share_only_a_phrase_are_not_shuffled(spark, rows_shuffled):
+    texts = [f"{numbered_words('p', 20)} {numbered_words(f'l{n}x', 400)}" for n in range(100)]
+    shingler = jaccard._Shingler(5, Fraction(3, 4))
+    with Scratch() as scratch:
+        rows = jaccard._shingled(documents(spark, [*texts, texts[0]]), shingler, scratch)
+        assert rows_shuffled("text", rows) < 10
+        assert rows_of(rows.where("elements IS NOT NULL"), "doc_id") == [(0,), (100,)]
+
+
 def test_counting_shingles_in_several_passes_changes_nothing(spark, rng, monkeypatch):
     monkeypatch.setattr(jaccard, "_SHINGLES_PER_PASS", 4000)
     texts = tangled_corpus(rng)
