@@ -5,12 +5,14 @@ from __future__ import annotations
 import time
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.rows import LOADED, bronze, frame, trip
 from tripmart.functions.columns import packed_hex, unpacked_hex
 from tripmart.operators.dedup import keep_latest_in_order
+from tripmart.plans import history
 from tripmart.plans.bronze import merge_by_content
 from tripmart.plans.corrections import apply_corrections
 from tripmart.plans.fact import merge_new_loads, store_fact
@@ -130,6 +132,31 @@ def test_a_capture_compares_and_lays_out_trips_in_one_shuffle(spark, warehouse,
     assert stored == [(LOADED, None), (LATER, None)]
 
 
+@pytest.fixture
+def compared_by_captures(monkeypatch, rows_shuffled) -> list[int]:
+    """For each capture, the rows that it shuffles with their id to find the changed ones."""
+    record, counts = history.record_versions, []
+
+    def counting(warehouse, table, versions, **options) -> None:
+        counts.append(rows_shuffled("trip_id", versions))
+        record(warehouse, table, versions, **options)
+
+    monkeypatch.setattr(history, "record_versions", counting)
+    return counts
+
+
+def test_a_capture_compares_only_the_days_that_differ(spark, warehouse, compared_by_captures):
+    quiet_day = [trip(datetime(2024, 1, 16), vendorid=n) for n in range(10)]
+    for at, fare, total in [(LOADED, None, 5.0), (LATER, 5.0, None)]:
+        rows = bronze(spark, trip(fare_amount=fare, total_amount=total), *quiet_day)
+        store_fact(warehouse, rows, full_refresh=True)
+        capture_history(warehouse, at)
+    assert compared_by_captures[-1] == 2
+    stored = warehouse.table("trip_history").read(["2024-01-15"])
+    assert rows_of(stored, "valid_to", "fare_amount") == [(None, 5.0), (LATER, None)]
+    assert warehouse.read("trip_history").count() == 12
+
+
 def test_packing_halves_a_digest_and_loses_no_text(spark):
     digest = "0123456789abcdef" * 2
     texts = [digest, digest.upper(), f"{digest}\n", digest[:16], "", "é", None]

@@ -16,6 +16,21 @@ def open_versions(rows: DataFrame, since: Column) -> DataFrame:
     return rows.withColumns({"valid_from": since, "valid_to": F.lit(None).cast("timestamp_ntz")})
 
 
+def changed_folders(
+    current: DataFrame, history: DataFrame, compared: Sequence[str], folder: Column
+) -> DataFrame:
+    """Each `folder` whose current rows and open versions differ in the `compared` columns.
+
+    No row is shuffled: the sides are told apart by a sum of 64-bit hashes.
+    """
+    # A hash passes over nulls, and would not notice a value that moves to a neighbouring column.
+    digest = F.xxhash64(*compared, *map(F.isnull, compared)).cast("decimal(20, 0)")
+    still_open = history.where("valid_to IS NULL").select(folder, -digest)
+    both = current.select(folder.alias("folder"), digest.alias("digest")).union(still_open)
+    sums = both.groupBy("folder").agg(F.sum("digest").alias("difference"))
+    return sums.where("difference <> 0").select("folder")
+
+
 def changed_rows(
     current: DataFrame,
     history: DataFrame,

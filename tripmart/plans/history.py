@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import wall_clock
 from tripmart.operators.changes import union_labelled
 from tripmart.operators.dedup import keep_latest
-from tripmart.operators.versions import chain_versions, changed_rows, open_versions
+from tripmart.operators.versions import chain_versions, changed_folders, changed_rows, open_versions
 from tripmart.quality.suite import run_suite, select_checks
 from tripmart.sources.table import Table
 from tripmart.sources.warehouse import Warehouse
@@ -51,13 +51,18 @@ def capture_history(
         raise ValueError(f"a capture must be later than the last one, at {last['captured_at']}")
 
     scope = [warehouse.partition_of(day)] if day else None
+    folder = F.expr(history.layout.expression)
     if fact is None:
-        fact = warehouse.table("trip_fact").read(scope)
+        trips = warehouse.table("trip_fact")
+        if history.exists() and not day:
+            unlike = changed_folders(trips.read(), history.read(), ["trip_id", *TRACKED], folder)
+            scope = trips.partitions_of(unlike.toDF("pickup_at"))
+        fact = trips.read(scope)
     if day:
         fact = fact.where(F.col("pickup_date_id") == day)
     current, since = fact.select(*CAPTURED), wall_clock(captured_at)
     stored = history.read(scope) if history.exists() else open_versions(current, since).limit(0)
-    changed = changed_rows(current, stored, ["trip_id"], TRACKED, F.expr(history.layout.expression))
+    changed = changed_rows(current, stored, ["trip_id"], TRACKED, folder)
     record_versions(warehouse, history, open_versions(changed, since), in_order=True, **capture)
 
 
