@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.rows import LOADED, bronze, frame, trip
 from tripmart.functions.columns import packed_hex, unpacked_hex
+from tripmart.operators import ranges
 from tripmart.operators.dedup import keep_latest_in_order
 from tripmart.plans import history
 from tripmart.plans.bronze import merge_by_content
@@ -66,6 +67,14 @@ def test_a_crowded_key_is_thinned_before_rows_are_put_in_order(spark):
     assert rows_of(kept) == [(0, 0), (399_999, 1)]
 
 
+def test_more_rows_are_put_in_order_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "_ROWS_PER_TASK", 20_000)
+    kept = keep_latest_in_order(spark.range(400_000), ["id"], ["id"], ["id"])
+    sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_000
+    assert max(sizes) < 40_000
+
+
 def test_a_new_load_is_shuffled_once_to_clean_and_once_to_compare(spark, warehouse, shuffles_of):
     merge_new_loads(warehouse, first_load(spark), 1)
     assert shuffles_of("tip_amount", lambda: merge_new_loads(warehouse, second_load(spark), 2)) == 2
