@@ -13,7 +13,7 @@ from tests.rows import LOADED, bronze, frame, trip
 from tripmart.functions.columns import packed_hex, unpacked_hex
 from tripmart.operators import ranges
 from tripmart.operators.dedup import keep_latest_in_order
-from tripmart.plans import history
+from tripmart.plans import history, withdrawal
 from tripmart.plans.bronze import merge_by_content
 from tripmart.plans.corrections import apply_corrections
 from tripmart.plans.fact import merge_new_loads, store_fact
@@ -96,6 +96,23 @@ def test_a_withdrawal_joins_only_the_days_that_it_changed(spark, tmp_path):
     ]
 
 
+def test_a_withdrawal_shuffles_only_its_own_trips(spark, warehouse, rows_shuffled, monkeypatch):
+    pickups = [datetime(2024, 1, 15, 8, minute) for minute in range(60)]
+    bad = bronze(spark, *(trip(at, total_amount=30.0, _ingested_at=LATER) for at in pickups[::59]))
+    rows = bronze(spark, *map(trip, pickups)).union(bad)
+    store_fact(warehouse, rows)
+    rebuild, moved = withdrawal.fact_from_bronze, []
+
+    def counting(remaining, settings):
+        moved.append(rows_shuffled("total_amount", remaining))
+        return rebuild(remaining, settings)
+
+    monkeypatch.setattr(withdrawal, "fact_from_bronze", counting)
+    withdrawal.withdraw_loads(warehouse, bad, rows)
+    assert moved == [2]
+    assert rows_of(warehouse.read("trip_fact"), "total_amount") == [(26.0,)] * 60
+
+
 def test_a_reload_by_content_is_shuffled_twice(spark, warehouse, shuffles_of):
     def load(at):
         rows = (trip(extra=extra, _ingested_at=at) for extra in (None, float("nan"), 0.0, 1.0))

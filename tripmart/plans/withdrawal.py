@@ -10,6 +10,7 @@ from tripmart.models.fact import fact_from_bronze
 from tripmart.models.staging import clean_trips
 from tripmart.operators.changes import KeyRule
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.marks import among
 from tripmart.plans.build import refresh_marts
 from tripmart.plans.corrections import with_corrections
 from tripmart.quality.checks import Report
@@ -50,10 +51,8 @@ def _restore(warehouse: Warehouse, source: Bronze, affected: DataFrame, scratch:
     if first is None:
         return
     fact = warehouse.table("trip_fact")
-    pickups = broadcast_if_small(affected.select(F.col("pickup_at").alias("tpep_pickup_datetime")))
-    remaining = source.picked_up(first, last.date() + DAY).join(
-        pickups, "tpep_pickup_datetime", "left_semi"
-    )
+    pickups = affected.select(F.col("pickup_at").alias("tpep_pickup_datetime"))
+    remaining = among(source.picked_up(first, last.date() + DAY), pickups, pickups.columns, scratch)
     restored = with_corrections(warehouse, fact_from_bronze(remaining, warehouse.settings))
     restored = broadcast_if_small(scratch.store(restored.drop("pickup_at")))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.analytics import revenue
+from tripmart.functions.columns import packed_hex, unpacked_hex
 from tripmart.functions.money import money_sum
 from tripmart.functions.times import month_label, month_start
 from tripmart.models.staging import rejected_trips
@@ -215,10 +216,14 @@ def withdraw_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         values = F.struct(*before.drop("trip_id").columns)
         return rows.select("trip_id", *(values.alias(name) for name in names))
 
+    def packed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("trip_id", packed_hex("trip_id"))
+
     # Files are never altered, so a day that has the same files as before needs no join.
     changed = fact.changed_since(files)
     old = whole(before.where(F.col("pickup_date_id").cast("string").isin(changed)), "old")
-    compared = old.join(whole(fact.read(changed), "new"), "trip_id", "left")
+    compared = packed(old).join(packed(whole(fact.read(changed), "new")), "trip_id", "left")
+    compared = compared.withColumn("trip_id", unpacked_hex("trip_id"))
     same = whole(fact.read(set(fact.partitions()) - set(changed)), "old", "new")
     return compared.union(same).selectExpr(
         "trip_id",
