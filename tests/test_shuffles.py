@@ -124,6 +124,15 @@ def test_a_reload_by_content_is_shuffled_twice(spark, warehouse, shuffles_of):
     assert rows_of(warehouse.read("distinct_trips"), "_ingested_at") == [(LATER,)] * 4
 
 
+def test_more_changes_are_compared_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "_ROWS_PER_TASK", 200)
+    table = Table(Location(spark, tmp_path), "numbers", Layout("all", "id div 1000"))
+    table.replace(spark.range(1000).selectExpr("id", "'old' AS value"))
+    table.merge(spark.range(1000).selectExpr("id", "'new' AS value"), ["id"])
+    assert len(table.read().inputFiles()) == 10
+    assert rows_of(table.read()) == [(n, "new") for n in range(1000)]
+
+
 def test_a_streamed_batch_is_shuffled_twice_and_the_later_row_wins(spark, warehouse, shuffles_of):
     upsert_fact(warehouse, second_load(spark), 0)
     assert shuffles_of("extra_amount", lambda: upsert_fact(warehouse, first_load(spark), 1)) == 2
