@@ -140,6 +140,21 @@ def test_a_streamed_batch_is_shuffled_twice_and_the_later_row_wins(spark, wareho
     assert stored == [(1, 30.0), (2, 26.0)]
 
 
+def test_a_replaced_row_is_not_written_again(spark, warehouse, monkeypatch):
+    upsert_fact(warehouse, first_load(spark), 0)
+    stage_kept, staged = Table._stage_kept, []
+
+    def noting(table, stage, stored, outdated) -> None:
+        staged.extend(rows_of(spark.read.parquet(outdated.path), "trip_id", "total_amount"))
+        stage_kept(table, stage, stored, outdated)
+
+    monkeypatch.setattr(Table, "_stage_kept", noting)
+    upsert_fact(warehouse, second_load(spark), 1)
+    assert staged == [(None, None)]
+    stored = rows_of(warehouse.read("live_trip_fact"), "vendor_id", "total_amount")
+    assert stored == [(1, 30.0), (2, 26.0)]
+
+
 def test_one_shuffle_picks_chains_and_lays_out_streamed_versions(spark, warehouse, shuffles_of):
     rows = first_load(spark).union(second_load(spark))
     memory_shuffles = 2
