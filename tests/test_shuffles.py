@@ -164,6 +164,16 @@ def test_one_shuffle_picks_chains_and_lays_out_streamed_versions(spark, warehous
     assert stored == [(LOADED, None), (LOADED, LATER), (LATER, None)]
 
 
+def test_one_more_shuffle_chains_versions_onto_stored_ones(spark, warehouse, shuffles_of):
+    record_history(warehouse, first_load(spark), 0)
+    rows = second_load(spark).union(bronze(spark, trip(vendorid=2, _ingested_at=LATER)))
+    memory_shuffles = 2
+    found = shuffles_of("total_amount", lambda: record_history(warehouse, rows, 1))
+    assert found == 2 + memory_shuffles
+    stored = rows_of(warehouse.read("live_trip_history"), "valid_from", "valid_to")
+    assert stored == [(LOADED, None), (LOADED, LATER), (LATER, None)]
+
+
 def test_corrections_pick_their_trips_before_shuffling_them(spark, warehouse, shuffles_of):
     store_fact(warehouse, first_load(spark))
     request = trip(correction_id=1, fare_delta=2.0, requested_at=LATER)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import packed_hex, unpacked_hex
-from tripmart.operators.changes import FOLDER_SLICE, by_folder, union_labelled
+from tripmart.operators.changes import FOLDER_SLICE, KeyRule, by_folder, union_labelled
 
 
 def open_versions(rows: DataFrame, since: Column) -> DataFrame:
@@ -71,3 +71,42 @@ def chain_versions(states: DataFrame, keys: Sequence[str], tracked: Sequence[str
         .withColumn("valid_to", F.lead("valid_from").over(in_time))
         .drop("_unchanged")
     )
+
+
+def chain_onto_stored(tracked: Sequence[str]) -> KeyRule:
+    """`chain_versions` as a merge rule, over a key's stored versions and its later ones.
+
+    A later version takes the place of a stored one that starts at the same moment.
+    """
+
+    def ranked(versions: Column, is_later: bool) -> Column:
+        def rank(row: Column) -> Column:
+            later = F.lit(is_later).alias("is_later")
+            return F.struct(row["valid_from"].alias("since"), later, row.alias("row"))
+
+        return F.transform(versions, rank)
+
+    def unlike_neighbour(rows: Column, offset: int, names: Sequence[str]) -> Column:
+        def differs(row: Column, at: Column) -> Column:
+            other = F.get(rows, at + offset)
+            own, theirs = (F.struct(*(side[name] for name in names)) for side in (row, other))
+            return other.isNull() | ~own.eqNullSafe(theirs)
+
+        return F.filter(rows, differs)
+
+    def closed(rows: Column) -> Column:
+        return F.transform(
+            rows, lambda row, at: row.withField("valid_to", F.get(rows, at + 1)["valid_from"])
+        )
+
+    def outcome(stored: Column, later: Column) -> Column:
+        states = F.sort_array(F.concat(ranked(stored, False), ranked(later, True)))["row"]
+        states = _given(states, lambda rows: unlike_neighbour(rows, 1, ["valid_from"]))
+        return _given(_given(states, lambda rows: unlike_neighbour(rows, -1, tracked)), closed)
+
+    return KeyRule(outcome)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

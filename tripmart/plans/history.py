@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import wall_clock
-from tripmart.operators.changes import union_labelled
-from tripmart.operators.dedup import keep_latest
-from tripmart.operators.versions import chain_versions, changed_folders, changed_rows, open_versions
+from tripmart.operators.versions import (
+    chain_onto_stored,
+    changed_folders,
+    changed_rows,
+    open_versions,
+)
 from tripmart.quality.suite import run_suite, select_checks
 from tripmart.sources.table import Table
 from tripmart.sources.warehouse import Warehouse
@@ -82,11 +84,5 @@ def record_versions(
     def test(chained: DataFrame, _former: DataFrame) -> None:
         run_suite(warehouse, select_checks(["trip_history"]), trip_history=chained).enforce()
 
-    history.merge(versions, ["trip_id"], _chained, test, in_order=in_order, **properties)
-
-
-def _chained(stored: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A later version takes the place of a stored one that starts at the same moment."""
-    both = union_labelled("is_later", {False: stored, True: later}).repartition(*keys)
-    states = keep_latest(both, [*keys, "valid_from"], ["is_later"]).drop("is_later")
-    return chain_versions(states, keys, TRACKED)
+    rule = chain_onto_stored(TRACKED)
+    history.merge(versions, ["trip_id"], rule, test, in_order=in_order, **properties)
