@@ -12,6 +12,7 @@ from tests.compare import rows_of
 from tests.rows import LOADED, bronze, frame, trip
 from tripmart.functions.columns import packed_hex, unpacked_hex
 from tripmart.operators import ranges
+from tripmart.operators.changes import probably_matched
 from tripmart.operators.dedup import keep_latest_in_order
 from tripmart.plans import history, withdrawal
 from tripmart.plans.bronze import merge_by_content
@@ -19,10 +20,10 @@ from tripmart.plans.corrections import apply_corrections
 from tripmart.plans.fact import merge_new_loads, store_fact
 from tripmart.plans.history import capture_history
 from tripmart.quality import violations
-from tripmart.queries.facts import withdraw_bad_loads
+from tripmart.queries.facts import apply_fare_corrections, withdraw_bad_loads
 from tripmart.sources.files import Location
 from tripmart.sources.schemas import summary_frame
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import Scratch, materialize
 from tripmart.sources.table import Layout, Table
 from tripmart.streaming.trips import record_history, upsert_fact
 
@@ -183,6 +184,26 @@ def test_corrections_pick_their_trips_before_shuffling_them(spark, warehouse, sh
     assert stored == [(1, 28.0), (2, 26.0)]
 
 
+def test_a_few_changes_are_found_without_shuffling_every_key(spark, rows_shuffled):
+    changes = materialize(spark.range(0, 10_000, 100))
+    with Scratch() as scratch:
+        found = probably_matched(spark.range(10_000), changes, ["id"], scratch, ["id"])
+        assert rows_shuffled("id", found) < 1000
+        assert rows_of(found) == rows_of(changes)
+
+
+def test_uncorrected_trips_are_read_back_without_a_shuffle(spark, tmp_path, rows_shuffled):
+    trips = bronze(spark, *(trip(vendorid=n) for n in range(50)))
+    trips.write.parquet(str(tmp_path / "bronze_trips.parquet"))
+    request = trip(correction_id=1, fare_delta=2.0, requested_at=LATER)
+    requests = frame(spark, "fare_corrections", [request])
+    requests.write.parquet(str(tmp_path / "fare_corrections.parquet"))
+    corrected = apply_fare_corrections(spark, str(tmp_path))
+    assert rows_shuffled("total_amount", corrected) == 1
+    found = rows_of(corrected, "corrections_applied", "total_amount")
+    assert found == [(0, 26.0)] * 49 + [(1, 28.0)]
+
+
 def test_a_capture_compares_and_lays_out_trips_in_one_shuffle(spark, warehouse, shuffles_of):
     store_fact(warehouse, bronze(spark, trip()))
     capture_history(warehouse, LOADED)

@@ -14,6 +14,7 @@ from tripmart.functions.columns import packed_hex, unpacked_hex
 from tripmart.functions.money import money_sum
 from tripmart.functions.times import month_label, month_start
 from tripmart.models.staging import rejected_trips
+from tripmart.operators.marks import join_sparse
 from tripmart.parallel import run_together
 from tripmart.plans.backfill import build_period, widen_period
 from tripmart.plans.build import rebuild_model
@@ -25,7 +26,7 @@ from tripmart.quality.suite import COMPLETE_MARTS
 from tripmart.queries import sql_parts as sql
 from tripmart.queries.inputs import BY_MONTH, RUN_DATES, Inputs, seen_by_runs
 from tripmart.sources.drills import SimulatedStop, StoppingWarehouse
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import Scratch, materialize
 from tripmart.sources.warehouse import Warehouse
 
 DRILL_DAY = date(2024, 1, 15)
@@ -179,19 +180,12 @@ def apply_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse_with_fact()
     apply_corrections(warehouse, inputs.table("fare_corrections"))
-    counts = applied_corrections(warehouse).groupBy("trip_id").count()
-    return (
-        warehouse.read("trip_fact")
-        .join(counts, "trip_id", "left")
-        .select(
-            "trip_id",
-            "fare_amount",
-            "total_amount",
-            "amount_per_mile",
-            "tip_percentage",
-            F.zeroifnull("count").alias("corrections_applied"),
-        )
+    counts = materialize(applied_corrections(warehouse).groupBy("trip_id").count())
+    amounts = warehouse.read("trip_fact").select(
+        "trip_id", "fare_amount", "total_amount", "amount_per_mile", "tip_percentage"
     )
+    counted = join_sparse(amounts, counts, ["trip_id"], Scratch())
+    return counted.select(*amounts.columns, F.zeroifnull("count").alias("corrections_applied"))
 
 
 APPLY_FARE_CORRECTIONS_SQL = f"""
