@@ -238,6 +238,16 @@ def test_a_capture_compares_only_the_days_that_differ(spark, warehouse, compared
     assert warehouse.read("trip_history").count() == 12
 
 
+def test_trips_of_new_days_are_captured_without_a_shuffle(spark, warehouse, compared_by_captures):
+    store_fact(warehouse, first_load(spark))
+    capture_history(warehouse, LOADED)
+    store_fact(warehouse, second_load(spark).union(bronze(spark, trip(datetime(2024, 1, 16)))))
+    capture_history(warehouse, LATER)
+    assert compared_by_captures == [0, 4]
+    stored = rows_of(warehouse.read("trip_history"), "valid_from", "valid_to")
+    assert stored == [(LOADED, None), (LOADED, LATER), (LATER, None), (LATER, None)]
+
+
 def test_packing_halves_a_digest_and_loses_no_text(spark):
     digest = "0123456789abcdef" * 2
     texts = [digest, digest.upper(), f"{digest}\n", digest[:16], "", "é", None]

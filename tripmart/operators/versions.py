@@ -48,7 +48,7 @@ def changed_rows(
     packed = both.withColumns({key: packed_hex(key) for key in texts})
     alike = Window.partitionBy(*FOLDER_SLICE, *keys, *tracked)
     return (
-        by_folder(packed, folder, keys)
+        by_folder(packed, folder, keys, expected_rows=2 * history.count())
         .withColumn("_known", F.max("_stored").over(alike))
         .where("NOT _known")
         .withColumns({key: unpacked_hex(key) for key in texts})

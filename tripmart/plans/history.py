@@ -31,6 +31,8 @@ def capture_history(
     captured_at: datetime,
     day: date | None = None,
     fact: DataFrame | None = None,
+    *,
+    in_order: bool = False,
 ) -> None:
     """Open a version for each new trip, and close and reopen the version of each changed one.
 
@@ -41,6 +43,8 @@ def capture_history(
             capture, except that the same time and day again is taken as a repeat, and skipped.
         day: Capture only the trips picked up on this day.
         fact: The trips to capture; the stored fact by default.
+        in_order: Each task of `fact` holds a range of pickups, as is so for the stored one. Trips
+            in partitions that the history lacks are then written without a shuffle.
     """
     history = warehouse.table("trip_history")
     history.recover()
@@ -59,12 +63,14 @@ def capture_history(
         if history.exists() and not day:
             unlike = changed_folders(trips.read(), history.read(), ["trip_id", *TRACKED], folder)
             scope = trips.partitions_of(unlike.toDF("pickup_at"))
-        fact = trips.read(scope)
+        fact, in_order = trips.read(scope), True
     if day:
         fact = fact.where(F.col("pickup_date_id") == day)
     current, since = fact.select(*CAPTURED), wall_clock(captured_at)
     stored = history.read(scope) if history.exists() else open_versions(current, since).limit(0)
-    changed = changed_rows(current, stored, ["trip_id"], TRACKED, folder)
+    unseen = ~history.has_partition() if in_order else F.lit(False)
+    changed = changed_rows(current.where(~unseen), stored, ["trip_id"], TRACKED, folder)
+    changed = changed.union(current.where(unseen))
     record_versions(warehouse, history, open_versions(changed, since), in_order=True, **capture)
 
 

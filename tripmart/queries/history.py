@@ -40,7 +40,8 @@ def trip_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, BY_MONTH)
     runs = seen_by_runs(inputs.bronze, CAPTURE_TIMES[:-1])
     for captured_at, bronze in zip(CAPTURE_TIMES, runs):
-        capture_history(warehouse, captured_at, fact=fact_from_bronze(bronze, columns=CAPTURED))
+        fact = fact_from_bronze(bronze, columns=CAPTURED, in_order=True)
+        capture_history(warehouse, captured_at, fact=fact, in_order=True)
     return warehouse.read("trip_history")
 
 
