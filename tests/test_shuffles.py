@@ -263,3 +263,31 @@ def test_repeats_are_counted_in_tasks_of_a_fixed_size(spark, monkeypatch):
     repeats = violations.repeated_trips(bronze(spark, *rows))
     assert repeats.rdd.getNumPartitions() == 30
     assert rows_of(repeats, "row_count", "load_count") == [(21, 2)]
+
+
+def bytes_per_task(plan) -> list[list[int]]:
+    """For each shuffle in a finished adaptive plan, the bytes that it sent to each task."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return bytes_per_task(plan.executedPlan().plan())
+    if plan.nodeName() == "ShuffleQueryStage":
+        return [list(plan.mapStats().get().bytesByPartitionId()), *bytes_per_task(plan.plan())]
+    children = plan.children()
+    return [sent for at in range(children.size()) for sent in bytes_per_task(children.apply(at))]
+
+
+@pytest.mark.parametrize("loads", [1, 200_000])
+def test_a_crowded_trip_is_counted_by_many_tasks(spark, monkeypatch, loads):
+    monkeypatch.setattr(violations, "_ROWS_PER_TASK", 20_000)
+    # Made up for the test: one trip without a vendor, in files that are named by a number.
+    copies = spark.range(0, 400_000, 1, 20).crossJoin(bronze(spark, trip(vendorid=None)))
+    crowd = copies.withColumn("_source_file", F.expr(f"string(id % {loads})")).drop("id")
+    repeats = violations.repeated_trips(crowd.union(first_load(spark)).union(second_load(spark)))
+    assert sorted(row[1:] for row in repeats.collect()) == [(2, 2), (400_000, loads)]
+    shuffles = bytes_per_task(repeats._jdf.queryExecution().executedPlan())
+    assert max(map(max, shuffles)) < max(map(sum, shuffles)) / 3
+
+
+def test_repeats_without_a_crowded_trip_take_one_shuffle(spark, rows_shuffled):
+    repeats = violations.repeated_trips(first_load(spark).union(second_load(spark)))
+    assert rows_shuffled("pickup_at", repeats) == 3
+    assert rows_of(repeats, "row_count", "load_count") == [(2, 2)]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.staging import TRIP_KEY, trip_id, valid_trips
+from tripmart.operators.dedup import estimate_size
 from tripmart.operators.joins import with_labels
 from tripmart.quality.checks import reconciliation
 from tripmart.quality.suite import (
@@ -24,6 +25,9 @@ from tripmart.sources.schemas import LINEAGE_COLUMNS, SOURCE_KEY
 REQUIRED_IN_FACT = ("trip_id", *REQUIRED_COLUMNS["trip_fact"])
 _ROWS_PER_TASK = 250_000
 
+# Hashing deals the shares of a crowded trip evenly only if there are several for each task.
+_SHARES_PER_TASK = 16
+
 
 def missing_values(fact: DataFrame, required: Sequence[str] = REQUIRED_IN_FACT) -> DataFrame:
     """One row per trip and required column that is null in it."""
@@ -51,24 +55,17 @@ def repeated_trips(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     """Trips with more than one valid row, with how many rows and in how many loads.
 
     Nearly every row is a group of its own, so rows are dealt to tasks of a fixed size before any
-    are counted. The copies of one trip are counted for each input split first, in different tasks.
+    are counted. That is one shuffle, unless a sample shows a trip with too many rows for one task.
+    The counts are exact either way.
     """
     least = bronze.sparkSession.sparkContext.defaultParallelism
     tasks = max(least, math.ceil(bronze.count() / _ROWS_PER_TASK))
-    return (
-        valid_trips(bronze, settings)
-        .select(*TRIP_KEY, *LINEAGE_COLUMNS, F.spark_partition_id().alias("split"))
-        .repartition(tasks, *TRIP_KEY, "split")
-        .groupBy(*TRIP_KEY, *LINEAGE_COLUMNS, "split")
-        .count()
-        .repartition(tasks, *TRIP_KEY)
-        .groupBy(*TRIP_KEY, *LINEAGE_COLUMNS)
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*TRIP_KEY)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("load_count"))
-        .where("row_count > 1")
-        .select(trip_id(), "row_count", "load_count")
-    )
+    valid = valid_trips(bronze, settings)
+    rows = valid.select(*TRIP_KEY, *LINEAGE_COLUMNS, F.lit(1).alias("row_count"))
+    _, crowded = estimate_size(rows, TRIP_KEY)
+    parts = _counts_by_share(rows, tasks) if crowded else _counts_by_load(rows, TRIP_KEY, tasks)
+    repeats = _sum_counts(parts, TRIP_KEY).where("row_count > 1")
+    return repeats.select(trip_id(), "row_count", "load_count")
 
 
 def shared_zone_names(zones: DataFrame, fact: DataFrame) -> DataFrame:
@@ -113,3 +110,28 @@ def tips_without_card(fact: DataFrame) -> DataFrame:
     """Trips with a recorded tip although they were not paid by card."""
     tipped = fact.where(WARNINGS["tip_without_card"])
     return tipped.select("trip_id", "payment_type_id", "tip_amount")
+
+
+def _counts_by_load(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """One row per key and load, with all those of a key in the same task."""
+    loads = rows.repartition(tasks, *keys).groupBy(*keys, *LINEAGE_COLUMNS)
+    return loads.agg(F.sum("row_count").alias("row_count"), F.lit(1).alias("load_count"))
+
+
+def _counts_by_share(rows: DataFrame, tasks: int) -> DataFrame:
+    """One row per trip and share of its loads, with all those of a trip in the same task.
+
+    A load is in just one share, so shares are counted in different tasks and their counts add up.
+    The copies within one load are spread too, by counting them for each input split first.
+    """
+    share = F.pmod(F.xxhash64(*LINEAGE_COLUMNS), F.lit(tasks * _SHARES_PER_TASK))
+    keys = (*TRIP_KEY, "share")
+    spread = rows.withColumns({"share": share, "split": F.spark_partition_id()})
+    by_split = _counts_by_load(spread, (*keys, "split"), tasks)
+    by_load = _counts_by_load(by_split, keys, tasks)
+    return _sum_counts(by_load, keys).repartition(tasks, *TRIP_KEY)
+
+
+def _sum_counts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("row_count", "load_count"))
+    return parts.groupBy(*keys).agg(*sums)
